@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,8 +50,3 @@ def fold_name(name: Column) -> Column:
 def blank_to_null(text: Column) -> Column:
     """Null for text that is empty or all spaces; other text stays exactly as it is."""
     return F.when(F.trim(text) != "", text)
-
-
-def recode(code: Column, meanings: Mapping) -> Column:
-    """The value that a small, non-empty mapping gives a code, or null if it has none."""
-    return F.coalesce(*(F.when(code == key, value) for key, value in meanings.items()))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shiftbook.codes import PUNCH_FILE, ROSTER_FILE
 from shiftbook.functions.dates import audit_time
-from shiftbook.functions.text import byte_text
 from shiftbook.schemas import FILE_LEDGER
 from shiftbook.sources.metadata import fetch
 
@@ -39,7 +38,8 @@ def classify_files(lines: DataFrame) -> DataFrame:
     Roster fields are set apart by spaces and punch fields are not, so a first line with two spaces
     marks a roster. Names are not to be trusted for this.
     """
-    spaced = byte_text(F.col("raw")).like("% % %")
+    without_spaces = F.replace(F.col("raw").cast("string"), F.lit(" "), F.lit(""))
+    spaced = F.length("raw") - F.octet_length(without_spaces) >= 2
     kind = F.when(F.min_by(spaced, "line_id"), ROSTER_FILE).otherwise(PUNCH_FILE)
     return lines.groupBy("path").agg(kind.alias("kind"), F.count("*").alias("line_count"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.errors import CountMismatch
+from shiftbook.functions.choices import first_of
 from shiftbook.sources.metadata import fetch
 
 TIERS = ("day", "month", "history")
@@ -42,7 +43,7 @@ class OpenPeriod:
 
     def tier(self) -> Column:
         """The name of a row's tier."""
-        return F.coalesce(*(F.when(self.holds(tier), tier) for tier in TIERS))
+        return first_of((self.holds(tier), tier) for tier in TIERS)
 
 
 def current_day(days: Collection[date], as_of: date) -> date:

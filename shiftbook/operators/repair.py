@@ -76,19 +76,17 @@ def overnight_out_archive(site: Site) -> Rule:
 def relabel(
     attendance: DataFrame, areas: DataFrame, absence_codes: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Refresh the `LABELS` from the current lookups, and flag the rows that were `relabelled`.
+    """Refresh the `LABELS` from the current lookups.
 
     Codes that the attendance rules assigned are never looked up, so a second pass changes nothing.
     """
     from_roster = ~F.col("absence_code").isin(*codes.ASSIGNED_CODES)
     rules = [punch_overrides_absence(), reset_unexplained(), lookup_absence(from_roster)]
-    changed = ~F.struct(*LABELS).eqNullSafe(F.col("old_labels"))
     return (
-        attendance.withColumn("old_labels", F.struct(*LABELS))
-        .transform(join_listed, absence_codes, "absence_code")
+        join_listed(attendance, absence_codes, "absence_code")
         .transform(apply_first_match, rules)
         .transform(assign_area, areas, F.col("absence_code") == codes.UNION_DUTY_CODE, site)
-        .select(*attendance.columns, changed.alias("relabelled"))
+        .select(*attendance.columns)
     )
 
 

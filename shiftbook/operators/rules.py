@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.functions.choices import first_of
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -25,17 +28,18 @@ class Rule:
 def apply_first_match(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply to each row the first rule that matches it, and no other.
 
-    However many rules there are, this is one projection with a flat CASE per column. That keeps
-    plans small when a later filter is pushed through it.
+    The conditions are tested once, and each column then only looks up the winner's value. That
+    keeps the generated code small enough for the JVM to compile.
     """
-    branches: dict[str, Column] = {}
-    for name in dict.fromkeys(name for rule in rules for name in rule.sets):
-        first, *others = [(rule.when, rule.sets.get(name, F.col(name))) for rule in rules]
-        case = F.when(*first)
-        for branch in others:
-            case = case.when(*branch)
-        branches[name] = case.otherwise(F.col(name))
-    return rows.withColumns(branches)
+    winner = F.col("winning_rule")
+    branches = defaultdict(list)
+    for position, rule in enumerate(rules):
+        won = winner == position
+        for name, value in rule.sets.items():
+            branches[name].append((won, value))
+    matched = first_of((rule.when, position) for position, rule in enumerate(rules)).otherwise(-1)
+    values = {name: first_of(cases).otherwise(F.col(name)) for name, cases in branches.items()}
+    return rows.withColumn("winning_rule", matched).withColumns(values).drop("winning_rule")
 
 
 def apply_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
@@ -45,6 +49,10 @@ def apply_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return rows
 
 
-def first_match_name(rules: Sequence[Rule]) -> Column:
-    """The name of the rule that `apply_first_match` would apply, or null if none matches."""
-    return F.coalesce(*(F.when(rule.when, rule.name) for rule in rules))
+def keep_after_rules(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows that meet a condition on columns which rules have assigned.
+
+    A plain filter would be pushed below the rules with each of them written out inside it, once
+    for every use, and so grow exponentially. A generator that yields one row or none stays put.
+    """
+    return rows.withColumn("kept", F.explode(F.when(condition, F.lit([True])))).drop("kept")

@@ -20,6 +20,7 @@ from shiftbook.operators.lookups import Lookups, read_code_table
 from shiftbook.operators.presence import decide_presence, on_union_duty
 from shiftbook.operators.punches import day_clocks, filter_direction
 from shiftbook.operators.roster import current_roster, rostered_days, seed_daily
+from shiftbook.operators.rules import keep_after_rules
 from shiftbook.operators.shifts import attach_delegations, infer_shift, plan_shift
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.settings import DEFAULT_SITE, Site
@@ -129,7 +130,7 @@ def corrected_shift_rule_impact(
         .withColumns({"shift": F.col("planned.shift"), "shift_note": F.col("planned.shift_note")})
         .transform(infer_shift, replace(site, corrected_shift_rules=False))
     )
-    return both.where(verdict != F.col("corrected")).select(
+    return keep_after_rules(both, verdict != F.col("corrected")).select(
         *EMPLOYEE_DAY,
         "work_code",
         "entry_hour",

@@ -26,6 +26,7 @@ from shiftbook.operators.periods import (
 from shiftbook.operators.punches import keep_open_day
 from shiftbook.operators.repair import LABELS, has_garbled_clock, normalize, relabel, repair_month
 from shiftbook.operators.roster import ISSUE_KEY, current_roster, latest_issues
+from shiftbook.operators.rules import keep_after_rules
 from shiftbook.schemas import ATTENDANCE, EMPLOYEE_DAY, PUNCH_ARCHIVE, PUNCHES, ROSTER
 from shiftbook.session import side_by_side
 from shiftbook.settings import DEFAULT_SITE, Site
@@ -82,8 +83,10 @@ def relabel_table(
     Returns each distinct stored row that changed, with its new values.
     """
     lookups = check_code_tables(areas=areas, absence_codes=absence_codes)
-    stale = relabel(attendance.read().withColumn("old", F.struct(*LABELS)), site=site, **lookups)
-    changes = materialize(stale.where("relabelled").distinct().select(*ATTENDANCE.names), "changes")
+    labels = F.struct(*LABELS)
+    refreshed = relabel(attendance.read().withColumn("old_labels", labels), site=site, **lookups)
+    changed = keep_after_rules(refreshed, labels != F.col("old_labels"))
+    changes = materialize(changed.distinct().drop("old_labels"), "relabelled")
     attendance.replace(relabel(attendance.read(distinct_days(changes)), site=site, **lookups))
     return changes
 

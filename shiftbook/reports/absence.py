@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook.codes import ABSENT, DAY_OFF, PRESENT
+from shiftbook.functions.choices import first_of
 from shiftbook.functions.dates import days_where, month_start
 from shiftbook.operators.absences import by_calendar_day, has_status, spells
 from shiftbook.operators.lookups import read_code_table
@@ -70,8 +71,8 @@ def monthly_absence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
     grouping_sets = [["month_start", *_ROLLUP_LEVELS[:depth]] for depth in range(4)]
-    deepest = (F.when(F.grouping(name) == 0, name) for name in reversed(_ROLLUP_LEVELS))
-    level = F.coalesce(*deepest, F.lit("total"))
+    deepest = first_of((F.grouping(name) == 0, name) for name in reversed(_ROLLUP_LEVELS))
+    level = deepest.otherwise("total")
     return (
         finest.groupingSets(grouping_sets, "month_start", *_ROLLUP_LEVELS)
         .agg(level.alias("level"), *(F.sum(name).alias(name) for name in counted))

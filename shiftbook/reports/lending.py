@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook.codes import ENTRY, PRESENT, SHIFT_OF_ENTRY_HOUR, SHIFTS
+from shiftbook.functions.choices import recode
 from shiftbook.functions.dates import days_where, month_start
-from shiftbook.functions.text import recode
 from shiftbook.operators.delegations import (
     changes_unit,
     is_swap,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook.codes import NO_ABSENCE
+from shiftbook.functions.choices import first_of
 from shiftbook.functions.text import fold_name
 from shiftbook.operators.lookups import check_code_tables, join_listed
 from shiftbook.operators.roster import ISSUE_KEY, current_roster, roster_issues
@@ -35,12 +36,12 @@ def roster_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Two sets differ if some member is on one side only. Grouping sets test that for the whole rows
     # and for each column at once, without gathering anyone's values into a list.
     key = [*EMPLOYEE_DAY, "earlier", "later"]
-    alone = (F.when(F.grouping(name) == 0, name) for name in _DETAILS)
+    alone = first_of((F.grouping(name) == 0, name) for name in _DETAILS)
     members = (
         roster.join(F.broadcast(sides), ISSUE_KEY)
         .groupingSets([[*key, *_DETAILS], *([*key, name] for name in _DETAILS)], *key, *_DETAILS)
         .agg(
-            F.when(F.grouping_id() != 0, F.coalesce(*alone)).alias("column"),
+            F.when(F.grouping_id() != 0, alone).alias("column"),
             F.bool_or(F.col("file_seq") == F.col("earlier")).alias("in_earlier"),
             F.bool_or(F.col("file_seq") == F.col("later")).alias("in_later"),
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook.codes import ABSENT, DAY_OFF, PRESENT, PRODUCTION_WORKERS, SHIFT_START_HOUR, SHIFTS
+from shiftbook.functions.choices import first_of, recode
 from shiftbook.functions.clocks import (
     clock_minutes,
     epoch_minute,
@@ -14,7 +15,6 @@ from shiftbook.functions.clocks import (
     read_clock,
 )
 from shiftbook.functions.dates import days_where, month_start
-from shiftbook.functions.text import recode
 from shiftbook.operators.absences import by_calendar_day, has_status
 from shiftbook.operators.stays import minutes_within, stay_minutes, with_arrival, with_stay
 from shiftbook.operators.swipes import pair_visits, timed_punches
@@ -92,8 +92,7 @@ def monthly_attendance_card(spark: SparkSession, data_dir: str) -> DataFrame:
     marks["?"] = F.lit(True)
 
     def mark_of(day: Column) -> Column:
-        earned = (F.when(F.getbit(F.col(f"`{mark}`"), day) == 1, mark) for mark in marks)
-        return F.coalesce(*earned, F.lit("-"))
+        return first_of((F.getbit(f"`{mark}`", day) == 1, mark) for mark in marks).otherwise("-")
 
     month_days = F.sequence(F.lit(0), F.dayofmonth(F.last_day("month_start")) - 1)
     return (
