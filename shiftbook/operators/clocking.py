@@ -25,10 +25,13 @@ def attach_clocks(
     expression, each row sees only the punch files numbered below it.
     """
     joined = rows.join(day_clocks(punches, overnight), EMPLOYEE_DAY, "left")
-    if cutoff is not None:
-        joined = known_before(joined, cutoff)
-    clocked = attach_clock_out(attach_clock_in(joined), site.require_out_after_in)
-    return apply_rules(clocked, [overnight_out_live(site)] if overnight else [])
+    return set_clocks(joined if cutoff is None else known_before(joined, cutoff), site)
+
+
+def set_clocks(rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Set `clock_in` and `clock_out`, using the next morning's exit if the rows carry it."""
+    clocked = attach_clock_out(attach_clock_in(rows), site.require_out_after_in)
+    return apply_rules(clocked, [overnight_out_live(site)] if "next_exit" in rows.columns else [])
 
 
 def attach_clock_in(rows: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def changes_unit() -> Column:
     return F.col("unit") != F.col("previous_unit")
 
 
+def is_loan() -> Column:
+    """Whether a delegation takes someone to another unit, or to another duty within their own."""
+    return is_transfer() & (changes_unit() | ~has_kind(*UNIT_MOVE_KINDS))
+
+
 def with_valid_period(delegations: DataFrame) -> DataFrame:
     """The delegations that can ever be active: someone's, with both bounds in the right order."""
     ordered = F.col("valid_from") <= F.col("valid_to")
@@ -55,20 +60,18 @@ def spread_over_days(delegations: DataFrame, days: Iterable[date]) -> DataFrame:
     )
 
 
-def swaps_by_day(delegations: DataFrame, days: Iterable[date]) -> DataFrame:
-    """The `swap` in force for each employee and day. Of several, the one begun last wins."""
-    terms = F.struct("valid_from", "valid_to", "swap_shift", "quantity")
-    active = spread_over_days(delegations.where(is_swap()), days)
-    return active.groupBy(*EMPLOYEE_DAY).agg(F.max(terms).alias("swap"))
-
-
-def loans_by_day(delegations: DataFrame, days: Iterable[date]) -> DataFrame:
-    """Each employee, day and `unit` of a loan, once for every delegation that says so.
+def delegation_days(delegations: DataFrame, days: Iterable[date]) -> DataFrame:
+    """For each employee and day with either, the `swap` in force and whether they are `on_loan`.
 
-    A loan takes someone to another unit, or to another duty within their own.
+    Of several swaps, the one that began last wins.
     """
-    away = is_transfer() & (changes_unit() | ~has_kind(*UNIT_MOVE_KINDS))
-    return spread_over_days(delegations.where(away), days).select(*EMPLOYEE_DAY, "unit")
+    terms = F.struct("valid_from", "valid_to", "swap_shift", "quantity")
+    marked = delegations.withColumns({"swap": F.when(is_swap(), terms), "on_loan": is_loan()})
+    return (
+        spread_over_days(marked.where(is_swap() | is_loan()), days)
+        .groupBy(*EMPLOYEE_DAY)
+        .agg(F.max("swap").alias("swap"), F.bool_or("on_loan").alias("on_loan"))
+    )
 
 
 def delegated_employees(
@@ -77,7 +80,7 @@ def delegated_employees(
     """The direct production workers on loan on each day, with the number of units that has them."""
     direct_workers = roster.where(F.col("worker_type") == DIRECT_WORKER)
     return (
-        loans_by_day(delegations, days)
+        spread_over_days(delegations.where(is_loan()), days)
         .groupBy(*EMPLOYEE_DAY)
         .agg(F.count_distinct("unit").alias("unit_count"))
         .join(direct_workers.select(*EMPLOYEE_DAY).distinct(), EMPLOYEE_DAY)

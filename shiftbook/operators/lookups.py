@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.errors import RepeatedKey
 from shiftbook.operators.batches import union_batches
+from shiftbook.schemas import LOOKUP_TABLES
 from shiftbook.sources.inputs import read_input
 from shiftbook.sources.metadata import fetch
 
@@ -34,8 +35,7 @@ class Lookups:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Lookups:
         """Lookups from a folder of input tables."""
-        names = [*_KEYS, "delegations"]
-        return cls.checked(**{name: read_input(spark, data_dir, name) for name in names})
+        return cls.checked(**{name: read_input(spark, data_dir, name) for name in LOOKUP_TABLES})
 
 
 def read_code_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

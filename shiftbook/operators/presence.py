@@ -19,11 +19,12 @@ def decide_presence(
     rows: DataFrame, absence_codes: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Set `absence_code`, `status` and `reason`. Rows that no rule explains keep a null status."""
-    return apply_first_match(join_listed(rows, absence_codes, "absence_code"), presence_rules(site))
+    rules = [*presence_rules(site), note_undecided_absence()]
+    return apply_first_match(join_listed(rows, absence_codes, "absence_code"), rules)
 
 
 def presence_rules(site: Site) -> list[Rule]:
-    """The rules in order of rank, for rows that were joined with the absence codes."""
+    """The rules that give a status, by rank, for rows that were joined with the absence codes."""
     return [
         punch_overrides_absence(),
         presume_by_work_code(site),
@@ -32,7 +33,6 @@ def presence_rules(site: Site) -> list[Rule]:
         lookup_absence(F.col("listed_status").isNotNull()),
         presume_by_cost_centre(site),
         presume_office_staff(site),
-        note_undecided_absence(),
     ]
 
 

@@ -36,8 +36,12 @@ def rostered_days(roster: DataFrame) -> DataFrame:
 
 
 def seed_daily(roster: DataFrame) -> DataFrame:
-    """An attendance row for each distinct roster row, with nothing derived yet."""
+    """An attendance row for each distinct roster row. Rows that differ in any column all stay."""
+    return as_attendance(roster.distinct())
+
+
+def as_attendance(roster: DataFrame) -> DataFrame:
+    """Roster rows with the other columns of attendance added, all null."""
     derived = [field for field in ATTENDANCE if field.name not in ROSTER.names]
-    return roster.distinct().withColumns(
-        {field.name: F.lit(None).cast(field.dataType) for field in derived}
-    )
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in derived)
+    return roster.selectExpr("*", *nulls)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftbook import codes
 from shiftbook.functions.clocks import clock_hour
-from shiftbook.operators.delegations import loans_by_day, swaps_by_day
+from shiftbook.operators.delegations import delegation_days
 from shiftbook.operators.lookups import join_listed
 from shiftbook.operators.presence import on_day_off, on_union_duty
 from shiftbook.operators.rules import Rule, apply_first_match, apply_rules
@@ -53,14 +53,10 @@ def attach_delegations(rows: DataFrame, delegations: DataFrame, days: Sequence[d
 
     Someone listed twice in an issue is a direct worker if either row says so.
     """
-    loans = loans_by_day(delegations, days).groupBy(*EMPLOYEE_DAY).agg(F.lit(True).alias("on_loan"))
     same_listing = Window.partitionBy(*EMPLOYEE_DAY, "file_seq")
     direct = F.bool_or(F.col("worker_type") == codes.DIRECT_WORKER).over(same_listing)
-    return (
-        rows.join(swaps_by_day(delegations, days), EMPLOYEE_DAY, "left")
-        .join(loans, EMPLOYEE_DAY, "left")
-        .withColumn("delegated", (F.col("on_loan") & direct).eqNullSafe(True))
-    )
+    joined = rows.join(delegation_days(delegations, days), EMPLOYEE_DAY, "left")
+    return joined.withColumn("delegated", (F.col("on_loan") & direct).eqNullSafe(True))
 
 
 def plan_shift(rows: DataFrame, shift_codes: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

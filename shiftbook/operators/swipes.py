@@ -7,8 +7,6 @@ swipes for each minute of about a week.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,23 +53,6 @@ def unanswered_entries(swipes: DataFrame, longest: int = LONGEST_VISIT_MINUTES)
     return judged.where(is_entry() & ~F.col("lent") & ~F.col("answered")).select(*swipes.columns)
 
 
-def merge_runs(runs: DataFrame, key: Sequence[str], longest_gap: int) -> DataFrame:
-    """Join disjoint runs (`first`, `last`, `swipes`) of a key that lie at most a gap apart."""
-    in_order = Window.partitionBy(*key).orderBy("first")
-    breaks = F.col("first") - F.lag("last").over(in_order) > longest_gap
-    return (
-        runs.withColumn("breaks", breaks)
-        .withColumn("run", F.count_if("breaks").over(in_order))
-        .groupBy(*key, "run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("swipes").alias("swipes"),
-        )
-        .drop("run")
-    )
-
-
 def _in_blocks(swipes: DataFrame, horizon: int) -> DataFrame:
     # The first `horizon` minutes of each block are also lent to the block before it, so that
     # every swipe finds all that it has to look ahead to within its own block.

@@ -10,14 +10,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.codes import ENTRY
+from shiftbook.codes import ABSENT, ENTRY, NO_ABSENCE
+from shiftbook.functions.choices import first_of
 from shiftbook.functions.clocks import MINUTES_PER_DAY, clock_minutes, format_clock
+from shiftbook.functions.dates import month_start
 from shiftbook.operators.areas import assign_area, classify_worker
 from shiftbook.operators.attendance import build_daily
 from shiftbook.operators.clocking import attach_clocks
 from shiftbook.operators.delegations import delegated_employees
-from shiftbook.operators.lookups import Lookups, read_code_table
-from shiftbook.operators.presence import decide_presence, on_union_duty
+from shiftbook.operators.lookups import Lookups, join_listed, read_code_table
+from shiftbook.operators.presence import decide_presence, on_union_duty, presence_rules
 from shiftbook.operators.punches import day_clocks, filter_direction
 from shiftbook.operators.roster import current_roster, rostered_days, seed_daily
 from shiftbook.operators.rules import keep_after_rules
@@ -79,19 +81,40 @@ def daily_presence_status(
 ) -> DataFrame:
     """Decide for each roster row whether it was a presence, an absence, a day off or unexplained."""
     absence_codes = read_code_table(spark, data_dir, "absence_codes")
-    rows = decide_presence(roster_with_entries(spark, data_dir), absence_codes, site)
-    return rows.select(
+    rows = _with_entries(read_input(spark, data_dir, "roster"), data_dir)
+    return decide_presence(rows, absence_codes, site).select(
         *EMPLOYEE_DAY, "cost_centre", "work_code", "absence_code", "status", "reason"
     )
 
 
+def presence_rule_usage(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Count the rows that each presence rule decided, by month and plant.
+
+    This shows how much presence is only presumed, and how often a rule `overruled` an absence that
+    the roster reported. Rows that nothing explains have a null `rule`.
+    """
+    absence_codes = read_code_table(spark, data_dir, "absence_codes")
+    rows = _with_entries(read_input(spark, data_dir, "roster"), data_dir)
+    rule = first_of((rule.when, rule.name) for rule in presence_rules(site))
+    was_absent = (F.col("absence_code") != NO_ABSENCE) & (F.col("listed_status") == ABSENT)
+    return (
+        join_listed(rows, absence_codes, "absence_code")
+        .withColumn("rule", rule)
+        .groupBy(month_start(), "plant", "rule")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(was_absent & (F.col("rule") != "lookup_absence")).alias("overruled"),
+        )
+    )
+
+
 def daily_area_and_class(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Give each roster row its reporting area and worker class."""
     areas = read_code_table(spark, data_dir, "areas")
-    rows = assign_area(roster_with_entries(spark, data_dir), areas, on_union_duty(site), site)
-    return classify_worker(rows).select(
+    rows = _with_entries(read_input(spark, data_dir, "roster"), data_dir)
+    return classify_worker(assign_area(rows, areas, on_union_duty(site), site)).select(
         *EMPLOYEE_DAY, "cost_centre", "plant", "area", "area_code", "worker_class"
     )
 
@@ -141,11 +164,6 @@ def corrected_shift_rule_impact(
     )
 
 
-def roster_with_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct current roster rows with their `clock_in`, for rules that need no exits."""
-    return _with_entries(read_input(spark, data_dir, "roster"), data_dir)
-
-
 def _with_entries(roster: DataFrame, data_dir: str) -> DataFrame:
     entries = filter_direction(read_input(roster.sparkSession, data_dir, "punches"), ENTRY)
     return attach_clocks(seed_daily(current_roster(roster)), entries)
@@ -158,5 +176,6 @@ def _planned(
     rows = _with_entries(roster, data_dir)
     if only_with_entry:
         rows = rows.where(F.col("entry").isNotNull())
-    rows = attach_delegations(rows, read_input(spark, data_dir, "delegations"), distinct_days(roster))
+    delegations = read_input(spark, data_dir, "delegations")
+    rows = attach_delegations(rows, delegations, distinct_days(roster))
     return plan_shift(rows, read_code_table(spark, data_dir, "shift_codes"), site)

@@ -4,6 +4,7 @@ from shiftbook.operators.terms_sql import (
     ADMITTED,
     CURRENT_ROSTER,
     LOANS,
+    MONTH_START,
     ROSTERED_DAYS,
     SWAPS,
     hhmm,
@@ -102,6 +103,11 @@ CLOCK_TIMES_SQL = f"SELECT DISTINCT employee_id, work_date, clock_in, clock_out
 PRESENCE_STATUS_SQL = f"""
 SELECT employee_id, work_date, cost_centre, work_code, absence_code, status, reason FROM {DAILY}"""
 
+RULE_USAGE_SQL = f"""
+SELECT {MONTH_START} AS month_start, plant, decided_by AS rule, count(*) AS row_count,
+       count(*) FILTER (listed_status = 'N' AND status <> 'N') AS overruled
+FROM {DAILY} GROUP BY ALL"""
+
 AREA_AND_CLASS_SQL = f"""
 SELECT employee_id, work_date, cost_centre, plant, area, area_code, worker_class FROM {DAILY}"""
 

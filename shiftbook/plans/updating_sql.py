@@ -7,7 +7,7 @@ ADMITTED_PUNCHES_SQL = f"""
 SELECT employee_id, work_date, direction, clock, {hhmm("clock")} AS clock_text, file_seq
 FROM {ADMITTED}"""
 
-_ROSTER_AT_MONTH_CLOSE = f"""(
+ROSTER_AT_MONTH_CLOSE = f"""(
     WITH issues AS (SELECT DISTINCT work_date, file_seq FROM roster),
     shown AS (
         SELECT month_end, f.file_seq, count(DISTINCT i.work_date) AS later_dates
@@ -22,8 +22,9 @@ _ROSTER_AT_MONTH_CLOSE = f"""(
     WHERE r.file_seq < cutoff
     QUALIFY r.file_seq = max(r.file_seq) OVER (PARTITION BY r.work_date))"""
 
+EXIT_OR_NEXT_MORNING = f"if(came IS NULL, NULL, {hhmm('coalesce(went, went_next_morning)')})"
+
 STANDING_ATTENDANCE_SQL = f"""
 SELECT {ATTENDANCE_COLUMNS} FROM (
-    SELECT * REPLACE (
-        CASE WHEN came IS NOT NULL THEN {hhmm("coalesce(went, went_next_morning)")} END AS clock_out)
-    FROM {attendance_of(_ROSTER_AT_MONTH_CLOSE)})"""
+    SELECT * REPLACE ({EXIT_OR_NEXT_MORNING} AS clock_out)
+    FROM {attendance_of(ROSTER_AT_MONTH_CLOSE)})"""

@@ -12,7 +12,7 @@ from shiftbook.operators.absences import by_calendar_day, has_status, spells
 from shiftbook.operators.lookups import read_code_table
 from shiftbook.operators.presence import decide_presence
 from shiftbook.operators.punches import day_clocks
-from shiftbook.operators.roster import current_roster, seed_daily
+from shiftbook.operators.roster import as_attendance, current_roster
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.inputs import read_input
@@ -29,7 +29,7 @@ def unexplained_absence_worklist(
     """
     # An entry settles a day whatever the roster says. So the rules can be run without punches,
     # and the roster shrinks to two flags per employee and date before it meets them.
-    roster = seed_daily(current_roster(read_input(spark, data_dir, "roster")))
+    roster = as_attendance(current_roster(read_input(spark, data_dir, "roster")))
     without_punches = (
         decide_presence(roster, read_code_table(spark, data_dir, "absence_codes"), site)
         .groupBy(*EMPLOYEE_DAY)

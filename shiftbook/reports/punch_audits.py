@@ -1,4 +1,4 @@
-"""Punches that came late, came from nobody, contradict the roster or never counted."""
+"""Punches that came too late, came from nobody on the roster, or contradict it."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook.codes import ABSENT, NO_ABSENCE
-from shiftbook.functions.dates import utc_date
-from shiftbook.operators.clocking import attach_clock_in, attach_clock_out
+from shiftbook.operators.clocking import set_clocks
+from shiftbook.operators.editions import STILL_OPEN, RosterCalendar, edition_days, edition_roster
 from shiftbook.operators.lookups import join_listed, read_code_table
+from shiftbook.operators.periods import on_days, with_neighbours
 from shiftbook.operators.presence import scheduled_off
 from shiftbook.operators.punches import (
     PUNCH_KEY,
@@ -18,9 +19,9 @@ from shiftbook.operators.punches import (
     is_usable,
     known_before,
     lend_exits_to_previous_day,
-    mark_admitted,
 )
 from shiftbook.operators.roster import current_roster, latest_issues, rostered_days
+from shiftbook.operators.rules import keep_after_rules
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.inputs import read_input
@@ -43,22 +44,28 @@ def corrections_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(F.broadcast(closings), "work_date")
         .where(late)
         .join(rostered_days(roster), EMPLOYEE_DAY)
-        .transform(attach_clock_in)
-        .transform(attach_clock_out)
-        .withColumn("now", F.struct("clock_in", "clock_out"))
-        .transform(known_before, closed_by)
-        .transform(attach_clock_in)
-        .transform(attach_clock_out)
-        .select(
-            *EMPLOYEE_DAY,
-            closed_by,
-            F.col("clock_in").alias("closed_clock_in"),
-            F.col("clock_out").alias("closed_clock_out"),
-            "now.*",
-        )
+        .transform(_then_and_now, DEFAULT_SITE)
     )
 
 
+def corrections_to_closed_months(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """List the clock times that came in after their month had closed, for payroll to settle.
+
+    A closed month is frozen, so the attendance table will never show them.
+    """
+    roster = read_input(spark, data_dir, "roster")
+    frozen = [each for each in RosterCalendar.of(roster).standing() if each.cutoff != STILL_OPEN]
+    closed_by = F.min("cutoff").alias("closed_by_file_seq")
+    listed = edition_roster(roster, frozen).groupBy(*EMPLOYEE_DAY).agg(closed_by)
+    days = with_neighbours(edition_days(frozen), +1)
+    punches = on_days(read_input(spark, data_dir, "punches"), days)
+    clocked = listed.join(day_clocks(punches, overnight=True), EMPLOYEE_DAY)
+    unchanged = F.expr("clock_in <=> closed_clock_in AND clock_out <=> closed_clock_out")
+    return keep_after_rules(_then_and_now(clocked, site), ~unchanged)
+
+
 def punch_exceptions(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """List the rostered days with a swipe missing, or with an entry on an absence or a day off."""
     clock, next_day = F.col("clock"), F.col("next_day")
@@ -124,40 +131,12 @@ def unrostered_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def punch_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row of each punch file: unusable, repeated, admitted or outranked.
-
-    Also counts the punches that it was the first to bring, more than a day after their date.
-    """
-    punches = read_input(spark, data_dir, "punches")
-    file_day = ["file_seq", "work_date"]
-    received = punches.groupBy(*file_day).agg(
-        F.count("*").alias("total"), F.count_if(is_usable()).alias("usable")
-    )
-    first_brought = (
-        mark_admitted(punches)
-        .groupBy(*file_day)
-        .agg(F.count("*").alias("originals"), F.count_if("admitted").alias("admitted"))
-    )
-    was_late = (F.datediff("file_date", "work_date") > 1).cast("int")
-    return (
-        received.join(first_brought, file_day, "left")
-        .fillna(0, ["originals", "admitted"])
-        .join(ledger_files(read_input(spark, data_dir, "file_ledger")), "file_seq", "left")
-        .groupBy("file_seq", "path", "file_date")
-        .agg(
-            F.sum("total").alias("total_rows"),
-            (F.sum("total") - F.sum("usable")).alias("unusable_rows"),
-            (F.sum("usable") - F.sum("originals")).alias("repeated_rows"),
-            F.sum("admitted").alias("admitted_rows"),
-            (F.sum("originals") - F.sum("admitted")).alias("outranked_rows"),
-            F.sum(F.col("originals") * was_late).alias("late_rows"),
-        )
-    )
-
-
-def ledger_files(ledger: DataFrame) -> DataFrame:
-    """One `path` and `file_date` per `file_seq`, although overlapping runs entered some twice."""
-    return ledger.groupBy("file_seq").agg(
-        F.min("path").alias("path"), utc_date(F.min("modified_at")).alias("file_date")
+def _then_and_now(clocks: DataFrame, site: Site) -> DataFrame:
+    now = set_clocks(clocks, site).withColumn("now", F.struct("clock_in", "clock_out"))
+    return set_clocks(known_before(now, F.col("closed_by_file_seq")), site).select(
+        *EMPLOYEE_DAY,
+        "closed_by_file_seq",
+        F.col("clock_in").alias("closed_clock_in"),
+        F.col("clock_out").alias("closed_clock_out"),
+        "now.*",
     )

@@ -1,18 +1,8 @@
 """The punch audits in plain DuckDB SQL, for the tests."""
 
-from shiftbook.operators.terms_sql import (
-    ADMITTED,
-    CURRENT_ROSTER,
-    IS_USABLE,
-    ROSTERED_DAYS,
-    USABLE,
-    hhmm,
-)
-
-LEDGER_FILES = """(
-    SELECT file_seq, min(path) AS path,
-           CAST(make_timestamp(epoch_us(min(modified_at))) AS DATE) AS file_date
-    FROM file_ledger GROUP BY file_seq)"""
+from shiftbook.operators.terms_sql import ADMITTED, CURRENT_ROSTER, ROSTERED_DAYS, USABLE, hhmm
+from shiftbook.plans.daily_sql import NO_CUTOFF, attendance_of
+from shiftbook.plans.updating_sql import EXIT_OR_NEXT_MORNING, ROSTER_AT_MONTH_CLOSE
 
 LATE_CLOCKS_SQL = f"""
 WITH issues AS (SELECT DISTINCT work_date, file_seq FROM roster),
@@ -32,6 +22,17 @@ SELECT employee_id, work_date, closed_by_file_seq, {hhmm("came_then")} AS closed
 FROM clocks
 WHERE clock_in IS DISTINCT FROM closed_clock_in OR clock_out IS DISTINCT FROM closed_clock_out"""
 
+_AS_IF_OPEN = f"(SELECT * REPLACE ({NO_CUTOFF} AS cutoff) FROM {ROSTER_AT_MONTH_CLOSE})"
+
+CLOCKS_AFTER_MONTH_CLOSE_SQL = f"""
+SELECT DISTINCT *
+FROM (SELECT employee_id, work_date, cutoff AS closed_by_file_seq, clock_in AS closed_clock_in,
+             {EXIT_OR_NEXT_MORNING} AS closed_clock_out
+      FROM {attendance_of(ROSTER_AT_MONTH_CLOSE)})
+JOIN (SELECT employee_id, work_date, clock_in, {EXIT_OR_NEXT_MORNING} AS clock_out
+      FROM {attendance_of(_AS_IF_OPEN)}) USING (employee_id, work_date)
+WHERE clock_in IS DISTINCT FROM closed_clock_in OR clock_out IS DISTINCT FROM closed_clock_out"""
+
 PUNCH_EXCEPTIONS_SQL = f"""
 WITH days AS MATERIALIZED (
     SELECT employee_id, work_date,
@@ -63,21 +64,3 @@ FROM (SELECT DISTINCT employee_id, work_date, clock, direction FROM {USABLE}) p
 ANTI JOIN {ROSTERED_DAYS} USING (employee_id, work_date)
 WHERE work_date IN (SELECT work_date FROM roster)
 GROUP BY employee_id"""
-
-PUNCH_FILE_AUDIT_SQL = f"""
-WITH judged AS (
-    SELECT *, {IS_USABLE} AS usable,
-        usable AND row_number() OVER (PARTITION BY employee_id, work_date, clock, direction
-                                      ORDER BY file_seq) = 1 AS original,
-        file_seq = min(file_seq) FILTER ({IS_USABLE})
-            OVER (PARTITION BY employee_id, work_date, direction) AS won
-    FROM punches)
-SELECT file_seq, path, file_date, count(*) AS total_rows,
-    count(*) FILTER (NOT usable) AS unusable_rows,
-    count(*) FILTER (usable AND NOT original) AS repeated_rows,
-    count(*) FILTER (original AND won) AS admitted_rows,
-    count(*) FILTER (original AND NOT won) AS outranked_rows,
-    if(file_date IS NULL, NULL, count(*) FILTER (original AND work_date < file_date - 1))
-        AS late_rows
-FROM judged LEFT JOIN {LEDGER_FILES} USING (file_seq)
-GROUP BY file_seq, path, file_date"""

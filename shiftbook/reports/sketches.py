@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.dates import month_start
 from shiftbook.operators.batches import union_batches
+from shiftbook.operators.merging import upsert
 from shiftbook.operators.punches import is_usable
 from shiftbook.operators.stays import with_stay
 from shiftbook.schemas import BINARY, DATE, EMPLOYEE_DAY, LONG, PUNCH_ARCHIVE, columns
@@ -58,7 +59,7 @@ def approx_active_badges(
 ) -> DataFrame:
     """Estimate the distinct badges used per day, week and month, live and archived together.
 
-    The daily summaries are kept in `<summary_dir>/badge_summaries`, for other periods later on.
+    The daily summaries are kept under `summary_dir`, beside those of earlier runs.
     """
     punches = union_batches(
         read_input(spark, data_dir, name).select(*PUNCH_ARCHIVE.names)
@@ -66,7 +67,7 @@ def approx_active_badges(
     )
     root = summary_dir or scratch_folder(spark, "summaries")
     summaries = FlatTable(spark, root, "badge_summaries", BADGE_SUMMARIES)
-    summaries.reload(summarize_badges(punches))
+    upsert(summaries, summarize_badges(punches), ["work_date"])
     return badges_by_period(summaries.read())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftbook.codes import ABSENT, DAY_OFF, PRESENT, PRODUCTION_WORKERS, SHIFT_START_HOUR, SHIFTS
 from shiftbook.functions.choices import first_of, recode
 from shiftbook.functions.clocks import (
+    MINUTES_PER_DAY,
     clock_minutes,
     epoch_minute,
     minute_timestamp,
@@ -16,6 +17,7 @@ from shiftbook.functions.clocks import (
 )
 from shiftbook.functions.dates import days_where, month_start
 from shiftbook.operators.absences import by_calendar_day, has_status
+from shiftbook.operators.runs import merge_runs
 from shiftbook.operators.stays import minutes_within, stay_minutes, with_arrival, with_stay
 from shiftbook.operators.swipes import pair_visits, timed_punches
 from shiftbook.schemas import EMPLOYEE_DAY
@@ -26,6 +28,7 @@ from shiftbook.sources.tables import PartitionedTable
 NIGHT_HOURS = (22, 6)
 STANDARD_DAY_MINUTES = 8 * 60
 DAILY_REST_MINUTES = 11 * 60
+WEEKLY_REST_MINUTES = 35 * 60
 WEEKLY_LIMIT_MINUTES = 48 * 60
 
 
@@ -72,7 +75,7 @@ def monthly_timesheet(
 ) -> DataFrame:
     """Export each employee's monthly days, minutes, night minutes and overtime for payroll.
 
-    The months at hand replace their earlier export in `<export_dir>/timesheets`, which is read back.
+    The months at hand replace their earlier export under `export_dir`, which is then read back.
     """
     sheets = timesheets(read_input(spark, data_dir, "stored_attendance"))
     root = export_dir or scratch_folder(spark, "payroll")
@@ -180,6 +183,25 @@ def weekly_hours_breaches(
     )
 
 
+def weekly_rest_breaches(
+    spark: SparkSession, data_dir: str, min_rest_minutes: int = WEEKLY_REST_MINUTES
+) -> DataFrame:
+    """Find stretches of duties that ran for over a week without one unbroken weekly rest."""
+    runs = duties(read_input(spark, data_dir, "stored_attendance")).selectExpr(
+        "employee_id", "started AS first", "ended AS last", "1 AS size"
+    )
+    return (
+        merge_runs(runs, ["employee_id"], longest_gap=min_rest_minutes - 1)
+        .where(F.col("last") - F.col("first") > 7 * MINUTES_PER_DAY)
+        .select(
+            "employee_id",
+            minute_timestamp(F.col("first")).alias("started_at"),
+            minute_timestamp(F.col("last")).alias("ended_at"),
+            F.col("size").alias("duties"),
+        )
+    )
+
+
 def duties(attendance: DataFrame) -> DataFrame:
     """The epoch minutes at which each employee's stays of a date first `started` and last `ended`."""
     day = F.col("work_date")

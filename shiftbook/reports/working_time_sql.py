@@ -57,7 +57,7 @@ FROM (SELECT *, lead(moment) OVER badge AS next_moment, lead(direction) OVER bad
       FROM {SWIPES} WINDOW badge AS (PARTITION BY employee_id ORDER BY moment, direction DESC))
 WHERE direction = 0"""
 
-DUTIES = f"""(
+_DUTIES = f"""(
     SELECT employee_id, work_date, work_date + to_minutes(min(came)) AS started_at,
            work_date + to_minutes(max(came + minutes)) AS ended_at
     FROM {STAY_ROWS} GROUP BY employee_id, work_date)"""
@@ -66,7 +66,7 @@ SHORT_RESTS_SQL = f"""
 SELECT employee_id, work_date, started_at,
     lag(ended_at) OVER (PARTITION BY employee_id ORDER BY work_date) AS previous_ended_at,
     CAST(date_diff('minute', previous_ended_at, started_at) AS INTEGER) AS rest_minutes
-FROM {DUTIES} QUALIFY rest_minutes < 660"""
+FROM {_DUTIES} QUALIFY rest_minutes < 660"""
 
 WEEKLY_BREACHES_SQL = f"""
 WITH days AS MATERIALIZED (
@@ -75,3 +75,13 @@ SELECT d.employee_id, d.work_date, CAST(sum(e.minutes) AS BIGINT) AS minutes_7d,
 FROM days d
 JOIN days e ON e.employee_id = d.employee_id AND e.work_date BETWEEN d.work_date - 6 AND d.work_date
 GROUP BY ALL HAVING minutes_7d > 2880"""
+
+UNRESTED_STRETCHES_SQL = f"""
+WITH duties AS MATERIALIZED (SELECT * FROM {_DUTIES}),
+rested AS (
+    SELECT employee_id, started_at AS since FROM duties d WHERE NOT EXISTS (
+        SELECT 1 FROM duties e WHERE e.employee_id = d.employee_id AND e.work_date < d.work_date
+            AND e.ended_at > d.started_at - INTERVAL 35 HOUR))
+SELECT d.employee_id, since AS started_at, max(d.ended_at) AS ended_at, count(*) AS duties
+FROM duties d ASOF JOIN rested r ON r.employee_id = d.employee_id AND r.since <= d.started_at
+GROUP BY d.employee_id, since HAVING max(d.ended_at) > since + INTERVAL 7 DAY"""

@@ -116,3 +116,5 @@ INPUT_TABLES = {
     "absence_codes": ABSENCE_CODES,
     "shift_codes": SHIFT_CODES,
 }
+
+LOOKUP_TABLES = ("areas", "absence_codes", "shift_codes", "delegations")

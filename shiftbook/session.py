@@ -24,6 +24,7 @@ def build_session(cores: int | None = None, conf: Mapping[str, str] | None = Non
     if cores is not None:
         settings["spark.master"] = f"local[{cores}]"
         settings["spark.sql.shuffle.partitions"] = str(cores)
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
         settings["spark.ui.enabled"] = "false"
     settings.update(conf or {})
     return SparkSession.builder.appName("shiftbook").config(map=settings).getOrCreate()

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from shiftbook.errors import SchemaMismatch
 from shiftbook.schemas import INPUT_TABLES
+from shiftbook.sources.filesystem import literal_path
 
 # Types that may stand in for a declared type, because they convert to it without loss.
 _NARROWER = {
@@ -18,7 +19,8 @@ _NARROWER = {
 
 def read_input(spark: SparkSession, data_dir: str, name: str, exact: bool = False) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return scan_table(spark, INPUT_TABLES[name], exact=exact, path=f"{data_dir}/{name}.parquet")
+    path = literal_path(f"{data_dir}/{name}.parquet")
+    return scan_table(spark, INPUT_TABLES[name], exact=exact, path=path)
 
 
 def scan_table(

@@ -13,6 +13,8 @@ from shiftbook.sources.tables import FlatTable, PartitionedTable
 class Store:
     """The attendance store. A table that was never written reads as empty.
 
+    Its tables are named like the input tables, so `root` also serves as the data folder of a report.
+
     Files are taken in by loads. A load's `load_seq` is the first `file_seq` that the ledger has
     not given out, and its rows lie in partitions of their own. The ledger is written last, so a
     load that is run again has the same `load_seq` and overwrites its own remains.
@@ -27,6 +29,7 @@ class Store:
         attendance: one row per roster row, kept current until its month closes.
         snapshots: each day as it stood when a roster file closed it.
         garbled: migrated attendance rows that had an unreadable clock, as they were.
+        lookups: the code tables and delegations, by name.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,12 +44,16 @@ class Store:
         self.issues = by_load("issues", schemas.ROSTER_ISSUES)
         self.rejects = by_load("rejects", schemas.REJECTS)
         self.claims = FlatTable(spark, root, "claims", schemas.NUMBERED_FILES)
-        self.ledger = FlatTable(spark, root, "ledger", schemas.FILE_LEDGER)
-        self.attendance = PartitionedTable(spark, root, "attendance", schemas.ATTENDANCE)
+        self.ledger = FlatTable(spark, root, "file_ledger", schemas.FILE_LEDGER)
+        self.attendance = PartitionedTable(spark, root, "stored_attendance", schemas.ATTENDANCE)
         self.snapshots = PartitionedTable(
             spark, root, "snapshots", schemas.SNAPSHOTS, ["closed_by_file_seq"]
         )
         self.garbled = PartitionedTable(spark, root, "garbled", schemas.ATTENDANCE)
+        self.lookups = {
+            name: FlatTable(spark, root, name, schemas.INPUT_TABLES[name])
+            for name in schemas.LOOKUP_TABLES
+        }
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Store:

@@ -39,7 +39,7 @@ class Written:
 
 
 class PartitionedTable:
-    """The table `<root>/<name>`, partitioned by date unless told otherwise.
+    """The table `<root>/<name>.parquet`, partitioned by date unless told otherwise.
 
     A partition is addressed by its value in the first of the `partition_by` columns.
     """
@@ -53,7 +53,7 @@ class PartitionedTable:
         partition_by: Sequence[str] = ("work_date",),
     ):
         self.spark = spark
-        self.path = f"{root}/{name}"
+        self.path = f"{root}/{name}.parquet"
         self.schema = schema
         self.partition_by = tuple(partition_by)
 
@@ -116,7 +116,7 @@ class PartitionedTable:
 
 
 class FlatTable:
-    """The table `<root>/<name>`, appended to or replaced as a whole.
+    """The table `<root>/<name>.parquet`, appended to or replaced as a whole.
 
     Its files lie in a single constant partition, which gives `reload` the same late swap that
     partitioned tables have.
@@ -124,7 +124,7 @@ class FlatTable:
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType):
         self.spark = spark
-        self.path = f"{root}/{name}"
+        self.path = f"{root}/{name}.parquet"
         self.schema = schema
         self._folder = f"{self.path}/part=all"
 

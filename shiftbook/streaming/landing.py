@@ -30,7 +30,7 @@ def watch_landing_folder(
     landing: LandingFolder,
     store: Store,
     clock: Callable[[], datetime],
-    lookups: Lookups,
+    lookups: Lookups | None = None,
     site: Site = DEFAULT_SITE,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -39,7 +39,8 @@ def watch_landing_folder(
 
     A batch loads every waiting file up to the time of its own newest. Spark may put files of equal
     time in different batches, and never reports empty or hidden ones; this way they all get the
-    `file_seq` that a single load would give them.
+    `file_seq` that a single load would give them. Unless `lookups` are given, each batch reads
+    the store's own afresh.
     """
 
     def load(batch: DataFrame) -> None:
@@ -60,7 +61,7 @@ def ingest_incremental(
     landing: LandingFolder,
     store: Store,
     loaded_at: datetime,
-    lookups: Lookups,
+    lookups: Lookups | None = None,
     site: Site = DEFAULT_SITE,
     files_per_batch: int | None = None,
 ) -> None:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from shiftbook.codes import ENTRY, EXIT
 from shiftbook.functions.clocks import MINUTES_PER_DAY, minute_timestamp
-from shiftbook.operators.clocking import attach_clock_in, attach_clock_out
+from shiftbook.operators.clocking import set_clocks
 from shiftbook.operators.merging import insert_missing, restate_days, upsert
 from shiftbook.operators.periods import on_days, with_neighbours
 from shiftbook.operators.punches import day_clocks, is_entry, is_exit, is_usable
+from shiftbook.operators.runs import merge_runs
 from shiftbook.operators.swipes import (
     LONGEST_VISIT_MINUTES,
     SWIPES,
-    merge_runs,
     timed_punches,
     unanswered_entries,
 )
@@ -33,7 +33,7 @@ _DAY_CLOCKS = columns(
 _LATEST_SWIPES = columns(employee_id=LONG, minute=LONG, direction=INT)
 _QUARTER_HOURS = columns(work_date=DATE, minute=LONG, entries=LONG, exits=LONG)
 _DAY_RUNS = columns(
-    employee_id=LONG, direction=INT, work_date=DATE, first=LONG, last=LONG, swipes=LONG
+    employee_id=LONG, direction=INT, work_date=DATE, first=LONG, last=LONG, size=LONG
 )
 
 
@@ -63,8 +63,7 @@ class ClockTimes(StreamJob):
         self.clocks.replace(day_clocks(standing.unionByName(batch)))
 
     def result(self) -> DataFrame:
-        clocked = attach_clock_out(attach_clock_in(self.clocks.read()))
-        return clocked.select(
+        return set_clocks(self.clocks.read()).select(
             *EMPLOYEE_DAY, "clock_in", "clock_out", "entry_file_seq", "exit_file_seq"
         )
 
@@ -169,21 +168,21 @@ class RepeatSwipes(SwipeJob):
 
     def restate(self, days: Sequence[date]) -> None:
         singles = self.swipes.read(days).withColumns(
-            {"first": F.col("minute"), "last": F.col("minute"), "swipes": F.lit(1)}
+            {"first": F.col("minute"), "last": F.col("minute"), "size": F.lit(1)}
         )
         runs = merge_runs(singles, [*EMPLOYEE_DAY, "direction"], self.longest_gap)
-        self.runs.replace(runs.where((F.col("swipes") > 1) | self._near_midnight))
+        self.runs.replace(runs.where((F.col("size") > 1) | self._near_midnight))
 
     def result(self) -> DataFrame:
         runs = self.runs.read().drop("work_date")
         key = ["employee_id", "direction"]
         joined_up = merge_runs(runs.where(self._near_midnight), key, self.longest_gap)
-        bursts = runs.where(~self._near_midnight).unionByName(joined_up).where("swipes > 1")
+        bursts = runs.where(~self._near_midnight).unionByName(joined_up).where("size > 1")
         return bursts.select(
             *key,
             minute_timestamp(F.col("first")).alias("started_at"),
             minute_timestamp(F.col("last")).alias("ended_at"),
-            "swipes",
+            F.col("size").alias("swipes"),
         )
 
 
