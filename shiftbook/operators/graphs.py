@@ -49,10 +49,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes, remaining = [], links
     while not passes or not remaining.isEmpty():
         groups = materialize(_merge_within_partitions(remaining, seed=len(passes)), "groups")
+        passes.append(groups.groupBy("node").agg(F.min("leader").alias("leader")))
         first = F.min("leader").over(Window.partitionBy("node"))
-        marked = groups.withColumn("first", first)
-        passes.append(marked.where("leader = first").select("node", "leader"))
-        remaining = marked.where("leader != first").selectExpr("leader AS a", "first AS b").distinct()
+        shared = groups.select(F.col("leader").alias("a"), first.alias("b"))
+        remaining = shared.where("a != b").distinct()
     leaders = passes.pop()
     for finer in reversed(passes):
         above = leaders.selectExpr("node AS leader", "leader AS top")

@@ -71,8 +71,8 @@ def roll_forward(
     `control` holds the rows that the stored days were made from. Nothing is written unless the
     days that change tier have as many rows in the store as there.
     """
-    earlier = [stored for stored in distinct_days(store.attendance.read()) if stored < day]
-    if earlier:
+    dated = store.attendance.read().select("work_date").union(control.select("work_date"))
+    if earlier := [stored for stored in distinct_days(dated) if stored < day]:
         before, after = OpenPeriod.of(earlier, max(earlier)), OpenPeriod.of([*earlier, day], day)
         finished_month = [stored for stored in earlier if before.month <= stored < after.month]
         closing = [*finished_month, before.day]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook.schemas import INPUT_TABLES
 
@@ -61,3 +63,27 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     found, expected = plain(frame.toArrow()), plain(run_sql(sql, data_dir))
     assert found.schema == expected.schema, f"{found.schema.types} != {expected.schema.types}"
     assert_same_rows(bag(found), bag(expected))
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Every write names its files anew, so a rewrite shows."""
+    return {path for path in Path(folder).rglob("part-*.parquet") if path.is_file()}
+
+
+def rewritten_partitions(before: set[Path], folder: str) -> set[str]:
+    """The values of the partitions whose files have changed since `data_files` was called."""
+    changed = before ^ data_files(folder)
+    return {path.relative_to(folder).parts[0].partition("=")[2] for path in changed}
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
