@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftbook.functions.choices import first_of
 from shiftbook.models.holdout import Holdout
 from shiftbook.operators.absences import by_calendar_day, employee_days
 from shiftbook.schemas import EMPLOYEE_DAY
@@ -39,7 +40,7 @@ def describe_situations(days: DataFrame) -> DataFrame:
     record = by_calendar_day("employee_id")
     past = record.rowsBetween(Window.unboundedPreceding, -1)
     absent = F.col("absent")
-    kind_of_day = F.when(absent, "absent").when(F.col("present"), "present").when(F.col("off"), "off")
+    kind_of_day = first_of((F.col(kind), kind) for kind in ("absent", "present", "off"))
     # Days off neither end a spell nor add to it, so the cause is carried over them.
     cause = F.when(absent, F.col("code").cast("string")).when(~F.col("off"), "none")
     last_at_work = F.max(F.when(~absent & ~F.col("off"), F.col("work_date"))).over(past)

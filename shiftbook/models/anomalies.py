@@ -52,7 +52,8 @@ def badge_days(punches: DataFrame, roster: DataFrame) -> DataFrame:
         F.count("*").alias("punches"),
         F.count_if(~is_usable()).alias("unusable_punches"),
     )
-    schedule = current_roster(roster).groupBy(*EMPLOYEE_DAY).agg(F.max("work_code").alias("work_code"))
+    work_code = F.max("work_code").alias("work_code")
+    schedule = current_roster(roster).groupBy(*EMPLOYEE_DAY).agg(work_code)
     return measures.join(schedule, EMPLOYEE_DAY, "left")
 
 
@@ -66,7 +67,9 @@ def score_days(days: DataFrame) -> DataFrame:
         days = days.withColumn("origin", _mean_time_of_day(F.col(name), schedule))
         days = _with_surprise(days, name, minutes_apart(F.col(name), F.col("origin")), schedule)
     surprises = {name: F.col(f"{name}_surprise") for name in _LEAST_SPREAD}
-    named = (F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in surprises.items())
+    named = (
+        F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in surprises.items()
+    )
     return days.select(
         *EMPLOYEE_DAY,
         "work_code",

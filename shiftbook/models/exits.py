@@ -2,7 +2,7 @@
 
 People leave when their shift ends, so the time of arrival says how long a stay usually is. On top
 of that each person has their own hours. Both effects are medians, which suit an absolute error and
-aren't moved by the odd half day. Lengths are whole minutes, so an exact median is a small histogram.
+aren't moved by the odd half day. Lengths are whole minutes, so a median's state stays small.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ ASSUMED_MINUTES = 480
 def estimate_missing_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a time on site for days with an entry but no exit.
 
-    The last 14 days get an estimate too, from earlier days only, to show how good the proposals are.
+    The last 14 days are estimated too, from earlier days only, to show how good the proposals are.
     """
     stored = read_input(spark, data_dir, "stored_attendance")
     is_training = Holdout.of(stored).is_training()
@@ -42,7 +42,7 @@ def estimate_missing_exits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_stays(days: DataFrame, is_training: Column) -> DataFrame:
-    """Add `estimated_minutes` to rows of one employee and date each, with `came` and `actual_minutes`."""
+    """Add `estimated_minutes` to employee-days that have `came` and perhaps `actual_minutes`."""
     known = F.when(is_training, F.col("actual_minutes"))
     slotted = days.withColumn("slot", F.floor(F.col("came") / SLOT_MINUTES))
     # Arrivals at unusual times are too few to trust, and take the median of all slots instead.

@@ -14,7 +14,7 @@ RECENT_DAYS = 35
 
 
 def forecast_present_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each area's presence on each of the last 14 days from earlier dates, beside the truth.
+    """Forecast each area's presence on the last 14 days from earlier dates, beside the truth.
 
     The forecast is the area's median on that weekday over the last five weeks of training dates.
     The weekly rhythm is nearly all there is to learn, and a median isn't moved by a public holiday.

@@ -1,4 +1,4 @@
-"""The split in time that every predictive model is judged by."""
+"""The split in time that every predictive model is tested by."""
 
 from __future__ import annotations
 

@@ -69,6 +69,6 @@ def learn_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
 def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
     """The number, from 1, of the centre nearest to a profile."""
     distances = F.array(
-        *(sum((F.col(name) - value) ** 2 for name, value in zip(SHARES, centre)) for centre in centres)
+        *(sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre)) for centre in centres)
     )
     return F.array_position(distances, F.array_min(distances)).cast("int")

@@ -39,7 +39,7 @@ def fit_waves(histogram: DataFrame, waves: int) -> DataFrame:
     values, so dynamic programming finds the true optimum and no random start is needed.
     """
 
-    # Defined in here so that it is sent to the executors whole, and they need not have this package.
+    # A nested function is sent to the executors whole, so they need not have this package.
     def fit(plant: pd.DataFrame) -> pd.DataFrame:
         plant = plant.sort_values("minute")
         minutes, weights = plant["minute"].to_numpy(float), plant["arrivals"].to_numpy()

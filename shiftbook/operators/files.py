@@ -1,4 +1,4 @@
-"""Which landing files are new, in which order they load, what they hold and how that is recorded."""
+"""Which landing files are new, in which order they load, what they hold, and their ledger rows."""
 
 from __future__ import annotations
 

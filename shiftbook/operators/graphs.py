@@ -94,7 +94,7 @@ def follow_to_root(nodes: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 
 def _merge_within_partitions(links: DataFrame, seed: int) -> DataFrame:
-    # Defined in here so that it is sent to the executors whole, and they need not have this package.
+    # A nested function is sent to the executors whole, so they need not have this package.
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
             return

@@ -69,7 +69,7 @@ def plan_shift(rows: DataFrame, shift_codes: DataFrame, site: Site = DEFAULT_SIT
 
 
 def infer_shift(rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Turn the planned `shift` into the one worked, noting who came for another. Adds `entry_hour`."""
+    """Turn the planned `shift` into the one that `entry_hour` points to, and note the change."""
     inferences = CORRECTED_INFERENCES if site.corrected_shift_rules else ESTABLISHED_INFERENCES
     timed = rows.withColumn("entry_hour", clock_hour(F.col("clock_in")))
     expected = apply_rules(timed, [day_off_morning_shift(site)])

@@ -21,7 +21,7 @@ def with_arrival(attendance: DataFrame) -> DataFrame:
 
 
 def with_stay(attendance: DataFrame) -> DataFrame:
-    """The rows with two readable clocks, with when they `came`, the `minutes`, and when they `went`.
+    """The rows with two readable clocks, with `came`, `went` and the `minutes` between them.
 
     An exit earlier than the entry is on the next day, so `went` can be past minute 1440.
     """

@@ -38,10 +38,10 @@ def pair_visits(swipes: DataFrame, longest: int = LONGEST_VISIT_MINUTES) -> Data
     in_time = following - F.col("minute") <= longest
     paired = in_time & (F.lead("direction").over(in_order) == EXIT)
     outcome = F.when(paired, "paired").when(in_time, "entered_again").otherwise("open")
-    judged = _in_blocks(swipes, longest).withColumns(
+    marked = _in_blocks(swipes, longest).withColumns(
         {"outcome": outcome, "exit_minute": F.when(paired, following)}
     )
-    return judged.where(is_entry() & ~F.col("lent")).drop("block", "lent")
+    return marked.where(is_entry() & ~F.col("lent")).drop("block", "lent")
 
 
 def unanswered_entries(swipes: DataFrame, longest: int = LONGEST_VISIT_MINUTES) -> DataFrame:
@@ -49,8 +49,8 @@ def unanswered_entries(swipes: DataFrame, longest: int = LONGEST_VISIT_MINUTES)
     latest_first = Window.partitionBy("employee_id", "block").orderBy(F.desc("minute"))
     later = latest_first.rangeBetween(Window.unboundedPreceding, -1)
     wait = F.min(F.when(is_exit(), F.col("minute"))).over(later) - F.col("minute")
-    judged = _in_blocks(swipes, longest).withColumn("answered", (wait <= longest).eqNullSafe(True))
-    return judged.where(is_entry() & ~F.col("lent") & ~F.col("answered")).select(*swipes.columns)
+    marked = _in_blocks(swipes, longest).withColumn("answered", (wait <= longest).eqNullSafe(True))
+    return marked.where(is_entry() & ~F.col("lent") & ~F.col("answered")).select(*swipes.columns)
 
 
 def _in_blocks(swipes: DataFrame, horizon: int) -> DataFrame:

@@ -92,7 +92,7 @@ def read_tiers(store: Store, only: str | None = None) -> DataFrame:
 
 
 def close_month(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Roll a working copy of the stored attendance on to the next rostered day; return all tiers."""
+    """Roll a working copy of the stored attendance on to the next rostered day; give all tiers."""
     store = Store.in_scratch(spark)
     stored = read_input(spark, data_dir, "stored_attendance")
     last_stored = max(store.attendance.replace(stored).partitions, default=None)

@@ -79,7 +79,7 @@ def night_aware_clock_times(
 def daily_presence_status(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Decide for each roster row whether it was a presence, an absence, a day off or unexplained."""
+    """Decide for each roster row whether they were present, absent, off or unexplained, and why."""
     absence_codes = read_code_table(spark, data_dir, "absence_codes")
     rows = _with_entries(read_input(spark, data_dir, "roster"), data_dir)
     return decide_presence(rows, absence_codes, site).select(

@@ -62,7 +62,7 @@ SELECT employee_id,
     replace(concat_ws(' ', {_decoded("words[1]", "cp1250")}, {_decoded("words[2]", "iso-8859-2")}),
             '''', ' ') AS full_name,
     rtrim(substr(line, 38, 6), ' ') AS cost_centre, rtrim(substr(line, 45, 1), ' ') AS worker_type,
-    if(regexp_full_match(substr(line, 47, 3), ' *\d+ *'), TRY_CAST(substr(line, 47, 3) AS BIGINT), 0)
+    coalesce(TRY_CAST(regexp_extract(substr(line, 47, 3), '^ *(\d+) *$', 1) AS BIGINT), 0)
         AS absence_code,
     work_date, rtrim(substr(line, 62, 3), ' ') AS work_code,
     rtrim(substr(line, 66, 3), ' ') AS plant, file_seq

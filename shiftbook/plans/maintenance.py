@@ -65,7 +65,7 @@ def repair_closed_days(
 
 
 def repair_open_month(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Give the open month's closed days once late, archived and overnight punches are patched in."""
+    """Give the open month's closed days with late, archived and overnight punches patched in."""
     attendance = working_copy(spark, data_dir)
     live = read_input(spark, data_dir, "punches")
     archive = read_input(spark, data_dir, "punch_archive")
@@ -94,7 +94,7 @@ def relabel_table(
 def relabel_stored_attendance(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Refresh areas, statuses and reasons after lookups or clocks changed; list the changed rows."""
+    """Refresh areas, statuses and reasons after lookups or clocks changed; list what changed."""
     areas = read_input(spark, data_dir, "areas")
     absence_codes = read_input(spark, data_dir, "absence_codes")
     changes = relabel_table(working_copy(spark, data_dir), areas, absence_codes, site)

@@ -18,7 +18,7 @@ REPAIRED_MONTH_SQL = f"""
 WITH live AS MATERIALIZED (SELECT * FROM {ADMITTED}),
 archived AS (SELECT * FROM punch_archive WHERE {IS_USABLE}),
 closed AS (
-    SELECT * FROM stored_attendance WHERE work_date < (SELECT max(work_date) FROM stored_attendance)),
+    SELECT * FROM stored_attendance QUALIFY work_date < max(work_date) OVER ()),
 facts AS (
     SELECT *,
         (SELECT min(clock) FROM archived p WHERE {_THAT_DAY} AND direction = 0) AS archived_in,
@@ -37,7 +37,8 @@ entered AS (
 SELECT {ATTENDANCE_COLUMNS} FROM (
     SELECT * REPLACE (
         new_in AS clock_in,
-        if(needs_exit, {hhmm("coalesce(live_out, live_next, archived_next)")}, old_out) AS clock_out,
+        if(needs_exit, {hhmm("coalesce(live_out, live_next, archived_next)")}, old_out)
+            AS clock_out,
         if(proven, 700, absence_code) AS absence_code, if(proven, 'O', status) AS status,
         {_DATE_PARTS})
     FROM entered)"""

@@ -38,12 +38,13 @@ def unexplained_absence_worklist(
             F.bool_or(has_status(PRESENT)).alias("presumed"),
         )
     )
+    clocks = day_clocks(read_input(spark, data_dir, "punches"))
     came = F.col("entry").isNotNull()
     unexplained = ~came & ~F.col("explained")
     present_on = F.when(came | F.col("presumed"), F.col("work_date"))
     record = by_calendar_day("employee_id")
     return (
-        without_punches.join(day_clocks(read_input(spark, data_dir, "punches")), EMPLOYEE_DAY, "left")
+        without_punches.join(clocks, EMPLOYEE_DAY, "left")
         .select(
             *EMPLOYEE_DAY,
             unexplained.alias("unexplained"),
@@ -148,7 +149,7 @@ def absence_spikes(
     baseline = by_calendar_day("cost_centre").rangeBetween(-34, -7)
     listed, absent = F.sum("listed").over(week), F.sum("absent").over(week)
     listed_before, absent_before = F.sum("listed").over(baseline), F.sum("absent").over(baseline)
-    # The rates are compared as cross products, in decimals, which neither round nor overflow.
+    # The rates are compared as cross products, in decimals, which are exact and can't overflow.
     exact = "decimal(18, 0)"
     risen = absent.cast(exact) * listed_before >= (absent_before * rise).cast(exact) * listed
     return daily.select(

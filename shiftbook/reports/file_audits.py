@@ -44,7 +44,7 @@ def punch_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def punch_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many days after their date punches first arrive, to judge when a period can close.
+    """Show how many days after their date punches first arrive, and so when a period can close.
 
     `share_arrived` is the share that has come by that many days. Punches of files that the ledger
     doesn't know are counted in a row of their own, with no lag and no share.

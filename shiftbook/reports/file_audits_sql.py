@@ -8,7 +8,7 @@ _LEDGER_FILES = """(
     FROM file_ledger GROUP BY file_seq)"""
 
 PUNCH_FILE_AUDIT_SQL = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT *, {IS_USABLE} AS usable,
         usable AND row_number() OVER (PARTITION BY employee_id, work_date, clock, direction
                                       ORDER BY file_seq) = 1 AS original,
@@ -22,7 +22,7 @@ SELECT file_seq, path, file_date, count(*) AS total_rows,
     count(*) FILTER (original AND NOT won) AS outranked_rows,
     if(file_date IS NULL, NULL, count(*) FILTER (original AND work_date < file_date - 1))
         AS late_rows
-FROM judged LEFT JOIN {_LEDGER_FILES} USING (file_seq)
+FROM marked LEFT JOIN {_LEDGER_FILES} USING (file_seq)
 GROUP BY file_seq, path, file_date"""
 
 DELIVERY_LAG_SQL = f"""

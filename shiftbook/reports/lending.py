@@ -128,7 +128,7 @@ def transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_labour_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the units that lend each other people, directly or through others, into labour pools."""
+    """Group the units that lend each other people, directly or through others, into pools."""
     links = (
         read_input(spark, data_dir, "delegations")
         .where(is_transfer())

@@ -52,7 +52,7 @@ def suspicious_pairs(
 
 
 def buddy_punching_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find colleagues who keep clocking in and out in the same minutes: one may hold both badges."""
+    """Find colleagues who keep clocking in the very same minutes: one may hold both badges."""
     return suspicious_pairs(read_input(spark, data_dir, "stored_attendance"))
 
 

@@ -24,7 +24,7 @@ _EXPLAINED_BY = {
 
 
 def roster_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show who was added, removed or changed, and in which columns, when a date was issued again."""
+    """Show who was added, removed or changed, and in which columns, when a date was reissued."""
     roster = read_input(spark, data_dir, "roster")
     earlier_issue = F.lag("file_seq").over(Window.partitionBy("work_date").orderBy("file_seq"))
     sides = (
@@ -47,7 +47,8 @@ def roster_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     one_sided = F.col("in_earlier") != F.col("in_later")
-    differing = (F.when(F.bool_or(one_sided & (F.col("column") == name)), name) for name in _DETAILS)
+    differs_in = F.when(one_sided, F.col("column"))
+    differing = (F.when(F.bool_or(differs_in == name), name) for name in _DETAILS)
     change = F.when(~F.bool_or("in_earlier"), "added").when(~F.bool_or("in_later"), "removed")
     return (
         members.groupBy(*key)

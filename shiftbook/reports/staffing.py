@@ -35,7 +35,7 @@ def daily_area_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plant_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most people on site at once in each plant and day, and when that was first reached."""
+    """Find the most people on site at once in each plant and day, and when that first was."""
     steps = occupancy_steps(with_stay(read_input(spark, data_dir, "stored_attendance")), ["plant"])
     peak_minute = F.max_by("minute", F.struct("people", -F.col("minute")))
     return steps.groupBy("plant", "calendar_date").agg(
@@ -46,7 +46,7 @@ def plant_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the daily rosters into dated versions of each employee's cost centre, plant and type.
+    """Condense the rosters into dated versions of each employee's cost centre, plant and type.
 
     A version lasts until the next begins; dates on which the employee isn't listed don't end it.
     """

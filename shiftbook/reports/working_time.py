@@ -20,7 +20,7 @@ from shiftbook.operators.absences import by_calendar_day, has_status
 from shiftbook.operators.runs import merge_runs
 from shiftbook.operators.stays import minutes_within, stay_minutes, with_arrival, with_stay
 from shiftbook.operators.swipes import pair_visits, timed_punches
-from shiftbook.schemas import EMPLOYEE_DAY
+from shiftbook.schemas import DATE, EMPLOYEE_DAY, LONG, columns
 from shiftbook.sources.inputs import read_input
 from shiftbook.sources.scratch import scratch_folder
 from shiftbook.sources.tables import PartitionedTable
@@ -31,6 +31,18 @@ DAILY_REST_MINUTES = 11 * 60
 WEEKLY_REST_MINUTES = 35 * 60
 WEEKLY_LIMIT_MINUTES = 48 * 60
 
+TIMESHEETS = columns(
+    employee_id=LONG,
+    month_start=DATE,
+    present_days=LONG,
+    absent_days=LONG,
+    stays=LONG,
+    worked_minutes=LONG,
+    night_minutes=LONG,
+    overtime_minutes=LONG,
+    untimed_days=LONG,
+)
+
 
 def timesheets(attendance: DataFrame) -> DataFrame:
     """Days and minutes for each employee and month. A stay belongs wholly to the month it began."""
@@ -48,6 +60,8 @@ def timesheets(attendance: DataFrame) -> DataFrame:
         .withColumn("went", F.col("came") + F.col("minutes"))
     )
     timed = F.col("minutes").isNotNull()
+    present = days_where(F.col("present"))
+    overtime = F.greatest(F.col("minutes") - STANDARD_DAY_MINUTES, F.lit(0))
 
     def total(minutes: Column) -> Column:
         return F.sum(F.when(timed, minutes).otherwise(0))
@@ -56,17 +70,13 @@ def timesheets(attendance: DataFrame) -> DataFrame:
         return F.bit_count(mask).cast("long")
 
     return day_stays.groupBy("employee_id", month_start()).agg(
-        dates(days_where(F.col("present"))).alias("present_days"),
+        dates(present).alias("present_days"),
         dates(days_where(F.col("absent"))).alias("absent_days"),
         F.count_if(timed).alias("stays"),
         total(F.col("minutes")).alias("worked_minutes"),
         total(minutes_within(*NIGHT_HOURS)).alias("night_minutes"),
-        total(F.greatest(F.col("minutes") - STANDARD_DAY_MINUTES, F.lit(0))).alias(
-            "overtime_minutes"
-        ),
-        dates(days_where(F.col("present")).bitwiseAND(F.bitwise_not(days_where(timed)))).alias(
-            "untimed_days"
-        ),
+        total(overtime).alias("overtime_minutes"),
+        dates(present.bitwiseAND(F.bitwise_not(days_where(timed)))).alias("untimed_days"),
     )
 
 
@@ -79,7 +89,7 @@ def monthly_timesheet(
     """
     sheets = timesheets(read_input(spark, data_dir, "stored_attendance"))
     root = export_dir or scratch_folder(spark, "payroll")
-    export = PartitionedTable(spark, root, "timesheets", sheets.schema.toNullable(), ["month_start"])
+    export = PartitionedTable(spark, root, "timesheets", TIMESHEETS, ["month_start"])
     export.replace(sheets)
     return export.read()
 
@@ -150,7 +160,7 @@ def pair_entries_with_exits(spark: SparkSession, data_dir: str) -> DataFrame:
 def short_rest_periods(
     spark: SparkSession, data_dir: str, min_rest_minutes: int = DAILY_REST_MINUTES
 ) -> DataFrame:
-    """Find duties that began too soon after the one before ended. A duty is all of a date's stays."""
+    """Find duties that began too soon after the last one ended. A duty is one date's stays."""
     previous_end = F.lag("ended").over(Window.partitionBy("employee_id").orderBy("work_date"))
     return (
         duties(read_input(spark, data_dir, "stored_attendance"))
@@ -203,7 +213,7 @@ def weekly_rest_breaches(
 
 
 def duties(attendance: DataFrame) -> DataFrame:
-    """The epoch minutes at which each employee's stays of a date first `started` and last `ended`."""
+    """The epoch minutes at which each employee's stays of a date `started` and finally `ended`."""
     day = F.col("work_date")
     return (
         with_stay(attendance)

@@ -52,7 +52,8 @@ SELECT employee_id, moment AS entered_at,
          ELSE 'open' END AS outcome,
     if(outcome = 'paired', next_moment, NULL) AS left_at,
     CAST(if(outcome = 'paired', gap, NULL) AS INTEGER) AS minutes
-FROM (SELECT *, lead(moment) OVER badge AS next_moment, lead(direction) OVER badge AS next_direction,
+FROM (SELECT *, lead(moment) OVER badge AS next_moment,
+             lead(direction) OVER badge AS next_direction,
              date_diff('minute', moment, next_moment) AS gap
       FROM {SWIPES} WINDOW badge AS (PARTITION BY employee_id ORDER BY moment, direction DESC))
 WHERE direction = 0"""

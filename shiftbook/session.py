@@ -13,7 +13,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
-    # Noting the Python line behind every column expression makes plans several times slower to build.
+    # Noting the Python line behind every column expression costs a dozen calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

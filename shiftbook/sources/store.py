@@ -13,7 +13,7 @@ from shiftbook.sources.tables import FlatTable, PartitionedTable
 class Store:
     """The attendance store. A table that was never written reads as empty.
 
-    Its tables are named like the input tables, so `root` also serves as the data folder of a report.
+    Its tables are named like the input tables, so `root` can be the data folder of a report.
 
     Files are taken in by loads. A load's `load_seq` is the first `file_seq` that the ledger has
     not given out, and its rows lie in partitions of their own. The ledger is written last, so a

@@ -21,7 +21,7 @@ from shiftbook.sources.filesystem import literal_path
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes files of any age; by default Spark skips those a week behind the newest."""
+    """A reader that takes files of any age; Spark would skip those a week behind the newest."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
@@ -29,7 +29,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with an input table's declared schema."""
+    """The Parquet files that arrive in a folder, as a stream with an input table's schema."""
     reader = file_stream(spark, files_per_batch).schema(INPUT_TABLES[table])
     return reader.parquet(literal_path(folder))
 

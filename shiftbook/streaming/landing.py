@@ -65,7 +65,7 @@ def ingest_incremental(
     site: Site = DEFAULT_SITE,
     files_per_batch: int | None = None,
 ) -> None:
-    """Drain the folder in batches and stop. A last load takes any trailing empty or hidden files."""
+    """Drain the folder in batches and stop. A last load takes trailing empty or hidden files."""
     watch = watch_landing_folder(landing, store, lambda: loaded_at, lookups, site, files_per_batch)
     watch.awaitTermination()
     load_landing_folder(landing, store, loaded_at, lookups, site)

@@ -1,4 +1,4 @@
-"""Live views of the gates: clock times, who is on site, traffic, repeated swipes and missing exits."""
+"""Live views of the gates: clock times, who is on site, traffic, bursts and missing exits."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ _DAY_RUNS = columns(
 
 
 class ClockTimes(StreamJob):
-    """Each badge's clock-in and clock-out per day. The first file wins, in whichever batch it comes."""
+    """Each badge's clock-in and clock-out per day. The first file wins, whenever it comes."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -101,7 +101,7 @@ class OnSiteBoard(StreamJob):
 
 
 class SwipeJob(StreamJob):
-    """A job that logs each distinct swipe once, and works out again the dates that a batch touched."""
+    """A job that logs each distinct swipe once, and works out again the dates a batch touched."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -145,7 +145,8 @@ class GateTraffic(SwipeJob):
             .withColumn("moment", minute_timestamp(F.col("minute")))
             .groupBy(F.window("moment", *lengths))
             .agg(F.sum("entries").alias("entries"), F.sum("exits").alias("exits"))
-            .selectExpr("window.start AS window_start", "window.end AS window_end", "entries", "exits")
+            .select("window.*", "entries", "exits")
+            .withColumnsRenamed({"start": "window_start", "end": "window_end"})
         )
 
 

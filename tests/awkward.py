@@ -15,14 +15,19 @@ from tests.made_up import punch_line, roster_line
 EMPLOYEES = [*range(1, 12), 5_000_089_594]
 STORED_DAYS = [date(2023, 11, 10) + timedelta(n) for n in range(45) if n not in (9, 30, 31)]
 ROSTER_DAYS = [date(2023, 12, 26) + timedelta(n) for n in (0, 1, 2, 4, 5, 6, 7, 8, 34, 35)]
+ARCHIVE_DAYS = STORED_DAYS[-25:] + ROSTER_DAYS
+RESET_DAY = date(2000, 1, 1)
 LANDING_DAYS = [date(2024, 1, 31) + timedelta(n) for n in (0, -1, 1, -32, 2, 0, 3)]
 
 CLOCKS = [0, 3, 5, 459, 500, 559, 600, 605, 610, 616, 659, 700, 959, 1000, 1259, 1300, 1400, 1401]
 CLOCKS += [1459, 2100, 2159, 2200, 2201, 2355, 2358, 2359, 2360, 2400, 675]
 CLOCK_TEXTS = ["06:00", "600", " 0600", "14:00", "22:00", "2200 ", "5", "00:30", "23:59", "17:59"]
-GARBLED_CLOCKS = [None, "", "     ", "03:0 ", "24:60", "6:05", "75", "-5", "06:00\n", "\t605", "٦٠٥"]
-NAMES = ["ŻÓŁĆ ŁUKASZ", "Żółć  łukasz ", "ZOLC LUKASZ", "D'ARC ANNA MARIA", "ŚĄŹ ŚĄŹ", "é", "", None]
-KINDS = ["ZAMIANA ZMIAN", "zamiana Zmian  ", " ZAMIANA ZMIAN", "DO KZO", "do kzt ", "INNE", "", None]
+GARBLED_CLOCKS = [None, "", "     ", "03:0 ", "24:60", "6:05", "75", "-5"]
+GARBLED_CLOCKS += ["06:00\n", "\t605", "٦٠٥"]
+NAMES = ["ŻÓŁĆ ŁUKASZ", "Żółć  łukasz ", "ZOLC LUKASZ", "D'ARC ANNA EWA", "ŚĄŹ ŚĄŹ", "é", "", None]
+KINDS = ["ZAMIANA ZMIAN", "zamiana Zmian ", " ZAMIANA ZMIAN", "DO KZO", "do kzt ", "INNE", "", None]
+COST_CENTRES = ["100001", "200001", "300001", "990001", "39", "", None]
+STRAY_BYTES = b"09 +-.\0\t\r\x81\x85\xb2\xff"
 UNITS = ["A", "B", "C", "a", "Ż", "", None]
 FILE_NAMES = ["a b", "p+q", "50%", "a%20b", "x[1]", "{x,y}", "q?", "h#1", "żółć", "_under", ".dot"]
 
@@ -35,7 +40,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "roster": _with_repeats(random, roster),
         "punches": _with_repeats(random, _punches(random, STORED_DAYS[-12:] + ROSTER_DAYS, 900)),
-        "punch_archive": _with_repeats(random, _punches(random, STORED_DAYS[-25:] + ROSTER_DAYS, 400)),
+        "punch_archive": _with_repeats(random, _punches(random, ARCHIVE_DAYS, 400)),
         "delegations": _with_repeats(random, [_delegation(random) for _ in range(260)] + _chain()),
         "stored_attendance": _with_repeats(random, list(_stored(random))),
         "file_ledger": ledger,
@@ -57,7 +62,7 @@ def _listing(random: Random, day: date) -> Iterator[dict]:
             yield {
                 "employee_id": employee_id,
                 "full_name": usual.choice(NAMES),
-                "cost_centre": usual.choice(["100001", "200001", "300001", "990001", "39", "", None]),
+                "cost_centre": usual.choice(COST_CENTRES),
                 "worker_type": usual.choice(["1", "2", "2", "3", "", None]),
                 "absence_code": usual.choice([0, 0, 0, 0, 510, 520, 530, 540, 701, 999]),
                 "work_date": day,
@@ -80,7 +85,7 @@ def _punches(random: Random, days: list[date], count: int) -> list[dict]:
     return [
         {
             "employee_id": random.choice([*EMPLOYEES, 99_999, 99_999]),
-            "work_date": random.choice([*days, date(2000, 1, 1)]) + timedelta(random.choice([0, 0, 1])),
+            "work_date": random.choice([*days, RESET_DAY]) + timedelta(random.choice([0, 0, 1])),
             "clock": random.choice(CLOCKS),
             "direction": random.choice([0, 0, 0, 1, 1, 1, 2]),
             "file_seq": random.choice([random.randint(1, 160), 10 + 12 * random.randrange(12)]),
@@ -140,7 +145,8 @@ def _stored(random: Random) -> Iterator[dict]:
 
 
 def _ledger_row(random: Random, file_seq: int) -> dict:
-    moment = datetime(2023, 12, 20, tzinfo=UTC) + timedelta(hours=file_seq * 6 + random.randrange(24))
+    hours = file_seq * 6 + random.randrange(24)
+    moment = datetime(2023, 12, 20, tzinfo=UTC) + timedelta(hours=hours)
     return {
         "path": f"old_{file_seq}{random.choice(['', 'b'])}.txt" if file_seq != 3 else "known.txt",
         "modified_at": moment,
@@ -178,4 +184,4 @@ def _damaged(random: Random, line: bytes) -> bytes:
     if random.random() < 0.3:
         return line[: random.choice([0, 3, 4, 24, 25, 67, 68, 72])]
     position = random.randrange(len(line))
-    return line[:position] + bytes([random.choice(b"09 +-.\0\t\r\x81\x85\xb2\xff")]) + line[position + 1 :]
+    return line[:position] + bytes([random.choice(STRAY_BYTES)]) + line[position + 1 :]

@@ -28,7 +28,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def plain(table: pa.Table) -> pa.Table:
     """A table with timestamps as naive UTC, so that both engines' results can be compared."""
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     ]
     return table.cast(pa.schema(fields))
@@ -49,7 +49,7 @@ def bag(table: pa.Table | DataFrame) -> Counter:
 def assert_same_rows(found: Counter, expected: Counter) -> None:
     extra, missing = list(found - expected), list(expected - found)
     assert not extra and not missing, (
-        f"{len(extra)} extra rows, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} extra rows, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}"
     )
 
 

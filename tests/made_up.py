@@ -128,7 +128,11 @@ def roster_line(row: Mapping) -> bytes:
 
 
 def drop_file(
-    folder: Path, name: str, lines: Iterable[bytes], modified_at: datetime, line_end: bytes = b"\r\n"
+    folder: Path,
+    name: str,
+    lines: Iterable[bytes],
+    modified_at: datetime,
+    line_end: bytes = b"\r\n",
 ) -> None:
     """Put a file with a given modification time into a landing folder."""
     folder.mkdir(parents=True, exist_ok=True)

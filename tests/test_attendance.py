@@ -149,13 +149,17 @@ NEW_YEARS_EVE, NEW_YEAR = date(2023, 12, 31), date(2024, 1, 1)
         ([leave(1400)], False, (None, None)),
         ([entry(2155), leave(602, work_date=NEW_YEAR)], False, ("21:55", "06:02")),
         ([entry(2155), leave(1000, work_date=NEW_YEAR)], False, ("21:55", None)),
-        ([entry(2155), leave(1400, 1, NEW_YEAR), leave(602, 1, NEW_YEAR, 3)], False, ("21:55", None)),
+        (
+            [entry(2155), leave(1400, 1, NEW_YEAR), leave(602, 1, NEW_YEAR, file_seq=3)],
+            False,
+            ("21:55", None),
+        ),
         ([leave(602), entry(2155), leave(610, work_date=NEW_YEAR)], False, ("21:55", "06:02")),
         ([leave(602), entry(2155), leave(610, work_date=NEW_YEAR)], True, ("21:55", "06:10")),
     ],
 )
 def test_clocks_of_a_day(spark, punches, strict, expected):
-    dated = [row | {"work_date": NEW_YEARS_EVE} if row["work_date"] == DAY else row for row in punches]
+    dated = [row | {"work_date": max(row["work_date"], NEW_YEARS_EVE)} for row in punches]
     roster = frame(spark, "roster", [rostered(work_date=NEW_YEARS_EVE)])
     site = replace(DEFAULT_SITE, require_out_after_in=strict)
     clocked = attach_clocks(roster, frame(spark, "punches", dated), site, overnight=True)

@@ -74,7 +74,8 @@ def test_stream_catches_up_and_shows_its_result(shiftbook, tmp_path, capsys):
         pq.write_table(arrow_table(name, rows), tmp_path / name / "0.parquet")
     folders = {"feeds": tmp_path, "state": tmp_path / "state"}
     assert shiftbook("stream", "shift_turnout", **folders) == 1
-    assert shiftbook("stream", "shift_turnout", data=write_tables(tmp_path / "data"), **folders) == 0
+    data = write_tables(tmp_path / "data")
+    assert shiftbook("stream", "shift_turnout", data=data, **folders) == 0
     assert "|2023-09-26|100|1|2|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 from shiftbook.operators import graphs
 from shiftbook.schemas import LONG, columns
@@ -31,14 +32,12 @@ def test_components_span_partitions(spark, monkeypatch):
         for node, group in members.items()
     ]
 
-    passes, merge = [], graphs._merge_within_partitions
-    monkeypatch.setattr(
-        graphs, "_merge_within_partitions", lambda rows, seed: passes.append(seed) or merge(rows, seed)
-    )
+    one_pass = Mock(wraps=graphs._merge_within_partitions)
+    monkeypatch.setattr(graphs, "_merge_within_partitions", one_pass)
     with spark_settings(spark, MANY_PARTITIONS):
         found = graphs.describe_components(listed(spark, links, columns(a=LONG, b=LONG)))
         assert_rows(found.select("node", "degree", "component", "nodes", "links"), expected)
-    assert 2 < len(passes) < 14
+    assert 2 < one_pass.call_count < 14
 
 
 def test_every_node_finds_its_root_however_deep(spark):

@@ -36,7 +36,8 @@ def scalar(sql: str, data_dir: str):
 
 
 def altered(awkward: dict, tmp_path, since, **values) -> str:
-    rows = [row | values if row["work_date"] >= since else row for row in awkward["stored_attendance"]]
+    rows = awkward["stored_attendance"]
+    rows = [row | values if row["work_date"] >= since else row for row in rows]
     return write_tables(tmp_path, stored_attendance=rows)
 
 
@@ -142,7 +143,8 @@ def test_waves_are_as_good_as_any_split(spark, awkward_dir):
 
 
 def test_a_plant_with_few_distinct_arrivals_has_a_wave_for_each(spark, tmp_path):
-    roster = [rostered(1), rostered(2), rostered(3), rostered(4, plant="200"), rostered(5, plant=None)]
+    plants = ["100", "100", "100", "200", None]
+    roster = [rostered(badge, plant=plant) for badge, plant in enumerate(plants, start=1)]
     punches = [entry(clock, badge) for badge, clock in enumerate([600, 600, 1400, 5, 5], start=1)]
     waves = learn_entry_waves(spark, write_tables(tmp_path, roster=roster, punches=punches))
     assert_rows(waves, [("100", 1, 360, 2), ("100", 2, 840, 1), ("200", 1, 5, 1)])
@@ -184,7 +186,11 @@ def test_planted_oddities_are_the_only_unusual_days(spark, tmp_path):
     found = score_unusual_punch_days(spark, write_tables(tmp_path, roster=roster, punches=punches))
     assert_rows(
         found.select("rank", "employee_id", "work_date", "main_reason"),
-        [(1, 4, day(9), "punches"), (2, 2, day(30), "unusable_punches"), (3, 1, day(20), "entry_time")],
+        [
+            (1, 4, day(9), "punches"),
+            (2, 2, day(30), "unusable_punches"),
+            (3, 1, day(20), "entry_time"),
+        ],
     )
 
 

@@ -77,7 +77,8 @@ def test_lookups_are_broadcast_only_after_passing_the_size_check(
 
 def test_punches_are_reduced_by_hashing_before_their_one_shuffle(spark, sample_dir, explain):
     plan = explain(day_clocks(read_input(spark, sample_dir, "punches"), overnight=True), "simple")
-    assert re.findall(r"\w+Aggregate|Exchange", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
+    steps = re.findall(r"\w+Aggregate|Exchange", plan)
+    assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
 @pytest.mark.parametrize("job", [absence.top_absence_scores, misuse.buddy_punching_pairs])
@@ -92,5 +93,6 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
 
 
 def test_a_tier_is_read_by_pruning_partitions(spark, store, explain):
-    store.attendance.append(frame(spark, "stored_attendance", [stored(1, day(n)) for n in range(3)]))
+    rows = [stored(1, day(offset)) for offset in range(3)]
+    store.attendance.append(frame(spark, "stored_attendance", rows))
     assert re.search(r"PartitionFilters: .*= 2023-09-28", explain(read_tiers(store, only="day")))

@@ -33,7 +33,7 @@ def test_batches_rewrite_what_they_touch_until_the_month_closes(spark, store):
     assert apply(7, [rostered(1, OCT_2, 7), rostered(2, SEP_28, 9)], too_late) == {OCT_2}
     assert_rows(
         store.attendance.read().select("work_date", "reason"),
-        [(SEP_28, "Urlop"), (SEP_29, "Urlop"), (SEP_30, "Obecny"), (OCT_1, "Urlop"), (OCT_2, "Obecny")],
+        [(each, "Obecny" if each in (SEP_30, OCT_2) else "Urlop") for each in [*days, OCT_2]],
     )
     assert store.punches.read().count() == 3
 
@@ -60,7 +60,8 @@ def test_each_roster_file_takes_one_snapshot_once(spark, store, reissued_day):
     before = data_files(store.snapshots.path)
     close_day(spark, reissued_day, store=store)
     assert data_files(store.snapshots.path) == before
-    assert_rows(store.attendance.read().select("employee_id", "clock_in"), [(2, "06:00"), (2, None)])
+    current = store.attendance.read().select("employee_id", "clock_in")
+    assert_rows(current, [(2, "06:00"), (2, None)])
 
 
 def test_a_doubled_day_is_not_closed(spark, store, reissued_day):
@@ -79,10 +80,15 @@ def month_end(spark, store):
     return rows
 
 
+def open_second_of_october(store, control):
+    rows = frame(store.spark, "stored_attendance", [stored(1, OCT_2)])
+    roll_forward(store, OCT_2, rows, file_seq=9, control=control)
+
+
 def test_a_month_goes_to_history_on_the_second_day_of_the_next(spark, store, month_end):
     assert_rows(read_tiers(store, only="month").select("work_date"), [(SEP_29,), (SEP_30,)])
     for _ in range(2):
-        roll_forward(store, OCT_2, frame(spark, "stored_attendance", [stored(1, OCT_2)]), 9, month_end)
+        open_second_of_october(store, control=month_end)
         assert_rows(
             read_tiers(store).select("work_date", "tier"),
             [(SEP_29, "history"), (SEP_30, "history"), (OCT_1, "month"), (OCT_2, "day")],
@@ -95,7 +101,7 @@ def test_a_rollover_stops_if_rows_are_missing(spark, store, month_end, lost):
     store.attendance.truncate([lost])
     before = data_files(store.root)
     with pytest.raises(CountMismatch, match=f"{lost} has 0 rows"):
-        roll_forward(store, OCT_2, frame(spark, "stored_attendance", [stored(1, OCT_2)]), 9, month_end)
+        open_second_of_october(store, control=month_end)
     assert data_files(store.root) == before
 
 
@@ -122,11 +128,12 @@ def test_repair_patches_only_the_open_months_closed_days(spark, store, strict, n
     away = {"absence_code": 510, "status": "N", "reason": "Urlop", "clock_in": "     "}
     rows = [stored(1, each, **away) for each in days] + [stored(2, SEP_29, **away)]
     store.attendance.append(frame(spark, "stored_attendance", rows))
-    live = [*(entry(2200, 1, each) for each in days), leave(500, 1, SEP_29), leave(600, 1, SEP_30)]
+    late = [*(entry(2200, 1, each) for each in days), leave(500, 1, SEP_29), leave(600, 1, SEP_30)]
+    live = frame(spark, "punches", late)
     archive = frame(spark, "punch_archive", [entry(2200, 2, SEP_29), leave(605, 2, SEP_30)])
     site, before = Site(require_out_after_in=strict), data_files(store.attendance.path)
     for _ in range(2):
-        maintenance.repair_closed_days(store.attendance, frame(spark, "punches", live), archive, site)
+        maintenance.repair_closed_days(store.attendance, live, archive, site)
         assert_rows(
             store.attendance.read([SEP_29]).select("clock_in", "clock_out", "status", "reason"),
             [("22:00", night_exit, "O", "Urlop"), ("22:00", "06:05", "N", "Urlop")],

@@ -37,7 +37,10 @@ def usable(tables: dict) -> list[dict]:
 
 
 def swipes(tables: dict) -> set[tuple[int, int, datetime]]:
-    return {(r["employee_id"], r["direction"], at(r["work_date"], r["clock"])) for r in usable(tables)}
+    return {
+        (row["employee_id"], row["direction"], at(row["work_date"], row["clock"]))
+        for row in usable(tables)
+    }
 
 
 def grouped(rows, *names: str) -> dict[tuple, list[dict]]:
@@ -103,7 +106,7 @@ def employee_master(tables: dict):
 
 def shift_turnout(tables: dict):
     shifts = {row["work_code"]: row["shift"] for row in CODE_TABLES["shift_codes"]}
-    came = {(row["employee_id"], row["work_date"]) for row in usable(tables) if not row["direction"]}
+    came = {(badge, moment.date()) for badge, direction, moment in swipes(tables) if direction == 0}
     expected = defaultdict(set)
     for (work_date,), rows in grouped(tables["roster"], "work_date").items():
         for row in max(grouped(rows, "file_seq").items())[1]:
@@ -137,7 +140,7 @@ def deliver(job: StreamJob, **tables: list[dict]) -> StreamJob:
 
 
 @pytest.mark.parametrize("job_class", BRUTE_FORCE)
-def test_result_is_exact_despite_disorder_restarts_and_a_replay(spark, tmp_path, awkward, job_class):
+def test_result_survives_disorder_restarts_and_a_replay(spark, tmp_path, awkward, job_class):
     settings = {"shift_codes": lookups(spark).shift_codes} if job_class is ShiftTurnout else {}
     reopen = partial(job_class, spark, str(tmp_path / "job"), **settings)
     first, second, third = (
@@ -169,7 +172,7 @@ def test_an_alert_is_raised_when_due_and_withdrawn_by_a_late_exit(spark, tmp_pat
 
 def test_a_late_swipe_joins_two_bursts_across_midnight(spark, tmp_path):
     job = RepeatSwipes(spark, str(tmp_path / "job"))
-    apart = [entry(2350), entry(2354), entry(4, 1, day(1)), entry(9, 1, day(1)), entry(15, 1, day(1))]
+    apart = [entry(2350), entry(2354), *(entry(clock, 1, day(1)) for clock in (4, 9, 15))]
     assert deliver(job, punches=apart).result().count() == 2
     joined = (1, 0, at(DAY, 2350), at(day(1), 9), 5)
     assert_rows(deliver(job, punches=[entry(2359)]).result(), [joined])
