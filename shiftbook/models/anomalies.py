@@ -1,84 +1,103 @@
 """Days on which a badge behaved unlike itself.
 
-A habit is a median and its spread a median absolute deviation, so the odd days don't blur the
-habits that they are measured against. Times are learned per work code, or everyone on rotating
-shifts would look odd every week. A shared pass is measured against itself like any other badge.
+A day is described by *traits*: the times of day of its entries and exits, roughly how many punches
+it has, whether any are unusable, and what the roster expected. A badge's habit is how often its
+other days show each trait. That needs no single usual time, so rotating shifts, nights and breaks
+are ordinary for those who have them, and a shared pass is measured against itself. Habits are
+blended with everyone's, which is all there is to go by for a new badge.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-from shiftbook.functions.clocks import MINUTES_PER_DAY, clock_minutes, format_minutes, minutes_apart
+from shiftbook.codes import NO_ABSENCE
+from shiftbook.functions.clocks import format_clock
+from shiftbook.operators.presence import scheduled_off
 from shiftbook.operators.punches import is_entry, is_exit, is_usable
-from shiftbook.operators.roster import current_roster
+from shiftbook.operators.roster import current_roster, latest_issues
 from shiftbook.schemas import EMPLOYEE_DAY
+from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.inputs import read_input
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.scratch import materialize, materialize_counting
 
-MIN_HABIT_DAYS = 5
-MIN_SCORE = 3.0
+KINDS = ("entry_time", "exit_time", "punch_count", "unusable_punches", "roster")
 
-# The least spread assumed of each measure, so that a very regular badge isn't flagged for a trifle.
-_LEAST_SPREAD = {"entry_time": 10, "exit_time": 15, "punches": 0.5, "unusable_punches": 0.25}
-_MAD_TO_SIGMA = 1.4826
-_ORDINARY_SIGMAS = 2
+# Everyone's habits weigh as much as this many of a badge's own days.
+PRIOR_DAYS = 3
+# A trait that shows on one day in 2**3 or more is no surprise at all.
+ORDINARY_BITS = 3
+MIN_SCORE = 10.0
+
+_SLOTS_PER_DAY = 12
 
 
 def score_unusual_punch_days(
-    spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """Rank all days that depart from their badge's habits by at least `min_score`.
 
-    Odd entry or exit times point to misuse; odd numbers of punches, or unusable ones, to a faulty
-    terminal. Each measure adds log2(1 + z) to the score, z being its spreads beyond the ordinary
-    two, and `main_reason` names the one that adds most. Equal scores share a rank.
+    The score adds up, in bits, how unlikely the day's oddest trait of each kind is, and
+    `main_reason` names the kind that adds most. Odd times, or punches when the roster expects none,
+    point to misuse; odd counts or unusable punches to a faulty terminal. Equal scores share a rank.
     """
     punches, roster = read_input(spark, data_dir, "punches"), read_input(spark, data_dir, "roster")
-    scored = score_days(badge_days(punches, roster))
-    return rank_by_score(materialize(scored.where(F.col("score") >= min_score), "unusual-days"))
-
-
-def badge_days(punches: DataFrame, roster: DataFrame) -> DataFrame:
-    """The measures of each badge and date with any punch, and the day's `work_code` if rostered."""
-    minute = F.when(is_usable(), clock_minutes(F.col("clock")))
-    measures = punches.groupBy(*EMPLOYEE_DAY).agg(
-        F.min(F.when(is_entry(), minute)).alias("entry_time"),
-        F.max(F.when(is_exit(), minute)).alias("exit_time"),
+    days, day_count = materialize_counting(badge_days(punches, roster, site), "days", F.lit(True))
+    unusual = score_days(days, day_count).where(F.col("score") >= min_score)
+    described = days.drop("entry_slots", "exit_slots").join(unusual, EMPLOYEE_DAY)
+    return rank_by_score(materialize(described, "unusual-days"))
+
+
+def badge_days(punches: DataFrame, roster: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One row per badge and date with any punch. `expected` is null on dates without a roster."""
+    # Two-hour slots that change on odd hours have the start of every shift in their middle.
+    slot = ((F.col("clock") + 100) / 200).cast("int") % _SLOTS_PER_DAY
+    slot_bit = F.call_function("shiftleft", F.lit(1), slot)
+    entered, left = is_usable() & is_entry(), is_usable() & is_exit()
+    punched = punches.groupBy(*EMPLOYEE_DAY).agg(
+        format_clock(F.min(F.when(entered, F.col("clock")))).alias("first_entry"),
+        format_clock(F.max(F.when(left, F.col("clock")))).alias("last_exit"),
         F.count("*").alias("punches"),
         F.count_if(~is_usable()).alias("unusable_punches"),
+        F.bit_or(F.when(entered, slot_bit)).alias("entry_slots"),
+        F.bit_or(F.when(left, slot_bit)).alias("exit_slots"),
     )
-    work_code = F.max("work_code").alias("work_code")
-    schedule = current_roster(roster).groupBy(*EMPLOYEE_DAY).agg(work_code)
-    return measures.join(schedule, EMPLOYEE_DAY, "left")
-
-
-def score_days(days: DataFrame) -> DataFrame:
-    """Score `badge_days` against each badge's habits. A badge has at most a row per date."""
-    badge = Window.partitionBy("employee_id")
-    schedule = Window.partitionBy("employee_id", "work_code")
-    for name in ("punches", "unusable_punches"):
-        days = _with_surprise(days, name, F.col(name), badge)
-    for name in ("entry_time", "exit_time"):
-        days = days.withColumn("origin", _mean_time_of_day(F.col(name), schedule))
-        days = _with_surprise(days, name, minutes_apart(F.col(name), F.col("origin")), schedule)
-    surprises = {name: F.col(f"{name}_surprise") for name in _LEAST_SPREAD}
-    named = (
-        F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in surprises.items()
+    away, off = F.bool_or(F.col("absence_code") != NO_ABSENCE), F.bool_or(scheduled_off(site))
+    listing = F.when(away, "absence").when(off, "day_off").otherwise("work")
+    listed = current_roster(roster).groupBy(*EMPLOYEE_DAY).agg(listing.alias("expected"))
+    unlisted = F.when(F.col("file_seq").isNotNull(), "not_listed")
+    return (
+        punched.join(listed, EMPLOYEE_DAY, "left")
+        .join(F.broadcast(latest_issues(roster)), "work_date", "left")
+        .select(*punched.columns, F.coalesce("expected", unlisted).alias("expected"))
     )
-    return days.select(
-        *EMPLOYEE_DAY,
-        "work_code",
-        format_minutes(F.col("entry_time")).alias("first_entry"),
-        format_minutes(F.col("exit_time")).alias("last_exit"),
-        "punches",
-        "unusable_punches",
-        F.bround(sum(surprises.values()), 2).alias("score"),
-        F.greatest(*named)["name"].alias("main_reason"),
+
+
+def score_days(days: DataFrame, day_count: int) -> DataFrame:
+    """The `score` and `main_reason` of each of the `badge_days` that holds any surprise.
+
+    There are about a hundred traits in all, and a badge has at most one row per date and trait.
+    """
+    trait = ["kind", "value"]
+    everyone = _traits(days).groupBy(*trait).agg((F.count("*") / day_count).alias("common"))
+    own = _traits(days.withColumn("days", F.count("*").over(Window.partitionBy("employee_id"))))
+    alike = F.count("*").over(Window.partitionBy("employee_id", *trait))
+    chance = (alike - 1 + F.col("common") * PRIOR_DAYS) / (F.col("days") - 1 + PRIOR_DAYS)
+    oddest_kind = F.max_by("kind", F.struct("bits", -F.col("kind")))
+    return (
+        own.join(F.broadcast(everyone), trait)
+        .withColumn("bits", -F.log2(chance) - ORDINARY_BITS)
+        .where(F.col("bits") > 0)
+        .groupBy(*EMPLOYEE_DAY, "kind")
+        .agg(F.max("bits").cast("decimal(9, 2)").alias("bits"))
+        .groupBy(*EMPLOYEE_DAY)
+        .agg(
+            F.sum("bits").cast("double").alias("score"),
+            F.get(F.lit(list(KINDS)), oddest_kind).alias("main_reason"),
+        )
     )
 
 
@@ -90,17 +109,18 @@ def rank_by_score(days: DataFrame) -> DataFrame:
     return days.join(F.broadcast(ranks), "score").select("rank", *days.columns)
 
 
-def _with_surprise(days: DataFrame, name: str, value: Column, habit: WindowSpec) -> DataFrame:
-    spread = F.greatest(F.median("off").over(habit) * _MAD_TO_SIGMA, F.lit(_LEAST_SPREAD[name]))
-    sigmas = F.when(F.count("off").over(habit) >= MIN_HABIT_DAYS, F.col("off") / spread)
-    surprise = F.log2(1 + F.greatest(sigmas - _ORDINARY_SIGMAS, F.lit(0)))
-    deviations = days.withColumn("off", F.abs(value - F.median(value).over(habit)))
-    return deviations.withColumn(f"{name}_surprise", surprise)
-
-
-def _mean_time_of_day(minutes: Column, habit: WindowSpec) -> Column:
-    # Averaged as directions on a dial, so that 23:50 and 00:10 give midnight and not noon.
-    per_minute = 2 * math.pi / MINUTES_PER_DAY
-    angle = minutes * per_minute
-    mean = F.atan2(F.avg(F.sin(angle)).over(habit), F.avg(F.cos(angle)).over(habit))
-    return F.bround(mean / per_minute).cast("int")
+def _traits(days: DataFrame) -> DataFrame:
+    def slots(mask: str) -> list[Column]:
+        return [F.when(F.getbit(mask, F.lit(slot)) == 1, slot) for slot in range(_SLOTS_PER_DAY)]
+
+    # An exit alone ends the night before, so only an entry can go against the day's roster.
+    values = {
+        "entry_time": slots("entry_slots"),
+        "exit_time": slots("exit_slots"),
+        "punch_count": [F.log2(F.greatest("punches", F.lit(2))).cast("int")],
+        "unusable_punches": [F.when(F.col("unusable_punches") > 0, 1)],
+        "roster": [F.when(F.expr("entry_slots > 0 AND expected IS NOT NULL"), F.hash("expected"))],
+    }
+    possible = [(F.lit(kind), value) for kind, name in enumerate(KINDS) for value in values[name]]
+    stacked = F.stack(F.lit(len(possible)), *chain(*possible)).alias("kind", "value")
+    return days.select("*", stacked).where(F.col("value").isNotNull())

@@ -13,21 +13,29 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # One load generates more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the Python line behind every column expression costs a dozen calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tasks start at once and files are cheap to list and open, so small inputs are
+# worth spreading over all cores.
+_ON_ONE_MACHINE = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def build_session(cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session on `cores` local threads, or on whatever cluster `spark-submit` names if None."""
-    settings = dict(_DEFAULTS)
+    builder = SparkSession.builder.appName("shiftbook").config(map=_DEFAULTS)
     if cores is not None:
-        settings["spark.master"] = f"local[{cores}]"
-        settings["spark.sql.shuffle.partitions"] = str(cores)
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
-        settings["spark.ui.enabled"] = "false"
-    settings.update(conf or {})
-    return SparkSession.builder.appName("shiftbook").config(map=settings).getOrCreate()
+        builder = builder.master(f"local[{cores}]").config(map=_ON_ONE_MACHINE)
+        builder = builder.config("spark.sql.shuffle.partitions", cores)
+    return builder.config(map=dict(conf or {})).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

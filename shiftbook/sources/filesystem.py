@@ -10,7 +10,7 @@ import re
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -24,7 +24,11 @@ class ListedFile(NamedTuple):
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` that holds a path, and the path as its `Path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # The local file system's checksum layer can't cope with a colon in a name.
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.LocalFileSystem"):
+        system = system.getRawFileSystem()
+    return system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -162,7 +162,7 @@ def _landing(random: Random) -> tuple[list[dict], list[dict]]:
     for day in LANDING_DAYS:
         contents.append([roster_line(row) for row in _listing(random, day)])
         contents.append([punch_line(row) for row in _punches(random, LANDING_DAYS, 60)])
-    names = [f"{name}.txt" for name in [*FILE_NAMES, "A", "a", "b"]]
+    names = [f"{name}.txt" for name in [*FILE_NAMES, "A", "a", "06:00"]]
     named = [*zip(names, contents, strict=True), ("empty.txt", []), ("known.txt", contents[1])]
     named += [("other.TXT", contents[1]), ("header.txt", [b"A B C", *contents[1]])]
     named += [("blank first.txt", [b"", *contents[0]]), ("_last.txt", contents[3])]

@@ -1,7 +1,7 @@
 """Models beat their naive baselines on held-out days, and never see what they predict."""
 
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -172,24 +172,24 @@ def test_work_patterns_explain_most_of_the_variation(spark, request, data):
 
 def test_planted_oddities_are_the_only_unusual_days(spark, tmp_path):
     random, roster, punches = Random(0), [], []
-    starts = {"101": 360, "102": 840, "103": 0}
+    for offset, badge in product(range(40), range(1, 41)):
+        start_hour = (6, 14, 22)[(badge + offset // 7) % 3] if badge > 20 else 6
+        away = 510 if (badge, offset) == (3, 5) else 0
+        roster.append(rostered(badge, day(offset), absence_code=away))
+        punches.append(entry(start_hour * 100 + random.choice([-55, -45, 2]), badge, day(offset)))
+        punches.append(leave((start_hour + 8) % 24 * 100 + 5, badge, day(offset)))
     for offset in range(40):
-        rotating = ("101", "102")[offset // 7 % 2]
-        for badge, work_code in [(1, "101"), (2, rotating), (3, "103"), (4, "101")]:
-            came = (starts[work_code] + random.randint(-12, 12)) % 1440
-            came = 150 if (badge, offset) == (1, 20) else came
-            roster.append(rostered(badge, day(offset), work_code=work_code))
-            punches.append(entry(came // 60 * 100 + came % 60, badge, day(offset)))
-            punches.append(leave(starts[work_code] // 60 * 100 + 805, badge, day(offset)))
         punches += [entry(900, 99_999, day(offset))] * random.randint(190, 210)
-    punches += [leave(1405, 4, day(9))] * 60 + [entry(9999, 2, day(30))] * 2 + [entry(300, 77)]
-    found = score_unusual_punch_days(spark, write_tables(tmp_path, roster=roster, punches=punches))
+    newcomer = [entry(600, 77), leave(1400, 77)]
+    punches += [entry(230, 1, day(20)), entry(9999, 2, day(30)), *[leave(1405, 4, day(9))] * 60]
+    data_dir = write_tables(tmp_path, roster=[*roster, rostered(77)], punches=punches + newcomer)
     assert_rows(
-        found.select("rank", "employee_id", "work_date", "main_reason"),
+        score_unusual_punch_days(spark, data_dir).select("employee_id", "work_date", "main_reason"),
         [
-            (1, 4, day(9), "punches"),
-            (2, 2, day(30), "unusable_punches"),
-            (3, 1, day(20), "entry_time"),
+            (1, day(20), "entry_time"),
+            (2, day(30), "unusable_punches"),
+            (3, day(5), "roster"),
+            (4, day(9), "punch_count"),
         ],
     )
 
