@@ -16,6 +16,7 @@ from shiftbook.models.holdout import Holdout
 from shiftbook.operators.absences import by_calendar_day, employee_days
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.sources.inputs import read_input
+from shiftbook.sources.scratch import materialize
 
 # A coarser rate weighs as much as this many days of the finer situation's own record.
 PRIOR_DAYS = 30
@@ -30,13 +31,13 @@ def predict_absence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = read_input(spark, data_dir, "stored_attendance")
     is_training = Holdout.of(stored).is_training()
-    days = describe_situations(employee_days(stored))
+    days = materialize(describe_situations(employee_days(stored)), "situations")
     scored = days.where(~is_training).join(absence_rates(days, is_training), "situation")
     return scored.select(*EMPLOYEE_DAY, "absent", "probability")
 
 
 def describe_situations(days: DataFrame) -> DataFrame:
-    """Add to `employee_days` the `situation` as it was known the evening before."""
+    """Each of the `employee_days`, with its `situation` as it was known the evening before."""
     record = by_calendar_day("employee_id")
     past = record.rowsBetween(Window.unboundedPreceding, -1)
     absent = F.col("absent")
@@ -54,7 +55,8 @@ def describe_situations(days: DataFrame) -> DataFrame:
         "days_away": F.floor(F.log2(days_away)),
         "absent_before": F.least(F.ceil(absent_before / 4), F.lit(2)),
     }
-    return days.withColumn("situation", F.struct(*(traits[name].alias(name) for name in _TRAITS)))
+    situation = F.struct(*(traits[name].alias(name) for name in _TRAITS))
+    return days.select(*EMPLOYEE_DAY, "absent", situation.alias("situation"))
 
 
 def absence_rates(days: DataFrame, is_training: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.codes import NO_ABSENCE
 from shiftbook.functions.clocks import format_clock
+from shiftbook.operators.joins import growing
 from shiftbook.operators.presence import scheduled_off
 from shiftbook.operators.punches import is_entry, is_exit, is_usable
 from shiftbook.operators.roster import current_roster, latest_issues
@@ -70,7 +71,7 @@ def badge_days(punches: DataFrame, roster: DataFrame, site: Site = DEFAULT_SITE)
     listed = current_roster(roster).groupBy(*EMPLOYEE_DAY).agg(listing.alias("expected"))
     unlisted = F.when(F.col("file_seq").isNotNull(), "not_listed")
     return (
-        punched.join(listed, EMPLOYEE_DAY, "left")
+        punched.join(growing(listed), EMPLOYEE_DAY, "left")
         .join(F.broadcast(latest_issues(roster)), "work_date", "left")
         .select(*punched.columns, F.coalesce("expected", unlisted).alias("expected"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.codes import ENTRY
 from shiftbook.functions.clocks import clock_minutes
+from shiftbook.operators.joins import growing
 from shiftbook.operators.punches import filter_direction
 from shiftbook.operators.roster import current_roster
 from shiftbook.schemas import EMPLOYEE_DAY
@@ -28,7 +29,7 @@ def learn_entry_waves(spark: SparkSession, data_dir: str, waves: int = 3) -> Dat
         .groupBy(*EMPLOYEE_DAY)
         .agg(clock_minutes(F.min("clock")).alias("minute"))
     )
-    histogram = listed.join(first_entries, EMPLOYEE_DAY).groupBy("plant", "minute")
+    histogram = listed.join(growing(first_entries), EMPLOYEE_DAY).groupBy("plant", "minute")
     return fit_waves(histogram.agg(F.count("*").alias("arrivals")), waves)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clocks import format_clock
+from shiftbook.operators.joins import growing
 from shiftbook.operators.punches import day_clocks, known_before
 from shiftbook.operators.rules import Rule, apply_rules
 from shiftbook.schemas import EMPLOYEE_DAY
@@ -24,7 +25,7 @@ def attach_clocks(
     With `overnight`, a row left without an exit takes the next morning's. With a `cutoff`
     expression, each row sees only the punch files numbered below it.
     """
-    joined = rows.join(day_clocks(punches, overnight), EMPLOYEE_DAY, "left")
+    joined = rows.join(growing(day_clocks(punches, overnight)), EMPLOYEE_DAY, "left")
     return set_clocks(joined if cutoff is None else known_before(joined, cutoff), site)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.codes import DIRECT_WORKER, SWAP_KIND, UNIT_MOVE_KINDS
+from shiftbook.operators.joins import growing
 from shiftbook.schemas import EMPLOYEE_DAY
 
 
@@ -83,7 +84,7 @@ def delegated_employees(
         spread_over_days(delegations.where(is_loan()), days)
         .groupBy(*EMPLOYEE_DAY)
         .agg(F.count_distinct("unit").alias("unit_count"))
-        .join(direct_workers.select(*EMPLOYEE_DAY).distinct(), EMPLOYEE_DAY)
+        .join(growing(direct_workers.select(*EMPLOYEE_DAY).distinct()), EMPLOYEE_DAY)
     )
 
 

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftbook.operators.joins import growing
 from shiftbook.sources.scratch import materialize, materialize_counting
 
 
@@ -29,7 +30,7 @@ def describe_components(links: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.count_if("real").alias("degree"))
     )
-    members = connected_components(links).join(degrees, "node")
+    members = connected_components(links).join(growing(degrees), "node")
     totals = members.groupBy("leader").agg(
         F.min("node").alias("component"),
         F.count("*").alias("nodes"),
@@ -87,7 +88,7 @@ def follow_to_root(nodes: DataFrame, carried: Sequence[str]) -> DataFrame:
         }
         jumped["hops"] = F.col("hops") + F.coalesce(F.col("ahead.hops") + 1, F.lit(0))
         jumped["arrived"] = F.coalesce("ahead.arrived", F.lit(True))
-        step = moving.join(ahead, "parent", "left").withColumns(jumped).drop("ahead")
+        step = moving.join(growing(ahead), "parent", "left").withColumns(jumped).drop("ahead")
         step, left = materialize_counting(step, "paths", ~F.col("arrived"))
         settled, moving = settled.unionByName(step.where("arrived")), step.where("NOT arrived")
     return settled.drop("arrived", "key", "parent")

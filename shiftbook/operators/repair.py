@@ -11,6 +11,7 @@ from shiftbook.functions.dates import date_parts
 from shiftbook.functions.text import blank_to_null
 from shiftbook.operators.areas import assign_area
 from shiftbook.operators.clocking import lacks_exit, overnight_exit, overnight_out_live
+from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import join_listed
 from shiftbook.operators.presence import lookup_absence, punch_overrides_absence, reset_unexplained
 from shiftbook.operators.punches import day_clocks
@@ -42,8 +43,8 @@ def repair_month(
     exit_rules = [backfill_out_live(site), overnight_out_live(site), overnight_out_archive(site)]
     return (
         attendance.withColumns({name: blank_to_null(F.col(name)) for name in CLOCKS} | date_parts())
-        .join(day_clocks(live, overnight=True), EMPLOYEE_DAY, "left")
-        .join(archived, EMPLOYEE_DAY, "left")
+        .join(growing(day_clocks(live, overnight=True)), EMPLOYEE_DAY, "left")
+        .join(growing(archived), EMPLOYEE_DAY, "left")
         .transform(apply_first_match, entry_rules)
         .transform(apply_first_match, exit_rules)
         .select(*attendance.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftbook import codes
 from shiftbook.functions.clocks import clock_hour
 from shiftbook.operators.delegations import delegation_days
+from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import join_listed
 from shiftbook.operators.presence import on_day_off, on_union_duty
 from shiftbook.operators.rules import Rule, apply_first_match, apply_rules
@@ -55,7 +56,7 @@ def attach_delegations(rows: DataFrame, delegations: DataFrame, days: Sequence[d
     """
     same_listing = Window.partitionBy(*EMPLOYEE_DAY, "file_seq")
     direct = F.bool_or(F.col("worker_type") == codes.DIRECT_WORKER).over(same_listing)
-    joined = rows.join(delegation_days(delegations, days), EMPLOYEE_DAY, "left")
+    joined = rows.join(growing(delegation_days(delegations, days)), EMPLOYEE_DAY, "left")
     return joined.withColumn("delegated", (F.col("on_loan") & direct).eqNullSafe(True))
 
 

@@ -18,6 +18,7 @@ from shiftbook.operators.areas import assign_area, classify_worker
 from shiftbook.operators.attendance import build_daily
 from shiftbook.operators.clocking import attach_clocks
 from shiftbook.operators.delegations import delegated_employees
+from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import Lookups, join_listed, read_code_table
 from shiftbook.operators.presence import decide_presence, on_union_duty, presence_rules
 from shiftbook.operators.punches import day_clocks, filter_direction
@@ -67,7 +68,7 @@ def night_aware_clock_times(
     leaving = F.coalesce(same_day, next_morning)
     overnight = same_day.isNull() & next_morning.isNotNull()
     left_at = clock_minutes(leaving) + overnight.cast("int") * MINUTES_PER_DAY
-    return days.join(clocks.where(entry.isNotNull()), EMPLOYEE_DAY).select(
+    return days.join(growing(clocks.where(entry.isNotNull())), EMPLOYEE_DAY).select(
         *EMPLOYEE_DAY,
         format_clock(entry).alias("clock_in"),
         format_clock(leaving).alias("clock_out"),

@@ -9,6 +9,7 @@ from shiftbook.codes import ABSENT, DAY_OFF, PRESENT
 from shiftbook.functions.choices import first_of
 from shiftbook.functions.dates import days_where, month_start
 from shiftbook.operators.absences import by_calendar_day, has_status, spells
+from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import read_code_table
 from shiftbook.operators.presence import decide_presence
 from shiftbook.operators.punches import day_clocks
@@ -44,7 +45,7 @@ def unexplained_absence_worklist(
     present_on = F.when(came | F.col("presumed"), F.col("work_date"))
     record = by_calendar_day("employee_id")
     return (
-        without_punches.join(clocks, EMPLOYEE_DAY, "left")
+        without_punches.join(growing(clocks), EMPLOYEE_DAY, "left")
         .select(
             *EMPLOYEE_DAY,
             unexplained.alias("unexplained"),
@@ -124,7 +125,7 @@ def top_absence_scores(spark: SparkSession, data_dir: str, places: int = 20) ->
     )
     ranking = Window.partitionBy("plant").orderBy(F.desc("score"), "employee_id")
     return (
-        scores.join(latest_plants, "employee_id", "left")
+        scores.join(growing(latest_plants), "employee_id", "left")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("plant", "place", "employee_id", "spells", "absent_days", "score")

@@ -16,6 +16,7 @@ from shiftbook.operators.delegations import (
     with_valid_period,
 )
 from shiftbook.operators.graphs import describe_components, follow_to_root
+from shiftbook.operators.joins import growing
 from shiftbook.operators.punches import day_clocks, filter_direction
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.sources.inputs import read_input
@@ -41,7 +42,7 @@ def swap_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = filter_direction(read_input(spark, data_dir, "punches"), ENTRY)
     arrivals = day_clocks(entries).select(*EMPLOYEE_DAY, came_for.alias("came_for"))
     return (
-        swaps.join(arrivals, "employee_id")
+        swaps.join(growing(arrivals), "employee_id")
         .where(F.col("work_date").between(F.col("valid_from"), F.col("valid_to")))
         .groupBy(*_PERIOD, "swap_shift")
         .agg(
@@ -60,7 +61,7 @@ def loaned_days_between_units(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = read_input(spark, data_dir, "delegations").where(is_transfer() & changes_unit())
     return (
         spread_over_days(loans.select(*_PERIOD, *_UNITS).distinct(), distinct_days(stored))
-        .join(worked, EMPLOYEE_DAY)
+        .join(growing(worked), EMPLOYEE_DAY)
         .groupBy(month_start(), *_UNITS, "employee_id")
         .agg(F.bit_count(days_where(F.lit(True))).alias("days"))
         .groupBy("month_start", *_UNITS)
@@ -88,7 +89,7 @@ def conflicting_delegations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         claims.withColumnRenamed("valid_from", "overlap_from")
-        .join(running, meeting)
+        .join(growing(running), meeting)
         .where(F.col("value") != F.col("other"))
         .select(
             "employee_id",

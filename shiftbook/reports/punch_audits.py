@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftbook.codes import ABSENT, NO_ABSENCE
 from shiftbook.operators.clocking import set_clocks
 from shiftbook.operators.editions import STILL_OPEN, RosterCalendar, edition_days, edition_roster
+from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import join_listed, read_code_table
 from shiftbook.operators.periods import on_days, with_neighbours
 from shiftbook.operators.presence import scheduled_off
@@ -43,7 +44,7 @@ def corrections_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
         day_clocks(read_input(spark, data_dir, "punches"))
         .join(F.broadcast(closings), "work_date")
         .where(late)
-        .join(rostered_days(roster), EMPLOYEE_DAY)
+        .join(growing(rostered_days(roster)), EMPLOYEE_DAY)
         .transform(_then_and_now, DEFAULT_SITE)
     )
 
@@ -61,7 +62,7 @@ def corrections_to_closed_months(
     listed = edition_roster(roster, frozen).groupBy(*EMPLOYEE_DAY).agg(closed_by)
     days = with_neighbours(edition_days(frozen), +1)
     punches = on_days(read_input(spark, data_dir, "punches"), days)
-    clocked = listed.join(day_clocks(punches, overnight=True), EMPLOYEE_DAY)
+    clocked = listed.join(growing(day_clocks(punches, overnight=True)), EMPLOYEE_DAY)
     unchanged = F.expr("clock_in <=> closed_clock_in AND clock_out <=> closed_clock_out")
     return keep_after_rules(_then_and_now(clocked, site), ~unchanged)
 
@@ -95,7 +96,7 @@ def punch_exceptions(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SI
         "entry_on_day_off": F.when(F.col("off"), entry),
     }
     return (
-        expected.join(swiped, EMPLOYEE_DAY)
+        expected.join(growing(swiped), EMPLOYEE_DAY)
         .withColumns(clock_of_finding)
         .unpivot(EMPLOYEE_DAY, list(clock_of_finding), "finding", "clock")
         .where(clock.isNotNull())

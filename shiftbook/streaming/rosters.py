@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.codes import ENTRY, NO_ABSENCE
+from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import join_listed
 from shiftbook.operators.merging import insert_missing, restate_days, upsert
 from shiftbook.operators.presence import scheduled_off
@@ -103,7 +104,7 @@ class ShiftTurnout(StreamJob):
         counts = (
             self.listings.read(days)
             .where(F.col("shift").isNotNull())
-            .join(came, EMPLOYEE_DAY, "left")
+            .join(growing(came), EMPLOYEE_DAY, "left")
             .groupBy("work_date", "plant", "shift")
             .agg(F.count("*").alias("expected"), F.count("came").alias("arrived"))
             .withColumn("missing", F.col("expected") - F.col("arrived"))

@@ -75,6 +75,12 @@ def test_lookups_are_broadcast_only_after_passing_the_size_check(
     assert explain(attendance(spark, sample_dir), "simple").count("SortMergeJoin") == 5
 
 
+def test_growing_inputs_are_never_broadcast_however_small_they_look(spark, sample_dir, explain):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        assert explain(attendance(spark, sample_dir), "simple").count("SortMergeJoin") == 2
+        assert "Broadcast" not in explain(lending.conflicting_delegations(spark, sample_dir))
+
+
 def test_punches_are_reduced_by_hashing_before_their_one_shuffle(spark, sample_dir, explain):
     plan = explain(day_clocks(read_input(spark, sample_dir, "punches"), overnight=True), "simple")
     steps = re.findall(r"\w+Aggregate|Exchange", plan)
