@@ -108,10 +108,10 @@ def migrate(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def repair(spark: SparkSession, arguments: Namespace) -> None:
-    """Patch the open month's closed days from live and archived punches."""
-    live, archive = (read_input(spark, arguments.data, n) for n in ("punches", "punch_archive"))
-    attendance = Store(spark, arguments.store).attendance
-    _report(maintenance.repair_closed_days(attendance, live, archive, arguments.site))
+    """Patch the open month's closed days from a store's punches and another loader's archive."""
+    store = Store(spark, arguments.store)
+    live, archive = store.punches.read(), read_input(spark, arguments.data, "punch_archive")
+    _report(maintenance.repair_closed_days(store.attendance, live, archive, arguments.site))
 
 
 def relabel(spark: SparkSession, arguments: Namespace) -> None:

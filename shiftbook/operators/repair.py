@@ -39,12 +39,14 @@ def repair_month(
         F.col("entry").alias("archived_entry"),
         F.col("next_exit").alias("archived_next_exit"),
     )
+    # Stored rows keep their repeats, so one key can be very common. Combined first, the punches
+    # reach the last join through a plain shuffle, which lets Spark split that key over tasks.
+    patches = day_clocks(live, overnight=True).join(archived, EMPLOYEE_DAY, "full")
     entry_rules = [backfill_in_live(), backfill_in_archive()]
     exit_rules = [backfill_out_live(site), overnight_out_live(site), overnight_out_archive(site)]
     return (
         attendance.withColumns({name: blank_to_null(F.col(name)) for name in CLOCKS} | date_parts())
-        .join(growing(day_clocks(live, overnight=True)), EMPLOYEE_DAY, "left")
-        .join(growing(archived), EMPLOYEE_DAY, "left")
+        .join(growing(patches), EMPLOYEE_DAY, "left")
         .transform(apply_first_match, entry_rules)
         .transform(apply_first_match, exit_rules)
         .select(*attendance.columns)

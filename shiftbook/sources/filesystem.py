@@ -21,9 +21,13 @@ class ListedFile(NamedTuple):
     modified_at: datetime
 
 
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` that holds a path, and the path as its `Path`."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = hadoop_path(spark, path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     # The local file system's checksum layer can't cope with a colon in a name.
     if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.LocalFileSystem"):

@@ -9,6 +9,7 @@ from shiftbook.operators import lookups as lookups_module
 from shiftbook.operators.attendance import build_daily
 from shiftbook.operators.lookups import Lookups
 from shiftbook.operators.punches import day_clocks
+from shiftbook.operators.repair import repair_month
 from shiftbook.plans import daily
 from shiftbook.plans.closing import read_tiers
 from shiftbook.reports import absence, lending, misuse, staffing, working_time
@@ -92,6 +93,23 @@ def test_large_groups_are_cut_down_on_the_map_side(spark, sample_dir, explain, j
     assert re.search("WindowGroupLimit .*Partial", explain(job(spark, sample_dir), "simple"))
 
 
+def test_a_row_stored_very_many_times_is_repaired_by_several_tasks(spark, sample_dir, explain):
+    stored_rows, live, archive = (
+        read_input(spark, sample_dir, name)
+        for name in ("stored_attendance", "punches", "punch_archive")
+    )
+    copies = frame(spark, "stored_attendance", [stored()] * 200_000)
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.shuffle.partitions": "50",
+    }
+    with spark_settings(spark, small_limits):
+        repaired = repair_month(stored_rows.union(copies), live, archive)
+        assert repaired.toArrow().num_rows == stored_rows.count() + 200_000
+        assert "SortMergeJoin(skew=true)" in explain(repaired, "simple")
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
     plan = explain(absence.absence_reason_shares(spark, sample_dir))
     assert "EqualTo(status,N)" in plan

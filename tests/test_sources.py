@@ -11,7 +11,7 @@ from shiftbook.sources.inputs import conform, scan_table
 from shiftbook.sources.metadata import fetch
 from shiftbook.sources.scratch import scratch_folder
 from shiftbook.sources.tables import FlatTable, PartitionedTable
-from tests.comparing import assert_rows, bag, data_files, rewritten_partitions
+from tests.comparing import assert_rows, bag, data_files, rewritten_partitions, spark_settings
 from tests.made_up import DAY, day, entry, frame
 
 
@@ -53,6 +53,15 @@ def test_replace_may_read_what_it_replaces_and_touches_nothing_else(table):
     assert_rows(table.read().select("clock"), [(700,), (601,), (602,)])
 
 
+def test_a_large_date_is_written_by_several_tasks(spark, table):
+    one_date = spark.range(200_000, numPartitions=8).selectExpr(
+        "id AS employee_id", f"DATE'{DAY}' AS work_date", "600 AS clock", "0 AS direction"
+    )
+    with spark_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        assert table.replace(one_date.withColumn("file_seq", F.lit(1))).rows == 200_000
+    assert len(data_files(f"{table.path}/work_date={DAY}")) > 3
+
+
 def test_covered_partitions_without_rows_are_emptied(table):
     table.replace(table.read([DAY]), covering=[DAY, day(1), day(9)])
     assert_rows(table.read().select("clock"), [(600,), (602,)])
