@@ -19,6 +19,7 @@ from shiftbook.errors import ShiftbookError
 from shiftbook.operators.lookups import Lookups, read_code_table
 from shiftbook.plans import loading, maintenance
 from shiftbook.plans.updating import History, rebuild_days
+from shiftbook.schemas import LOOKUP_TABLES
 from shiftbook.session import build_session
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.inputs import read_input
@@ -92,7 +93,8 @@ def load(spark: SparkSession, arguments: Namespace) -> None:
 
 def lookups(spark: SparkSession, arguments: Namespace) -> None:
     """Give a store the code tables and delegations that its next loads are to use."""
-    loading.refresh_lookups(Store(spark, arguments.store), Lookups.read(spark, arguments.data))
+    tables = {name: read_input(spark, arguments.data, name) for name in LOOKUP_TABLES}
+    loading.refresh_lookups(Store(spark, arguments.store), **tables)
 
 
 def adopt(spark: SparkSession, arguments: Namespace) -> None:

@@ -5,6 +5,10 @@ class ShiftbookError(Exception):
     """Base of all errors raised by this package."""
 
 
+class MissingTable(ShiftbookError):
+    """A data folder lacks a table that the job reads."""
+
+
 class SchemaMismatch(ShiftbookError):
     """An input lacks a declared column, or holds it with another type."""
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shiftbook.errors import SchemaMismatch
+from shiftbook.errors import MissingTable, SchemaMismatch
 from shiftbook.schemas import INPUT_TABLES
 from shiftbook.sources.filesystem import literal_path
 
@@ -20,7 +21,12 @@ _NARROWER = {
 def read_input(spark: SparkSession, data_dir: str, name: str, exact: bool = False) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
     path = literal_path(f"{data_dir}/{name}.parquet")
-    return scan_table(spark, INPUT_TABLES[name], exact=exact, path=path)
+    try:
+        return scan_table(spark, INPUT_TABLES[name], exact=exact, path=path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingTable(f"{data_dir} has no table {name}") from error
+        raise
 
 
 def scan_table(

@@ -84,3 +84,8 @@ def test_settings_reach_the_job_and_unknown_ones_are_refused(shiftbook, empty_di
     assert "2019-12-31" in capsys.readouterr().out
     assert shiftbook("run", "open_period_status", data=empty_dir, set="colour=red") == 1
     assert "no setting colour" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_named(shiftbook, tmp_path, capsys):
+    assert shiftbook("run", "absence_spells", data=tmp_path) == 1
+    assert "has no table stored_attendance" in capsys.readouterr().err
