@@ -45,7 +45,7 @@ def estimate_stays(days: DataFrame, is_training: Column) -> DataFrame:
     """Add `estimated_minutes` to employee-days that have `came` and perhaps `actual_minutes`."""
     known = F.when(is_training, F.col("actual_minutes"))
     slotted = days.withColumn("slot", F.floor(F.col("came") / SLOT_MINUTES))
-    # Arrivals at unusual times are too few to trust, and take the median of all slots instead.
+    # Arrivals at unusual times are too few to trust, and take the median over the 288 slots.
     overall = F.percentile("median", 0.5, F.col("stays")).over(Window.partitionBy())
     trusted = F.when(F.col("stays") >= MIN_STAYS_PER_SLOT, F.col("median"))
     usual_by_slot = (

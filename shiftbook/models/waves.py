@@ -17,7 +17,11 @@ from shiftbook.sources.inputs import read_input
 
 
 def learn_entry_waves(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
-    """Learn each plant's daily waves of arrivals from its rostered staff's first entries."""
+    """Learn each plant's daily waves of arrivals from its rostered staff's first entries.
+
+    One row per plant and wave, in order of time, with its centre in minutes after midnight and the
+    number of arrivals nearest to it.
+    """
     listed = (
         current_roster(read_input(spark, data_dir, "roster"))
         .where(F.col("plant").isNotNull())

@@ -7,7 +7,7 @@ roster itself is never shuffled by date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.schemas import ATTENDANCE, EMPLOYEE_DAY, ROSTER, ROSTER_ISSUES
@@ -20,11 +20,32 @@ def roster_issues(roster: DataFrame) -> DataFrame:
     return roster.select(*ISSUE_KEY).distinct()
 
 
+def first_issues(roster: DataFrame) -> DataFrame:
+    """The issue with which each date first appeared."""
+    return roster.groupBy("work_date").agg(F.min("file_seq").alias("file_seq"))
+
+
 def latest_issues(roster: DataFrame) -> DataFrame:
     """The issue in force for each date."""
     return roster.groupBy("work_date").agg(F.max("file_seq").alias("file_seq"))
 
 
+def roster_dates(roster: DataFrame) -> DataFrame:
+    """Each rostered date with its `previous_roster` and `next_roster` dates and what closed it.
+
+    `closed_by_file_seq` is the first file that issued any later date. The windows have no partition
+    key, but hold only one row per date.
+    """
+    in_order = Window.orderBy("work_date")
+    later = Window.orderBy(F.desc("work_date")).rowsBetween(Window.unboundedPreceding, -1)
+    return first_issues(roster).select(
+        "work_date",
+        F.lag("work_date").over(in_order).alias("previous_roster"),
+        F.lead("work_date").over(in_order).alias("next_roster"),
+        F.min("file_seq").over(later).alias("closed_by_file_seq"),
+    )
+
+
 def current_roster(roster: DataFrame) -> DataFrame:
     """The rows of each date's latest issue. Repeated rows are still there."""
     return roster.join(F.broadcast(latest_issues(roster)), ISSUE_KEY, "left_semi")

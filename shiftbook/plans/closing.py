@@ -92,7 +92,11 @@ def read_tiers(store: Store, only: str | None = None) -> DataFrame:
 
 
 def close_month(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Roll a working copy of the stored attendance on to the next rostered day; give all tiers."""
+    """Roll a working copy of the stored attendance on to the next rostered day; give all tiers.
+
+    The outgoing day is counted and snapshot, and the open month goes to history if that day lies
+    beyond it. Stored rows come back unchanged, repeats included, with the new day's beside them.
+    """
     store = Store.in_scratch(spark)
     stored = read_input(spark, data_dir, "stored_attendance")
     last_stored = max(store.attendance.replace(stored).partitions, default=None)
@@ -109,7 +113,11 @@ def close_month(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -
 def open_period_status(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Report in one row where the stored attendance stands, and how far it lags behind `as_of`."""
+    """Report in one row where the stored attendance stands, and how far it lags behind `as_of`.
+
+    Gives the open day, the open month and the number of rows in each tier. Only `work_date` decides
+    a row's tier.
+    """
     stored = read_input(spark, data_dir, "stored_attendance")
     period = OpenPeriod.of(distinct_days(stored), as_of)
     return stored.agg(

@@ -47,7 +47,10 @@ def build_daily_attendance(
 
 
 def daily_clock_times(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Give each rostered employee's first admitted entry and last admitted exit of each day."""
+    """Give each rostered employee's first admitted entry and last admitted exit of each day.
+
+    One row per employee and date. An exit counts only with an entry, but need not come after it.
+    """
     days = rostered_days(read_input(spark, data_dir, "roster"))
     clocked = attach_clocks(days, read_input(spark, data_dir, "punches"), site)
     return clocked.select(*EMPLOYEE_DAY, "clock_in", "clock_out")
@@ -80,7 +83,11 @@ def night_aware_clock_times(
 def daily_presence_status(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Decide for each roster row whether they were present, absent, off or unexplained, and why."""
+    """Decide for each roster row whether they were present, absent, off or unexplained, and why.
+
+    One row per distinct row of the current roster, with the `absence_code`, `status` and `reason`
+    that the rules in `shiftbook.operators.presence` give it.
+    """
     absence_codes = read_code_table(spark, data_dir, "absence_codes")
     rows = _with_entries(read_input(spark, data_dir, "roster"), data_dir)
     return decide_presence(rows, absence_codes, site).select(
@@ -112,7 +119,11 @@ def presence_rule_usage(spark: SparkSession, data_dir: str, site: Site = DEFAULT
 def daily_area_and_class(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Give each roster row its reporting area and worker class."""
+    """Give each roster row its reporting area and worker class.
+
+    The area is that of the cost centre, unless the plant has an area of its own or the day was
+    spent on union duty.
+    """
     areas = read_code_table(spark, data_dir, "areas")
     rows = _with_entries(read_input(spark, data_dir, "roster"), data_dir)
     return classify_worker(assign_area(rows, areas, on_union_duty(site), site)).select(
@@ -121,20 +132,31 @@ def daily_area_and_class(
 
 
 def daily_planned_shift(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Give the shift that each roster row was meant for, by an agreed swap or the work code."""
+    """Give the shift that each roster row was meant for, by an agreed swap or the work code.
+
+    A swap outranks the work code, and brings its note and quantity. A shift that is listed or
+    agreed as null stays null.
+    """
     rows = _planned(spark, data_dir, site)
     return rows.select(*EMPLOYEE_DAY, "work_code", "shift", "shift_note", "swap_quantity")
 
 
 def delegated_workers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each day the direct production workers on loan to another unit or duty."""
+    """List for each day the direct production workers on loan to another unit or duty.
+
+    One row per employee and date, however many delegations say so; `unit_count` is the number of
+    units that they name.
+    """
     roster = read_input(spark, data_dir, "roster")
     delegations = read_input(spark, data_dir, "delegations")
     return delegated_employees(current_roster(roster), delegations, distinct_days(roster))
 
 
 def daily_worked_shift(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Infer the shift really worked from the hour of entry, beside the planned one."""
+    """Infer the shift really worked from the hour of entry, beside the planned one.
+
+    Those who came for another shift get a `shift_note` saying so.
+    """
     planned = _planned(spark, data_dir, site).withColumn("planned_shift", F.col("shift"))
     return infer_shift(planned, site).select(
         *EMPLOYEE_DAY, "work_code", "planned_shift", "entry_hour", "shift", "shift_note"

@@ -25,7 +25,7 @@ from shiftbook.operators.periods import (
 )
 from shiftbook.operators.punches import keep_open_day
 from shiftbook.operators.repair import LABELS, has_garbled_clock, normalize, relabel, repair_month
-from shiftbook.operators.roster import ISSUE_KEY, current_roster, latest_issues
+from shiftbook.operators.roster import ISSUE_KEY, current_roster, first_issues, latest_issues
 from shiftbook.operators.rules import keep_after_rules
 from shiftbook.schemas import ATTENDANCE, EMPLOYEE_DAY, PUNCH_ARCHIVE, PUNCHES, ROSTER
 from shiftbook.session import side_by_side
@@ -65,7 +65,11 @@ def repair_closed_days(
 
 
 def repair_open_month(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Give the open month's closed days with late, archived and overnight punches patched in."""
+    """Give the open month's closed days with late, archived and overnight punches patched in.
+
+    One row per stored row, repeats included. Blank clocks become null, and year and month are set
+    from the date; the attendance rules are not run again.
+    """
     attendance = working_copy(spark, data_dir)
     live = read_input(spark, data_dir, "punches")
     archive = read_input(spark, data_dir, "punch_archive")
@@ -94,7 +98,11 @@ def relabel_table(
 def relabel_stored_attendance(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Refresh areas, statuses and reasons after lookups or clocks changed; list what changed."""
+    """Refresh areas, statuses and reasons after lookups or clocks changed; list what changed.
+
+    One row, with its new labels, for each distinct stored row that changed. A row with a clock-in
+    becomes present; others take what the lookup now says about their absence code.
+    """
     areas = read_input(spark, data_dir, "areas")
     absence_codes = read_input(spark, data_dir, "absence_codes")
     changes = relabel_table(working_copy(spark, data_dir), areas, absence_codes, site)
@@ -124,7 +132,11 @@ def migrate(source: DataFrame, store: Store) -> Written:
 def migrate_stored_attendance(
     spark: SparkSession, data_dir: str, store: Store | None = None
 ) -> DataFrame:
-    """Migrate the stored attendance into `store` (a scratch store by default) and read it back."""
+    """Migrate the stored attendance into `store` (a scratch store by default) and read it back.
+
+    Readable clocks become HH:MM and others null, year and month follow the date, and rows that are
+    then equal are kept once.
+    """
     store = store or Store.in_scratch(spark)
     migrate(read_input(spark, data_dir, "stored_attendance", exact=True), store)
     return store.attendance.read()
@@ -142,7 +154,11 @@ def move_to_archive(live: FlatTable, archive: PartitionedTable, open_day: date |
 
 
 def archive_punches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all punches but those of the latest rostered day, and show where each is held."""
+    """Archive all punches but those of the latest rostered day, and show where each is held.
+
+    One row per distinct punch in each table. Nothing is validated, so unusable punches are kept
+    too.
+    """
     root = scratch_folder(spark, "punches")
     live = FlatTable(spark, root, "live", PUNCHES)
     archive = PartitionedTable(spark, root, "archive", PUNCH_ARCHIVE)
@@ -172,11 +188,15 @@ def replace_days(roster: PartitionedTable, staging: FlatTable, issues: DataFrame
 
 
 def replace_roster_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each date's first issue, apply all reissues, and return the roster that is left."""
+    """Store each date's first issue, apply all reissues, and return the roster that is left.
+
+    What is left is each date's last issue without repeats. Anyone whom it omits is gone from that
+    date.
+    """
     roster = read_input(spark, data_dir, "roster")
     root = scratch_folder(spark, "roster")
     table = PartitionedTable(spark, root, "current", ROSTER)
-    firsts = F.broadcast(roster.groupBy("work_date").agg(F.min("file_seq").alias("file_seq")))
+    firsts = F.broadcast(first_issues(roster))
     table.append(roster.join(firsts, ISSUE_KEY, "left_semi").distinct())
     reissues = roster.join(firsts, ISSUE_KEY, "left_anti")
     replace_days(table, FlatTable(spark, root, "staging", ROSTER), reissues)

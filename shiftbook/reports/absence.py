@@ -26,7 +26,9 @@ def unexplained_absence_worklist(
 ) -> DataFrame:
     """List the rostered days that no rule explains, with each person's recent record.
 
-    An exit on such a day suggests a missed entry swipe rather than an absence.
+    An exit on such a day suggests a missed entry swipe rather than an absence. `unexplained_30d`
+    counts such days in the 30 calendar days up to this one, and `last_present` is the latest
+    earlier day of presence.
     """
     # An entry settles a day whatever the roster says. So the rules can be run without punches,
     # and the roster shrinks to two flags per employee and date before it meets them.
@@ -59,7 +61,11 @@ def unexplained_absence_worklist(
 
 
 def monthly_absence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give monthly absence rates by cost centre, with subtotals by area and plant, and a total."""
+    """Give monthly absence rates by cost centre, with subtotals by area and plant, and a total.
+
+    `level` tells a subtotal's nulls from real ones. Days off aren't due, so they are left out of
+    the rate; unexplained days are due, but not absent.
+    """
     counted = {
         "due_days": ~has_status(DAY_OFF),
         "absent_days": has_status(ABSENT),
@@ -84,7 +90,11 @@ def monthly_absence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absence_reason_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the reasons for absence in each plant and month by the days lost."""
+    """Rank the reasons for absence in each plant and month by the days lost.
+
+    A day lost is a distinct employee and date. Shares add up to 1 in each plant and month, and
+    equal losses share a rank.
+    """
     plant_month = Window.partitionBy("month_start", "plant")
     return (
         read_input(spark, data_dir, "stored_attendance")
@@ -99,7 +109,11 @@ def absence_reason_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each employee's consecutive absent days into spells, with the return to work."""
+    """Join each employee's consecutive absent days into spells, with the return to work.
+
+    Any other date ends a spell, even a day off or a date without a row; a change of reason doesn't.
+    `returned_on` is the next day of presence, null if there is none yet.
+    """
     return spells(read_input(spark, data_dir, "stored_attendance"))
 
 

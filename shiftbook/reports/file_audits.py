@@ -50,6 +50,7 @@ def punch_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     doesn't know are counted in a row of their own, with no lag and no share.
     """
     timed = F.when(F.col("days_late").isNotNull(), F.col("punches"))
+    # The running total is over one row per number of days.
     arrived = F.sum(timed).over(Window.orderBy("days_late"))
     return (
         distinct_punches(read_input(spark, data_dir, "punches"))
@@ -66,6 +67,8 @@ def ledger_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what the ledger reports for each file with the roster and punch rows really stored.
 
     A path in the ledger is never loaded again, so a failed load is lost for good unless noticed.
+    One row per `file_seq`, whose `finding` is the gravest of not_in_ledger, failed_load,
+    counts_differ and entered_twice, or in_order.
     """
     stored = union_batches(
         read_input(spark, data_dir, name).select("file_seq") for name in ("roster", "punches")

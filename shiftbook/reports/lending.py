@@ -29,6 +29,9 @@ _UNITS = ["previous_unit", "unit"]
 def swap_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each agreed swap on how many days the employee really came for the agreed shift.
 
+    Swaps without any arrival in their period are left out. An arrival outside the two hours about a
+    shift's start is unclear.
+
     Both sides of the join are bounded by the calendar for any one employee: a row per date on one,
     a row per distinct period and shift on the other.
     """
@@ -55,7 +58,11 @@ def swap_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaned_days_between_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the days that each unit's people worked on loan in another, for monthly recharging."""
+    """Count the days that each unit's people worked on loan in another, for monthly recharging.
+
+    A day counts if the employee was present and a transfer between two different units was active.
+    Overlapping loans between the same units count it once.
+    """
     stored = read_input(spark, data_dir, "stored_attendance")
     worked = stored.where(F.col("status") == PRESENT).select(*EMPLOYEE_DAY).distinct()
     loans = read_input(spark, data_dir, "delegations").where(is_transfer() & changes_unit())
@@ -104,7 +111,11 @@ def conflicting_delegations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow back-to-back transfers to their start: the worker's home unit, and since when away."""
+    """Follow back-to-back transfers to their start: the worker's home unit, and since when away.
+
+    A transfer follows the one that ended the day before in the unit that it leaves; of several, the
+    one that began first. `hops` is the number of transfers before it in its chain.
+    """
 
     def handover(day: Column, unit: str) -> Column:
         return F.struct("employee_id", day.alias("day"), F.col(unit).alias("unit"))
@@ -129,7 +140,11 @@ def transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_labour_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the units that lend each other people, directly or through others, into pools."""
+    """Group the units that lend each other people, directly or through others, into pools.
+
+    One row per unit, whatever the dates. A `pool` is named after its first unit in byte order, and
+    `partners` counts the other units that this one deals with directly.
+    """
     links = (
         read_input(spark, data_dir, "delegations")
         .where(is_transfer())

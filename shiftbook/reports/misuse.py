@@ -52,12 +52,19 @@ def suspicious_pairs(
 
 
 def buddy_punching_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find colleagues who keep clocking in the very same minutes: one may hold both badges."""
+    """Find colleagues who keep clocking in the very same minutes: one may hold both badges.
+
+    One row per pair from one cost centre who came and went together, in a party of at most four, on
+    at least four dates.
+    """
     return suspicious_pairs(read_input(spark, data_dir, "stored_attendance"))
 
 
 def buddy_punching_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge suspicious pairs into rings, so that each ring can be looked into as one case."""
+    """Merge suspicious pairs into rings, so that each ring can be looked into as one case.
+
+    One row per employee in any such pair. A ring is named after its lowest employee number.
+    """
     links = buddy_punching_pairs(spark, data_dir).selectExpr("employee_a AS a", "employee_b AS b")
     return describe_components(links).selectExpr(
         "node AS employee_id", "component AS ring_id", "nodes AS ring_size", "links AS ring_links"

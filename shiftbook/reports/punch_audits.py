@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.codes import ABSENT, NO_ABSENCE
@@ -21,7 +21,7 @@ from shiftbook.operators.punches import (
     known_before,
     lend_exits_to_previous_day,
 )
-from shiftbook.operators.roster import current_roster, latest_issues, rostered_days
+from shiftbook.operators.roster import current_roster, latest_issues, roster_dates, rostered_days
 from shiftbook.operators.rules import keep_after_rules
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.settings import DEFAULT_SITE, Site
@@ -29,20 +29,18 @@ from shiftbook.sources.inputs import read_input
 
 
 def corrections_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clock times that came in after their day had closed and its reports had gone out."""
+    """List the clock times that came in after their day had closed and its reports had gone out.
+
+    A day closes with the first roster file for any later date. Each row shows the clocks as they
+    were then and as they are now.
+    """
     roster = read_input(spark, data_dir, "roster")
-    later_dates = Window.orderBy(F.desc("work_date")).rowsBetween(Window.unboundedPreceding, -1)
-    closings = (
-        roster.groupBy("work_date")
-        .agg(F.min("file_seq").alias("first_issue"))
-        .select("work_date", F.min("first_issue").over(later_dates).alias("closed_by_file_seq"))
-    )
     closed_by = F.col("closed_by_file_seq")
     # Without an entry a day shows no clocks at all, so a late exit alone changes nothing.
     late = F.col("entry").isNotNull() & (F.greatest("entry_file_seq", "exit_file_seq") >= closed_by)
     return (
         day_clocks(read_input(spark, data_dir, "punches"))
-        .join(F.broadcast(closings), "work_date")
+        .join(F.broadcast(roster_dates(roster)), "work_date")
         .where(late)
         .join(growing(rostered_days(roster)), EMPLOYEE_DAY)
         .transform(_then_and_now, DEFAULT_SITE)
@@ -68,7 +66,12 @@ def corrections_to_closed_months(
 
 
 def punch_exceptions(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """List the rostered days with a swipe missing, or with an entry on an absence or a day off."""
+    """List the rostered days with a swipe missing, or with an entry on an absence or a day off.
+
+    One row per day and `finding`, with the clock that gave rise to it. Punches of every file count.
+    An early exit is taken to end the night before, so it answers that day's entry and needs none of
+    its own.
+    """
     clock, next_day = F.col("clock"), F.col("next_day")
     swiped = (
         lend_exits_to_previous_day(read_input(spark, data_dir, "punches").where(is_usable()))
@@ -104,7 +107,11 @@ def punch_exceptions(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SI
 
 
 def unrostered_badges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find badges that punched on days when they weren't rostered, which attendance never shows."""
+    """Find badges that punched on days when they weren't rostered, which attendance never shows.
+
+    Only dates that have a roster count. `last_rostered` is null for a badge that was never listed,
+    such as a shared pass.
+    """
     roster = read_input(spark, data_dir, "roster")
     punched = (
         read_input(spark, data_dir, "punches")

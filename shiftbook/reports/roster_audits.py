@@ -24,7 +24,11 @@ _EXPLAINED_BY = {
 
 
 def roster_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show who was added, removed or changed, and in which columns, when a date was reissued."""
+    """Show who was added, removed or changed, and in which columns, when a date was reissued.
+
+    Each issue is compared with its date's previous one, as a set of rows per employee.
+    `changed_columns` is empty if the same values were only combined differently.
+    """
     roster = read_input(spark, data_dir, "roster")
     earlier_issue = F.lag("file_seq").over(Window.partitionBy("work_date").orderBy("file_seq"))
     sides = (
@@ -70,7 +74,11 @@ def roster_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the roster codes that the lookups don't resolve, and the people and days they affect."""
+    """Find the roster codes that the lookups don't resolve, and the people and days they affect.
+
+    One row per field and code. The `problem` is 'missing' for a null or empty code, 'unlisted' if
+    the lookup lacks it, and 'incomplete' if it is listed without its area, shift or status.
+    """
     tables = check_code_tables(
         **{name: read_input(spark, data_dir, name) for name, _ in _EXPLAINED_BY.values()}
     )
@@ -93,7 +101,11 @@ def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find employees listed under several names. One folded name means the rest are only slips."""
+    """Find employees listed under several names. One folded name means the rest are only slips.
+
+    Replaced issues count too. `usual_name` is the spelling seen on the most dates, and
+    `folded_names` is how many names are left once case, spacing and Polish accents are set aside.
+    """
     return (
         read_input(spark, data_dir, "roster")
         .where(F.col("full_name").isNotNull())

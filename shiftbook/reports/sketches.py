@@ -72,7 +72,10 @@ def approx_active_badges(
 
 
 def approx_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the short, typical and long time on site for each plant, shift and month."""
+    """Estimate the short, typical and long time on site for each plant, shift and month.
+
+    Each percentile is a length, in minutes, that really occurs in its group; `stays` is exact.
+    """
     fractions = [percent / 100 for percent in _PERCENTILES]
     return (
         with_stay(read_input(spark, data_dir, "stored_attendance"))

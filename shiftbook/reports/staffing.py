@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from shiftbook.codes import ABSENT, DAY_OFF, PRESENT
 from shiftbook.functions.clocks import format_minutes
 from shiftbook.operators.absences import has_status
-from shiftbook.operators.roster import current_roster, latest_issues
+from shiftbook.operators.roster import current_roster, roster_dates
 from shiftbook.operators.stays import occupancy_steps, with_stay
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.sources.inputs import read_input
 
 
 def daily_area_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count who was rostered, present, absent, off or unexplained, by area, shift and class."""
+    """Count who was rostered, present, absent, off or unexplained, by area, shift and class.
+
+    One row per date and group, null being a group of its own. Repeated rows count once.
+    `presence_rate` is the share present of those who weren't off.
+    """
     group = ["work_date", "area", "shift", "worker_class"]
     due = F.col("rostered") - F.col("day_off")
     return (
@@ -35,7 +39,11 @@ def daily_area_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plant_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most people on site at once in each plant and day, and when that first was."""
+    """Find the most people on site at once in each plant and day, and when that first was.
+
+    A stay covers its first minute but not its last, and a night stay counts on both its dates.
+    Overlapping stays of one person count once. `person_minutes` sums occupancy over the date.
+    """
     steps = occupancy_steps(with_stay(read_input(spark, data_dir, "stored_attendance")), ["plant"])
     peak_minute = F.max_by("minute", F.struct("people", -F.col("minute")))
     return steps.groupBy("plant", "calendar_date").agg(
@@ -76,14 +84,12 @@ def employee_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def headcount_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each plant's change in headcount from one roster to the next."""
+    """Explain each plant's change in headcount from one roster to the next.
+
+    `joiners` weren't on the previous roster and `leavers` aren't on this one; `moved_in` and
+    `moved_out` changed plant. With the previous headcount, the four add up to the new one.
+    """
     roster = read_input(spark, data_dir, "roster")
-    by_date = Window.orderBy("work_date")
-    calendar = latest_issues(roster).select(
-        "work_date",
-        F.lag("work_date").over(by_date).alias("previous_roster"),
-        F.lead("work_date").over(by_date).alias("next_roster"),
-    )
     career = Window.partitionBy("employee_id").orderBy("work_date")
 
     def movement(step: int, other_roster: str, unlisted: str, elsewhere: str) -> Column:
@@ -105,7 +111,7 @@ def headcount_movements(spark: SparkSession, data_dir: str) -> DataFrame:
         current_roster(roster)
         .groupBy(*EMPLOYEE_DAY)
         .agg(F.max("plant").alias("plant"))
-        .join(F.broadcast(calendar), "work_date")
+        .join(F.broadcast(roster_dates(roster)), "work_date")
         .withColumn("arrival", movement(-1, "previous_roster", "joiners", "moved_in"))
         .withColumn("departure", movement(+1, "next_roster", "leavers", "moved_out"))
         .select("plant", F.inline(events))

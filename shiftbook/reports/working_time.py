@@ -85,6 +85,9 @@ def monthly_timesheet(
 ) -> DataFrame:
     """Export each employee's monthly days, minutes, night minutes and overtime for payroll.
 
+    Night is 22:00 to 06:00, and overtime what a stay lasts beyond eight hours. `untimed_days` are
+    days of presence without a readable pair of clocks.
+
     The months at hand replace their earlier export under `export_dir`, which is then read back.
     """
     sheets = timesheets(read_input(spark, data_dir, "stored_attendance"))
@@ -124,8 +127,10 @@ def monthly_attendance_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def punctuality_by_cost_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and how much production workers arrive after their shift has begun.
 
-    The median is exact and still bounded: offsets are whole minutes, so its state is a histogram
-    of at most 1,440 values, however large the cost centre.
+    An offset is the minutes from the shift's start to the entry, negative for those who were early.
+
+    The median is exact and still bounded: offsets are whole minutes, so its state is a histogram of
+    at most 1,440 values, however large the cost centre.
     """
     on_shift = read_input(spark, data_dir, "stored_attendance").where(
         F.col("worker_type").isin(*PRODUCTION_WORKERS) & F.col("shift").isin(*SHIFTS)
@@ -146,7 +151,11 @@ def punctuality_by_cost_centre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_entries_with_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each raw entry with the exit that follows it, across midnight and with breaks shown."""
+    """Pair each raw entry with the exit that follows it, across midnight and with breaks shown.
+
+    One row per distinct entry. It is 'paired' if the badge's very next swipe is an exit within 16
+    hours, 'entered_again' if that is another entry, and otherwise 'open'.
+    """
     visits = pair_visits(timed_punches(read_input(spark, data_dir, "punches")).distinct())
     return visits.select(
         "employee_id",
@@ -160,7 +169,10 @@ def pair_entries_with_exits(spark: SparkSession, data_dir: str) -> DataFrame:
 def short_rest_periods(
     spark: SparkSession, data_dir: str, min_rest_minutes: int = DAILY_REST_MINUTES
 ) -> DataFrame:
-    """Find duties that began too soon after the last one ended. A duty is one date's stays."""
+    """Find duties that began too soon after the last one ended. A duty is one date's stays.
+
+    The default is the eleven hours of daily rest. `rest_minutes` is negative where duties overlap.
+    """
     previous_end = F.lag("ended").over(Window.partitionBy("employee_id").orderBy("work_date"))
     return (
         duties(read_input(spark, data_dir, "stored_attendance"))
@@ -178,7 +190,11 @@ def short_rest_periods(
 def weekly_hours_breaches(
     spark: SparkSession, data_dir: str, limit_minutes: int = WEEKLY_LIMIT_MINUTES
 ) -> DataFrame:
-    """Find the days by which someone had worked more than the limit within seven calendar days."""
+    """Find the days by which someone had worked more than the limit within seven calendar days.
+
+    The default is 48 hours. A date counts with its longest stay, so that a day stored twice with
+    different clocks isn't added up.
+    """
     week = by_calendar_day("employee_id").rangeBetween(-6, 0)
     return (
         with_stay(read_input(spark, data_dir, "stored_attendance"))
@@ -196,7 +212,10 @@ def weekly_hours_breaches(
 def weekly_rest_breaches(
     spark: SparkSession, data_dir: str, min_rest_minutes: int = WEEKLY_REST_MINUTES
 ) -> DataFrame:
-    """Find stretches of duties that ran for over a week without one unbroken weekly rest."""
+    """Find stretches of duties that ran for over a week without one unbroken weekly rest.
+
+    One row per stretch. A pause of `min_rest_minutes`, by default 35 hours, ends it.
+    """
     runs = duties(read_input(spark, data_dir, "stored_attendance")).selectExpr(
         "employee_id", "started AS first", "ended AS last", "1 AS size"
     )
