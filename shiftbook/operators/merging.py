@@ -14,14 +14,16 @@ from shiftbook.sources.tables import FlatTable, PartitionedTable
 
 
 def insert_missing(table: PartitionedTable, rows: DataFrame) -> list[date]:
-    """Append, once each, the rows that a table of non-null columns doesn't hold yet.
+    """Append, once each, the rows that a table doesn't hold yet, and return the dates of `rows`.
 
-    Only the dates of `rows` are read and nothing is rewritten. Returns those dates.
+    Only those dates are read and nothing is rewritten. One aggregation drops both the repeats and
+    the rows already held.
     """
-    days = distinct_days(rows)
-    names = table.schema.names
+    days, names = distinct_days(rows), table.schema.names
     if days:
-        table.append(rows.select(*names).distinct().join(table.read(days), names, "left_anti"))
+        held = table.read(days).withColumn("held", F.lit(True))
+        both = rows.select(*names, F.lit(False).alias("held")).unionByName(held)
+        table.append(both.groupBy(*names).agg(F.bool_or("held").alias("held")).where("NOT held"))
     return days
 
 
