@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from shiftbook.codes import NO_ABSENCE
 from shiftbook.functions.clocks import format_clock
 from shiftbook.operators.joins import growing
-from shiftbook.operators.presence import scheduled_off
 from shiftbook.operators.punches import is_entry, is_exit, is_usable
-from shiftbook.operators.roster import current_roster, latest_issues
+from shiftbook.operators.roster import current_roster, latest_issues, scheduled_off
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.inputs import read_input

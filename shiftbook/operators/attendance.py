@@ -1,7 +1,7 @@
 """Attendance as a function of rosters, punches and lookups, for any number of days in one plan.
 
-Punches and delegations are first reduced to one row per employee and date. All large joins then
-share that key, so the roster is shuffled once for them, and no join can add or lose a row.
+Punches and delegations are first reduced to one row per employee and date. The roster then meets
+them in a single large join, which can neither add nor lose a row. All the rest is row by row.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.dates import date_parts
 from shiftbook.operators.areas import assign_area, classify_worker
-from shiftbook.operators.clocking import attach_clocks
+from shiftbook.operators.clocking import set_clocks
+from shiftbook.operators.delegations import delegation_days
 from shiftbook.operators.editions import Edition, edition_days, edition_roster
+from shiftbook.operators.joins import attach_by_day
 from shiftbook.operators.lookups import Lookups
 from shiftbook.operators.periods import on_days, with_neighbours
 from shiftbook.operators.presence import decide_presence, on_union_duty
+from shiftbook.operators.punches import day_clocks, known_before
 from shiftbook.operators.roster import current_roster, seed_daily
-from shiftbook.operators.shifts import attach_delegations, infer_shift, plan_shift
+from shiftbook.operators.shifts import infer_shift, plan_shift
 from shiftbook.schemas import ATTENDANCE
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.metadata import distinct_days
@@ -31,8 +34,9 @@ def build_daily(
 ) -> DataFrame:
     """One attendance row per distinct row of the current roster, from all same-day punches."""
     days = distinct_days(roster)
-    rows = attach_clocks(seed_daily(current_roster(roster)), on_days(punches, days), site)
-    return _apply_site_rules(rows, lookups, days, site).select(*ATTENDANCE.names)
+    clocks = day_clocks(on_days(punches, days))
+    rows = gather_facts(current_roster(roster), clocks, lookups.delegations, days, site)
+    return _apply_site_rules(rows, lookups, site).select(*ATTENDANCE.names)
 
 
 def build_editions(
@@ -49,21 +53,28 @@ def build_editions(
     With `overnight`, an entry without an exit takes the next morning's.
     """
     days = edition_days(editions)
-    seeded = seed_daily(edition_roster(roster, editions))
     relevant = on_days(punches, with_neighbours(days, +1) if overnight else days)
-    rows = attach_clocks(seeded, relevant, site, overnight, cutoff=F.col("cutoff"))
-    return _apply_site_rules(rows, lookups, days, site).select(*ATTENDANCE.names, "cutoff")
+    clocks = day_clocks(relevant, overnight)
+    rows = gather_facts(edition_roster(roster, editions), clocks, lookups.delegations, days, site)
+    as_they_stood = known_before(rows, F.col("cutoff"))
+    return _apply_site_rules(as_they_stood, lookups, site).select(*ATTENDANCE.names, "cutoff")
 
 
-def _apply_site_rules(
-    rows: DataFrame, lookups: Lookups, days: Sequence[date], site: Site
+def gather_facts(
+    roster: DataFrame, clocks: DataFrame, delegations: DataFrame, days: Sequence[date], site: Site
 ) -> DataFrame:
+    """A blank attendance row per distinct roster row, with its day's clocks, swap and loans."""
+    delegated = delegation_days(roster, delegations, days)
+    return attach_by_day(seed_daily(roster, site), clocks, delegated)
+
+
+def _apply_site_rules(rows: DataFrame, lookups: Lookups, site: Site) -> DataFrame:
     # Presence comes last because it overwrites the roster's absence code, which the others read.
     return (
-        rows.transform(attach_delegations, lookups.delegations, days)
-        .transform(plan_shift, lookups.shift_codes, site)
+        rows.transform(set_clocks, site)
+        .transform(plan_shift, lookups.shift_codes)
         .transform(infer_shift, site)
-        .transform(assign_area, lookups.areas, on_union_duty(site), site)
+        .transform(assign_area, lookups.areas, on_union_duty(), site)
         .transform(classify_worker)
         .transform(decide_presence, lookups.absence_codes, site)
         .withColumns(date_parts())

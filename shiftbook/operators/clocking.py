@@ -6,29 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clocks import format_clock
-from shiftbook.operators.joins import growing
-from shiftbook.operators.punches import day_clocks, known_before
 from shiftbook.operators.rules import Rule, apply_rules
-from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.settings import DEFAULT_SITE, Site
 
 
-def attach_clocks(
-    rows: DataFrame,
-    punches: DataFrame,
-    site: Site = DEFAULT_SITE,
-    overnight: bool = False,
-    cutoff: Column | None = None,
-) -> DataFrame:
-    """Add `clock_in` and `clock_out` to rows of employees and dates, never adding a row.
-
-    With `overnight`, a row left without an exit takes the next morning's. With a `cutoff`
-    expression, each row sees only the punch files numbered below it.
-    """
-    joined = rows.join(growing(day_clocks(punches, overnight)), EMPLOYEE_DAY, "left")
-    return set_clocks(joined if cutoff is None else known_before(joined, cutoff), site)
-
-
 def set_clocks(rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Set `clock_in` and `clock_out`, using the next morning's exit if the rows carry it."""
     clocked = attach_clock_out(attach_clock_in(rows), site.require_out_after_in)

@@ -61,17 +61,23 @@ def spread_over_days(delegations: DataFrame, days: Iterable[date]) -> DataFrame:
     )
 
 
-def delegation_days(delegations: DataFrame, days: Iterable[date]) -> DataFrame:
-    """For each employee and day with either, the `swap` in force and whether they are `on_loan`.
+def delegation_days(roster: DataFrame, delegations: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The `swap` and the loans in force for each employee and day that has either.
 
-    Of several swaps, the one that began last wins.
+    Of several swaps, the one that began last wins. A loan counts only for direct production
+    workers, so `delegated_in` lists the issues in which any of the employee's rows makes them one.
     """
     terms = F.struct("valid_from", "valid_to", "swap_shift", "quantity")
     marked = delegations.withColumns({"swap": F.when(is_swap(), terms), "on_loan": is_loan()})
+    issues = F.collect_set("file_seq").alias("issues")
+    direct = _direct_workers(roster).groupBy(*EMPLOYEE_DAY).agg(issues)
+    delegated_in = F.when(F.col("on_loan"), F.col("issues")).alias("delegated_in")
     return (
         spread_over_days(marked.where(is_swap() | is_loan()), days)
         .groupBy(*EMPLOYEE_DAY)
         .agg(F.max("swap").alias("swap"), F.bool_or("on_loan").alias("on_loan"))
+        .join(growing(direct), EMPLOYEE_DAY, "left")
+        .select(*EMPLOYEE_DAY, "swap", delegated_in)
     )
 
 
@@ -79,15 +85,18 @@ def delegated_employees(
     roster: DataFrame, delegations: DataFrame, days: Sequence[date]
 ) -> DataFrame:
     """The direct production workers on loan on each day, with the number of units that has them."""
-    direct_workers = roster.where(F.col("worker_type") == DIRECT_WORKER)
     return (
         spread_over_days(delegations.where(is_loan()), days)
         .groupBy(*EMPLOYEE_DAY)
         .agg(F.count_distinct("unit").alias("unit_count"))
-        .join(growing(direct_workers.select(*EMPLOYEE_DAY).distinct()), EMPLOYEE_DAY)
+        .join(growing(_direct_workers(roster).select(*EMPLOYEE_DAY).distinct()), EMPLOYEE_DAY)
     )
 
 
+def _direct_workers(roster: DataFrame) -> DataFrame:
+    return roster.where(F.col("worker_type") == DIRECT_WORKER)
+
+
 def _consecutive_runs(days: Iterable[date]) -> list[list[date]]:
     numbered = enumerate(sorted(set(days)))
     runs = groupby(numbered, key=lambda item: item[1].toordinal() - item[0])

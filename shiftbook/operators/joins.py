@@ -1,8 +1,11 @@
-"""Telling the planner which join inputs grow with the staff."""
+"""Joins between tables that both grow with the staff."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiftbook.schemas import EMPLOYEE_DAY
 
 
 def growing(rows: DataFrame) -> DataFrame:
@@ -12,3 +15,17 @@ def growing(rows: DataFrame) -> DataFrame:
     take some very large inputs for small ones. Most are already partitioned by the join key.
     """
     return rows.hint("merge")
+
+
+def attach_by_day(rows: DataFrame, facts: DataFrame, *more_facts: DataFrame) -> DataFrame:
+    """Add to each row the facts of its employee and date, from tables with one row per such key.
+
+    However many rows share a key, they are spread over tasks. Spark splits a skewed join only if
+    both inputs come straight from a shuffle. The narrow facts are therefore combined first, and
+    their key is restated, which hides how they are partitioned and so gets them a shuffle of their
+    own.
+    """
+    for other in more_facts:
+        facts = facts.join(other, EMPLOYEE_DAY, "full")
+    restated = facts.withColumn("work_date", F.date_add("work_date", 0))
+    return rows.join(growing(restated), EMPLOYEE_DAY, "left")

@@ -1,7 +1,7 @@
 """Whether someone was present, absent, off or unexplained, and why.
 
 The rules are ranked by how strong their evidence is, and the first that matches decides. They
-read the roster's own `absence_code` and the day's `clock_in`.
+read rows from `as_attendance` that have been given the day's `clock_in`.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def presence_rules(site: Site) -> list[Rule]:
     return [
         punch_overrides_absence(),
         presume_by_work_code(site),
-        mark_union_duty(site),
-        mark_day_off(site),
+        mark_union_duty(),
+        mark_day_off(),
         lookup_absence(F.col("listed_status").isNotNull()),
         presume_by_cost_centre(site),
         presume_office_staff(site),
@@ -47,15 +47,15 @@ def presume_by_work_code(site: Site) -> Rule:
     return Rule("presume_by_work_code", badgeless, _present())
 
 
-def mark_union_duty(site: Site) -> Rule:
+def mark_union_duty() -> Rule:
     """Union officers who didn't clock in are on union duty, even over an absence or a day off."""
     verdict = _verdict(codes.UNION_DUTY_CODE, codes.PRESENT, codes.UNION_DUTY_REASON)
-    return Rule("mark_union_duty", on_union_duty(site), verdict)
+    return Rule("mark_union_duty", on_union_duty(), verdict)
 
 
-def mark_day_off(site: Site) -> Rule:
+def mark_day_off() -> Rule:
     verdict = _verdict(codes.DAY_OFF_CODE, codes.DAY_OFF, codes.DAY_OFF_REASON)
-    return Rule("mark_day_off", on_day_off(site), verdict)
+    return Rule("mark_day_off", on_day_off(), verdict)
 
 
 def lookup_absence(provided: Column) -> Rule:
@@ -85,21 +85,12 @@ def reset_unexplained() -> Rule:
     return Rule("reset_unexplained", no_code, {"status": None, "reason": None})
 
 
-def on_union_duty(site: Site) -> Column:
-    return (
-        F.col("clock_in").isNull()
-        & F.col("plant").isin(list(site.union_plants))
-        & F.col("cost_centre").startswith(site.union_cost_centre_prefix)
-    )
+def on_union_duty() -> Column:
+    return F.col("union_officer") & F.col("clock_in").isNull()
 
 
-def on_day_off(site: Site) -> Column:
-    no_absence = F.col("absence_code") == codes.NO_ABSENCE
-    return F.col("clock_in").isNull() & no_absence & scheduled_off(site)
-
-
-def scheduled_off(site: Site) -> Column:
-    return F.col("work_code").isin(list(site.day_off_work_codes))
+def on_day_off() -> Column:
+    return F.col("due_off") & F.col("clock_in").isNull()
 
 
 def is_office_staff() -> Column:

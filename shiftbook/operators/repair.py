@@ -11,7 +11,7 @@ from shiftbook.functions.dates import date_parts
 from shiftbook.functions.text import blank_to_null
 from shiftbook.operators.areas import assign_area
 from shiftbook.operators.clocking import lacks_exit, overnight_exit, overnight_out_live
-from shiftbook.operators.joins import growing
+from shiftbook.operators.joins import attach_by_day
 from shiftbook.operators.lookups import join_listed
 from shiftbook.operators.presence import lookup_absence, punch_overrides_absence, reset_unexplained
 from shiftbook.operators.punches import day_clocks
@@ -39,14 +39,11 @@ def repair_month(
         F.col("entry").alias("archived_entry"),
         F.col("next_exit").alias("archived_next_exit"),
     )
-    # Stored rows keep their repeats, so one key can be very common. Combined first, the punches
-    # reach the last join through a plain shuffle, which lets Spark split that key over tasks.
-    patches = day_clocks(live, overnight=True).join(archived, EMPLOYEE_DAY, "full")
     entry_rules = [backfill_in_live(), backfill_in_archive()]
     exit_rules = [backfill_out_live(site), overnight_out_live(site), overnight_out_archive(site)]
     return (
         attendance.withColumns({name: blank_to_null(F.col(name)) for name in CLOCKS} | date_parts())
-        .join(growing(patches), EMPLOYEE_DAY, "left")
+        .transform(attach_by_day, day_clocks(live, overnight=True), archived)
         .transform(apply_first_match, entry_rules)
         .transform(apply_first_match, exit_rules)
         .select(*attendance.columns)

@@ -7,10 +7,12 @@ roster itself is never shuffled by date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftbook.codes import NO_ABSENCE
 from shiftbook.schemas import ATTENDANCE, EMPLOYEE_DAY, ROSTER, ROSTER_ISSUES
+from shiftbook.settings import DEFAULT_SITE, Site
 
 ISSUE_KEY = ROSTER_ISSUES.names
 
@@ -56,13 +58,27 @@ def rostered_days(roster: DataFrame) -> DataFrame:
     return current_roster(roster).select(*EMPLOYEE_DAY).distinct()
 
 
-def seed_daily(roster: DataFrame) -> DataFrame:
+def seed_daily(roster: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """An attendance row for each distinct roster row. Rows that differ in any column all stay."""
-    return as_attendance(roster.distinct())
+    return as_attendance(roster.distinct(), site)
 
 
-def as_attendance(roster: DataFrame) -> DataFrame:
-    """Roster rows with the other columns of attendance added, all null."""
+def as_attendance(roster: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Roster rows with the other columns of attendance added, all null.
+
+    Two flags that several rules ask about are worked out here, once: `union_officer`, and
+    `due_off` for a day off that no absence covers.
+    """
     derived = [field for field in ATTENDANCE if field.name not in ROSTER.names]
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in derived)
-    return roster.selectExpr("*", *nulls)
+    in_union_centre = F.col("cost_centre").startswith(site.union_cost_centre_prefix)
+    flags = {
+        "union_officer": F.col("plant").isin(list(site.union_plants)) & in_union_centre,
+        "due_off": scheduled_off(site) & (F.col("absence_code") == NO_ABSENCE),
+    }
+    return roster.selectExpr("*", *nulls).withColumns(flags)
+
+
+def scheduled_off(site: Site) -> Column:
+    """Whether a row's work code means a day off."""
+    return F.col("work_code").isin(list(site.day_off_work_codes))

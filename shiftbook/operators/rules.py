@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.choices import first_of
 
+_WINNER = "winning_rule"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -31,15 +33,10 @@ def apply_first_match(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The conditions are tested once, and each column then only looks up the winner's value. That
     keeps the generated code small enough for the JVM to compile.
     """
-    winner = F.col("winning_rule")
-    branches = defaultdict(list)
-    for position, rule in enumerate(rules):
-        won = winner == position
-        for name, value in rule.sets.items():
-            branches[name].append((won, value))
     matched = first_of((rule.when, position) for position, rule in enumerate(rules)).otherwise(-1)
-    values = {name: first_of(cases).otherwise(F.col(name)) for name, cases in branches.items()}
-    return rows.withColumn("winning_rule", matched).withColumns(values).drop("winning_rule")
+    names = dict.fromkeys(name for rule in rules for name in rule.sets)
+    values = {name: _winning_value(name, rules) for name in names}
+    return rows.withColumn(_WINNER, matched).withColumns(values).drop(_WINNER)
 
 
 def apply_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
@@ -56,3 +53,17 @@ def keep_after_rules(rows: DataFrame, condition: Column) -> DataFrame:
     for every use, and so grow exponentially. A generator that yields one row or none stays put.
     """
     return rows.withColumn("kept", F.explode(F.when(condition, F.lit([True])))).drop("kept")
+
+
+def _winning_value(name: str, rules: Sequence[Rule]) -> Column:
+    # Rules that give the same literal share a branch.
+    values, positions = {}, defaultdict(list)
+    for position, rule in enumerate(rules):
+        if name in rule.sets:
+            value = rule.sets[name]
+            branch = (position,) if isinstance(value, Column) else value
+            values[branch] = value
+            positions[branch].append(position)
+    winner = F.col(_WINNER)
+    cases = ((winner.isin(positions[branch]), value) for branch, value in values.items())
+    return first_of(cases).otherwise(F.col(name))

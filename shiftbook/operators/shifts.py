@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook import codes
 from shiftbook.functions.clocks import clock_hour
-from shiftbook.operators.delegations import delegation_days
-from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import join_listed
 from shiftbook.operators.presence import on_day_off, on_union_duty
 from shiftbook.operators.rules import Rule, apply_first_match, apply_rules
-from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.settings import DEFAULT_SITE, Site
 
 
@@ -49,32 +44,25 @@ CORRECTED_INFERENCES = tuple(
 )
 
 
-def attach_delegations(rows: DataFrame, delegations: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Add the day's `swap`, and `delegated` for direct production workers who are on loan.
-
-    Someone listed twice in an issue is a direct worker if either row says so.
-    """
-    same_listing = Window.partitionBy(*EMPLOYEE_DAY, "file_seq")
-    direct = F.bool_or(F.col("worker_type") == codes.DIRECT_WORKER).over(same_listing)
-    joined = rows.join(growing(delegation_days(delegations, days)), EMPLOYEE_DAY, "left")
-    return joined.withColumn("delegated", (F.col("on_loan") & direct).eqNullSafe(True))
-
-
-def plan_shift(rows: DataFrame, shift_codes: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def plan_shift(rows: DataFrame, shift_codes: DataFrame) -> DataFrame:
     """Set the planned `shift`, `shift_note` and `swap_quantity`.
 
     The rows need their clocks and delegations, and must still hold the roster's `absence_code`.
     """
-    rules = [apply_shift_swap(), lookup_planned_shift(), default_to_morning(site)]
+    rules = [apply_shift_swap(), lookup_planned_shift(), default_to_morning()]
     return apply_first_match(join_listed(rows, shift_codes, "work_code"), rules)
 
 
 def infer_shift(rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Turn the planned `shift` into the one that `entry_hour` points to, and note the change."""
     inferences = CORRECTED_INFERENCES if site.corrected_shift_rules else ESTABLISHED_INFERENCES
-    timed = rows.withColumn("entry_hour", clock_hour(F.col("clock_in")))
-    expected = apply_rules(timed, [day_off_morning_shift(site)])
-    return apply_first_match(expected, [came_for_other_shift(each) for each in inferences])
+    delegated = F.array_contains("delegated_in", F.col("file_seq")).eqNullSafe(True)
+    free = F.col("shift_note").isNull() & ~delegated
+    return (
+        rows.withColumns({"entry_hour": clock_hour(F.col("clock_in")), "free": free})
+        .transform(apply_rules, [day_off_morning_shift(site)])
+        .transform(apply_first_match, [came_for_other_shift(each) for each in inferences])
+    )
 
 
 def apply_shift_swap() -> Rule:
@@ -90,9 +78,9 @@ def lookup_planned_shift() -> Rule:
     return Rule("lookup_planned_shift", F.col("work_code_listed"), {"shift": F.col("listed_shift")})
 
 
-def default_to_morning(site: Site) -> Rule:
+def default_to_morning() -> Rule:
     """Days off and union duty are reported with the morning shift, lacking any other."""
-    shiftless = on_day_off(site) | on_union_duty(site)
+    shiftless = on_day_off() | on_union_duty()
     return Rule("default_to_morning", shiftless, {"shift": codes.MORNING_SHIFT})
 
 
@@ -106,7 +94,7 @@ def day_off_morning_shift(site: Site) -> Rule:
 def came_for_other_shift(inference: Inference) -> Rule:
     applies = (F.col("entry_hour") == inference.hour) & F.col("shift").isin(*inference.planned)
     if inference.only_if_free:
-        applies &= F.col("shift_note").isNull() & ~F.col("delegated")
+        applies &= F.col("free")
     worked = codes.SHIFT_OF_ENTRY_HOUR[inference.hour]
     return Rule(
         "came_for_other_shift", applies, {"shift": worked, "shift_note": codes.OTHER_SHIFT_NOTE}

@@ -15,16 +15,16 @@ from shiftbook.functions.choices import first_of
 from shiftbook.functions.clocks import MINUTES_PER_DAY, clock_minutes, format_clock
 from shiftbook.functions.dates import month_start
 from shiftbook.operators.areas import assign_area, classify_worker
-from shiftbook.operators.attendance import build_daily
-from shiftbook.operators.clocking import attach_clocks
+from shiftbook.operators.attendance import build_daily, gather_facts
+from shiftbook.operators.clocking import attach_clock_in, set_clocks
 from shiftbook.operators.delegations import delegated_employees
-from shiftbook.operators.joins import growing
+from shiftbook.operators.joins import attach_by_day, growing
 from shiftbook.operators.lookups import Lookups, join_listed, read_code_table
 from shiftbook.operators.presence import decide_presence, on_union_duty, presence_rules
 from shiftbook.operators.punches import day_clocks, filter_direction
 from shiftbook.operators.roster import current_roster, rostered_days, seed_daily
 from shiftbook.operators.rules import keep_after_rules
-from shiftbook.operators.shifts import attach_delegations, infer_shift, plan_shift
+from shiftbook.operators.shifts import infer_shift, plan_shift
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.inputs import read_input
@@ -52,7 +52,8 @@ def daily_clock_times(spark: SparkSession, data_dir: str, site: Site = DEFAULT_S
     One row per employee and date. An exit counts only with an entry, but need not come after it.
     """
     days = rostered_days(read_input(spark, data_dir, "roster"))
-    clocked = attach_clocks(days, read_input(spark, data_dir, "punches"), site)
+    clocks = day_clocks(read_input(spark, data_dir, "punches"))
+    clocked = set_clocks(days.join(growing(clocks), EMPLOYEE_DAY, "left"), site)
     return clocked.select(*EMPLOYEE_DAY, "clock_in", "clock_out")
 
 
@@ -89,7 +90,7 @@ def daily_presence_status(
     that the rules in `shiftbook.operators.presence` give it.
     """
     absence_codes = read_code_table(spark, data_dir, "absence_codes")
-    rows = _with_entries(read_input(spark, data_dir, "roster"), data_dir)
+    rows = _with_entries(spark, data_dir, site)
     return decide_presence(rows, absence_codes, site).select(
         *EMPLOYEE_DAY, "cost_centre", "work_code", "absence_code", "status", "reason"
     )
@@ -102,7 +103,7 @@ def presence_rule_usage(spark: SparkSession, data_dir: str, site: Site = DEFAULT
     the roster reported. Rows that nothing explains have a null `rule`.
     """
     absence_codes = read_code_table(spark, data_dir, "absence_codes")
-    rows = _with_entries(read_input(spark, data_dir, "roster"), data_dir)
+    rows = _with_entries(spark, data_dir, site)
     rule = first_of((rule.when, rule.name) for rule in presence_rules(site))
     was_absent = (F.col("absence_code") != NO_ABSENCE) & (F.col("listed_status") == ABSENT)
     return (
@@ -125,8 +126,8 @@ def daily_area_and_class(
     spent on union duty.
     """
     areas = read_code_table(spark, data_dir, "areas")
-    rows = _with_entries(read_input(spark, data_dir, "roster"), data_dir)
-    return classify_worker(assign_area(rows, areas, on_union_duty(site), site)).select(
+    rows = _with_entries(spark, data_dir, site)
+    return classify_worker(assign_area(rows, areas, on_union_duty(), site)).select(
         *EMPLOYEE_DAY, "cost_centre", "plant", "area", "area_code", "worker_class"
     )
 
@@ -168,9 +169,9 @@ def corrected_shift_rule_impact(
 ) -> DataFrame:
     """Show the rows whose shift or note would change if the site used the corrected shift rules."""
     verdict = F.struct("shift", "shift_note")
-    came = _planned(spark, data_dir, site, only_with_entry=True)
     both = (
-        came.withColumn("planned", verdict)
+        _planned(spark, data_dir, site)
+        .withColumn("planned", verdict)
         .transform(infer_shift, replace(site, corrected_shift_rules=True))
         .withColumn("corrected", verdict)
         .withColumns({"shift": F.col("planned.shift"), "shift_note": F.col("planned.shift_note")})
@@ -187,18 +188,17 @@ def corrected_shift_rule_impact(
     )
 
 
-def _with_entries(roster: DataFrame, data_dir: str) -> DataFrame:
-    entries = filter_direction(read_input(roster.sparkSession, data_dir, "punches"), ENTRY)
-    return attach_clocks(seed_daily(current_roster(roster)), entries)
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return day_clocks(filter_direction(read_input(spark, data_dir, "punches"), ENTRY))
 
 
-def _planned(
-    spark: SparkSession, data_dir: str, site: Site, only_with_entry: bool = False
-) -> DataFrame:
+def _with_entries(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
+    rows = seed_daily(current_roster(read_input(spark, data_dir, "roster")), site)
+    return attach_clock_in(attach_by_day(rows, _entries(spark, data_dir)))
+
+
+def _planned(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
     roster = read_input(spark, data_dir, "roster")
-    rows = _with_entries(roster, data_dir)
-    if only_with_entry:
-        rows = rows.where(F.col("entry").isNotNull())
-    delegations = read_input(spark, data_dir, "delegations")
-    rows = attach_delegations(rows, delegations, distinct_days(roster))
-    return plan_shift(rows, read_code_table(spark, data_dir, "shift_codes"), site)
+    delegations, days = read_input(spark, data_dir, "delegations"), distinct_days(roster)
+    rows = gather_facts(current_roster(roster), _entries(spark, data_dir), delegations, days, site)
+    return plan_shift(attach_clock_in(rows), read_code_table(spark, data_dir, "shift_codes"))

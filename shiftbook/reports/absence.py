@@ -32,7 +32,7 @@ def unexplained_absence_worklist(
     """
     # An entry settles a day whatever the roster says. So the rules can be run without punches,
     # and the roster shrinks to two flags per employee and date before it meets them.
-    roster = as_attendance(current_roster(read_input(spark, data_dir, "roster")))
+    roster = as_attendance(current_roster(read_input(spark, data_dir, "roster")), site)
     without_punches = (
         decide_presence(roster, read_code_table(spark, data_dir, "absence_codes"), site)
         .groupBy(*EMPLOYEE_DAY)

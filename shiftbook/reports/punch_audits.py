@@ -11,7 +11,6 @@ from shiftbook.operators.editions import STILL_OPEN, RosterCalendar, edition_day
 from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import join_listed, read_code_table
 from shiftbook.operators.periods import on_days, with_neighbours
-from shiftbook.operators.presence import scheduled_off
 from shiftbook.operators.punches import (
     PUNCH_KEY,
     day_clocks,
@@ -21,7 +20,13 @@ from shiftbook.operators.punches import (
     known_before,
     lend_exits_to_previous_day,
 )
-from shiftbook.operators.roster import current_roster, latest_issues, roster_dates, rostered_days
+from shiftbook.operators.roster import (
+    current_roster,
+    latest_issues,
+    roster_dates,
+    rostered_days,
+    scheduled_off,
+)
 from shiftbook.operators.rules import keep_after_rules
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.settings import DEFAULT_SITE, Site

@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # HotSpot doesn't compile longer methods; Spark then does better without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One load generates more classes than the default cache holds, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the Python line behind every column expression costs a dozen calls to the JVM each.

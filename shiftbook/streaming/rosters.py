@@ -11,9 +11,8 @@ from shiftbook.codes import ENTRY, NO_ABSENCE
 from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import join_listed
 from shiftbook.operators.merging import insert_missing, restate_days, upsert
-from shiftbook.operators.presence import scheduled_off
 from shiftbook.operators.punches import filter_direction
-from shiftbook.operators.roster import current_roster
+from shiftbook.operators.roster import current_roster, scheduled_off
 from shiftbook.schemas import DATE, EMPLOYEE_DAY, INT, LONG, STRING, columns
 from shiftbook.session import side_by_side
 from shiftbook.settings import DEFAULT_SITE, Site

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shiftbook.errors import RepeatedKey
 from shiftbook.operators.attendance import build_daily
-from shiftbook.operators.clocking import attach_clocks
+from shiftbook.operators.clocking import set_clocks
 from shiftbook.operators.lookups import Lookups
 from shiftbook.operators.periods import on_days
+from shiftbook.operators.punches import day_clocks
 from shiftbook.operators.rules import Rule, apply_first_match, apply_rules
 from shiftbook.plans.daily import build_daily_attendance
 from shiftbook.settings import DEFAULT_SITE, Site
@@ -160,10 +161,9 @@ NEW_YEARS_EVE, NEW_YEAR = date(2023, 12, 31), date(2024, 1, 1)
 )
 def test_clocks_of_a_day(spark, punches, strict, expected):
     dated = [row | {"work_date": max(row["work_date"], NEW_YEARS_EVE)} for row in punches]
-    roster = frame(spark, "roster", [rostered(work_date=NEW_YEARS_EVE)])
+    clocks = on_days(day_clocks(frame(spark, "punches", dated), overnight=True), [NEW_YEARS_EVE])
     site = replace(DEFAULT_SITE, require_out_after_in=strict)
-    clocked = attach_clocks(roster, frame(spark, "punches", dated), site, overnight=True)
-    assert_rows(clocked.select("clock_in", "clock_out"), [expected])
+    assert_rows(set_clocks(clocks, site).select("clock_in", "clock_out"), [expected])
 
 
 def test_rules_in_turn_see_each_other_and_first_match_does_not(spark):

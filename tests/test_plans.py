@@ -12,13 +12,23 @@ from shiftbook.operators.punches import day_clocks
 from shiftbook.operators.repair import repair_month
 from shiftbook.plans import daily
 from shiftbook.plans.closing import read_tiers
+from shiftbook.plans.updating import History
 from shiftbook.reports import absence, lending, misuse, staffing, working_time
 from shiftbook.sources.inputs import read_input
 from tests.comparing import spark_settings
-from tests.made_up import day, frame, stored
+from tests.made_up import day, frame, rostered, stored
 
 # HotSpot interprets any method longer than this, at several times the cost.
 LONGEST_COMPILED_METHOD = 8000
+# In the daily build: loans with direct workers, those with clocks, and those with the roster.
+LARGE_JOINS = 3
+
+WHOLE_STAGES = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "65535"}
+SMALL_TASKS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "50",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -32,6 +42,15 @@ def attendance(spark, data_dir: str) -> DataFrame:
     return build_daily(*tables, Lookups.read(spark, data_dir))
 
 
+def standing_attendance(spark, data_dir: str) -> DataFrame:
+    history = History.of_tables(spark, data_dir)
+    return history.build(history.calendar.standing(), overnight=True)
+
+
+def merge_joins(plan: str) -> int:
+    return plan.count("SortMergeJoin")
+
+
 @pytest.fixture
 def explain(capsys):
     def explained(rows: DataFrame, mode: str = "formatted") -> str:
@@ -61,9 +80,11 @@ def test_no_cross_join_python_or_single_task(spark, sample_dir, explain, job):
     assert not re.findall("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("job", [attendance, daily.corrected_shift_rule_impact])
+@pytest.mark.parametrize(
+    "job", [attendance, standing_attendance, daily.corrected_shift_rule_impact]
+)
 def test_rule_chains_stay_small_enough_to_compile(spark, sample_dir, explain, job):
-    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with spark_settings(spark, WHOLE_STAGES):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(job(spark, sample_dir), "codegen"))
     assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
 
@@ -71,14 +92,14 @@ def test_rule_chains_stay_small_enough_to_compile(spark, sample_dir, explain, jo
 def test_lookups_are_broadcast_only_after_passing_the_size_check(
     spark, sample_dir, explain, monkeypatch
 ):
-    assert explain(attendance(spark, sample_dir), "simple").count("SortMergeJoin") == 2
+    assert merge_joins(explain(attendance(spark, sample_dir), "simple")) == LARGE_JOINS
     monkeypatch.setattr(lookups_module, "MAX_BROADCAST_BYTES", 0)
-    assert explain(attendance(spark, sample_dir), "simple").count("SortMergeJoin") == 5
+    assert merge_joins(explain(attendance(spark, sample_dir), "simple")) == LARGE_JOINS + 3
 
 
 def test_growing_inputs_are_never_broadcast_however_small_they_look(spark, sample_dir, explain):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
-        assert explain(attendance(spark, sample_dir), "simple").count("SortMergeJoin") == 2
+        assert merge_joins(explain(attendance(spark, sample_dir), "simple")) == LARGE_JOINS
         assert "Broadcast" not in explain(lending.conflicting_delegations(spark, sample_dir))
 
 
@@ -99,17 +120,22 @@ def test_a_row_stored_very_many_times_is_repaired_by_several_tasks(spark, sample
         for name in ("stored_attendance", "punches", "punch_archive")
     )
     copies = frame(spark, "stored_attendance", [stored()] * 200_000)
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "50",
-    }
-    with spark_settings(spark, small_limits):
+    with spark_settings(spark, SMALL_TASKS):
         repaired = repair_month(stored_rows.union(copies), live, archive)
         assert repaired.toArrow().num_rows == stored_rows.count() + 200_000
         assert "SortMergeJoin(skew=true)" in explain(repaired, "simple")
 
 
+def test_an_employee_listed_very_many_times_is_built_by_several_tasks(spark, sample_dir, explain):
+    crowd = frame(spark, "roster", [rostered(full_name=str(n)) for n in range(100_000)])
+    roster = read_input(spark, sample_dir, "roster").union(crowd)
+    punches = read_input(spark, sample_dir, "punches")
+    with spark_settings(spark, SMALL_TASKS):
+        built = build_daily(roster, punches, Lookups.read(spark, sample_dir))
+        assert built.toArrow().num_rows == attendance(spark, sample_dir).count() + 100_000
+        assert "SortMergeJoin(skew=true)" in explain(built, "simple")
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
     plan = explain(absence.absence_reason_shares(spark, sample_dir))
     assert "EqualTo(status,N)" in plan
