@@ -16,7 +16,7 @@ from shiftbook.operators.delegations import (
     with_valid_period,
 )
 from shiftbook.operators.graphs import describe_components, follow_to_root
-from shiftbook.operators.joins import growing
+from shiftbook.operators.joins import attach_by_day, growing
 from shiftbook.operators.punches import day_clocks, filter_direction
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.sources.inputs import read_input
@@ -66,9 +66,10 @@ def loaned_days_between_units(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_input(spark, data_dir, "stored_attendance")
     worked = stored.where(F.col("status") == PRESENT).select(*EMPLOYEE_DAY).distinct()
     loans = read_input(spark, data_dir, "delegations").where(is_transfer() & changes_unit())
+    loan_days = spread_over_days(loans.select(*_PERIOD, *_UNITS).distinct(), distinct_days(stored))
     return (
-        spread_over_days(loans.select(*_PERIOD, *_UNITS).distinct(), distinct_days(stored))
-        .join(growing(worked), EMPLOYEE_DAY)
+        attach_by_day(loan_days, worked.withColumn("worked", F.lit(True)))
+        .where("worked")
         .groupBy(month_start(), *_UNITS, "employee_id")
         .agg(F.bit_count(days_where(F.lit(True))).alias("days"))
         .groupBy("month_start", *_UNITS)

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.showConsoleProgress": "false",
     # HotSpot doesn't compile longer methods; Spark then does better without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",

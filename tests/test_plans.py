@@ -25,6 +25,7 @@ LARGE_JOINS = 3
 
 WHOLE_STAGES = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "65535"}
 SMALL_TASKS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.shuffle.partitions": "50",
