@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,13 @@ class Site:
     corrected_shift_rules: bool = False
     require_out_after_in: bool = False
 
+    def __post_init__(self) -> None:
+        # A lone string would be read letter by letter, and a number would lose its leading zeros.
+        for setting in fields(self):
+            codes = getattr(self, setting.name)
+            if isinstance(setting.default, tuple) and not _is_list_of_text(codes):
+                raise ValueError(f"{setting.name} must be a list of strings, not {codes!r}")
+
     @classmethod
     def from_toml(cls, path: str) -> Site:
         """Read settings from a TOML file whose keys are attribute names; others keep defaults."""
@@ -49,4 +56,8 @@ class Site:
             return cls(**tomllib.load(file))
 
 
+def _is_list_of_text(value: object) -> bool:
+    return isinstance(value, list | tuple) and all(isinstance(item, str) for item in value)
+
+
 DEFAULT_SITE = Site()

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests use an unhelpful one.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    session = build_session(cores=4, conf=settings)
+    session = build_session(cores=8, conf=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

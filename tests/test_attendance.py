@@ -137,6 +137,12 @@ def test_another_site_has_other_plants_and_codes(spark):
     assert (rows["nothing known"].status, rows["day off"].status) == ("W", None)
 
 
+@pytest.mark.parametrize("plants", ["158", [158]])
+def test_codes_must_be_lists_of_text(plants):
+    with pytest.raises(ValueError, match="union_plants"):
+        Site(union_plants=plants)
+
+
 NEW_YEARS_EVE, NEW_YEAR = date(2023, 12, 31), date(2024, 1, 1)
 
 
