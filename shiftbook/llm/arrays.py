@@ -1,4 +1,4 @@
-"""Ragged arrays inside tasks: one flat array, and the `bounds` at which each row starts and ends."""
+"""Ragged arrays inside tasks: one flat array, and the `bounds` between its rows."""
 
 from __future__ import annotations
 

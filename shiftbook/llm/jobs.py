@@ -38,8 +38,8 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document a rate, so that a corpus of the same size has `LANGUAGE_WEIGHTS`."""
     docs = read_table(spark, data_dir, "documents")
     plan = plan_mixture(docs, fit_languages(spark, data_dir), LANGUAGE_WEIGHTS)
-    shares = {f"p_{name}": F.coalesce(plan.posterior[name], F.lit(0.0)) for name in LANGUAGE_WEIGHTS}
-    return plan.withColumns(shares).drop("posterior")
+    shares = {f"p_{name}": F.col("posterior")[name] for name in LANGUAGE_WEIGHTS}
+    return plan.withColumns(shares).fillna(0.0, list(shares)).drop("posterior")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

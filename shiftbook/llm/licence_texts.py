@@ -114,7 +114,8 @@ def known_texts() -> list[tuple[str, str]]:
     known = [(ALL_RIGHTS_RESERVED, "All rights reserved."), *FULL_TEXTS.items()]
     for licence, names in _NAMES.items():
         known.append((licence, f"SPDX-License-Identifier: {licence}"))
-        for title in map(" ".join, product(("", "the", "a"), [licence, *names], ("", "License"))):
+        articles = ("", "the", "a") if licence.startswith("CC") else ("", "the")
+        for title in map(" ".join, product(articles, [licence, *names], ("", "License"))):
             known += [(licence, " ".join(notice)) for notice in product(_SUBJECTS, _VERBS, [title])]
             if licence in FULL_TEXTS:
                 known.append((licence, title + FULL_TEXTS[licence]))

@@ -56,8 +56,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     word changed, is not recognised.
 
     Without a match, as for null and blank texts, `licences` is empty and `unit` null. Rows that
-    share an id, or have none, are judged each by its own text. A text that the catalogue lists under
-    several licences gets them all; entries without a name or without words are ignored.
+    share an id, or have none, are judged each by its own text. A text that the catalogue lists
+    under several licences gets them all; entries without a name or without words are ignored.
     """
     catalogue = builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue
     known = (

@@ -2,8 +2,8 @@
 
 Drawn at rate r, a document adds r * tokens * posterior to each domain's expected tokens. The rates
 minimise the squared misses of those totals, each divided by the tokens that its domain has, subject
-to 0 <= r <= `max_rate`. They are found by accelerated projected gradient descent (Beck and Teboulle,
-2009). A step is one aggregation: the rates stay on the executors, and a sum per domain comes back.
+to 0 <= r <= `max_rate`. They are found by accelerated projected gradient descent (FISTA). A step is
+one aggregation: the rates stay on the executors, and only a sum per domain comes back.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def plan_mixture(
 
 
 def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of `docs` as often as the plan says. For rows with one id, the most `copies` count."""
+    """Each row of `docs` as often as the plan says. Rows with one id get its most `copies`."""
     changed = plan.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies != 1")
     changed = join_side(changed, "copies")
     joined = docs.join(changed, docs["doc_id"].eqNullSafe(changed["doc_id"]), "left")

@@ -111,8 +111,8 @@ def _classes_for_cutting(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> by
     classes = bytearray(_BYTE_CLASSES)
     for added in tokenizer.get_added_tokens_decoder().values():
         content = added.content.encode()
-        uncuttable = content.isascii() and set(content.translate(_BYTE_CLASSES)) <= {_LETTER, _OTHER}
-        if added.lstrip or added.rstrip or added.single_word or not uncuttable:
+        plain = content.isascii() and set(content.translate(_BYTE_CLASSES)) <= {_LETTER, _OTHER}
+        if added.lstrip or added.rstrip or added.single_word or not plain:
             return None
         classes[content[0]] = 0
     return bytes(classes)

@@ -104,8 +104,9 @@ def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
             places = coded.indices.to_numpy()
             terms, _, bounds = count_in_rows(owners(words.bounds), places, len(batch))
             toxic = batch["label"].to_numpy()[owners(bounds)] == 1
-            counts = [np.bincount(t, minlength=len(coded.dictionary)) for t in (terms, terms[toxic])]
-            yield pa.record_batch([coded.dictionary.cast("string"), *counts], ["term", "n", "toxic"])
+            spelled = coded.dictionary.cast(pa.string())
+            counts = [np.bincount(held, minlength=len(spelled)) for held in (terms, terms[toxic])]
+            yield pa.record_batch([spelled, *counts], ["term", "n", "toxic"])
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0)

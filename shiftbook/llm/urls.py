@@ -22,7 +22,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Add to each row its `url`'s `host` and `path`, the deciding `rule`, and the `verdict`.
 
-    The host follows the first `://` up to `/`, `?` or `#`, with A to Z lowered, and the path runs on
+    The host follows the first `://` up to `/`, `?` or `#`, with A to Z lowered; the path runs on
     up to `?` or `#`. Both are empty for a null url or one without `://`. A rule (`verdict`, `host`,
     `path`) fits its host and all subdomains, if the url's path starts with its own. The longest
     rule wins; among equally long ones a block does, and then the longer host. Where none fits,
