@@ -7,37 +7,40 @@ from pyspark.sql import functions as F
 
 from shiftbook.codes import PRESENT
 from shiftbook.models.holdout import Holdout
-from shiftbook.operators.periods import on_days
 from shiftbook.sources.inputs import read_input
 
-RECENT_DAYS = 35
+# Percentiles take whole weights, so that of the latest date is large and no date has less than 1.
+_FULL_WEIGHT = 1_000_000
 
 
-def forecast_present_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_present_headcount(
+    spark: SparkSession, data_dir: str, half_life_days: float = 28
+) -> DataFrame:
     """Forecast each area's presence on the last 14 days from earlier dates, beside the truth.
 
-    The forecast is the area's median on that weekday over the last five weeks of training dates.
-    The weekly rhythm is nearly all there is to learn, and a median isn't moved by a public holiday.
+    The forecast is the area's median on that weekday over all training dates, whose weight halves
+    every `half_life_days`. The weekly rhythm is nearly all there is to learn, and a median isn't
+    moved by a public holiday.
     """
     stored = read_input(spark, data_dir, "stored_attendance")
     holdout = Holdout.of(stored)
-    days = [*holdout.training_days[-RECENT_DAYS:], *holdout.test_days]
     counts = (
-        on_days(stored, days)
-        .where(F.col("status") == PRESENT)
+        stored.where(F.col("status") == PRESENT)
         .groupBy("area", "work_date")
         .agg(F.count_distinct("employee_id").alias("present"))
     )
-    known = F.when(holdout.is_training(), F.col("present"))
+    age = F.datediff(F.lit(holdout.test_days[0]), "work_date")
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * 0.5 ** (age / half_life_days)), F.lit(1))
+    median = F.percentile(F.when(holdout.is_training(), F.col("present")), 0.5, weight)
     forecast = F.coalesce(
-        F.median(known).over(Window.partitionBy("area", F.weekday("work_date"))),
-        F.median(known).over(Window.partitionBy("area")),
+        median.over(Window.partitionBy("area", F.weekday("work_date"))),
+        median.over(Window.partitionBy("area")),
     )
     return (
         stored.where(holdout.is_training() & F.col("area").isNotNull())
         .select("area")
         .distinct()
-        .withColumn("work_date", F.explode(F.lit(days)))
+        .withColumn("work_date", F.explode(F.lit([*holdout.training_days, *holdout.test_days])))
         .join(counts, ["area", "work_date"], "left")
         .fillna({"present": 0})
         .withColumn("forecast", forecast)

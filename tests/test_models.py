@@ -90,6 +90,20 @@ def test_headcount_is_forecast_far_better_than_by_each_areas_mean(spark, sample_
     assert abs(found.forecast - found.present).sum() <= 0.6 * abs(found.naive - found.present).sum()
 
 
+def test_weeks_long_past_can_move_a_forecast(spark, tmp_path):
+    def last_forecast(long_ago: int) -> float:
+        weekly = [*[long_ago] * 10, 1, 2, 3, 4, 5, 1, 1]
+        rows = [
+            stored(employee, day(7 * week), status="O", area="PAINT")
+            for week, present in enumerate(weekly)
+            for employee in range(present)
+        ]
+        data_dir = write_tables(tmp_path / str(long_ago), stored_attendance=rows)
+        return max(forecast_present_headcount(spark, data_dir).collect()).forecast
+
+    assert last_forecast(1) < last_forecast(9)
+
+
 def test_forecasts_ignore_the_days_they_are_for(spark, tmp_path, awkward, awkward_dir):
     changed = altered(awkward, tmp_path, FIRST_TEST_DAY, status="O", area="PAINT")
     before, after = (forecast_present_headcount(spark, each) for each in (awkward_dir, changed))
