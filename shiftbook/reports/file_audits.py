@@ -67,20 +67,22 @@ def ledger_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what the ledger reports for each file with the roster and punch rows really stored.
 
     A path in the ledger is never loaded again, so a failed load is lost for good unless noticed.
-    One row per `file_seq`, whose `finding` is the gravest of not_in_ledger, failed_load,
-    counts_differ and entered_twice, or in_order.
+    One row per `file_seq`, with a flag for each finding. Files older than the oldest stored row are
+    `no_longer_held`; their counts can't be checked, so they never differ.
     """
     stored = union_batches(
         read_input(spark, data_dir, name).select("file_seq") for name in ("roster", "punches")
     )
+    held = stored.groupBy("file_seq").agg(F.count("*").alias("stored_rows"))
     entries, reported = F.col("ledger_rows"), F.col("reported_rows")
-    finding = (
-        F.when(entries == 0, "not_in_ledger")
-        .when(reported < 0, "failed_load")
-        .when(reported != F.col("stored_rows"), "counts_differ")
-        .when(entries > 1, "entered_twice")
-        .otherwise("in_order")
-    )
+    in_held_period = (F.col("file_seq") >= held.agg(F.min("file_seq")).scalar()).eqNullSafe(True)
+    findings = {
+        "not_in_ledger": entries == 0,
+        "entered_twice": entries > 1,
+        "failed_load": reported < 0,
+        "no_longer_held": ~in_held_period & (reported > 0),
+        "counts_differ": in_held_period & (reported >= 0) & (reported != F.col("stored_rows")),
+    }
     return (
         read_input(spark, data_dir, "file_ledger")
         .groupBy("file_seq")
@@ -90,9 +92,9 @@ def ledger_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("line_count").alias("reported_lines"),
             F.max("loaded_count").alias("reported_rows"),
         )
-        .join(stored.groupBy("file_seq").agg(F.count("*").alias("stored_rows")), "file_seq", "full")
+        .join(held, "file_seq", "full")
         .fillna(0, ["ledger_rows", "stored_rows"])
-        .withColumn("finding", finding)
+        .withColumns({name: holds.eqNullSafe(True) for name, holds in findings.items()})
     )
 
 

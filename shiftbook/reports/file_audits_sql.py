@@ -37,10 +37,11 @@ FROM lags l GROUP BY days_late"""
 
 LEDGER_AUDIT_SQL = """
 WITH stored AS (SELECT file_seq FROM roster UNION ALL SELECT file_seq FROM punches)
-SELECT *,
-    CASE WHEN path IS NULL THEN 'not_in_ledger' WHEN reported_rows < 0 THEN 'failed_load'
-         WHEN reported_rows <> stored_rows THEN 'counts_differ'
-         WHEN ledger_rows > 1 THEN 'entered_twice' ELSE 'in_order' END AS finding
+SELECT *, path IS NULL AS not_in_ledger, ledger_rows > 1 AS entered_twice,
+    (reported_rows < 0) IS TRUE AS failed_load,
+    (reported_rows > 0 AND sum(stored_rows) OVER (ORDER BY file_seq) = 0) IS TRUE AS no_longer_held,
+    (reported_rows >= 0 AND reported_rows <> stored_rows AND NOT no_longer_held) IS TRUE
+        AS counts_differ
 FROM (SELECT f.file_seq, min(path) AS path, count(path) AS ledger_rows,
           max(line_count) AS reported_lines, max(loaded_count) AS reported_rows,
           (SELECT count(*) FROM stored s WHERE s.file_seq = f.file_seq) AS stored_rows

@@ -175,7 +175,7 @@ def short_rest_periods(
     """
     previous_end = F.lag("ended").over(Window.partitionBy("employee_id").orderBy("work_date"))
     return (
-        duties(read_input(spark, data_dir, "stored_attendance"))
+        duties(with_stay(read_input(spark, data_dir, "stored_attendance")))
         .select(
             *EMPLOYEE_DAY,
             minute_timestamp(F.col("started")).alias("started_at"),
@@ -214,9 +214,14 @@ def weekly_rest_breaches(
 ) -> DataFrame:
     """Find stretches of duties that ran for over a week without one unbroken weekly rest.
 
-    One row per stretch. A pause of `min_rest_minutes`, by default 35 hours, ends it.
+    One row per stretch. A pause of `min_rest_minutes`, by default 35 hours, ends it. Any readable
+    entry interrupts a rest; where the exit is missing, the stay is taken to be a standard day.
     """
-    runs = duties(read_input(spark, data_dir, "stored_attendance")).selectExpr(
+    arrivals = with_arrival(read_input(spark, data_dir, "stored_attendance"))
+    stayed = stay_minutes(F.col("came"), clock_minutes(read_clock(F.col("clock_out"))))
+    usual = F.lit(STANDARD_DAY_MINUTES)
+    visits = arrivals.withColumn("went", F.col("came") + F.coalesce(stayed, usual))
+    runs = duties(visits).selectExpr(
         "employee_id", "started AS first", "ended AS last", "1 AS size"
     )
     return (
@@ -231,14 +236,10 @@ def weekly_rest_breaches(
     )
 
 
-def duties(attendance: DataFrame) -> DataFrame:
+def duties(stays: DataFrame) -> DataFrame:
     """The epoch minutes at which each employee's stays of a date `started` and finally `ended`."""
     day = F.col("work_date")
-    return (
-        with_stay(attendance)
-        .groupBy(*EMPLOYEE_DAY)
-        .agg(
-            epoch_minute(day, F.min("came")).alias("started"),
-            epoch_minute(day, F.max("went")).alias("ended"),
-        )
+    return stays.groupBy(*EMPLOYEE_DAY).agg(
+        epoch_minute(day, F.min("came")).alias("started"),
+        epoch_minute(day, F.max("went")).alias("ended"),
     )

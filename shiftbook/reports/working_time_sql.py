@@ -78,7 +78,10 @@ JOIN days e ON e.employee_id = d.employee_id AND e.work_date BETWEEN d.work_date
 GROUP BY ALL HAVING minutes_7d > 2880"""
 
 UNRESTED_STRETCHES_SQL = f"""
-WITH duties AS MATERIALIZED (SELECT * FROM {_DUTIES}),
+WITH duties AS MATERIALIZED (
+    SELECT employee_id, work_date, work_date + to_minutes(min(came)) AS started_at,
+        work_date + to_minutes(max(came + coalesce((went - came + 1440) % 1440, 480))) AS ended_at
+    FROM {TIMED_ROWS} WHERE came IS NOT NULL GROUP BY employee_id, work_date),
 rested AS (
     SELECT employee_id, started_at AS since FROM duties d WHERE NOT EXISTS (
         SELECT 1 FROM duties e WHERE e.employee_id = d.employee_id AND e.work_date < d.work_date
