@@ -50,12 +50,13 @@ def spread_over_days(delegations: DataFrame, days: Iterable[date]) -> DataFrame:
     many delegations is spread over the dates and reduced before any shuffle. Periods are clipped
     to the runs of consecutive `days` first: one that ends in 2099 costs no more than it yields.
     """
-    run = F.col("run")
-    start, end = F.greatest("valid_from", run[0]), F.least("valid_to", run[1])
+    runs, run = F.lit(_consecutive_runs(days)).cast("array<array<date>>"), F.col("run")
+    first, last = F.col("valid_from"), F.col("valid_to")
+    met = F.filter(runs, lambda each: (each[0] <= last) & (each[1] >= first))
+    start, end = F.greatest(first, run[0]), F.least(last, run[1])
     return (
         with_valid_period(delegations)
-        .withColumn("run", F.explode(F.lit(_consecutive_runs(days)).cast("array<array<date>>")))
-        .where(start <= end)
+        .withColumn("run", F.explode(met))
         .withColumn("work_date", F.explode(F.sequence(start, end)))
         .drop("run")
     )

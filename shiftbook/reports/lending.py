@@ -21,9 +21,11 @@ from shiftbook.operators.punches import day_clocks, filter_direction
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.sources.inputs import read_input
 from shiftbook.sources.metadata import distinct_days
+from shiftbook.sources.scratch import materialize
 
 _PERIOD = ["employee_id", "valid_from", "valid_to"]
 _UNITS = ["previous_unit", "unit"]
+_UNCLEAR = 0
 
 
 def swap_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,28 +34,35 @@ def swap_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     Swaps without any arrival in their period are left out. An arrival outside the two hours about a
     shift's start is unclear.
 
-    Both sides of the join are bounded by the calendar for any one employee: a row per date on one,
-    a row per distinct period and shift on the other.
+    A swap never meets its days. It looks up the employee's running counts of arrivals at its two
+    ends, in a table with at most a row per employee and date, by joins that Spark can split.
     """
     swaps = (
         with_valid_period(read_input(spark, data_dir, "delegations"))
         .where(is_swap() & F.col("swap_shift").isin(*SHIFTS))
         .select(*_PERIOD, "swap_shift")
-        .distinct()
     )
-    came_for = recode((F.col("entry") / 100).cast("int"), SHIFT_OF_ENTRY_HOUR)
+    ends = swaps.select("employee_id", F.explode(F.array(*_PERIOD[1:])).alias("work_date"))
     entries = filter_direction(read_input(spark, data_dir, "punches"), ENTRY)
-    arrivals = day_clocks(entries).select(*EMPLOYEE_DAY, came_for.alias("came_for"))
+    running = materialize(_running_arrivals(entries, ends), "arrivals")
+    before = running.selectExpr("employee_id", "work_date AS valid_from", "before")
+    through = running.selectExpr("employee_id", "work_date AS valid_to", "through")
+    days = F.zip_with("through", "before", lambda through, before: through - before)
+    came = sum(days[shift] for shift in (_UNCLEAR, *SHIFTS))
+    kept, unclear = days[F.col("swap_shift")], days[_UNCLEAR]
     return (
-        swaps.join(growing(arrivals), "employee_id")
-        .where(F.col("work_date").between(F.col("valid_from"), F.col("valid_to")))
-        .groupBy(*_PERIOD, "swap_shift")
-        .agg(
-            F.count("*").alias("days_came"),
-            F.count_if(F.col("came_for") == F.col("swap_shift")).alias("days_kept"),
-            F.count_if(F.col("came_for") != F.col("swap_shift")).alias("days_other_shift"),
-            F.count_if(F.col("came_for").isNull()).alias("days_unclear"),
+        swaps.distinct()
+        .join(growing(before), ["employee_id", "valid_from"])
+        .join(growing(through), ["employee_id", "valid_to"])
+        .select(
+            *_PERIOD,
+            "swap_shift",
+            came.alias("days_came"),
+            kept.alias("days_kept"),
+            (came - kept - unclear).alias("days_other_shift"),
+            unclear.alias("days_unclear"),
         )
+        .where("days_came > 0")
     )
 
 
@@ -104,7 +113,8 @@ def conflicting_delegations(spark: SparkSession, data_dir: str) -> DataFrame:
             "conflict",
             F.least("value", "other").alias("value_a"),
             F.greatest("value", "other").alias("value_b"),
-            "overlap_from",
+            # Restated, the key gives `distinct` a shuffle of its own, so Spark can split the join.
+            F.date_add("overlap_from", 0).alias("overlap_from"),
             F.least("valid_to", "other_to").alias("overlap_to"),
         )
         .distinct()
@@ -155,3 +165,23 @@ def unit_labour_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_components(links).selectExpr(
         "node AS unit", "component AS pool", "nodes AS pool_size", "degree AS partners"
     )
+
+
+def _running_arrivals(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For `wanted` employees and dates, the arrivals `before` and `through` that date, by shift."""
+    came_for = recode((F.col("entry") / 100).cast("int"), SHIFT_OF_ENTRY_HOUR)
+    arrivals = day_clocks(entries).withColumn("came_for", F.coalesce(came_for, F.lit(_UNCLEAR)))
+    by_date = Window.partitionBy("employee_id").orderBy("work_date")
+
+    def counts(last_row: int) -> Column:
+        so_far = by_date.rowsBetween(Window.unboundedPreceding, last_row)
+        kinds = (F.col("came_for") == shift for shift in (_UNCLEAR, *SHIFTS))
+        return F.array(*(F.count_if(kind).over(so_far) for kind in kinds))
+
+    return (
+        arrivals.unionByName(wanted.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*EMPLOYEE_DAY)
+        .agg(F.max("came_for").alias("came_for"), F.bool_or("wanted").alias("wanted"))
+        .withColumns({"before": counts(-1), "through": counts(0)})
+        .where("wanted")
+    )

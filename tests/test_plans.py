@@ -16,7 +16,7 @@ from shiftbook.plans.updating import History
 from shiftbook.reports import absence, lending, misuse, staffing, working_time
 from shiftbook.sources.inputs import read_input
 from tests.comparing import spark_settings
-from tests.made_up import day, frame, rostered, stored
+from tests.made_up import day, delegated, entry, frame, rostered, stored, write_tables
 
 # HotSpot interprets any method longer than this, at several times the cost.
 LONGEST_COMPILED_METHOD = 8000
@@ -137,6 +137,17 @@ def test_an_employee_listed_very_many_times_is_built_by_several_tasks(spark, sam
         assert "SortMergeJoin(skew=true)" in explain(built, "simple")
 
 
+@pytest.mark.parametrize("job", [lending.swap_compliance, lending.conflicting_delegations])
+def test_an_employee_with_very_many_swaps_is_judged_by_several_tasks(spark, tmp_path, explain, job):
+    swaps = [delegated(1, "ZAMIANA ZMIAN", valid_to=day(n), swap_shift=1) for n in range(4000)]
+    swaps += [swaps[-1] | {"valid_from": day(-1), "swap_shift": 2}]
+    data_dir = write_tables(tmp_path, delegations=swaps, punches=[entry(600)])
+    with spark_settings(spark, SMALL_TASKS):
+        judged = job(spark, data_dir)
+        assert judged.toArrow().num_rows == 4000 + (job is lending.swap_compliance)
+        assert "SortMergeJoin(skew=true)" in explain(judged, "simple")
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
     plan = explain(absence.absence_reason_shares(spark, sample_dir))
     assert "EqualTo(status,N)" in plan
