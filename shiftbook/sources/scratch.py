@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,5 +46,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ShiftbookError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shiftbook-"))
-    return context.getCheckpointDir()
+    return _folder_on_one_machine()
+
+
+@cache
+def _folder_on_one_machine() -> str:
+    return tempfile.mkdtemp(prefix="shiftbook-")
