@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from shiftbook.operators.joins import growing
 from shiftbook.sources.scratch import materialize, materialize_counting
 
+LAST_PASS_LINKS = 200_000
+
 
 def describe_components(links: DataFrame) -> DataFrame:
     """Each `node` of some distinct undirected links, with its `degree` and its component.
@@ -46,15 +48,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Which member leads is arbitrary. In a pass, every partition merges the links that it holds into
     groups. Groups that share a node become the links of the next pass, whose graph is smaller by a
     constant factor even for long paths. A hub's links are split over partitions like any others.
+    Once the graph has shrunk to `LAST_PASS_LINKS`, one task finishes it.
     """
-    passes, remaining = [], links
-    while not passes or not remaining.isEmpty():
-        groups = materialize(_merge_within_partitions(remaining, seed=len(passes)), "groups")
+    passes, remaining, few = [], links, False
+    while not passes or not (few or remaining.isEmpty()):
+        merged = _merge_within_partitions(_by_node(remaining), seed=len(passes))
+        groups, members = materialize_counting(merged, "groups", F.lit(True))
         passes.append(groups.groupBy("node").agg(F.min("leader").alias("leader")))
         first = F.min("leader").over(Window.partitionBy("node"))
         shared = groups.select(F.col("leader").alias("a"), first.alias("b"))
-        remaining = shared.where("a != b").distinct()
-    leaders = passes.pop()
+        remaining, few = shared.where("a != b").distinct(), members <= LAST_PASS_LINKS
+    leaders = materialize(_merge_within_partitions(remaining.repartition(1), seed=0), "groups")
     for finer in reversed(passes):
         above = leaders.selectExpr("node AS leader", "leader AS top")
         joined = finer.join(above, "leader", "left")
@@ -94,6 +98,11 @@ def follow_to_root(nodes: DataFrame, carried: Sequence[str]) -> DataFrame:
     return settled.drop("arrived", "key", "parent")
 
 
+def _by_node(links: DataFrame) -> DataFrame:
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return links.select(F.inline(both_ways)).hint("rebalance", "a")
+
+
 def _merge_within_partitions(links: DataFrame, seed: int) -> DataFrame:
     # A nested function is sent to the executors whole, so they need not have this package.
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +123,6 @@ def _merge_within_partitions(links: DataFrame, seed: int) -> DataFrame:
         yield pa.record_batch([nodes, nodes.take(leader)], ["node", "leader"])
 
     # The lowest rank leads. Ranks are drawn afresh in each pass, so no numbering is a worst case.
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
     node_type = links.schema["a"].dataType.simpleString()
-    return (
-        links.select(F.inline(both_ways))
-        .hint("rebalance", "a")
-        .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(merge, f"node {node_type}, leader {node_type}")
-    )
+    return ranked.mapInArrow(merge, f"node {node_type}, leader {node_type}")

@@ -34,6 +34,7 @@ def test_components_span_partitions(spark, monkeypatch):
 
     one_pass = Mock(wraps=graphs._merge_within_partitions)
     monkeypatch.setattr(graphs, "_merge_within_partitions", one_pass)
+    monkeypatch.setattr(graphs, "LAST_PASS_LINKS", 50)
     with spark_settings(spark, MANY_PARTITIONS):
         found = graphs.describe_components(listed(spark, links, columns(a=LONG, b=LONG)))
         assert_rows(found.select("node", "degree", "component", "nodes", "links"), expected)
