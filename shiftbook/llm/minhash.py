@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.llm.shingles import fewest_differences, full_sets, sketch
-from shiftbook.llm.tables import drop_documents, join_side, smallest_reachable, texts_of
+from shiftbook.llm.tables import (
+    drop_documents,
+    join_side,
+    smallest_reachable,
+    store_narrow,
+    texts_of,
+)
 from shiftbook.operators.joins import growing
 from shiftbook.sources.scratch import materialize
 
@@ -51,14 +57,14 @@ def find_near_duplicates(
     texts = texts_of(docs)
     sketches = materialize(sketch(texts, shingle_words, 2 * per_side, hashes_per_half), "sketches")
     linkable = (F.col("size") > 0) & F.col("doc_id").isNotNull()
-    distinct = materialize(
+    distinct = store_narrow(
         sketches.where(linkable)
         .groupBy("digest", "size")
         .agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves")),
         "distinct-sets",
     )
 
-    buckets = materialize(_tensored_buckets(distinct, per_side), "buckets")
+    buckets = store_narrow(_tensored_buckets(distinct, per_side), "buckets")
     colliding = join_side(buckets.selectExpr("node AS doc_id").distinct(), "colliding")
     sets = full_sets(texts.join(colliding, "doc_id", "left_semi").distinct(), shingle_words)
     sets = materialize(sets.withColumnRenamed("doc_id", "node"), "sets")
@@ -67,14 +73,14 @@ def find_near_duplicates(
         sets.join(join_side(crowded, "crowded"), "node", "left_semi"), similarity
     )
     roomy = buckets.where(F.col("members") <= crowd).withColumn("reach", F.col("size"))
-    buckets = materialize(refiled.unionByName(roomy.select(refiled.columns)), "buckets")
+    buckets = store_narrow(refiled.unionByName(roomy.select(refiled.columns)), "buckets")
     components = _link_buckets(buckets, sets, similarity)
 
     classes = distinct.join(growing(components), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
     )
     component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
-    return sketches.join(growing(materialize(classes, "classes")), "digest", "left").select(
+    return sketches.join(growing(store_narrow(classes, "classes")), "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
@@ -86,7 +92,7 @@ def keep_representatives(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of `docs` that `find_near_duplicates` kept; of one id, only the longest."""
     by_id = groups.dropna(subset="doc_id").groupBy("doc_id")
     verdicts = by_id.agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
-    special = materialize(verdicts.where("rows > 1 OR NOT kept"), "verdicts")
+    special = store_narrow(verdicts.where("rows > 1 OR NOT kept"), "verdicts")
     plain, repeated = drop_documents(docs, special), special.where("kept").select("doc_id")
     if repeated.isEmpty():
         return plain
@@ -106,7 +112,7 @@ def _tensored_buckets(distinct: DataFrame, per_side: int) -> DataFrame:
     halves = distinct.select("node", "size", F.posexplode("halves").alias("place", "half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     on_left = F.col("place") < per_side
-    collections = materialize(
+    collections = store_narrow(
         halves.join(join_side(shared, "halves"), "half", "left_semi")
         .groupBy("node", "size")
         .agg(
@@ -149,7 +155,7 @@ def _link_buckets(buckets: DataFrame, sets: DataFrame, similarity: Fraction) ->
     links = _confirm(_candidates(centres, apart, similarity), sets, similarity)
     components = smallest_reachable(links)
 
-    members = materialize(
+    members = store_narrow(
         buckets.join(growing(components), "node", "left").withColumn(
             "component", F.coalesce("component", "node")
         ),
@@ -176,7 +182,7 @@ def _candidates(chosen: DataFrame, members: DataFrame, similarity: Fraction) ->
         & (F.col("a.component") != F.col("b.component"))
         & _enough(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"), similarity)
     )
-    pairs = members.alias("a").join(growing(materialize(chosen, "chosen")).alias("b"), could_link)
+    pairs = members.alias("a").join(growing(store_narrow(chosen, "chosen")).alias("b"), could_link)
     return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
@@ -185,12 +191,14 @@ def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
     sizes = F.col("size_a") + F.col("size_b")
     at_best = (sizes - fewest_differences(F.col("parity_a"), F.col("parity_b"))) / 2
     plausible = _with_both(pairs, sets, "parity").where(_enough(at_best, sizes, similarity))
-    plausible = materialize(plausible.select("a", "b"), "plausible")
+    plausible = store_narrow(plausible.select("a", "b"), "plausible")
+    if plausible.isEmpty():
+        return plausible
     ends = plausible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     needed = sets.join(join_side(ends, "ends"), "node", "left_semi")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     links = _with_both(plausible, needed, "shingles").where(_enough(shared, sizes, similarity))
-    return materialize(links.select("a", "b"), "links")
+    return store_narrow(links.select("a", "b"), "links")
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:

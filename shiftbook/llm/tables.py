@@ -11,7 +11,7 @@ from shiftbook.sources.filesystem import literal_path
 from shiftbook.sources.scratch import materialize, materialize_counting
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,12 +25,17 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+def store_narrow(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` rows of a few numbers each, in a file per core, not per shuffle partition."""
+    return materialize(_per_core(rows), label)
+
+
 def join_side(rows: DataFrame, label: str) -> DataFrame:
-    """Store rows of fixed width for a join: broadcast if they prove few, and sort-merged if not.
+    """Store narrow rows for a join: they are broadcast if they prove few, and sort-merged if not.
 
     Being stored also makes them a plain input, so Spark can split a hot key of the other side.
     """
-    stored, count = materialize_counting(rows, label, F.lit(True))
+    stored, count = materialize_counting(_per_core(rows), label, F.lit(True))
     return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else growing(stored)
 
 
@@ -58,6 +63,10 @@ def sample_labels(labels: DataFrame, docs: DataFrame, at_most: int) -> DataFrame
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """Each `node` of the links between `a` and `b`, with the smallest one as its `component`."""
-    members = materialize(connected_components(links), "members")
+    members = store_narrow(connected_components(links), "members")
     names = members.groupBy("leader").agg(F.min("node").alias("component"))
     return members.join(join_side(names, "names"), "leader").select("node", "component")
+
+
+def _per_core(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
