@@ -28,33 +28,42 @@ def unit_rows(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The `count` cells whose centres are closest to each unit vector, in no order."""
+    """The `count` cells whose centres are closest to each unit vector, the very closest last."""
     count, step = min(count, len(centres)), max(1, _PRODUCTS_AT_ONCE // len(centres))
     nearest = np.empty((len(vectors), count), np.int32)
     for start in range(0, len(vectors), step):
         cosines = vectors[start : start + step].astype(np.float32) @ centres.T
-        nearest[start : start + step] = np.argpartition(cosines, -count, axis=1)[:, -count:]
+        nearest[start : start + step] = np.argpartition(cosines, [-count, -1], axis=1)[:, -count:]
     return nearest
 
 
-def fit_centres(sample: DataFrame, cells: int, rounds: int) -> np.ndarray:
+def fit_centres(sample: DataFrame, cells: int, rounds: int, max_cosine: float) -> np.ndarray:
     """Unit centres for the `embedding`s of a stored sample, seeded by those of smallest `draw`.
 
     In each round every task adds up its vectors by nearest centre, and only those sums come back.
+    A centre that comes within `max_cosine` of another is dropped, or a large family of copies would
+    draw many centres and be torn apart among them.
     """
     seeds = sample.orderBy("draw").limit(cells).toArrow()["embedding"]
-    width = int(np.median(np.diff(from_lists(seeds)[1])))
-    centres = unit_rows(seeds, width).astype(np.float32)
+    width = int(np.quantile(np.diff(from_lists(seeds)[1]), 0.5, method="lower"))
+    centres = _thin_out(unit_rows(seeds, width).astype(np.float32), max_cosine)
     for _ in range(rounds):
         step = partial(_sum_by_cell, centres=centres)
-        parts = sample.select("embedding").mapInArrow(step, "cell long, sum array<double>").toArrow()
+        parts = sample.mapInArrow(step, "cell long, sum array<double>").toArrow()
         sums = np.zeros(centres.shape)
         np.add.at(sums, parts["cell"].to_numpy(), from_lists(parts["sum"])[0].reshape(-1, width))
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+        centres = _thin_out(np.divide(sums, lengths, out=centres, where=lengths > 0), max_cosine)
     return centres
 
 
+def _thin_out(centres: np.ndarray, max_cosine: float) -> np.ndarray:
+    kept = np.ones(len(centres), bool)
+    for place, centre in enumerate(centres):
+        kept[place] = not (kept[:place] & (centres[:place] @ centre >= max_cosine)).any()
+    return centres[kept]
+
+
 def _sum_by_cell(
     batches: Iterator[pa.RecordBatch], centres: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

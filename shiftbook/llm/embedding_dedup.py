@@ -4,6 +4,9 @@ Equal vectors are collapsed first. Each of the rest joins its few nearest cells,
 across a border still meet, and a pair counts only in the first cell that it shares. A large cell is
 cut into blocks, and each pair of blocks is a task of bounded size. Tasks return link counts and a
 spanning forest, never the pairs themselves.
+
+The vectors within half the threshold's angle of a centre are its *core*. They are all linked by the
+triangle inequality, so a tight family of any size is counted and not compared.
 """
 
 from __future__ import annotations
@@ -13,15 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shiftbook.llm.arrays import from_lists, matrix_to_lists
 from shiftbook.llm.cells import fit_centres, nearest_cells, unit_rows
-from shiftbook.llm.tables import join_side, smallest_reachable
+from shiftbook.llm.tables import join_side, smallest_reachable, store_narrow
 from shiftbook.operators.joins import growing
 from shiftbook.sources.scratch import materialize, materialize_counting
 
+_NO_CORE = -1
+# Centres are kept in single precision, so their length is only so close to 1.
+_CENTRE_ROUNDING = 1e-6
 _PAIRS_AT_ONCE = 1 << 20
 _FOUND = "digest struct<low: long, high: long>, node long, links long, leader long"
 
@@ -67,12 +73,15 @@ def find_similar_embeddings(
     classes = distinct.selectExpr("digest", "copies - 1 AS n_links", "node AS component")
     if count > 1:
         cells = min(max_cells, count, math.ceil(2 * math.sqrt(count)))
-        centres = fit_centres(_sample(distinct, cells * sample_per_cell), cells, rounds)
-        tiles = _tiles(materialize(_assign(distinct, centres, probes), "cells"), block_rows)
-        found = materialize(tiles.applyInArrow(lambda t: _compare(t, threshold), _FOUND), "found")
+        centres = fit_centres(_sample(distinct, cells * sample_per_cell), cells, rounds, threshold)
+        assigned = materialize(_assign(distinct, centres, probes, threshold), "cells")
+        compared = _tiles(assigned, block_rows).applyInArrow(
+            lambda tile: _compare(tile, threshold), _FOUND
+        )
+        found = store_narrow(compared.unionByName(_within_cores(assigned)), "found")
         forest = found.selectExpr("node AS a", "leader AS b")
         links = found.groupBy("digest").agg(F.sum("links").alias("links"))
-        classes = materialize(
+        classes = store_narrow(
             distinct.join(growing(links), "digest", "left")
             .join(growing(smallest_reachable(forest)), "node", "left")
             .selectExpr(
@@ -97,26 +106,58 @@ def _sample(distinct: DataFrame, size: int) -> DataFrame:
     return materialize(sample.selectExpr("digest.low AS draw", "embedding"), "sample")
 
 
-def _assign(distinct: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+def _assign(distinct: DataFrame, centres: np.ndarray, probes: int, threshold: float) -> DataFrame:
+    """Add each vector's nearest `cells`, and the `core` that it lies in."""
+    within_half_angle = math.sqrt((1 + threshold) / 2) + _CENTRE_ROUNDING
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = nearest_cells(unit_rows(batch["embedding"], centres.shape[1]), centres, probes)
-            yield batch.append_column("cells", matrix_to_lists(cells))
+            vectors = unit_rows(batch["embedding"], centres.shape[1])
+            cells = nearest_cells(vectors, centres, probes)
+            close = (vectors * centres[cells[:, -1]]).sum(axis=1) >= within_half_angle
+            close &= batch["embedding"].value_lengths().to_numpy() == centres.shape[1]
+            cores = pa.array(np.where(close, cells[:, -1], _NO_CORE))
+            yield batch.append_column("cells", matrix_to_lists(cells)).append_column("core", cores)
+
+    return distinct.mapInArrow(assign, f"{distinct.schema.toDDL()}, cells array<int>, core int")
+
 
-    return distinct.mapInArrow(assign, f"{distinct.schema.toDDL()}, cells array<int>")
+def _within_cores(assigned: DataFrame) -> DataFrame:
+    members = assigned.where(F.col("core") != _NO_CORE)
+    totals = members.groupBy("core").agg(F.sum("copies").alias("n"), F.min("node").alias("leader"))
+    linked = members.join(join_side(totals, "cores"), "core").where("n > copies")
+    return linked.selectExpr("digest", "node", "n - copies AS links", "leader")
 
 
-def _tiles(assigned: DataFrame, block_rows: int):
-    """The rows of each pair of blocks of each cell, a block with itself included."""
+def _tiles(assigned: DataFrame, block_rows: int) -> GroupedData:
+    """The rows of each pair of blocks of each cell, a block with itself included.
+
+    A core that fills several blocks gets the last ones to itself, and they don't meet each other.
+    """
     cell = ["cell", "width"]
     members = assigned.withColumns({"cell": F.explode("cells"), "width": F.size("embedding")})
-    sizes = members.groupBy(cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    large = F.when((F.col("core") != _NO_CORE) & (F.col("count") > block_rows), F.col("count"))
+    in_large = F.coalesce(F.max(large), F.lit(0))
+    shapes = (
+        members.groupBy(*cell, "core")
+        .count()
+        .groupBy(cell)
+        .agg(
+            F.max_by("core", large).alias("large_core"),
+            F.ceil(in_large / block_rows).alias("tight"),
+            F.ceil((F.sum("count") - in_large) / block_rows).alias("loose"),
+        )
+        .where("loose > 0")
+    )
+    is_tight, loose = F.col("core") == F.col("large_core"), F.col("loose")
+    block = F.when(is_tight, loose + F.pmod("digest.high", "tight"))
+    met = F.when(is_tight, loose).otherwise(loose + F.col("tight"))
     return (
-        members.join(join_side(sizes, "cell-sizes"), cell)
-        .withColumn("block", F.pmod("digest.high", "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(join_side(shapes, "cell-shapes"), cell)
+        .withColumn("block", block.otherwise(F.pmod("digest.high", loose)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .select(*members.columns, "block", "other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
         .groupBy(*cell, "low", "high")
     )
 
@@ -126,13 +167,14 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     cell, width, low, high = (tile[name][0].as_py() for name in ("cell", "width", "low", "high"))
     vectors, copies = unit_rows(tile["embedding"], width), tile["copies"].to_numpy()
     cells = from_lists(tile["cells"])[0].reshape(len(tile), -1)
+    cores = tile["core"].to_numpy()
     lefts, rights = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     links, leader, others = np.zeros(len(tile), np.int64), np.arange(len(tile)), vectors[rights].T
     step = max(1, _PAIRS_AT_ONCE // len(tile))
     for start in range(0, len(lefts), step):
         a, b = np.nonzero(vectors[lefts[start : start + step]] @ others >= threshold)
         a, b = lefts[start + a], rights[b]
-        counted = (a < b) | (low != high)
+        counted = ((a < b) | (low != high)) & ((cores[a] != cores[b]) | (cores[a] == _NO_CORE))
         for cell_of_a in cells[a].T:
             counted &= (cell_of_a >= cell) | (cells[b] != cell_of_a[:, None]).all(axis=1)
         a, b = a[counted], b[counted]
