@@ -23,3 +23,7 @@ class CountMismatch(ShiftbookError):
 
 class TooManyRows(ShiftbookError):
     """A list of dates or files is too long to plan with."""
+
+
+class UnfinishedLoad(ShiftbookError):
+    """A load was stopped, and must be run again before the store's past is revised."""

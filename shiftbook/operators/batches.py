@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.sources.metadata import fetch
@@ -31,10 +31,7 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
 def file_ranges(tables: Iterable[DataFrame], batches: int) -> list[FileRange]:
     """The files behind some tables, in load order, cut into at most `batches` even ranges."""
     numbers = union_batches(table.select("file_seq") for table in tables).distinct()
-    files = sorted(file_seq for (file_seq,) in fetch(numbers))
-    cuts = [len(files) * index // batches for index in range(batches + 1)]
-    return [
-        FileRange(files[start], files[stop - 1])
-        for start, stop in zip(cuts, cuts[1:])
-        if start < stop
-    ]
+    # The one window holds a number per file, and only the ends of the ranges come back.
+    batched = numbers.withColumn("batch", F.ntile(batches).over(Window.orderBy("file_seq")))
+    ends = batched.groupBy("batch").agg(F.min("file_seq"), F.max("file_seq"))
+    return [FileRange(first, last) for _, first, last in sorted(fetch(ends))]

@@ -8,7 +8,7 @@ night's exits to arrive.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -20,6 +20,8 @@ from shiftbook.operators.roster import ISSUE_KEY, roster_issues
 from shiftbook.schemas import LONG, ROSTER, ROSTER_ISSUES, columns
 from shiftbook.sources.metadata import fetch, listed
 
+# What stands for a `file_seq` before all files, and after all of them.
+MIGRATED = -(2**63)
 STILL_OPEN = 2**63 - 1
 
 _EDITIONS = columns(ROSTER_ISSUES, cutoff=LONG)
@@ -34,11 +36,22 @@ class Edition(NamedTuple):
 
 
 class RosterCalendar:
-    """The dates that rosters were issued for, and the files that issued them."""
-
-    def __init__(self, issues: Iterable[tuple[date, int]]):
+    """The dates that rosters were issued for, and the files that issued them.
+
+    A store may also have `migrated` dates, whose attendance came from another loader, and months
+    that were `reopened`, each with the cutoff at which it was frozen again.
+    """
+
+    def __init__(
+        self,
+        issues: Iterable[tuple[date, int]],
+        migrated: Iterable[date] = (),
+        reopened: Mapping[date, int] | None = None,
+    ):
+        self.issues = {(day, file_seq) for day, file_seq in issues}
+        self._migrated, self._reopened = sorted(migrated), dict(reopened or {})
         self._files: dict[date, list[int]] = defaultdict(list)
-        for day, file_seq in sorted(issues):
+        for day, file_seq in sorted(self.issues):
             self._files[day].append(file_seq)
 
     @classmethod
@@ -46,32 +59,60 @@ class RosterCalendar:
         """The calendar of any table with `work_date` and `file_seq`."""
         return cls(fetch(roster_issues(roster)))
 
+    def with_issues(self, issues: Iterable[tuple[date, int]]) -> RosterCalendar:
+        """This calendar as it would be with other issues."""
+        return RosterCalendar(issues, self._migrated, self._reopened)
+
+    def open_day(self) -> date | None:
+        return max([*self._files, *self._migrated], default=None)
+
     def standing(self) -> list[Edition]:
         """The edition in force for each date, in date order; a closed month's no longer change.
 
         A date whose only rosters came after its month had closed has none.
         """
-        months = {day.replace(day=1) for day in self._files}
-        cutoffs = {month: self._month_cutoff(month) for month in months}
+        cutoffs = {month: self.month_cutoff(month) for month in _months(self._files)}
         editions = (self._edition(day, cutoffs[day.replace(day=1)]) for day in self._files)
         return [edition for edition in editions if edition]
 
+    def inherited(self) -> list[Edition]:
+        """An edition for each migrated date that no roster replaces.
+
+        Migrated dates help to close these months. One that they close alone has cutoff `MIGRATED`.
+        """
+        shown = self._first_files() | dict.fromkeys(self._migrated, MIGRATED)
+        cutoffs = {month: self._cutoff(month, shown) for month in _months(self._migrated)}
+        days = sorted(set(self._migrated).difference(edition_days(self.standing())))
+        return [Edition(day, MIGRATED, cutoffs[day.replace(day=1)]) for day in days]
+
+    def in_force(self) -> set[Edition]:
+        """The standing and the inherited editions."""
+        return {*self.standing(), *self.inherited()}
+
     def closings(self) -> list[Edition]:
-        """For each roster file but the first, the open day as it stood when that file came."""
+        """For each roster file, the day that was open when it came, as that then stood."""
         latest_day = {seq: day for day, files in self._files.items() for seq in files}
-        closed, open_day = [], None
+        closed, open_day = [], max(self._migrated, default=None)
         for file_seq, day in sorted(latest_day.items()):
             if open_day:
-                closed.append(self._edition(open_day, file_seq))
+                rostered = self._edition(open_day, file_seq)
+                closed.append(rostered or Edition(open_day, MIGRATED, file_seq))
             open_day = max(day, open_day or day)
         return closed
 
-    def _month_cutoff(self, month: date) -> int:
-        later = sorted(files[0] for day, files in self._files.items() if day.replace(day=1) > month)
-        return later[1] if len(later) > 1 else STILL_OPEN
+    def month_cutoff(self, month: date) -> int:
+        """The first `file_seq` that comes too late for the rostered dates of a month."""
+        return self._cutoff(month, self._first_files())
+
+    def _first_files(self) -> dict[date, int]:
+        return {day: files[0] for day, files in self._files.items()}
+
+    def _cutoff(self, month: date, shown: Mapping[date, int]) -> int:
+        later = sorted(file_seq for day, file_seq in shown.items() if day.replace(day=1) > month)
+        return max(later[1], self._reopened.get(month, MIGRATED)) if later[1:] else STILL_OPEN
 
     def _edition(self, day: date, cutoff: int) -> Edition | None:
-        in_time = [file_seq for file_seq in self._files[day] if file_seq < cutoff]
+        in_time = [file_seq for file_seq in self._files.get(day, ()) if file_seq < cutoff]
         return Edition(day, in_time[-1], cutoff) if in_time else None
 
 
@@ -84,3 +125,7 @@ def edition_roster(roster: DataFrame, editions: Sequence[Edition]) -> DataFrame:
     """The roster rows of each edition, with its `cutoff`. Other dates are pruned at the scan."""
     wanted = F.broadcast(listed(roster.sparkSession, editions, _EDITIONS))
     return on_days(roster, edition_days(editions)).select(*ROSTER.names).join(wanted, ISSUE_KEY)
+
+
+def _months(days: Iterable[date]) -> set[date]:
+    return {day.replace(day=1) for day in days}

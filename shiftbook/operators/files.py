@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.codes import PUNCH_FILE, ROSTER_FILE
@@ -13,6 +13,7 @@ from shiftbook.schemas import FILE_LEDGER
 from shiftbook.sources.metadata import fetch
 
 FILE_SUFFIX = ".txt"
+FAILED_LOAD = -1
 
 
 def unseen_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -32,8 +33,8 @@ def order_files(files: DataFrame, last_seq: int) -> DataFrame:
     return files.withColumn("file_seq", position.cast("long") + last_seq)
 
 
-def classify_files(lines: DataFrame) -> DataFrame:
-    """The `kind` and `line_count` of each file that has lines.
+def classify_files(lines: DataFrame, *measures: Column) -> DataFrame:
+    """The `kind` and `line_count` of each file that has lines, and any other `measures`.
 
     Roster fields are set apart by spaces and punch fields are not, so a first line with two spaces
     marks a roster. Names are not to be trusted for this.
@@ -41,7 +42,8 @@ def classify_files(lines: DataFrame) -> DataFrame:
     without_spaces = F.replace(F.col("raw").cast("string"), F.lit(" "), F.lit(""))
     spaced = F.length("raw") - F.octet_length(without_spaces) >= 2
     kind = F.when(F.min_by(spaced, "line_id"), ROSTER_FILE).otherwise(PUNCH_FILE)
-    return lines.groupBy("path").agg(kind.alias("kind"), F.count("*").alias("line_count"))
+    counted = F.count("*").alias("line_count")
+    return lines.groupBy("path").agg(kind.alias("kind"), counted, *measures)
 
 
 def describe_files(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -51,11 +53,15 @@ def describe_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def record_file_load(files: DataFrame, loaded: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The ledger rows of described files, given the rows that were `loaded` from them."""
+    """The ledger rows of described files, given the rows that were `loaded` from them.
+
+    A file of no kind had vanished before it could be read, and is entered as `FAILED_LOAD`.
+    """
     counts = loaded.groupBy("file_seq").agg(F.count("*").alias("loaded_count"))
-    times = {
+    none_loaded = F.when(F.col("kind").isNull(), FAILED_LOAD).otherwise(0)
+    values = {
+        "loaded_count": F.coalesce("loaded_count", none_loaded),
         "modified_at": audit_time(F.col("modified_at")),
         "loaded_at": audit_time(F.lit(loaded_at)),
     }
-    entries = files.join(counts, "file_seq", "left").fillna({"loaded_count": 0})
-    return entries.withColumns(times).select(*FILE_LEDGER.names)
+    return files.join(counts, "file_seq", "left").withColumns(values).select(*FILE_LEDGER.names)

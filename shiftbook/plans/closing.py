@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,56 +11,99 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.dates import calendar_context
 from shiftbook.operators.attendance import build_daily
-from shiftbook.operators.editions import Edition, edition_days, edition_roster
+from shiftbook.operators.batches import union_batches
+from shiftbook.operators.editions import (
+    MIGRATED,
+    Edition,
+    RosterCalendar,
+    edition_days,
+    edition_roster,
+)
 from shiftbook.operators.lookups import Lookups
 from shiftbook.operators.periods import TIERS, OpenPeriod, on_days, require_equal_counts
 from shiftbook.operators.roster import roster_issues
-from shiftbook.plans.updating import History, rebuild_days
+from shiftbook.plans.updating import (
+    Arrival,
+    History,
+    patch_migrated,
+    rebuild_days,
+    refresh_attendance,
+    restate_archive,
+)
 from shiftbook.schemas import ATTENDANCE
+from shiftbook.session import side_by_side
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.inputs import read_input
 from shiftbook.sources.metadata import distinct_days, fetch
 from shiftbook.sources.store import Store
 from shiftbook.sources.tables import Written
 
+log = logging.getLogger(__name__)
+
 DEFAULT_AS_OF = date(2024, 3, 4)
 
 
+def settle_arrival(store: Store, history: History, arrival: Arrival) -> None:
+    """Do all that follows from newly stored rows: rebuild and close days, and archive punches."""
+    closings = [each for each in history.calendar.closings() if each.cutoff >= arrival.load_seq]
+    open_day = history.calendar.open_day()
+    never_archived = store.punches.partitions() - store.archive.partitions() - {open_day}
+    punched = never_archived.union(arrival.punches.partitions, arrival.cleared)
+    # An earlier try may have closed days with files that have vanished since.
+    store.snapshots.truncate(seq for seq in store.snapshots.partitions() if seq >= arrival.load_seq)
+
+    def rebuild_and_close() -> None:
+        rebuilt = refresh_attendance(store, history, arrival)
+        closed = close_days(store, history, closings)
+        log.info("rebuilt %d dates, closed %d", len(rebuilt.partitions), len(closed.partitions))
+
+    side_by_side(
+        store.spark,
+        rebuild_and_close,
+        lambda: restate_archive(store, punched.union(edition_days(closings)), open_day),
+    )
+
+
 def close_days(store: Store, history: History, closings: Sequence[Edition]) -> Written:
     """Snapshot the days that some roster files close, once attendance has passed its count check.
 
     The check covers each outgoing day, and every day of a month that one of the files closes: the
-    table must hold exactly one row per distinct roster row. A snapshot is never written twice.
+    table must hold exactly one row per distinct roster row, or per migrated row. A snapshot is
+    never written twice.
     """
-    frozen = store.snapshots.partitions()
-    due = [closing for closing in closings if closing.cutoff not in frozen]
-    if not due:
+    if not (due := _without_snapshot(store, closings)):
         return Written()
-    outgoing, closing_files = set(edition_days(due)), {closing.cutoff for closing in due}
-    released = [
-        edition
-        for edition in history.calendar.standing()
-        if edition.work_date in outgoing or edition.cutoff in closing_files
-    ]
-    days = edition_days(released)
-    expected = edition_roster(history.roster(days), released).distinct()
-    require_equal_counts(expected, store.attendance.read(days), "attendance at closing")
-    snapshots = history.build(due, overnight=False)
+    rostered, migrated = _by_origin(_released_by(due, history.calendar))
+    roster = edition_roster(history.roster(edition_days(rostered)), rostered).distinct()
+    expected = union_batches(
+        rows.select("work_date") for rows in (roster, store.migrated.read(edition_days(migrated)))
+    )
+    built = store.attendance.read(edition_days(rostered + migrated))
+    require_equal_counts(expected, built, "attendance at closing")
+    rostered, migrated = _by_origin(due)
+    snapshots = patch_migrated(store, migrated, history.site)
+    if rostered:
+        snapshots = snapshots.unionByName(history.build(rostered, overnight=False))
     return store.snapshots.replace(snapshots.withColumnRenamed("cutoff", "closed_by_file_seq"))
 
 
 def close_day(
     spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, store: Store | None = None
 ) -> DataFrame:
-    """Close the outgoing day of every roster file, and return the snapshots.
+    """Close the outgoing day of every roster file that has no snapshot yet; return all snapshots.
 
-    The outgoing days and the new open day are built and replaced in the attendance table. Each
-    snapshot shows its day as it stood when the file `closed_by_file_seq` came.
+    Only the days that those files close or issue are built and replaced in the attendance table, so
+    a rerun writes nothing and closed months stay as they are. Each snapshot shows its day as it
+    stood when the file `closed_by_file_seq` came.
     """
     store = store or Store.in_scratch(spark)
     history = History.of_tables(spark, data_dir, site)
-    rebuild_days(store, history, edition_days(history.calendar.standing()))
-    close_days(store, history, history.calendar.closings())
+    due = _without_snapshot(store, history.calendar.closings())
+    new_files, built = {closing.cutoff for closing in due}, store.attendance.partitions()
+    standing = history.calendar.standing()
+    issued = [day for day, file_seq, _ in standing if file_seq in new_files or day not in built]
+    rebuild_days(store, history, issued + edition_days(_released_by(due, history.calendar)))
+    close_days(store, history, due)
     return store.snapshots.read()
 
 
@@ -71,12 +115,13 @@ def roll_forward(
     `control` holds the rows that the stored days were made from. Nothing is written unless the
     days that change tier have as many rows in the store as there.
     """
-    dated = store.attendance.read().select("work_date").union(control.select("work_date"))
-    if earlier := [stored for stored in distinct_days(dated) if stored < day]:
+    if earlier := [stored for stored in store.attendance.partitions() if stored < day]:
         before, after = OpenPeriod.of(earlier, max(earlier)), OpenPeriod.of([*earlier, day], day)
         finished_month = [stored for stored in earlier if before.month <= stored < after.month]
-        closing = [*finished_month, before.day]
-        require_equal_counts(on_days(control, closing), store.attendance.read(closing), "rollover")
+        in_month = (F.col("work_date") >= before.month) & (F.col("work_date") < after.month)
+        expected = control.where(in_month | (F.col("work_date") == before.day))
+        closing = store.attendance.read([*finished_month, before.day])
+        require_equal_counts(expected, closing, "rollover")
         outgoing = store.attendance.read([before.day])
         store.snapshots.replace(outgoing.withColumn("closed_by_file_seq", F.lit(file_seq)))
     store.attendance.replace(on_days(rows, [day]))
@@ -85,7 +130,7 @@ def roll_forward(
 def read_tiers(store: Store, only: str | None = None) -> DataFrame:
     """Stored attendance with its `tier`: 'day', 'month' or 'history'; or `only` one of these."""
     attendance = store.attendance.read()
-    period = OpenPeriod.of(distinct_days(attendance), as_of=date.max)
+    period = OpenPeriod.of(store.attendance.filled(), as_of=date.max)
     if only:
         attendance = attendance.where(period.holds(only))
     return attendance.withColumn("tier", period.tier())
@@ -158,3 +203,19 @@ def reconcile_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*(F.sum(rows.otherwise(0)).alias(name) for name, rows in totals.items()))
         .withColumn("balanced", balanced)
     )
+
+
+def _without_snapshot(store: Store, closings: Sequence[Edition]) -> list[Edition]:
+    frozen = store.snapshots.filled(closing.cutoff for closing in closings)
+    return [closing for closing in closings if closing.cutoff not in frozen]
+
+
+def _released_by(closings: Sequence[Edition], calendar: RosterCalendar) -> list[Edition]:
+    """The editions in force of the outgoing days, and of the months that the same files close."""
+    days, files = set(edition_days(closings)), {closing.cutoff for closing in closings}
+    return [each for each in calendar.in_force() if each.work_date in days or each.cutoff in files]
+
+
+def _by_origin(editions: Sequence[Edition]) -> tuple[list[Edition], list[Edition]]:
+    rostered = [edition for edition in editions if edition.file_seq != MIGRATED]
+    return rostered, [edition for edition in editions if edition.file_seq == MIGRATED]

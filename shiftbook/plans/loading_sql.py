@@ -3,7 +3,7 @@
 DuckDB has no text of arbitrary bytes, so each line becomes `line`, with one character per byte.
 """
 
-from shiftbook.plans.updating_sql import STANDING_ATTENDANCE_SQL
+from shiftbook.plans.updating_sql import STANDING_ATTENDANCE_SQL, standing_over
 
 
 def _digits(offset: int, length: int) -> str:
@@ -27,12 +27,15 @@ SELECT path, modified_at,
 FROM landing_files f
 WHERE suffix(path, '.txt') AND path NOT IN (SELECT path FROM file_ledger)"""
 
-_CHECKED_LINES = f"""(
+
+def checked(raw_lines: str) -> str:
+    """Lines with a `path`, `kind`, `file_seq` and `raw`, with their fields and first error."""
+    return f"""(
     WITH lines AS MATERIALIZED (
         SELECT path, kind, file_seq, hex(raw) AS raw_hex, array_to_string(
             [chr(CAST('0x' || pair AS INTEGER)) FOR pair IN regexp_extract_all(hex(raw), '..')], ''
         ) AS line
-        FROM landing_lines JOIN ({NEW_FILES_SQL}) USING (path) WHERE octet_length(raw) > 3)
+        FROM {raw_lines} WHERE octet_length(raw) > 3)
     SELECT *,
         if(kind = 'roster', {_digits(0, 5)}, {_digits(7, 5)})
             + 100000 * coalesce(if(kind = 'roster', {_digits(69, 7)}, {_digits(0, 7)}), 0)
@@ -50,14 +53,15 @@ _CHECKED_LINES = f"""(
              WHEN direction IS NULL THEN 'bad_direction' END AS error
     FROM lines)"""
 
-REJECTED_LINES_SQL = f"""
-SELECT path, kind, raw_hex, error FROM {_CHECKED_LINES} WHERE error IS NOT NULL"""
 
-PARSED_PUNCHES_SQL = f"""
+def _punches_of(checked_lines: str) -> str:
+    return f"""
 SELECT employee_id, work_date, clock, direction, file_seq
-FROM {_CHECKED_LINES} WHERE kind = 'punch' AND error IS NULL"""
+FROM {checked_lines} WHERE kind = 'punch' AND error IS NULL"""
 
-PARSED_ROSTER_SQL = rf"""
+
+def _roster_of(checked_lines: str) -> str:
+    return rf"""
 SELECT employee_id,
     replace(concat_ws(' ', {_decoded("words[1]", "cp1250")}, {_decoded("words[2]", "iso-8859-2")}),
             '''', ' ') AS full_name,
@@ -66,15 +70,32 @@ SELECT employee_id,
         AS absence_code,
     work_date, rtrim(substr(line, 62, 3), ' ') AS work_code,
     rtrim(substr(line, 66, 3), ' ') AS plant, file_seq
-FROM (SELECT *, regexp_extract_all(substr(line, 7, 30), '[^ ]+') AS words FROM {_CHECKED_LINES})
+FROM (SELECT *, regexp_extract_all(substr(line, 7, 30), '[^ ]+') AS words FROM {checked_lines})
 WHERE kind = 'roster' AND error IS NULL"""
 
+
+def attendance_after(checked_lines: str) -> str:
+    """The standing attendance once the valid ones of some lines have been loaded."""
+    roster = f"SELECT * FROM roster UNION ALL ({_roster_of('loaded')})"
+    punches = f"SELECT * FROM punches UNION ALL ({_punches_of('loaded')})"
+    return f"WITH loaded AS MATERIALIZED {checked_lines} FROM ({standing_over(roster, punches)})"
+
+
+CHECKED_LINES = checked(f"landing_lines JOIN ({NEW_FILES_SQL}) USING (path)")
+
+REJECTED_LINES_SQL = f"""
+SELECT path, kind, raw_hex, error FROM {CHECKED_LINES} WHERE error IS NOT NULL"""
+
+PARSED_PUNCHES_SQL = _punches_of(CHECKED_LINES)
+
+PARSED_ROSTER_SQL = _roster_of(CHECKED_LINES)
+
 ROWS_PER_NEW_FILE_SQL = f"""
 SELECT f.path, f.file_seq, CAST(1 AS BIGINT) AS ledger_rows,
     count(*) FILTER (l.kind = 'punch' AND error IS NULL) AS punch_rows,
     count(*) FILTER (l.kind = 'roster' AND error IS NULL) AS roster_rows,
     count(error) AS rejected_rows
-FROM ({NEW_FILES_SQL}) f LEFT JOIN {_CHECKED_LINES} l ON l.path = f.path
+FROM ({NEW_FILES_SQL}) f LEFT JOIN {CHECKED_LINES} l ON l.path = f.path
 GROUP BY f.path, f.file_seq"""
 
 LEDGER_AFTER_LOAD_SQL = f"""
@@ -84,9 +105,18 @@ SELECT path, date_trunc('second', modified_at), line_count, punch_rows + roster_
        TIMESTAMPTZ '2024-03-04 06:00:00+00', file_seq
 FROM ({NEW_FILES_SQL}) JOIN ({ROWS_PER_NEW_FILE_SQL}) USING (path, file_seq)"""
 
-ATTENDANCE_AFTER_LOAD_SQL = f"""
-WITH all_roster AS MATERIALIZED (SELECT * FROM roster UNION ALL ({PARSED_ROSTER_SQL})),
-all_punches AS MATERIALIZED (SELECT * FROM punches UNION ALL ({PARSED_PUNCHES_SQL}))
-SELECT * FROM (
-    WITH roster AS (FROM all_roster), punches AS (FROM all_punches)
-    SELECT * FROM ({STANDING_ATTENDANCE_SQL}))"""
+ATTENDANCE_AFTER_LOAD_SQL = attendance_after(CHECKED_LINES)
+
+ATTENDANCE_CHANGES_SQL = f"""
+WITH was AS MATERIALIZED ({STANDING_ATTENDANCE_SQL}),
+becomes AS MATERIALIZED ({ATTENDANCE_AFTER_LOAD_SQL}),
+changed AS MATERIALIZED (
+    SELECT DISTINCT employee_id, work_date
+    FROM ((FROM was EXCEPT ALL FROM becomes) UNION ALL (FROM becomes EXCEPT ALL FROM was)))
+SELECT *, if((employee_id, work_date) IN (SELECT (employee_id, work_date) FROM becomes),
+             'before', 'delete') AS change
+FROM was SEMI JOIN changed USING (employee_id, work_date)
+UNION ALL
+SELECT *, if((employee_id, work_date) IN (SELECT (employee_id, work_date) FROM was),
+             'after', 'insert')
+FROM becomes SEMI JOIN changed USING (employee_id, work_date)"""

@@ -57,7 +57,7 @@ def repair_closed_days(
     attendance: PartitionedTable, live: DataFrame, archive: DataFrame, site: Site = DEFAULT_SITE
 ) -> Written:
     """Patch the open month's closed days from punches. History and the open day aren't touched."""
-    stored_days = distinct_days(attendance.read())
+    stored_days = attendance.filled()
     period = OpenPeriod.of(stored_days, as_of=date.max)
     days = [day for day in stored_days if period.month <= day < period.day]
     live, archive = (on_days(punches, with_neighbours(days, +1)) for punches in (live, archive))

@@ -8,27 +8,29 @@ from shiftbook.operators.terms_sql import (
     hhmm,
     readable,
 )
-from shiftbook.plans.daily_sql import ATTENDANCE_COLUMNS
+from shiftbook.plans.daily_sql import ATTENDANCE_COLUMNS, NO_CUTOFF
 
 _DATE_PARTS = "CAST(year(work_date) AS INTEGER) AS year, CAST(month(work_date) AS INTEGER) AS month"
 _THAT_DAY = "p.employee_id = s.employee_id AND p.work_date = s.work_date"
 _NEXT_MORNING = f"{_THAT_DAY} + 1 AND direction = 1 AND clock < 1000"
 
-REPAIRED_MONTH_SQL = f"""
+
+def repaired(rows: str) -> str:
+    """Some attendance rows, each patched from the archive and from the files below its `cutoff`."""
+    live = "live p WHERE p.file_seq < s.cutoff"
+    return f"""
 WITH live AS MATERIALIZED (SELECT * FROM {ADMITTED}),
 archived AS (SELECT * FROM punch_archive WHERE {IS_USABLE}),
-closed AS (
-    SELECT * FROM stored_attendance QUALIFY work_date < max(work_date) OVER ()),
 facts AS (
     SELECT *,
         (SELECT min(clock) FROM archived p WHERE {_THAT_DAY} AND direction = 0) AS archived_in,
-        (SELECT min(clock) FROM live p WHERE {_THAT_DAY} AND direction = 0) AS live_in,
-        (SELECT max(clock) FROM live p WHERE {_THAT_DAY} AND direction = 1) AS live_out,
-        (SELECT min(clock) FROM live p WHERE {_NEXT_MORNING}) AS live_next,
+        (SELECT min(clock) FROM {live} AND {_THAT_DAY} AND direction = 0) AS live_in,
+        (SELECT max(clock) FROM {live} AND {_THAT_DAY} AND direction = 1) AS live_out,
+        (SELECT min(clock) FROM {live} AND {_NEXT_MORNING}) AS live_next,
         (SELECT min(clock) FROM archived p WHERE {_NEXT_MORNING}) AS archived_next,
         if(trim(clock_in, ' ') = '', NULL, clock_in) AS old_in,
         if(trim(clock_out, ' ') = '', NULL, clock_out) AS old_out
-    FROM closed s WHERE {MONTH_START} = (SELECT max({MONTH_START}) FROM closed)),
+    FROM ({rows}) s),
 entered AS (
     SELECT *, coalesce({hhmm("coalesce(live_in, archived_in)")}, old_in) AS new_in,
         new_in IS NOT NULL AND old_out IS NULL AS needs_exit,
@@ -43,6 +45,12 @@ SELECT {ATTENDANCE_COLUMNS} FROM (
         {_DATE_PARTS})
     FROM entered)"""
 
+
+REPAIRED_MONTH_SQL = repaired(f"""
+    SELECT *, {NO_CUTOFF} AS cutoff
+    FROM (SELECT * FROM stored_attendance QUALIFY work_date < max(work_date) OVER ())
+    QUALIFY {MONTH_START} = max({MONTH_START}) OVER ()""")
+
 RELABELLED_ROWS_SQL = """
 WITH cases AS (
     SELECT s.*, c.status AS listed_status, c.reason AS listed_reason,

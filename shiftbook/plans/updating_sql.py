@@ -28,3 +28,12 @@ STANDING_ATTENDANCE_SQL = f"""
 SELECT {ATTENDANCE_COLUMNS} FROM (
     SELECT * REPLACE ({EXIT_OR_NEXT_MORNING} AS clock_out)
     FROM {attendance_of(ROSTER_AT_MONTH_CLOSE)})"""
+
+
+def standing_over(roster: str, punches: str) -> str:
+    """The standing attendance if two statements took the place of the roster and the punches."""
+    return f"""
+WITH all_roster AS MATERIALIZED ({roster}), all_punches AS MATERIALIZED ({punches})
+SELECT * FROM (
+    WITH roster AS (FROM all_roster), punches AS (FROM all_punches)
+    SELECT * FROM ({STANDING_ATTENDANCE_SQL}))"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     IntegerType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 BINARY = BinaryType()
+BOOLEAN = BooleanType()
 DATE = DateType()
 INT = IntegerType()
 LONG = LongType()
@@ -43,6 +45,8 @@ FILE_LEDGER = columns(
 
 REJECTS = columns(path=STRING, kind=STRING, raw=BINARY, error=STRING, file_seq=LONG)
 
+LINE_CORRECTIONS = columns(correction_id=LONG, path=STRING, raw=BINARY, corrected=BINARY)
+
 PUNCH_ARCHIVE = columns(employee_id=LONG, work_date=DATE, clock=INT, direction=INT)
 
 PUNCHES = columns(PUNCH_ARCHIVE, file_seq=LONG)
@@ -107,6 +111,7 @@ INPUT_TABLES = {
     "landing_files": LANDING_FILES,
     "landing_lines": LANDING_LINES,
     "file_ledger": FILE_LEDGER,
+    "line_corrections": LINE_CORRECTIONS,
     "punches": PUNCHES,
     "punch_archive": PUNCH_ARCHIVE,
     "roster": ROSTER,

@@ -7,20 +7,19 @@ HDFS, an object store or a shared mount.
 from __future__ import annotations
 
 import re
+import shutil
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject, is_instance_of
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-class ListedFile(NamedTuple):
-    name: str
-    modified_at: datetime
-
-
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
@@ -45,35 +44,77 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    paths = spark._jvm.String.join("\0", _paths_of(spark, system.listStatus(location)))
+    return [path.rpartition("/")[2] for path in paths.split("\0") if path]
+
 
+def folders_with_data(spark: SparkSession, root: str, folders: Iterable[str]) -> list[str]:
+    """Those of some folders under `root` that hold anything that Spark would read."""
+    system, _ = locate(spark, root)
+    patterns = {folder: f"{literal_path(folder)}/[!_.]*" for folder in folders}
+    return [each for each, glob in patterns.items() if system.globStatus(hadoop_path(spark, glob))]
 
-def list_files(spark: SparkSession, folder: str) -> list[ListedFile]:
-    """Every file directly in a folder, including the empty and hidden ones that Spark omits."""
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and say whether it is new."""
+    system, location = locate(spark, path)
+    return system.createNewFile(location)
+
+
+def list_files(
+    spark: SparkSession, folder: str, choose: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[str, datetime]]:
+    """The name and time of chosen files in a folder, also empty and hidden ones that Spark omits.
+
+    `choose` filters a DataFrame with each name as `path`. The listing goes straight into it within
+    the JVM, so the files that aren't chosen never reach Python.
+    """
     system, location = locate(spark, folder)
-    return [
-        ListedFile(
-            status.getPath().getName(),
-            _EPOCH + timedelta(milliseconds=status.getModificationTime()),
-        )
-        for status in system.listStatus(location)
-        if status.isFile()
-    ]
-
-
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file to a new path, leaving the original in place."""
-    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    delete_source = overwrite = False
-    file_util.copy(
-        *locate(spark, source),
-        *locate(spark, target),
-        delete_source,
-        overwrite,
-        spark._jsc.hadoopConfiguration(),
+    statuses = system.listStatus(location)
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    paths = spark._jsparkSession.createDataset(_paths_of(spark, statuses), text).toDF()
+    # Coalescing a local table keeps its order, so the ids are the places in the listing.
+    names = DataFrame(paths, spark).coalesce(1).selectExpr(
+        "substring_index(value, '/', -1) AS path", "monotonically_increasing_id() AS place"
     )
+    for chosen in choose(names).toLocalIterator():
+        if (status := statuses[chosen.place]).isFile():
+            yield chosen.path, _EPOCH + timedelta(milliseconds=status.getModificationTime())
+
+
+def copy_files(spark: SparkSession, folder: str, names: Sequence[str], to: str) -> dict[str, str]:
+    """Have the executors copy files into a new folder, and give the plain name of each copy."""
+    source_uri, target_uri = arrow_uri(spark, folder), arrow_uri(spark, to)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (sources, origin), (targets, goal) = map(FileSystem.from_uri, (source_uri, target_uri))
+        targets.create_dir(goal)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            plain = uuid.uuid4().hex
+            with sources.open_input_file(f"{origin}/{name}") as source:
+                with targets.open_output_stream(f"{goal}/{plain}") as target:
+                    shutil.copyfileobj(source, target)
+            yield pa.record_batch({"name": [name], "copy": [plain]})
+
+    tasks = spark.createDataFrame(pa.table({"name": names})).repartition(len(names))
+    return dict(tasks.mapInArrow(copy, "name string, copy string").collect())
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """What Spark takes a path to mean, as a URI that Arrow can open on any executor."""
+    system, location = locate(spark, path)
+    return re.sub(r"^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def literal_path(path: str) -> str:
     """A path escaped so that Spark's readers do not take any of it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _paths_of(spark: SparkSession, statuses: JavaObject) -> JavaObject:
+    """The paths of a listing as a Java list of strings, in a few calls however long it is."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    iterators = getattr(spark._jvm, "org.apache.commons.collections4.IteratorUtils")
+    transformers = getattr(spark._jvm, "org.apache.commons.collections4.TransformerUtils")
+    to_text = transformers.stringValueTransformer()
+    return iterators.toList(iterators.transformedIterator(iterators.getIterator(paths), to_text))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from shiftbook.errors import MissingTable, SchemaMismatch
 from shiftbook.schemas import INPUT_TABLES
 from shiftbook.sources.filesystem import literal_path
+from shiftbook.sources.metadata import listed
 
 # Types that may stand in for a declared type, because they convert to it without loss.
 _NARROWER = {
@@ -19,13 +20,15 @@ _NARROWER = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, exact: bool = False) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
+    """The table `<data_dir>/<name>.parquet`: one file, or a folder of any number of them."""
     path = literal_path(f"{data_dir}/{name}.parquet")
     try:
         return scan_table(spark, INPUT_TABLES[name], exact=exact, path=path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingTable(f"{data_dir} has no table {name}") from error
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return listed(spark, [], INPUT_TABLES[name])
         raise
 
 

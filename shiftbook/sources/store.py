@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from shiftbook import schemas
+from shiftbook.schemas import ATTENDANCE, BINARY, BOOLEAN, DATE, INT, LONG, STRING, columns
 from shiftbook.sources.scratch import scratch_folder
 from shiftbook.sources.tables import FlatTable, PartitionedTable
 
@@ -15,44 +16,68 @@ class Store:
 
     Its tables are named like the input tables, so `root` can be the data folder of a report.
 
-    Files are taken in by loads. A load's `load_seq` is the first `file_seq` that the ledger has
-    not given out, and its rows lie in partitions of their own. The ledger is written last, so a
-    load that is run again has the same `load_seq` and overwrites its own remains.
+    Files are taken in by loads. A load's `load_seq` is its first `file_seq`, and all its rows carry
+    it. The ledger is written last, so a load that is run again knows and replaces its own remains.
 
     Attributes:
         roster: every roster row ever loaded, replaced issues included.
         punches: every punch ever loaded, late and unrostered ones included.
+        archive: the distinct punches of all but the open day, and those `inherited` from another
+            loader's archive.
         issues: which file issued a roster for which date.
         rejects: the lines that could not be loaded, byte for byte.
-        claims: the `file_seq` promised to each file before any of its rows were stored.
+        claims: the `file_seq` and load promised to each file before any of its rows were stored.
         ledger: the files whose load is complete.
         attendance: one row per roster row, kept current until its month closes.
         snapshots: each day as it stood when a roster file closed it.
+        changes: what each load changed in attendance, once publishing has been started.
+        migrated: another loader's attendance of the months that it left open, before any patch.
         garbled: migrated attendance rows that had an unreadable clock, as they were.
+        corrected_lines: the former rejects that were loaded after a correction.
+        reopenings, superseded: the editions of reopened months, and the rows that they replaced.
+        rollbacks, undone_roster, undone_punches: the files that were taken back, and their rows.
+        departed: the people whose erasure has begun and not yet ended.
         lookups: the code tables and delegations, by name.
+        tables: all of the above.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        def by_load(name: str, schema: StructType, *leading: str) -> PartitionedTable:
-            with_load = schemas.columns(schema, load_seq=schemas.LONG)
-            return PartitionedTable(spark, root, name, with_load, [*leading, "load_seq"])
+        def split(name: str, base: StructType, *by: str, **more: DataType) -> PartitionedTable:
+            table = PartitionedTable(spark, root, name, columns(base, **more), by or ["work_date"])
+            self.tables.append(table)
+            return table
+
+        def flat(name: str, base: StructType | None = None, **more: DataType) -> FlatTable:
+            table = FlatTable(spark, root, name, columns(base, **more))
+            self.tables.append(table)
+            return table
 
         self.spark = spark
         self.root = root
-        self.roster = by_load("roster", schemas.ROSTER, "work_date")
-        self.punches = by_load("punches", schemas.PUNCHES, "work_date")
-        self.issues = by_load("issues", schemas.ROSTER_ISSUES)
-        self.rejects = by_load("rejects", schemas.REJECTS)
-        self.claims = FlatTable(spark, root, "claims", schemas.NUMBERED_FILES)
-        self.ledger = FlatTable(spark, root, "file_ledger", schemas.FILE_LEDGER)
-        self.attendance = PartitionedTable(spark, root, "stored_attendance", schemas.ATTENDANCE)
-        self.snapshots = PartitionedTable(
-            spark, root, "snapshots", schemas.SNAPSHOTS, ["closed_by_file_seq"]
+        self.tables: list[PartitionedTable | FlatTable] = []
+        self.roster = split("roster", schemas.ROSTER, load_seq=LONG)
+        self.punches = split("punches", schemas.PUNCHES, load_seq=LONG)
+        self.archive = split("punch_archive", schemas.PUNCH_ARCHIVE, inherited=BOOLEAN)
+        self.issues = split("issues", schemas.ROSTER_ISSUES, "load_seq", load_seq=LONG)
+        self.rejects = split("rejects", schemas.REJECTS, "load_seq", load_seq=LONG)
+        self.claims = flat("claims", schemas.NUMBERED_FILES, load_seq=LONG)
+        self.ledger = flat("file_ledger", schemas.FILE_LEDGER)
+        self.attendance = split("stored_attendance", ATTENDANCE)
+        self.snapshots = split("snapshots", schemas.SNAPSHOTS, "closed_by_file_seq")
+        self.changes = split("changes", ATTENDANCE, "load_seq", change=STRING, load_seq=LONG)
+        self.migrated = split("migrated", ATTENDANCE)
+        self.garbled = split("garbled", ATTENDANCE)
+        self.corrected_lines = split(
+            "corrected_lines", self.rejects.schema, "batch", corrected=BINARY, batch=LONG
         )
-        self.garbled = PartitionedTable(spark, root, "garbled", schemas.ATTENDANCE)
+        self.reopenings = flat("reopenings", month=DATE, edition=INT, cutoff=LONG, finished=BOOLEAN)
+        self.superseded = split("superseded", ATTENDANCE, "work_date", "edition", edition=INT)
+        self.rollbacks = flat("rollbacks", file_seq=LONG, finished=BOOLEAN)
+        self.undone_roster = split("undone_roster", schemas.ROSTER, "file_seq", "work_date")
+        self.undone_punches = split("undone_punches", schemas.PUNCHES, "file_seq", "work_date")
+        self.departed = flat("departed", employee_id=LONG, last_seen=DATE)
         self.lookups = {
-            name: FlatTable(spark, root, name, schemas.INPUT_TABLES[name])
-            for name in schemas.LOOKUP_TABLES
+            name: flat(name, schemas.INPUT_TABLES[name]) for name in schemas.LOOKUP_TABLES
         }
 
     @classmethod

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftbook.schemas import DATE
-from shiftbook.sources.filesystem import child_names, exists, literal_path
-from shiftbook.sources.metadata import listed
+from shiftbook.schemas import DATE, LONG, columns
+from shiftbook.sources.filesystem import child_names, exists, folders_with_data, literal_path
+from shiftbook.sources.metadata import fetch, listed
 from shiftbook.sources.scratch import scratch_folder
 
 Partition = date | int
@@ -53,22 +53,26 @@ class PartitionedTable:
         partition_by: Sequence[str] = ("work_date",),
     ):
         self.spark = spark
+        self.name = name
         self.path = f"{root}/{name}.parquet"
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._key = partition_by[0]
+        self._parse = date.fromisoformat if schema[self._key].dataType == DATE else int
 
     def partitions(self) -> set[Partition]:
         """The partitions ever written, emptied ones included. No data is read."""
-        column = self.partition_by[0]
-        parse = date.fromisoformat if self.schema[column].dataType == DATE else int
         folders = (name.partition("=") for name in child_names(self.spark, self.path))
-        return {parse(value) for name, _, value in folders if name == column}
+        return {self._parse(value) for name, _, value in folders if name == self._key}
+
+    def filled(self, among: Iterable[Partition] | None = None) -> set[Partition]:
+        """The partitions, of all or `among` some, that hold any rows. No data is read."""
+        folders = {self._folder(partition): partition for partition in self._present(among)}
+        return {folders[folder] for folder in folders_with_data(self.spark, self.path, folders)}
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table as it is now, or just some partitions, without listing the others' files."""
-        present = self.partitions()
-        wanted = present if partitions is None else present.intersection(partitions)
-        if not wanted:
+        if not (wanted := self._present(partitions)):
             return listed(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         folders = [literal_path(self._folder(partition)) for partition in sorted(wanted)]
@@ -76,43 +80,69 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows to whatever the table holds."""
-        return self._write(rows, "append", F.lit(0))
+        return self._write(self._balance(rows), "append")
 
     def replace(
-        self, rows: DataFrame, covering: Iterable[Partition] = (), tally: Column | None = None
+        self,
+        rows: DataFrame,
+        covering: Iterable[Partition] = (),
+        tally: Column | None = None,
+        arranged: bool = False,
     ) -> Written:
         """Make `rows` the whole content of the partitions that they fall in.
 
-        Partitions in `covering` that get no row are emptied. All others are left untouched.
+        Partitions in `covering` that get no row are emptied. All others are left untouched. Rows
+        that are already `arranged` in tasks give a file for each task and partition.
         """
-        written = self._write(rows, "overwrite", F.lit(0) if tally is None else tally)
+        written = self._write(rows if arranged else self._balance(rows), "overwrite", tally)
         if left_empty := set(covering) - written.partitions:
             self.truncate(left_empty)
         return written
 
+    def delete(
+        self, condition: Column, within: Iterable[Partition] | None = None
+    ) -> set[Partition]:
+        """Delete the rows that meet a condition. Only their partitions, returned, are rewritten."""
+        if affected := self.partitions_of(self.read(within).where(condition)):
+            self.replace(self.read(affected).where(~condition.eqNullSafe(True)), affected)
+        return affected
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that some rows fall in."""
+        return {partition for (partition,) in fetch(rows.select(self._key).distinct())}
+
     def truncate(self, partitions: Iterable[Partition]) -> None:
-        """Rewrite partitions with no rows."""
-        for partition in sorted(self.partitions().intersection(partitions)):
-            nothing = listed(self.spark, [], self.schema).drop(self.partition_by[0])
-            nothing.write.parquet(self._folder(partition), "overwrite", self.partition_by[1:])
+        """Rewrite partitions with no rows. A partitioned write of none leaves no data file."""
+        for partition in sorted(self.filled(partitions)):
+            nothing = listed(self.spark, [], self.schema)
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self._folder(partition), "overwrite", self.partition_by)
+
+    def _present(self, partitions: Iterable[Partition] | None) -> set[Partition]:
+        return self.partitions() if partitions is None else self.partitions() & set(partitions)
 
     def _folder(self, partition: Partition) -> str:
-        return f"{self.path}/{self.partition_by[0]}={partition}"
+        return f"{self.path}/{self._key}={partition}"
 
-    def _write(self, rows: DataFrame, mode: str, tally: Column) -> Written:
-        # Rebalancing splits a large partition over many tasks and packs small ones together.
-        # Counting comes after it, in the final stage, where a retried task is counted once.
+    def _balance(self, rows: DataFrame) -> DataFrame:
+        """Split a large partition over many tasks, and pack small ones together."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _write(self, rows: DataFrame, mode: str, tally: Column | None = None) -> Written:
+        # Counting is in the final stage, where a retried task is counted once. Dates are observed
+        # as text, or old ones would come back through the Julian calendar.
         counts = Observation()
-        counted = rows.hint("rebalance", *self.partition_by).observe(
+        counted = rows.observe(
             counts,
             F.count("*").alias("rows"),
-            F.collect_set(self.partition_by[0]).alias("partitions"),
-            F.sum(tally).alias("tally"),
+            F.collect_set(self._key).cast("array<string>").alias("partitions"),
+            F.sum(F.lit(0) if tally is None else tally).alias("tally"),
         )
         writer = counted.to(self.schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode, self.partition_by)
         seen = counts.get
-        return Written(seen["rows"], frozenset(seen["partitions"]), seen["tally"] or 0)
+        partitions = frozenset(map(self._parse, seen["partitions"]))
+        return Written(seen["rows"], partitions, seen["tally"] or 0)
 
 
 class FlatTable:
@@ -124,6 +154,7 @@ class FlatTable:
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType):
         self.spark = spark
+        self.name = name
         self.path = f"{root}/{name}.parquet"
         self.schema = schema
         self._folder = f"{self.path}/part=all"
@@ -153,6 +184,42 @@ class FlatTable:
         listed(self.spark, [], self.schema).write.parquet(self._folder, "overwrite")
 
 
+class KeyedTable:
+    """The latest row for each key, kept by numbered batches that write only what they change.
+
+    Batches take turns in a ring of `slots` partitions, and reading picks each key's newest row. The
+    batch whose turn is slot 0 stores the whole table there, which frees all other slots.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        schema: StructType,
+        key: str,
+        slots: int = 32,
+    ):
+        with_batch = columns(schema, batch_id=LONG, slot=LONG)
+        self._ring = PartitionedTable(spark, root, name, with_batch, ["slot"])
+        self._names, self._key, self._slots = schema.names, key, slots
+
+    def read(self) -> DataFrame:
+        return self._newest(self._ring.read())
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch with each key once. Batches count from 0, and the last may be repeated."""
+        slot = batch_id % self._slots
+        place = {"batch_id": F.lit(batch_id), "slot": F.lit(slot)}
+        if slot == 0:
+            rows = self._newest(self._ring.read().unionByName(rows.withColumns(place)))
+        self._ring.replace(rows.withColumns(place))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self._names), "batch_id").alias("row")
+        return versions.groupBy(self._key).agg(newest).select("row.*")
+
+
 def scratch_table(
     spark: SparkSession,
     name: str,

@@ -36,17 +36,17 @@ def read_feed(
 
 def start_batches(
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[DataFrame, int], None],
     progress: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Pass each batch to a function, resuming from the `progress` folder.
+    """Pass each batch and its number to a function, resuming from the `progress` folder.
 
     The query ends when it has caught up, unless it is to look again `every` so often ('1 minute').
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+        stream.writeStream.foreachBatch(apply_batch)
         .outputMode("update")
         .option("checkpointLocation", progress)
         .trigger(**trigger)
@@ -82,7 +82,7 @@ class StreamJob(ABC):
         """The part of the work that is done on the stream itself."""
 
     @abstractmethod
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of the prepared stream into the job's tables."""
 
     @abstractmethod

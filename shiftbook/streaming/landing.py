@@ -43,7 +43,7 @@ def watch_landing_folder(
     the store's own afresh.
     """
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         [(newest,)] = fetch(batch.agg(F.max("modificationTime").alias("newest")))
         if newest:
             load_landing_folder(landing, store, clock(), lookups, site, up_to=newest)

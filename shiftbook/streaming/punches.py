@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftbook.codes import ENTRY, EXIT
 from shiftbook.functions.clocks import MINUTES_PER_DAY, minute_timestamp
 from shiftbook.operators.clocking import set_clocks
-from shiftbook.operators.merging import insert_missing, restate_days, upsert
+from shiftbook.operators.merging import insert_missing, restate_days
 from shiftbook.operators.periods import on_days, with_neighbours
 from shiftbook.operators.punches import day_clocks, is_entry, is_exit, is_usable
 from shiftbook.operators.runs import merge_runs
@@ -24,7 +24,7 @@ from shiftbook.operators.swipes import (
 )
 from shiftbook.schemas import DATE, EMPLOYEE_DAY, INT, LONG, columns
 from shiftbook.sources.metadata import distinct_days
-from shiftbook.sources.tables import FlatTable, PartitionedTable
+from shiftbook.sources.tables import FlatTable, KeyedTable, PartitionedTable
 from shiftbook.streaming.jobs import StreamJob
 
 _DAY_CLOCKS = columns(
@@ -47,7 +47,7 @@ class ClockTimes(StreamJob):
     def prepare(self, punches: DataFrame) -> DataFrame:
         return punches.where(is_usable())
 
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stored day is as good as the two punches that won it, so they compete with the batch.
         winners = F.array(
             *(
@@ -73,7 +73,7 @@ class OnSiteBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.latest = FlatTable(spark, root, "latest_swipes", _LATEST_SWIPES)
+        self.latest = KeyedTable(spark, root, "latest_swipes", _LATEST_SWIPES, "employee_id")
 
     def prepare(self, punches: DataFrame) -> DataFrame:
         entry_last_within_minute = F.col("minute") * 2 + is_entry().cast("int")
@@ -86,8 +86,8 @@ class OnSiteBoard(StreamJob):
             )
         )
 
-    def apply_batch(self, batch: DataFrame) -> None:
-        upsert(self.latest, batch, ["employee_id"])
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.latest.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         latest = self.latest.read()
@@ -110,7 +110,7 @@ class SwipeJob(StreamJob):
     def prepare(self, punches: DataFrame) -> DataFrame:
         return timed_punches(punches)
 
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if days := insert_missing(self.swipes, batch):
             self.restate(days)
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from shiftbook.codes import ENTRY, NO_ABSENCE
 from shiftbook.operators.joins import growing
 from shiftbook.operators.lookups import join_listed
-from shiftbook.operators.merging import insert_missing, restate_days, upsert
+from shiftbook.operators.merging import insert_missing, restate_days
 from shiftbook.operators.punches import filter_direction
 from shiftbook.operators.roster import current_roster, scheduled_off
 from shiftbook.schemas import DATE, EMPLOYEE_DAY, INT, LONG, STRING, columns
 from shiftbook.session import side_by_side
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.metadata import distinct_days
-from shiftbook.sources.tables import FlatTable, PartitionedTable
+from shiftbook.sources.tables import FlatTable, KeyedTable, PartitionedTable
 from shiftbook.streaming.jobs import StreamJob
 
 _EMPLOYEES = columns(
@@ -43,7 +43,7 @@ class EmployeeMaster(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.employees = FlatTable(spark, root, "employees", _EMPLOYEES)
+        self.employees = KeyedTable(spark, root, "employees", _EMPLOYEES, "employee_id")
 
     def prepare(self, roster: DataFrame) -> DataFrame:
         details = ("cost_centre", "plant", "worker_type", "full_name")
@@ -54,8 +54,8 @@ class EmployeeMaster(StreamJob):
             newest["work_date"].alias("last_listed"),
         )
 
-    def apply_batch(self, batch: DataFrame) -> None:
-        upsert(self.employees, batch, ["employee_id"])
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.employees.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.employees.read()
@@ -92,7 +92,7 @@ class ShiftTurnout(StreamJob):
         arrivals = entries.select(*EMPLOYEE_DAY, F.lit(False).alias("is_listing"))
         return listings.unionByName(arrivals, allowMissingColumns=True)
 
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         listed_days, arrival_days = side_by_side(
             self.spark,
             lambda: self._keep_latest_issues(batch.where("is_listing").drop("is_listing")),

@@ -46,6 +46,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "file_ledger": ledger,
         "landing_files": files,
         "landing_lines": lines,
+        "line_corrections": _corrections(random, lines),
     }
 
 
@@ -177,6 +178,16 @@ def _landing(random: Random) -> tuple[list[dict], list[dict]]:
     return files, lines
 
 
+def _corrections(random: Random, lines: list[dict]) -> list[dict]:
+    """Lines, bad or not, typed in again as nothing or as any line, mostly one of the same file."""
+    corrections = []
+    for number, line in enumerate(random.choices(lines, k=2 * len(lines))):
+        alike = random.choices([each["raw"] for each in lines if each["path"] == line["path"]], k=4)
+        corrected = random.choice([*alike, None, random.choice(lines)["raw"]])
+        corrections.append(line | {"correction_id": number, "corrected": corrected})
+    return corrections
+
+
 def _damaged(random: Random, line: bytes) -> bytes:
     """One line in four, cut short or with a byte overwritten on purpose."""
     if not line or random.random() < 0.75:

@@ -1,5 +1,6 @@
 """Input checks, stored tables and scratch space."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from shiftbook.schemas import PUNCHES
 from shiftbook.sources.inputs import conform, scan_table
 from shiftbook.sources.metadata import fetch
 from shiftbook.sources.scratch import scratch_folder
-from shiftbook.sources.tables import FlatTable, PartitionedTable
+from shiftbook.sources.tables import FlatTable, KeyedTable, PartitionedTable
 from tests.comparing import assert_rows, bag, data_files, rewritten_partitions, spark_settings
 from tests.made_up import DAY, day, entry, frame
 
@@ -66,6 +67,20 @@ def test_covered_partitions_without_rows_are_emptied(table):
     table.replace(table.read([DAY]), covering=[DAY, day(1), day(9)])
     assert_rows(table.read().select("clock"), [(600,), (602,)])
     assert table.read([day(1), day(9)]).isEmpty()
+    assert table.filled() == {DAY, day(2)}
+
+
+def test_dates_that_the_old_calendar_skipped_are_reported_as_they_are(spark, table):
+    skipped = date(1582, 10, 10)
+    assert table.append(frame(spark, "punches", [entry(600, 1, skipped)])).partitions == {skipped}
+    assert table.read([skipped]).count() == 1
+
+
+def test_a_keyed_table_keeps_the_latest_rows_as_its_slots_are_reused(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "latest", PUNCHES, "employee_id", slots=2)
+    for batch_id, staff in [(0, [1, 2]), (1, [2, 3]), (2, [4]), (2, [4]), (3, [1])]:
+        keyed.upsert(frame(spark, "punches", [entry(batch_id, each) for each in staff]), batch_id)
+    assert_rows(keyed.read().select("employee_id", "clock"), [(1, 3), (2, 1), (3, 1), (4, 2)])
 
 
 def test_a_failed_replace_leaves_the_table_as_it_was(table):

@@ -57,13 +57,24 @@ def test_each_roster_file_takes_one_snapshot_once(spark, store, reissued_day):
         snapshots.select("employee_id", "clock_in", "closed_by_file_seq"),
         [(1, None, 3), (2, None, 5)],
     )
-    before = data_files(store.snapshots.path)
+    before = data_files(store.root)
     close_day(spark, reissued_day, store=store)
-    assert data_files(store.snapshots.path) == before
+    assert data_files(store.root) == before
     current = store.attendance.read().select("employee_id", "clock_in")
     assert_rows(current, [(2, "06:00"), (2, None)])
 
 
+def test_closing_a_day_leaves_the_labels_of_a_closed_month(spark, store, tmp_path):
+    roster = [rostered(1, day(offset), offset) for offset in range(4, 8)]
+    close_day(spark, write_tables(tmp_path / "first", roster=roster[:-1]), store=store)
+    renamed = [{"cost_centre": "100001", "area": "RENAMED"}]
+    close_day(spark, write_tables(tmp_path / "second", roster=roster, areas=renamed), store=store)
+    assert_rows(
+        store.attendance.read().select("work_date", "area"),
+        [(SEP_30, "ASSEMBLY"), (OCT_1, "ASSEMBLY"), (OCT_2, "RENAMED"), (day(7), "RENAMED")],
+    )
+
+
 def test_a_doubled_day_is_not_closed(spark, store, reissued_day):
     history = History.of_tables(spark, reissued_day)
     rebuild_days(store, history, [DAY])

@@ -18,8 +18,8 @@ from shiftbook.streaming.punches import (
     RepeatSwipes,
 )
 from shiftbook.streaming.rosters import EmployeeMaster, ShiftTurnout
-from tests.comparing import assert_rows
-from tests.made_up import CODE_TABLES, DAY, arrow_table, day, entry, leave, lookups
+from tests.comparing import assert_rows, data_files
+from tests.made_up import CODE_TABLES, DAY, arrow_table, day, entry, leave, lookups, rostered
 
 SIXTEEN_HOURS = timedelta(hours=16)
 
@@ -147,8 +147,8 @@ def test_result_survives_disorder_restarts_and_a_replay(spark, tmp_path, awkward
         {name: awkward[name][start::3] for name in job_class.feeds} for start in range(3)
     )
 
-    def apply_then_stop(batch):
-        reopen().apply_batch(batch)
+    def apply_then_stop(*batch):
+        reopen().apply_batch(*batch)
         raise InterruptedError("stopped before the batch was recorded")
 
     deliver(reopen(), **first)
@@ -182,3 +182,13 @@ def test_a_batch_without_a_usable_punch_is_harmless(spark, tmp_path):
     for job_class in (ClockTimes, OnSiteBoard, MissingExits):
         job = job_class(spark, str(tmp_path / job_class.__name__))
         assert deliver(job, punches=[entry(2460)]).result().isEmpty()
+
+
+@pytest.mark.parametrize("job_class", [OnSiteBoard, EmployeeMaster])
+def test_a_batch_of_one_row_writes_one_row(spark, tmp_path, job_class):
+    job, staff = job_class(spark, str(tmp_path / "job")), range(500)
+    deliver(job, punches=[entry(600, n) for n in staff], roster=[rostered(n) for n in staff])
+    before = data_files(job.root)
+    deliver(job, punches=[leave(1400, 7)], roster=[rostered(7, day(1))])
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(job.root) - before) == 1
+    assert job.result().count() == 500
