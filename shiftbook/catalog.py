@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from shiftbook.models import absence_risk, anomalies, exits, headcount, patterns, waves
-from shiftbook.plans import closing, daily, loading, maintenance, updating
+from shiftbook.plans import (
+    closing,
+    daily,
+    housekeeping,
+    loading,
+    maintenance,
+    revising,
+    takeover,
+    updating,
+)
 from shiftbook.reports import (
     absence,
     file_audits,
@@ -43,6 +52,13 @@ _BATCH_JOBS = (
     maintenance.delete_stored_day,
     maintenance.migrate_stored_attendance,
     maintenance.relabel_stored_attendance,
+    takeover.continue_migrated_store,
+    loading.publish_attendance_changes,
+    revising.reload_corrected_lines,
+    revising.reopen_closed_month,
+    revising.roll_back_loaded_files,
+    housekeeping.compact_closed_months,
+    housekeeping.erase_departed_employees,
     staffing.daily_area_headcount,
     staffing.plant_peak_occupancy,
     staffing.employee_assignment_history,

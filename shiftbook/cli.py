@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbook.catalog import BATCH_JOBS, STREAM_JOBS
 from shiftbook.errors import ShiftbookError
 from shiftbook.operators.lookups import Lookups, read_code_table
-from shiftbook.plans import loading, maintenance
+from shiftbook.plans import housekeeping, loading, maintenance, publishing, revising, takeover
 from shiftbook.plans.updating import History, rebuild_days
 from shiftbook.schemas import LOOKUP_TABLES
 from shiftbook.session import build_session
@@ -87,8 +87,8 @@ def load(spark: SparkSession, arguments: Namespace) -> None:
         watch = watch_landing_folder(landing, store, _now, site=arguments.site, every=every)
         watch.awaitTermination()
     else:
-        arrival = loading.load_landing_folder(landing, store, _now(), site=arguments.site)
-        print(f"loaded {arrival.roster.rows} roster rows and {arrival.punches.rows} punches")
+        for arrival in loading.load_landing_folder(landing, store, _now(), site=arguments.site):
+            print(f"loaded {arrival.roster.rows} roster rows and {arrival.punches.rows} punches")
 
 
 def lookups(spark: SparkSession, arguments: Namespace) -> None:
@@ -104,9 +104,10 @@ def adopt(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def migrate(spark: SparkSession, arguments: Namespace) -> None:
-    """Clean another loader's stored attendance and copy it into a store."""
-    source = read_input(spark, arguments.data, "stored_attendance", exact=True)
-    _report(maintenance.migrate(source, Store(spark, arguments.store)))
+    """Take another loader's attendance and punch archive into a store, for loads to carry on."""
+    stored = read_input(spark, arguments.data, "stored_attendance", exact=True)
+    archive = read_input(spark, arguments.data, "punch_archive")
+    _report(takeover.take_over(Store(spark, arguments.store), stored, archive, site=arguments.site))
 
 
 def repair(spark: SparkSession, arguments: Namespace) -> None:
@@ -122,6 +123,7 @@ def relabel(spark: SparkSession, arguments: Namespace) -> None:
     changes = maintenance.relabel_table(
         store.attendance, codes.areas, codes.absence_codes, arguments.site
     )
+    maintenance.relabel_table(store.migrated, codes.areas, codes.absence_codes, arguments.site)
     print(f"relabelled {changes.count()} rows")
 
 
@@ -137,6 +139,41 @@ def withdraw(spark: SparkSession, arguments: Namespace) -> None:
     maintenance.delete_by_date(attendance, arguments.comparison, arguments.day)
 
 
+def publish(spark: SparkSession, arguments: Namespace) -> None:
+    """From now on, note in a store's changes table what each load changes in attendance."""
+    publishing.start_publishing(Store(spark, arguments.store))
+
+
+def correct(spark: SparkSession, arguments: Namespace) -> None:
+    """Load those of a store's rejected lines that a table of line corrections has mended."""
+    store = Store(spark, arguments.store)
+    corrections = read_input(spark, arguments.data, "line_corrections")
+    _deliver(revising.reload_rejects(store, corrections, site=arguments.site), arguments.out)
+
+
+def reopen(spark: SparkSession, arguments: Namespace) -> None:
+    """Take what came late into the closed month of a date, and keep its earlier edition."""
+    store = Store(spark, arguments.store)
+    _report(revising.reopen_month(store, arguments.day, site=arguments.site))
+
+
+def rollback(spark: SparkSession, arguments: Namespace) -> None:
+    """Undo files that were loaded by mistake, given by their numbers in the ledger."""
+    _report(revising.roll_back(Store(spark, arguments.store), arguments.files, site=arguments.site))
+
+
+def compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the small roster and punch files of a store's closed months."""
+    store = Store(spark, arguments.store)
+    _deliver(housekeeping.compact_store(store, arguments.file_rows), arguments.out)
+
+
+def erase(spark: SparkSession, arguments: Namespace) -> None:
+    """Remove for good, from all of a store's tables, those not seen for over so many days."""
+    store = Store(spark, arguments.store)
+    _deliver(housekeeping.erase_departed(store, arguments.retention_days), arguments.out)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shiftbook", description="Time and attendance on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -169,7 +206,17 @@ def _parser() -> ArgumentParser:
     command(load, "landing", "store").add_argument("--every", **every)
     for action in (lookups, adopt, migrate, repair):
         command(action, "data", "store")
-    command(relabel, "store")
+    for action in (relabel, publish):
+        command(action, "store")
+    command(correct, "data", "store").add_argument("--out", **out)
+    command(reopen, "store").add_argument("day", type=date.fromisoformat)
+    command(rollback, "store").add_argument("files", type=int, nargs="+", metavar="FILE_SEQ")
+    compacting = command(compact, "store")
+    compacting.add_argument("--file-rows", type=int, default=housekeeping.FILE_ROWS)
+    compacting.add_argument("--out", **out)
+    erasing = command(erase, "store")
+    erasing.add_argument("retention_days", type=int)
+    erasing.add_argument("--out", **out)
     command(rebuild, "store").add_argument("days", type=date.fromisoformat, nargs="+")
     withdrawing = command(withdraw, "store")
     withdrawing.add_argument("day", type=date.fromisoformat)
