@@ -9,6 +9,9 @@ table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook.llm import jobs
@@ -17,6 +20,7 @@ from shiftbook.llm.minhash import find_near_duplicates, keep_representatives
 from shiftbook.llm.mixing import apply_mixture, plan_mixture
 from shiftbook.llm.tables import drop_documents, read_table
 from shiftbook.llm.toxicity import score_toxicity
+from shiftbook.session import build_session
 from shiftbook.sources.scratch import materialize
 
 
@@ -44,9 +48,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return apply_mixture(docs, plan)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the documents as token files, and list where each one lies and its checksum."""
-    return jobs.export_token_ids(docs)
+    return jobs.export_token_ids(docs, folder)
 
 
 STAGES = [
@@ -58,9 +64,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each one's result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each one's result is written as Parquet and read again.
+
+    The token files go to `token_folder`, by default a new scratch folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *choosing, (last_name, last_stage) = STAGES
+    for name, stage in choosing:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return materialize(last_stage(spark, docs, sf_dir, token_folder), last_name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="a folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="a new folder for the token files")
+    parser.add_argument("--cores", type=int, help="run on this machine, with so many threads")
+    arguments = parser.parse_args(argv)
+    written = run(build_session(arguments.cores), arguments.data, arguments.out)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
