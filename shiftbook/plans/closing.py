@@ -57,11 +57,15 @@ def settle_arrival(store: Store, history: History, arrival: Arrival) -> None:
         closed = close_days(store, history, closings)
         log.info("rebuilt %d dates, closed %d", len(rebuilt.partitions), len(closed.partitions))
 
-    side_by_side(
-        store.spark,
-        rebuild_and_close,
-        lambda: restate_archive(store, punched.union(edition_days(closings)), open_day),
-    )
+    def archive() -> None:
+        restate_archive(store, punched.union(edition_days(closings)), open_day)
+
+    if store.migrated.partitions():
+        # Migrated days are patched from the archive, which must not change under them.
+        rebuild_and_close()
+        archive()
+    else:
+        side_by_side(store.spark, rebuild_and_close, archive)
 
 
 def close_days(store: Store, history: History, closings: Sequence[Edition]) -> Written:

@@ -142,7 +142,9 @@ def test_an_employee_with_very_many_swaps_is_judged_by_several_tasks(spark, tmp_
     swaps = [delegated(1, "ZAMIANA ZMIAN", valid_to=day(n), swap_shift=1) for n in range(4000)]
     swaps += [swaps[-1] | {"valid_from": day(-1), "swap_shift": 2}]
     data_dir = write_tables(tmp_path, delegations=swaps, punches=[entry(600)])
-    with spark_settings(spark, SMALL_TASKS):
+    # Spark splits a partition by the tasks that wrote it, so there must be several of those.
+    many_writers = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, SMALL_TASKS | many_writers):
         judged = job(spark, data_dir)
         assert judged.toArrow().num_rows == 4000 + (job is lending.swap_compliance)
         assert "SortMergeJoin(skew=true)" in explain(judged, "simple")
