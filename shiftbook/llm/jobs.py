@@ -43,7 +43,7 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, with a fifth of the labels held out to judge it by."""
+    """Score every document for toxicity, with a fifth of the labels held out for testing."""
     held_out = _in_fold(0, of=5)
     labels = read_labels(spark, data_dir, "toxic").where(~held_out)
     nearest = F.get("evidence", 0)
@@ -67,7 +67,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for quality, with a third of the labels held out to judge it by."""
+    """Score every document for quality, with a third of the labels held out for testing."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     model = fit_quality(docs, read_labels(spark, data_dir, "quality").where(~held_out))
     return score_quality(docs, model).select(*_decision(held_out))
@@ -110,10 +110,10 @@ def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 
 def fit_languages(spark: SparkSession, data_dir: str) -> DomainModel:
-    """Learn languages from the documents that were labelled, whose `lang` someone has seen."""
+    """Learn to tell languages from the `lang` of the documents that the `labels` table covers."""
     docs = read_table(spark, data_dir, "documents")
-    reviewed = read_table(spark, data_dir, "labels").select("doc_id")
-    languages = docs.selectExpr("doc_id", "lang AS label").join(reviewed, "doc_id", "left_semi")
+    labelled = read_table(spark, data_dir, "labels").select("doc_id")
+    languages = docs.selectExpr("doc_id", "lang AS label").join(labelled, "doc_id", "left_semi")
     return fit_domains(docs, languages)
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from shiftbook.llm.arrays import count_in_rows, from_lists, owners, row_sums, to_lists
 from shiftbook.llm.blockmax import BlockMaxIndex
 from shiftbook.llm.calibration import fit_sigmoid, sigmoid
+from shiftbook.llm.shingles import sketch
 from shiftbook.llm.tables import join_side, sample_labels, texts_of
-from shiftbook.llm.words import ALPHANUMERIC, Words, fold, ngram_hashes, text_portions
+from shiftbook.llm.words import ALPHANUMERIC, Words, fold, text_portions
 from shiftbook.sources.scratch import materialize, materialize_counting
 
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()}))
@@ -32,6 +33,9 @@ _SCORES = (
 
 # Added to each distance, so that an equal example has a large but finite vote.
 _NEAR = 0.1
+# A standing vote for innocence, so that a few remote examples can't convict a text.
+_DOUBT = 1.0
+_FAMILY_KEYS = 8
 
 
 def score_toxicity(
@@ -48,7 +52,7 @@ def score_toxicity(
     `labels` give `doc_id`s of `labelled_docs`, by default `docs`, a `label` of 1 for toxic or 0. At
     most `max_examples` of them are drawn; they choose up to `max_terms` terms and make the index
     that goes to the executors. Document frequencies are counted over all of `docs`. The nearest
-    `neighbours` examples, and all tied with them, vote by inverse distance, and the vote is
+    `neighbours` examples, and all tied with them, vote by cosine over distance; the vote is
     calibrated on the examples, each left out of its own. `evidence` is the `shown` nearest.
 
     A score depends only on the whole text. Null and empty texts score like any other without such
@@ -125,23 +129,21 @@ def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
 
 def _one_of_each_family(texts: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The labelled texts, less those with the label and minhash of another.
+    """The labelled texts, less those that share their label and a MinHash key with an earlier one.
 
     Otherwise every rare word of a much-copied toxic text would look toxic.
     """
-
-    def name_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_portions(batches):
-            words = Words(batch["text"], ALPHANUMERIC)
-            shingles, bounds = ngram_hashes(words.hashes(), words.bounds, 5, keep_short=True)
-            families, filled = np.zeros(len(batch), np.int64), np.flatnonzero(np.diff(bounds))
-            families[filled] = np.minimum.reduceat(shingles.view(np.int64), bounds[filled])
-            yield batch.select(["doc_id", "label"]).append_column("family", pa.array(families))
-
-    labelled = texts.join(drawn, "doc_id").withColumn("label", F.expr("int(double(label) > 0)"))
-    families = labelled.mapInArrow(name_families, "doc_id long, label int, family long")
-    heads = families.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
-    return texts.join(join_side(heads.select("doc_id", "label").distinct(), "heads"), "doc_id")
+    sketches = sketch(texts.join(drawn, "doc_id", "left_semi"), 5, _FAMILY_KEYS, hashes_per_half=2)
+    first_under_all_keys = (
+        sketches.join(drawn, "doc_id")
+        .selectExpr("doc_id", "int(double(label) > 0) AS label", "explode(halves) AS key")
+        .groupBy("key", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id", "label")
+        .count()
+        .where(F.col("count") >= _FAMILY_KEYS)
+    )
+    return texts.join(join_side(first_under_all_keys.drop("count"), "examples"), "doc_id")
 
 
 def _count_terms(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
@@ -179,10 +181,9 @@ class _Jury:
                 continue
             query = terms[start:stop], weights[start:stop]
             found, cosines = self._index.nearest(*query, self._neighbours, barred[row])
-            if len(found):
-                distances = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-                votes[row] = np.average(self.labels[found], weights=1 / (distances + _NEAR))
-                evidence[row] = [*zip(self.doc_ids[found[:shown]], self.labels[found], cosines)]
+            says = cosines / (np.sqrt(np.maximum(2 - 2 * cosines, 0)) + _NEAR)
+            votes[row] = says @ self.labels[found] / (says.sum() + _DOUBT)
+            evidence[row] = [*zip(self.doc_ids[found[:shown]], self.labels[found], cosines)]
         return votes, evidence
 
     def leave_one_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
