@@ -7,7 +7,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shiftbook.llm.arrays import from_lists, matrix_to_lists, owners
 
@@ -37,26 +38,33 @@ def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.nd
     return nearest
 
 
-def fit_centres(sample: DataFrame, cells: int, rounds: int, max_cosine: float) -> np.ndarray:
+def fit_centres(sample: DataFrame, cells: int, iterations: int, max_cosine: float) -> np.ndarray:
     """Unit centres for the `embedding`s of a stored sample, seeded by those of smallest `draw`.
 
-    In each round every task adds up its vectors by nearest centre, and only those sums come back.
+    Each time, every task adds up its vectors by nearest centre, and one sum per cell comes back.
     A centre that comes within `max_cosine` of another is dropped, or a large family of copies would
     draw many centres and be torn apart among them.
     """
     seeds = sample.orderBy("draw").limit(cells).toArrow()["embedding"]
     width = int(np.quantile(np.diff(from_lists(seeds)[1]), 0.5, method="lower"))
     centres = _thin_out(unit_rows(seeds, width).astype(np.float32), max_cosine)
-    for _ in range(rounds):
+    for _ in range(iterations):
         step = partial(_sum_by_cell, centres=centres)
-        parts = sample.mapInArrow(step, "cell long, sum array<double>").toArrow()
+        parts = sample.mapInArrow(step, "cell long, sum array<double>").groupBy("cell")
+        zero = F.array_repeat(F.lit(0.0), width)
+        total = F.aggregate(F.collect_list("sum"), zero, lambda a, b: F.zip_with(a, b, _plus))
+        totals = parts.agg(total.alias("sum")).toArrow()
         sums = np.zeros(centres.shape)
-        np.add.at(sums, parts["cell"].to_numpy(), from_lists(parts["sum"])[0].reshape(-1, width))
+        sums[totals["cell"].to_numpy()] = from_lists(totals["sum"])[0].reshape(-1, width)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = _thin_out(np.divide(sums, lengths, out=centres, where=lengths > 0), max_cosine)
     return centres
 
 
+def _plus(a: Column, b: Column) -> Column:
+    return a + b
+
+
 def _thin_out(centres: np.ndarray, max_cosine: float) -> np.ndarray:
     kept = np.ones(len(centres), bool)
     for place, centre in enumerate(centres):

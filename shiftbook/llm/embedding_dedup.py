@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.llm.arrays import from_lists, matrix_to_lists
 from shiftbook.llm.cells import fit_centres, nearest_cells, unit_rows
-from shiftbook.llm.tables import join_side, smallest_reachable, store_narrow
+from shiftbook.llm.tables import draw_sample, join_side, smallest_reachable, store_narrow
 from shiftbook.operators.joins import growing
 from shiftbook.sources.scratch import materialize, materialize_counting
 
@@ -38,7 +38,7 @@ def find_similar_embeddings(
     probes: int = 4,
     max_cells: int = 8192,
     sample_per_cell: int = 32,
-    rounds: int = 5,
+    iterations: int = 5,
     block_rows: int = 4096,
 ) -> DataFrame:
     """For each row: `vec_id`, `n_links`, the smallest id that links reach, and if it is `kept`.
@@ -73,7 +73,9 @@ def find_similar_embeddings(
     classes = distinct.selectExpr("digest", "copies - 1 AS n_links", "node AS component")
     if count > 1:
         cells = min(max_cells, count, math.ceil(2 * math.sqrt(count)))
-        centres = fit_centres(_sample(distinct, cells * sample_per_cell), cells, rounds, threshold)
+        draws = distinct.selectExpr("digest.low AS draw", "embedding")
+        sample = draw_sample(draws, count, F.col("draw"), cells * sample_per_cell)
+        centres = fit_centres(store_narrow(sample, "sample"), cells, iterations, threshold)
         assigned = materialize(_assign(distinct, centres, probes, threshold), "cells")
         compared = _tiles(assigned, block_rows).applyInArrow(
             lambda tile: _compare(tile, threshold), _FOUND
@@ -100,12 +102,6 @@ def find_similar_embeddings(
     )
 
 
-def _sample(distinct: DataFrame, size: int) -> DataFrame:
-    drawn = join_side(distinct.select("digest").orderBy("digest").limit(size), "drawn")
-    sample = distinct.join(drawn, "digest", "left_semi")
-    return materialize(sample.selectExpr("digest.low AS draw", "embedding"), "sample")
-
-
 def _assign(distinct: DataFrame, centres: np.ndarray, probes: int, threshold: float) -> DataFrame:
     """Add each vector's nearest `cells`, and the `core` that it lies in."""
     within_half_angle = math.sqrt((1 + threshold) / 2) + _CENTRE_ROUNDING

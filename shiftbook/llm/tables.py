@@ -51,14 +51,22 @@ def sample_labels(labels: DataFrame, docs: DataFrame, at_most: int) -> DataFrame
     Null ids and labels are ignored, and of several labels for one id the greatest counts.
     """
     known = labels.select(F.col("doc_id").cast("long"), "label").dropna()
-    drawn = (
+    usable = (
         known.groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(growing(texts_of(docs).select("doc_id")), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(at_most)
     )
-    return join_side(drawn, "labels")
+    stored, count = materialize_counting(_per_core(usable), "labels", F.lit(True))
+    return join_side(draw_sample(stored, count, F.xxhash64("doc_id"), at_most), "drawn")
+
+
+def draw_sample(rows: DataFrame, count: int, draw: Column, size: int) -> DataFrame:
+    """Of `count` rows, the `size` whose `draw`, a 64-bit hash, is smallest.
+
+    Hashes are spread evenly, so all rows but about twice that many are passed over at the scan.
+    """
+    highest = 2.0**64 * ((2 * size + 100) / max(count, 1) - 0.5)
+    return rows.where(draw <= highest).orderBy(draw).limit(size)
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
