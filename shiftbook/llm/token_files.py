@@ -15,11 +15,11 @@ attempt that succeeded. What a lost executor left behind is therefore never read
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,7 @@ from shiftbook.llm.arrays import portions, to_lists
 from shiftbook.llm.tables import texts_of
 from shiftbook.llm.tokenizing import Encoder
 from shiftbook.llm.words import text_portions
-from shiftbook.sources.filesystem import literal_path, locate
+from shiftbook.sources.filesystem import arrow_uri, literal_path
 
 MAGIC = b"S8BIDS01"
 
@@ -67,13 +67,14 @@ def write_token_files(
     on the submitting machine. An empty table gives an empty manifest.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shards = _shard_folder(docs.sparkSession, folder)
+    # A Python worker keeps a broadcast from task to task, and with it all the encoder remembers.
+    encoder = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(own=None))
+    shards = arrow_uri(docs.sparkSession, f"{folder}/shards")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
-        encoder = None
         for batch in text_portions(batches, min(4 << 20, shard_ids)):
-            encoder = encoder or Encoder(definition, literal_specials)
-            ids, bounds = encoder.encode(batch["text"])
+            encoder.value.own = encoder.value.own or Encoder(definition, literal_specials)
+            ids, bounds = encoder.value.own.encode(batch["text"])
             ends = bounds[1:] + np.arange(1, len(bounds))
             yield Encoded(batch["doc_id"], np.insert(ids, bounds[1:], end_id), ends)
 
@@ -92,6 +93,7 @@ def write_token_files(
     ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     manifest = ordered.mapInArrow(write, "name string, documents long, ids long")
     manifest.write.parquet(f"{folder}/manifest")
+    encoder.destroy()
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
@@ -99,7 +101,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     `ids` is an array, or with `as_bytes` a string of little-endian unsigned 32-bit integers.
     """
-    shards = _shard_folder(spark, folder)
+    shards = arrow_uri(spark, f"{folder}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(shards)
@@ -114,6 +116,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
                     yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
     manifest = spark.read.parquet(literal_path(f"{folder}/manifest"))
+    # The one window holds a row per shard.
     start = F.sum("ids").over(Window.orderBy("name")) - F.col("ids")
     entries = manifest.select("name", start.alias("start")).repartition(max(1, manifest.count()))
     ids_type = "binary" if as_bytes else "array<long>"
@@ -185,9 +188,3 @@ class Shard:
 def _to_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(4 * bounds.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _shard_folder(spark: SparkSession, folder: str) -> str:
-    """Where Spark takes the shards to be, as a URI that Arrow can open on any executor."""
-    system, location = locate(spark, f"{folder}/shards")
-    return re.sub(r"^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())

@@ -30,7 +30,7 @@ class Encoder:
     `literal_specials`, the strings of special tokens in a text count as ordinary text.
     """
 
-    def __init__(self, definition: str, literal_specials: bool = False, max_pieces: int = 500_000):
+    def __init__(self, definition: str, literal_specials: bool = False, max_pieces: int = 1 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -54,9 +54,8 @@ class Encoder:
         known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, cut_strings(data, cuts)]).dictionary_encode()
         ids, bounds = self._encode_pieces(coded.dictionary[known:])
-        self._pieces = coded.dictionary
-        self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
+        bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
+        self._pieces, self._ids, self._bounds = coded.dictionary, np.append(self._ids, ids), bounds
 
         pieces = coded.indices.to_numpy()[known:]
         counts = np.diff(self._bounds)[pieces]
