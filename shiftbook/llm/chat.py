@@ -14,10 +14,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.llm.tables import join_side
+from shiftbook.sources.scratch import materialize
 
 ROLE, TEXT, MORE, END = "<|role|>", "<|text|>", "<|more|>", "<|end|>\n"
 
@@ -31,13 +32,14 @@ def format_chats(
     """Format rows of `conv_id`, `turn`, `role` and `text` as one `text` for each conversation.
 
     `loss_spans` give the `start`, from 0, and `length` in code points of each text of a trained
-    role. A conversation of over `part_turns` rows is cut, by even ranges of its turn numbers, into
-    up to `parts` rows that go to different tasks; in the order of `part` they read as the whole.
+    role. A conversation of over `part_turns` rows is cut into `parts` rows of at most so many
+    turns, which go to different tasks; in the order of `part` they read as the whole.
 
     Null roles and texts are empty. Rows without a turn number come last, ties go by role and then
     text, and repeated rows stay. Rows without a `conv_id` make one conversation.
     """
-    turn = F.struct(
+    turns = turns.select(
+        "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
@@ -45,9 +47,9 @@ def format_chats(
     )
     pieces = F.transform(_merge_same_role(F.col("turns")), lambda m: _render(m, trained_roles))
     return (
-        _with_parts(turns.select("conv_id", "turn", "role", "text"), part_turns)
+        _with_parts(turns, part_turns)
         .groupBy("conv_id", "part", "parts")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct(turns.columns[1:]))).alias("turns"))
         .select("conv_id", "part", "parts", F.flatten(pieces).alias("pieces"))
         .withColumns({"text": F.array_join("pieces.text", ""), "loss_spans": _spans("pieces")})
         .drop("pieces")
@@ -118,21 +120,31 @@ def unescape(text: Column) -> Column:
 
 
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    number = F.col("turn").cast("double")
-    long = (
-        turns.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(
-            F.ceil(F.count("*") / part_turns).alias("parts"),
-            F.min(number).alias("first"),
-            (F.max(number) - F.min(number) + 1).alias("span"),
-        )
-        .where("parts > 1")
-    )
+    """Add each turn's `part`, and the number of `parts` of its conversation.
+
+    The turns of long conversations are sorted across tasks. A turn's place is that within its task,
+    shifted by how many of its conversation's turns earlier tasks hold.
+    """
+    parts = F.ceil(F.count("*") / part_turns).alias("parts")
+    counted = turns.groupBy(F.col("conv_id").alias("long_id")).agg(parts)
+    long = join_side(counted.where("parts > 1"), "long-chats")
     same = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    parts = F.coalesce("parts", F.lit(1))
-    part = F.least(F.floor((number - F.col("first")) * parts / F.col("span")), parts - 1)
-    sized = turns.join(join_side(long, "long-chats"), same, "left")
-    return sized.withColumns({"part": part, "parts": parts})
+    only_part = {"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long")}
+    if long.isEmpty():
+        return turns.withColumns(only_part)
+
+    in_order = turns.join(long, same).drop("long_id").orderBy(turns.columns)
+    places = {"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(places), "long-turns")
+    earlier = F.sum("n").over(Window.partitionBy("long_id").orderBy("holder")) - F.col("n")
+    shifts = (
+        numbered.groupBy(F.col("conv_id").alias("long_id"), F.col("task").alias("holder"))
+        .agg(F.count("*").alias("n"), F.min("row").alias("first"))
+        .withColumn("shift", earlier - F.col("first"))
+    )
+    placed = numbered.join(join_side(shifts, "shifts"), same & (F.col("task") == F.col("holder")))
+    cut = placed.selectExpr(*turns.columns, f"(row + shift) div {part_turns:d} AS part", "parts")
+    return turns.join(long, same, "left_anti").withColumns(only_part).unionByName(cut)
 
 
 def _merge_same_role(turns: Column) -> Column:

@@ -5,10 +5,11 @@ import re
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftbook.llm import chat
 from shiftbook.llm.chat import audit_chats, format_chats
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, spark_settings
 from tests.llm.made_up import plan_of, table, with_clashes
 
 HOSTILE = [chat.ROLE, chat.TEXT, chat.MORE, chat.END, *"<|>\\\n😀a", "<\\|", "$1", "</turn>"]
@@ -56,14 +57,16 @@ def test_hostile_and_odd_turns_come_back(spark, part_turns):
         for _ in range(500)
     ]
     rows += [*rows[:20], (50, 0, "assistant", "<" + "\\" * 300_000 + "|"), (51, None, None, None)]
-    audit = audit_chats(format_chats(turns(spark, rows), part_turns=part_turns))
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        audit = audit_chats(format_chats(turns(spark, rows), part_turns=part_turns))
     assert_rows(audit.drop("formatted_chars"), digests(rows))
 
 
 def test_only_a_long_conversation_is_cut_into_parts(spark):
-    long = [(1, 10 * n, "user", "more") for n in range(2000)]
+    long = [(1, 7, "user", str(n % 50)) for n in range(2000)] + [(1, 2**62, "user", "last")]
     formatted = format_chats(turns(spark, [*long, (2, 0, "user", ""), (2, 10**9, "user", "")]))
-    assert_rows(formatted.select("conv_id", "part"), [(1, 0), (1, 1), (1, 2), (1, 3), (2, 0)])
+    sizes = formatted.select("conv_id", "part", F.size(chat.parse_turns(formatted.text)))
+    assert_rows(sizes, [(1, 0, 512), (1, 1, 512), (1, 2, 512), (1, 3, 465), (2, 0, 2)])
 
 
 def test_an_empty_table_has_no_conversations(spark):
