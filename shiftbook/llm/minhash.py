@@ -175,14 +175,22 @@ def _link_buckets(buckets: DataFrame, sets: DataFrame, similarity: Fraction) ->
 
 
 def _candidates(chosen: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of a chosen member and one of another component in its bucket that could be similar."""
+    """Pairs of a chosen member and one of another component in its bucket that could be similar.
+
+    The smaller set of a similar pair would reach far enough even for a partner of its own size. Two
+    members that don't, such as pages of one template, are kept apart by the join key itself.
+    """
+    far = _enough(F.col("reach"), 2 * F.col("size"), similarity)
+    meets = F.explode(F.when(far, F.lit([True, False])).otherwise(F.lit([True])))
+    chosen = growing(store_narrow(chosen.withColumn("far", far), "chosen"))
     a, b = F.col("a.node"), F.col("b.node")
     could_link = (
         (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.meets") == F.col("b.far"))
         & (F.col("a.component") != F.col("b.component"))
         & _enough(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"), similarity)
     )
-    pairs = members.alias("a").join(growing(store_narrow(chosen, "chosen")).alias("b"), could_link)
+    pairs = members.withColumn("meets", meets).alias("a").join(chosen.alias("b"), could_link)
     return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
