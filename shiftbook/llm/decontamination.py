@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.llm.postings import find_passages, index_documents, indexed_documents
+from shiftbook.llm.tables import small_batches
 from shiftbook.operators.joins import growing
 from shiftbook.sources.scratch import materialize
 
@@ -20,7 +21,8 @@ def find_contamination(
     To check one corpus against several benchmarks, keep the table from `index_documents` and call
     `find_passages` and `measure_overlap` for each.
     """
-    index = materialize(index_documents(docs), "postings")
+    with small_batches(docs.sparkSession):
+        index = materialize(index_documents(docs), "postings")
     return measure_overlap(index, find_passages(index, benchmark, window_words, slop))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.arrays import matrix_to_lists, owners, row_sums
-from shiftbook.llm.tables import sample_labels, texts_of
+from shiftbook.llm.tables import sample_labels, small_batches, texts_of
 from shiftbook.llm.words import NON_BLANK, Words, text_portions
 from shiftbook.sources.metadata import fetch
 
@@ -51,7 +51,8 @@ def fit_domains(
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     tallies = texts_of(docs).join(drawn, "doc_id").mapInArrow(tally, "cell long, n long")
-    summed = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    with small_batches(docs.sparkSession):
+        summed = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(domains), 1 << bits))
     counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
     expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)

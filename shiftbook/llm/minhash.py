@@ -23,6 +23,7 @@ from shiftbook.llm.shingles import fewest_differences, full_sets, sketch
 from shiftbook.llm.tables import (
     drop_documents,
     join_side,
+    small_batches,
     smallest_reachable,
     store_narrow,
     texts_of,
@@ -55,7 +56,9 @@ def find_near_duplicates(
     similarity = Fraction(threshold).limit_denominator(10_000)
     per_side = halves_per_side(threshold, hashes_per_half, miss_chance)
     texts = texts_of(docs)
-    sketches = materialize(sketch(texts, shingle_words, 2 * per_side, hashes_per_half), "sketches")
+    sketches = sketch(texts, shingle_words, 2 * per_side, hashes_per_half)
+    with small_batches(docs.sparkSession):
+        sketches = materialize(sketches, "sketches")
     linkable = (F.col("size") > 0) & F.col("doc_id").isNotNull()
     distinct = store_narrow(
         sketches.where(linkable)
@@ -67,7 +70,8 @@ def find_near_duplicates(
     buckets = store_narrow(_tensored_buckets(distinct, per_side), "buckets")
     colliding = join_side(buckets.selectExpr("node AS doc_id").distinct(), "colliding")
     sets = full_sets(texts.join(colliding, "doc_id", "left_semi").distinct(), shingle_words)
-    sets = materialize(sets.withColumnRenamed("doc_id", "node"), "sets")
+    with small_batches(docs.sparkSession):
+        sets = materialize(sets.withColumnRenamed("doc_id", "node"), "sets")
     crowded = buckets.where(F.col("members") > crowd).select("node").distinct()
     refiled = _rare_shingle_buckets(
         sets.join(join_side(crowded, "crowded"), "node", "left_semi"), similarity

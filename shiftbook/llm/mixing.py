@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.domains import DomainModel, predict_domains
-from shiftbook.llm.tables import join_side
+from shiftbook.llm.tables import join_side, small_batches
 from shiftbook.sources.scratch import materialize
 
 # The default budget leaves the scarcest domain this far below `max_rate`, so it can be met exactly.
@@ -45,7 +45,8 @@ def plan_mixture(
     """
     if max_rate <= 0 or min([budget or 0, *weights.values()]) < 0:
         raise ValueError("max_rate must be positive, and budget and weights not negative")
-    members = materialize(predict_domains(docs, model), "memberships")
+    with small_batches(docs.sparkSession):
+        members = materialize(predict_domains(docs, model), "memberships")
     rated = members.withColumn("rate", F.lit(1.0))
     held = expected_tokens(rated, len(model.domains))
     shares = np.array([weights.get(domain, 0.0) for domain in model.domains]) * (held >= 1)

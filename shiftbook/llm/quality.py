@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.llm.arrays import count_in_rows, owners, row_sums
 from shiftbook.llm.calibration import sigmoid
-from shiftbook.llm.tables import sample_labels, texts_of
+from shiftbook.llm.tables import sample_labels, small_batches, texts_of
 from shiftbook.llm.words import WORDS_AND_SIGNS, Words, ngram_hashes, text_portions
 
 _DITTO = 1
@@ -116,7 +116,8 @@ def fit_quality(
     state = np.zeros((2, (1 << features.bits) + 1))
     for _ in range(epochs):
         epoch = partial(_learn_shards, features=features, rule=rule, start=state)
-        changes = examples.mapInArrow(epoch, "shard long, change binary").collect()
+        with small_batches(docs.sparkSession):
+            changes = examples.mapInArrow(epoch, "shard long, change binary").collect()
         for _, change in sorted(changes):
             state = state + np.frombuffer(change, np.float32).reshape(2, -1) / len(changes)
     return QualityModel(features, rule.weights(state))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from shiftbook.sources.scratch import materialize, materialize_counting
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
@@ -25,6 +30,22 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, texts reach Python a megabyte at a time, unless the session says otherwise.
+
+    Each task holds several copies of a batch outside the heap, and the default is 64 MB.
+    """
+    unset = spark.conf.get(_BATCH_BYTES, None) is None
+    if unset:
+        spark.conf.set(_BATCH_BYTES, "1m")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_BATCH_BYTES)
+
+
 def store_narrow(rows: DataFrame, label: str) -> DataFrame:
     """`materialize` rows of a few numbers each, in a file per core, not per shuffle partition."""
     return materialize(_per_core(rows), label)

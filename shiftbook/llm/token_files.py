@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.llm import simple8b
 from shiftbook.llm.arrays import portions, to_lists
-from shiftbook.llm.tables import texts_of
+from shiftbook.llm.tables import small_batches, texts_of
 from shiftbook.llm.tokenizing import Encoder
 from shiftbook.llm.words import text_portions
 from shiftbook.sources.filesystem import arrow_uri, literal_path
@@ -92,7 +92,8 @@ def write_token_files(
     order = "doc_id", F.xxhash64("text")
     ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     manifest = ordered.mapInArrow(write, "name string, documents long, ids long")
-    manifest.write.parquet(f"{folder}/manifest")
+    with small_batches(docs.sparkSession):
+        manifest.write.parquet(f"{folder}/manifest")
     encoder.destroy()
 
 

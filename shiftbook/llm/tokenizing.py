@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,39 @@ _BYTE_CLASSES = alphabet(rb"[ \n]", rb"[A-Za-z]", rb"[.,;:!?]", rb"[\x21-\x7E\xC
 
 _PIECES_IN_A_RUN = 64
 _TEXTS_IN_A_CALL = 16
+_LONGEST_REMEMBERED = 16
+_FADING = 0.99
+
+
+class _Pieces(NamedTuple):
+    """Distinct stretches of text, their ids end to end, and how much each was used of late."""
+
+    texts: pa.Array
+    ids: np.ndarray
+    bounds: np.ndarray
+    uses: np.ndarray
+
+    def ids_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.diff(self.bounds)[chosen]
+        return self.ids[ranges(self.bounds[chosen], counts)], bounds_of(counts)
+
+    def most_used(self, at_most: int) -> _Pieces:
+        kept = np.flatnonzero(np.diff(self.bounds) <= _LONGEST_REMEMBERED)
+        if len(kept) > at_most:
+            kept = np.sort(kept[np.argpartition(-self.uses[kept], at_most)[:at_most]])
+        return _Pieces(self.texts.take(kept), *self.ids_of(kept), _FADING * self.uses[kept])
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, with less work.
 
     Byte-level BPE never merges across the start of the blank before a word, nor from a letter into
-    a stop. Texts are cut there, and the library encodes each distinct piece once; `max_pieces` of
-    them are remembered. Any other kind of tokenizer is handed the texts whole. With
+    a stop. Texts are cut there, and the library encodes each distinct piece once; the `max_pieces`
+    most used are remembered. Any other kind of tokenizer is handed the texts whole. With
     `literal_specials`, the strings of special tokens in a text count as ordinary text.
     """
 
-    def __init__(self, definition: str, literal_specials: bool = False, max_pieces: int = 1 << 20):
+    def __init__(self, definition: str, literal_specials: bool = False, max_pieces: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -41,26 +63,28 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[[*vocabulary.values()]] = [*map(len, vocabulary)]
         self._max_pieces = max_pieces
-        self._forget()
+        no_pieces = pa.array([], pa.large_string())
+        self._known = _Pieces(no_pieces, *self._ask_library(no_pieces), np.empty(0))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         if self._classes is None:
             return self._ask_library(texts)
-        if len(self._pieces) > self._max_pieces or self._pieces.nbytes > 32 * self._max_pieces:
-            self._forget()
         data, offsets = text_bytes(texts)
         cuts = _safe_cuts(data, offsets, self._classes)
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, cut_strings(data, cuts)]).dictionary_encode()
-        ids, bounds = self._encode_pieces(coded.dictionary[known:])
-        bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
-        self._pieces, self._ids, self._bounds = coded.dictionary, np.append(self._ids, ids), bounds
-
-        pieces = coded.indices.to_numpy()[known:]
-        counts = np.diff(self._bounds)[pieces]
-        ids = self._ids[ranges(self._bounds[pieces], counts)]
-        return ids, bounds_of(counts)[np.searchsorted(cuts, offsets)]
+        old, n_old = self._known, len(self._known.texts)
+        coded = pa.concat_arrays([old.texts, cut_strings(data, cuts)]).dictionary_encode()
+        new_ids, new_bounds = self._encode_pieces(coded.dictionary[n_old:])
+        pieces = coded.indices.to_numpy()[n_old:]
+        uses = np.bincount(pieces, minlength=len(coded.dictionary)).astype(np.float32)
+        uses[:n_old] += old.uses
+        bounds = np.append(old.bounds, new_bounds[1:] + len(old.ids))
+        known = _Pieces(coded.dictionary, np.append(old.ids, new_ids), bounds, uses)
+        self._known = known.most_used(self._max_pieces)
+        pa.default_memory_pool().release_unused()
+
+        ids, bounds = known.ids_of(pieces)
+        return ids, bounds[np.searchsorted(cuts, offsets)]
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A call costs as much as a word, so pieces go in runs and are parted by their bytes."""
@@ -81,10 +105,6 @@ class Encoder:
         ]
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of([*map(len, ids)])
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
 
 def _safe_cuts(data: bytes, offsets: np.ndarray, byte_classes: bytes) -> np.ndarray:
     classes = np.frombuffer(data.translate(byte_classes), np.uint8)

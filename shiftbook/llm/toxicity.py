@@ -21,7 +21,7 @@ from shiftbook.llm.arrays import count_in_rows, from_lists, owners, row_sums, to
 from shiftbook.llm.blockmax import BlockMaxIndex
 from shiftbook.llm.calibration import fit_sigmoid, sigmoid
 from shiftbook.llm.shingles import sketch
-from shiftbook.llm.tables import join_side, sample_labels, texts_of
+from shiftbook.llm.tables import join_side, sample_labels, small_batches, store_narrow, texts_of
 from shiftbook.llm.words import ALPHANUMERIC, Words, fold, text_portions
 from shiftbook.sources.scratch import materialize, materialize_counting
 
@@ -61,19 +61,20 @@ def score_toxicity(
     """
     labelled_docs = docs if labelled_docs is None else labelled_docs
     drawn = sample_labels(labels, labelled_docs, max_examples)
-    examples = _one_of_each_family(texts_of(labelled_docs), drawn)
-    vocabulary = select_terms(examples, max_terms)
+    with small_batches(docs.sparkSession):
+        examples = _one_of_each_family(texts_of(labelled_docs), drawn)
+        vocabulary = select_terms(examples, max_terms)
+        one_version = F.min(F.struct("label", "terms", "counts")).alias("version")
+        vectors = _count_terms(examples, vocabulary).groupBy("doc_id").agg(one_version)
+        vectors = store_narrow(vectors.select("doc_id", "version.*"), "examples")
+        counted = _count_terms(texts_of(docs), vocabulary)
+        counted, n_docs = materialize_counting(counted, "term-counts", F.lit(True))
 
-    counted = _count_terms(texts_of(docs), vocabulary)
-    counted, n_docs = materialize_counting(counted, "term-counts", F.lit(True))
     frequencies = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     in_docs = np.zeros(len(vocabulary))
     in_docs[frequencies["term"].to_numpy()] = frequencies["count"].to_numpy()
     idf = 1 + np.log((1 + n_docs) / (1 + in_docs))
 
-    one_version = F.min(F.struct("label", "terms", "counts")).alias("version")
-    vectors = _count_terms(examples, vocabulary).groupBy("doc_id").agg(one_version)
-    vectors = materialize(vectors.select("doc_id", "version.*"), "examples")
     jury = _Jury(vectors.toArrow().sort_by("doc_id"), idf, neighbours)
     trial = vectors.mapInArrow(jury.leave_one_out, "doc_id long, vote double").toArrow()
     slope, intercept = fit_sigmoid(trial.sort_by("doc_id")["vote"].to_numpy(), jury.labels)

@@ -27,6 +27,7 @@ WORDS_AND_SIGNS = alphabet(rb"[0-9A-Za-z\x80-\xFF]", rb"\n", rb"[^\x20\x09-\x0D]
 # The punctuation and spaces of Latin-1, of general typography and of East Asian scripts.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
+_MOST_ROWS = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _ODD = 0x9E3779B97F4A7C15
 
@@ -34,11 +35,18 @@ _ODD = 0x9E3779B97F4A7C15
 def text_portions(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 19
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded `text`. A longer text comes alone, and whole."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for part in portions(sizes, max_bytes):
-            yield batch[part]
+    """The same rows, regrouped into batches of bounded `text`. A longer one comes alone, whole."""
+    held, sizes = [], np.empty(0, np.int64)
+    for batch in filter(len, batches):
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        held, sizes = [*held, batch], np.append(sizes, lengths + max_bytes // _MOST_ROWS)
+        *full, rest = portions(sizes, max_bytes)
+        if full:
+            rows = pa.concat_batches(held)
+            yield from (rows[part] for part in full)
+            held, sizes = [rows[rest]], sizes[rest]
+    if held:
+        yield pa.concat_batches(held)
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
