@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.errors import ShiftbookError
+from shiftbook.sources.filesystem import literal_path, locate
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder that `spark.checkpoint.dir` names.
 
-    Results are read lazily from here, so nothing is removed afterwards; give the shared folder
+    Results are read lazily from here, so they are not removed afterwards; give the shared folder
     a retention rule.
     """
     return f"{_shared_folder(spark).rstrip('/')}/shiftbook/{label}-{uuid.uuid4().hex}"
@@ -27,9 +30,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     That computes them once, cuts their lineage in a way that survives lost executors, and shows
     the planner their real size.
     """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` a large table for the length of a block, then remove the folder made for it."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = _write_and_read(rows, folder)
+    try:
+        yield stored
+    finally:
+        system, location = locate(rows.sparkSession, folder)
+        system.delete(location, True)
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
@@ -39,6 +52,11 @@ def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tupl
     return stored, counts.get["rows"]
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, "errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

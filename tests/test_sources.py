@@ -10,7 +10,7 @@ from shiftbook.errors import SchemaMismatch, ShiftbookError, TooManyRows
 from shiftbook.schemas import PUNCHES
 from shiftbook.sources.inputs import conform, scan_table
 from shiftbook.sources.metadata import fetch
-from shiftbook.sources.scratch import scratch_folder
+from shiftbook.sources.scratch import materialized_for_now, scratch_folder
 from shiftbook.sources.tables import FlatTable, KeyedTable, PartitionedTable
 from tests.comparing import assert_rows, bag, data_files, rewritten_partitions, spark_settings
 from tests.made_up import DAY, day, entry, frame
@@ -113,6 +113,14 @@ def test_scratch_lies_in_the_sessions_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_table_held_for_now_goes_and_nothing_else_does(spark, three_days):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(shared)
+    with materialized_for_now(three_days, "work") as stored:
+        assert bag(stored) == bag(three_days) and data_files(shared) > before
+    assert data_files(shared) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ShiftbookError, match="spark.checkpoint.dir"):
