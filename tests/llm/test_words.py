@@ -4,6 +4,7 @@ import re
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,8 +40,9 @@ def test_ngrams_hash_alike_exactly_if_they_are_equal(texts, n):
     assert len(pairs) == len(set(grams)) == len(set(hashes.tolist()))
 
 
-def test_portions_keep_every_text_whole():
-    texts = ["aa", None, "b" * 9, "cc", "dd", "e"]
-    parts = text_portions([pa.record_batch({"text": texts})], max_bytes=4)
+@pytest.mark.parametrize("batch_rows", [1, 4, 6])
+def test_portions_keep_every_text_whole_however_it_arrives(batch_rows):
+    texts = pa.table({"text": ["aa", None, "b" * 9, "cc", "dd", "e"]})
+    parts = text_portions(texts.to_batches(batch_rows), max_bytes=4)
     expected = [["aa", None], ["b" * 9], ["cc", "dd"], ["e"]]
     assert [part["text"].to_pylist() for part in parts] == expected
