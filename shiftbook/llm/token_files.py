@@ -38,7 +38,8 @@ from shiftbook.sources.filesystem import arrow_uri, literal_path
 
 MAGIC = b"S8BIDS01"
 
-_IDS_AT_ONCE = 1 << 20
+_TEXT_AT_ONCE = 2 << 20
+_IDS_AT_ONCE = 1 << 18
 _TRAILER_BYTES = 5 * 8 + len(MAGIC)
 
 
@@ -72,7 +73,7 @@ def write_token_files(
     shards = arrow_uri(docs.sparkSession, f"{folder}/shards")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
-        for batch in text_portions(batches, min(4 << 20, shard_ids)):
+        for batch in text_portions(batches, min(_TEXT_AT_ONCE, shard_ids)):
             encoder.value.own = encoder.value.own or Encoder(definition, literal_specials)
             ids, bounds = encoder.value.own.encode(batch["text"])
             ends = bounds[1:] + np.arange(1, len(bounds))

@@ -52,7 +52,7 @@ class Encoder:
     `literal_specials`, the strings of special tokens in a text count as ordinary text.
     """
 
-    def __init__(self, definition: str, literal_specials: bool = False, max_pieces: int = 400_000):
+    def __init__(self, definition: str, literal_specials: bool = False, max_pieces: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
