@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.llm.postings import find_passages, index_documents, indexed_documents
-from shiftbook.llm.tables import small_batches
+from shiftbook.llm.tables import small_batches, store_narrow
 from shiftbook.operators.joins import growing
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.scratch import materialized_for_now
 
 _DOCUMENT = ["segment", "slot"]
 
@@ -21,9 +21,10 @@ def find_contamination(
     To check one corpus against several benchmarks, keep the table from `index_documents` and call
     `find_passages` and `measure_overlap` for each.
     """
-    with small_batches(docs.sparkSession):
-        index = materialize(index_documents(docs), "postings")
-    return measure_overlap(index, find_passages(index, benchmark, window_words, slop))
+    stored = materialized_for_now(index_documents(docs), "postings")
+    with small_batches(docs.sparkSession), stored as index:
+        passages = find_passages(index, benchmark, window_words, slop)
+        return store_narrow(measure_overlap(index, passages), "overlap")
 
 
 def measure_overlap(index: DataFrame, passages: DataFrame) -> DataFrame:

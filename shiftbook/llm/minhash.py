@@ -29,7 +29,7 @@ from shiftbook.llm.tables import (
     texts_of,
 )
 from shiftbook.operators.joins import growing
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.scratch import materialize, materialized_for_now
 
 
 def find_near_duplicates(
@@ -70,15 +70,9 @@ def find_near_duplicates(
     buckets = store_narrow(_tensored_buckets(distinct, per_side), "buckets")
     colliding = join_side(buckets.selectExpr("node AS doc_id").distinct(), "colliding")
     sets = full_sets(texts.join(colliding, "doc_id", "left_semi").distinct(), shingle_words)
-    with small_batches(docs.sparkSession):
-        sets = materialize(sets.withColumnRenamed("doc_id", "node"), "sets")
-    crowded = buckets.where(F.col("members") > crowd).select("node").distinct()
-    refiled = _rare_shingle_buckets(
-        sets.join(join_side(crowded, "crowded"), "node", "left_semi"), similarity
-    )
-    roomy = buckets.where(F.col("members") <= crowd).withColumn("reach", F.col("size"))
-    buckets = store_narrow(refiled.unionByName(roomy.select(refiled.columns)), "buckets")
-    components = _link_buckets(buckets, sets, similarity)
+    stored = materialized_for_now(sets.withColumnRenamed("doc_id", "node"), "sets")
+    with small_batches(docs.sparkSession), stored as sets:
+        components = _link_buckets(_refile(buckets, sets, crowd, similarity), sets, similarity)
 
     classes = distinct.join(growing(components), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
@@ -134,6 +128,14 @@ def _tensored_buckets(distinct: DataFrame, per_side: int) -> DataFrame:
     return keys.join(join_side(sizes, "bucket-sizes"), "key")
 
 
+def _refile(buckets: DataFrame, sets: DataFrame, crowd: int, similarity: Fraction) -> DataFrame:
+    """The buckets of up to `crowd` members, and new ones for the members of all others."""
+    crowded = join_side(buckets.where(F.col("members") > crowd).select("node").distinct(), "crowd")
+    refiled = _rare_shingle_buckets(sets.join(crowded, "node", "left_semi"), similarity)
+    roomy = buckets.where(F.col("members") <= crowd).withColumn("reach", F.col("size"))
+    return store_narrow(refiled.unionByName(roomy.select(refiled.columns)), "buckets")
+
+
 def _rare_shingle_buckets(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """File each set under every shingle that could be the rarest one it shares with a partner.
 
