@@ -68,6 +68,23 @@ def test_take_over_from_another_loader(shiftbook, store, tmp_path):
     )
 
 
+def test_revise_and_tidy_a_store(shiftbook, store, tmp_path):
+    # The torn line is made up for the test.
+    typed = {"correction_id": 1, "path": "b.txt", "raw": b"torn", "corrected": punch_line(entry(5))}
+    data, landing = write_tables(tmp_path / "data", line_corrections=[typed]), tmp_path / "landing"
+    drop_file(landing, "a.txt", [roster_line(rostered(1))], NOON)
+    drop_file(landing, "b.txt", [b"torn", punch_line(entry(600, 9, day(-40)))], NOON)
+    drop_file(landing, "c.txt", [roster_line(rostered(2))], NOON)
+    assert shiftbook("lookups", data=data, store=store.root) == 0
+    assert shiftbook("load", landing=landing, store=store.root) == 0
+    assert shiftbook("correct", data=data, store=store.root) == 0
+    for command in (["publish"], ["rollback", 3], ["reopen", DAY], ["compact"], ["erase", 30]):
+        assert shiftbook(*command, store=store.root) == 0
+    changes = store.changes.read().select("employee_id", "clock_in", "change", "load_seq")
+    assert_rows(changes, [(1, "00:05", "insert", 4), (2, None, "delete", 4)])
+    assert_rows(store.punches.read().select("employee_id"), [(1,)])
+
+
 def test_stream_catches_up_and_shows_its_result(shiftbook, tmp_path, capsys):
     for name, rows in {"roster": [rostered(1), rostered(2)], "punches": [entry(600)]}.items():
         (tmp_path / name).mkdir()
