@@ -3,12 +3,16 @@
 Abuse is a few words in a long text, so over all words the nearest examples only share its topic.
 As is usual for this classifier (Yang and Pedersen, 1997), the TF-IDF space is therefore that of the
 terms that the labels show to matter. Within it, cosines and neighbours are exact.
+
+A term is a word, or a stem, under which inflected forms that are each too rare to judge pool their
+evidence. One more dimension counts all the words of a text. It tells a stray word in a long text
+from the same word in a short outburst, and the examples show whether that makes a difference.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.llm.arrays import count_in_rows, from_lists, owners, row_sums, to_lists
+from shiftbook.llm.arrays import bounds_of, count_in_rows, from_lists, owners, row_sums, to_lists
 from shiftbook.llm.blockmax import BlockMaxIndex
 from shiftbook.llm.calibration import fit_sigmoid, sigmoid
 from shiftbook.llm.shingles import sketch
@@ -36,6 +40,10 @@ _NEAR = 0.1
 # A standing vote for innocence, so that a few remote examples can't convict a text.
 _DOUBT = 1.0
 _FAMILY_KEYS = 8
+# Cutting words short stems them in any language that inflects their ends.
+_STEM_LETTERS = 5
+# One example speaks for a stem with no more than this many of its forms.
+_FORMS_HEARD = 3
 
 
 def score_toxicity(
@@ -64,7 +72,7 @@ def score_toxicity(
     with small_batches(docs.sparkSession):
         examples = _one_of_each_family(texts_of(labelled_docs), drawn)
         vocabulary = select_terms(examples, max_terms)
-        one_version = F.min(F.struct("label", "terms", "counts")).alias("version")
+        one_version = F.min(F.struct("label", "terms", "counts", "n_words")).alias("version")
         vectors = _count_terms(examples, vocabulary).groupBy("doc_id").agg(one_version)
         vectors = store_narrow(vectors.select("doc_id", "version.*"), "examples")
         counted = _count_terms(texts_of(docs), vocabulary)
@@ -96,37 +104,75 @@ def score_toxicity(
 
 
 def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that toxic examples hold more often than chance could explain, in sorted order.
+    """The words, and the stems such as `idiot-`, that mark toxic examples, in sorted order.
+
+    A stem is judged by its forms that weren't chosen as words, so that `worthless` doesn't bring in
+    `worthy`. Forms come in bursts, so a stem also needs three examples and mostly toxic uses.
+    """
+    words = _telling_terms(examples, lambda spelled: spelled, F.lit(True), max_terms)
+
+    def other_stems(spelled: pa.Array) -> pa.Array:
+        return pc.if_else(pc.is_in(spelled, words), None, _stems(spelled))
+
+    well_founded = (F.col("texts") >= 3) & (2 * F.col("toxic") > F.col("n"))
+    stems = _telling_terms(examples, other_stems, well_founded, max_terms - len(words))
+    return pa.concat_arrays([words, stems]).sort()
+
+
+def _telling_terms(
+    examples: DataFrame, terms_of: Callable[[pa.Array], pa.Array], eligible: Column, at_most: int
+) -> pa.Array:
+    """The terms, made from words, that toxic examples hold more often than chance could explain.
 
     A term's log-likelihood ratio must exceed the logarithm of the number of terms tested, which
     lets less than one in by luck. Chance is reckoned by postings, so long texts mislead nothing.
     """
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_portions(batches, 4 << 20):
-            words = Words(fold(batch["text"]), ALPHANUMERIC)
-            coded = words.strings().dictionary_encode()
-            places = coded.indices.to_numpy()
-            terms, _, bounds = count_in_rows(owners(words.bounds), places, len(batch))
-            toxic = batch["label"].to_numpy()[owners(bounds)] == 1
-            spelled = coded.dictionary.cast(pa.string())
-            counts = [np.bincount(held, minlength=len(spelled)) for held in (terms, terms[toxic])]
-            yield pa.record_batch([spelled, *counts], ["term", "n", "toxic"])
-
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0)
 
-    sums = F.sum("n").alias("n"), F.sum("toxic").alias("toxic")
-    tallies = examples.mapInArrow(tally, "term string, n long, toxic long").groupBy("term")
-    tested = materialize(tallies.agg(*sums).where("n > 1"), "term-tallies")
-    postings, toxic, n_tested = tested.agg(*sums, F.count("*")).first()
+    tested = materialize(_tally(examples, terms_of).where("texts > 1"), "term-tallies")
+    postings, toxic, n_tested = tested.agg(F.sum("n"), F.sum("toxic"), F.count("*")).first()
     if not toxic or toxic == postings:
         return pa.array([], pa.string())
     share = toxic / postings
     ratio = surprise(F.col("toxic"), share) + surprise(F.col("n") - F.col("toxic"), 1 - share)
-    telling = tested.where((F.col("toxic") > F.col("n") * share) & (ratio > math.log(n_tested)))
-    chosen = telling.orderBy(ratio.desc(), "term").limit(max_terms)
-    return chosen.toArrow()["term"].combine_chunks().sort()
+    telling = (F.col("toxic") > F.col("n") * share) & (ratio > math.log(n_tested))
+    chosen = tested.where(eligible & telling).orderBy(ratio.desc(), "term").limit(at_most)
+    return chosen.toArrow()["term"].combine_chunks()
+
+
+def _tally(examples: DataFrame, terms_of: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """For each `term`, the `texts` that hold it, and its postings: all `n`, and the `toxic`."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches, 4 << 20):
+            spelled, words, _, bounds = _distinct_words(batch["text"])
+            coded = terms_of(spelled).dictionary_encode(null_encoding="encode")
+            places = coded.indices.to_numpy()[words]
+            terms, forms, bounds = count_in_rows(owners(bounds), places, len(batch))
+            heard = np.minimum(forms, _FORMS_HEARD)
+            toxic = heard * batch["label"].to_numpy()[owners(bounds)]
+            counts = [np.bincount(terms, each).astype(np.int64) for each in (None, heard, toxic)]
+            yield pa.record_batch([coded.dictionary.cast(pa.string()), *counts], ["term", *sums])
+
+    sums = ["texts", "n", "toxic"]
+    tallies = examples.mapInArrow(tally, "term string, texts long, n long, toxic long").dropna()
+    return tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """All distinct words; then each text's own as places among those, their counts, and bounds."""
+    words = Words(fold(texts), ALPHANUMERIC)
+    coded = words.strings().dictionary_encode()
+    places = coded.indices.to_numpy()
+    return coded.dictionary, *count_in_rows(owners(words.bounds), places, len(texts))
+
+
+def _stems(words: pa.Array) -> pa.Array:
+    """The first letters of each word and a hyphen, which no word has; null for a shorter word."""
+    stems = pc.utf8_replace_slice(words, _STEM_LETTERS, np.iinfo(np.int32).max, "-")
+    return pc.if_else(pc.less(pc.utf8_length(words), _STEM_LETTERS), None, stems)
 
 
 def _one_of_each_family(texts: DataFrame, drawn: DataFrame) -> DataFrame:
@@ -148,19 +194,25 @@ def _one_of_each_family(texts: DataFrame, drawn: DataFrame) -> DataFrame:
 
 
 def _count_terms(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Replace `text` by its `terms`, as places in the vocabulary, and their `counts`."""
+    """Replace `text` by its `terms`, as places in the vocabulary, their `counts`, and `n_words`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
-            words = Words(fold(batch["text"]), ALPHANUMERIC)
-            places = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy()
-            rows = owners(words.bounds)[places >= 0]
-            terms, counts, bounds = count_in_rows(rows, places[places >= 0], len(batch))
-            rest = batch.drop_columns("text").append_column("terms", to_lists(terms, bounds))
-            yield rest.append_column("counts", to_lists(counts, bounds))
+            spelled, words, uses, bounds = _distinct_words(batch["text"])
+            as_terms = [pc.index_in(terms, vocabulary) for terms in (spelled, _stems(spelled))]
+            places = np.stack([each.fill_null(-1).to_numpy()[words] for each in as_terms])
+            kinds, hits = np.nonzero(places >= 0)
+            held = np.repeat([owners(bounds)[hits], places[kinds, hits]], uses[hits], axis=1)
+            terms, counts, term_bounds = count_in_rows(*held, len(batch))
+            yield (
+                batch.drop_columns("text")
+                .append_column("terms", to_lists(terms, term_bounds))
+                .append_column("counts", to_lists(counts, term_bounds))
+                .append_column("n_words", pa.array(row_sums(uses, bounds)))
+            )
 
-    others = texts.drop("text").schema.toDDL()
-    return texts.mapInArrow(count, f"{others}, terms array<long>, counts array<long>")
+    added = "terms array<long>, counts array<long>, n_words long"
+    return texts.mapInArrow(count, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
 class _Jury:
@@ -195,6 +247,11 @@ class _Jury:
     def _unit_vectors(
         self, rows: pa.Table | pa.RecordBatch
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        terms, bounds = from_lists(rows["terms"])
-        weights = (1 + np.log(from_lists(rows["counts"])[0])) * self._idf[terms]
+        """Rows with any term get a last one for all their words, whose inverse frequency is 1."""
+        (terms, bounds), (counts, _) = from_lists(rows["terms"]), from_lists(rows["counts"])
+        marked = np.diff(bounds) > 0
+        terms = np.insert(terms, bounds[1:][marked], len(self._idf))
+        counts = np.insert(counts, bounds[1:][marked], rows["n_words"].to_numpy()[marked])
+        bounds = bounds + bounds_of(marked)
+        weights = (1 + np.log(counts)) * np.append(self._idf, 1)[terms]
         return terms, weights / np.sqrt(row_sums(weights**2, bounds))[owners(bounds)], bounds

@@ -63,13 +63,45 @@ def test_held_out_abuse_is_caught_with_exact_evidence(spark):
     counts = np.array([[(text or "").lower().count(word) for word in INSULTS] for _, text in rows])
     idf = 1 + np.log((1 + len(rows)) / (1 + np.count_nonzero(counts, axis=0)))
     vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    lengths = 1 + np.log([max(len((text or "").split()), 1) for _, text in rows])
+    vectors = np.column_stack([vectors, lengths * counts.any(axis=1)])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     for row in (row for row in found if row.doc_id in range(602, 900, 7)):
         assert row.terms == sorted(set(insults[row.doc_id]))
-        cosines = vectors[:600] @ vectors[row.doc_id]
-        assert row.evidence[0].cosine == pytest.approx(cosines.max())
+        cosines = dict(zip((n for n, _ in rows), vectors @ vectors[row.doc_id]))
+        nearest = sorted((cosines[n] for n in [*range(600), 1000]), reverse=True)[:3]
+        assert [example.cosine for example in row.evidence] == pytest.approx(nearest)
         for example, label, cosine in row.evidence:
-            assert label == 1 and (example >= 1000 or cosine == pytest.approx(cosines[example]))
+            assert label == 1 and cosine == pytest.approx(cosines[example])
+
+
+def test_unseen_forms_of_an_insult_are_caught_by_their_stem(spark):
+    rng = random.Random(0)
+    # Every form of the first insult occurs once. The second has one form, and a harmless relative.
+    abuse = {n: [f"tölpel{n}a", f"tölpel{n}b"] for n in range(0, 300, 20)}
+    abuse |= {n: ["worthless"] for n in range(10, 300, 20)}
+    abuse[0] += [f"serial{n}" for n in range(50)]
+    rows = [(n, sprinkled(rng, prose(rng, 40), abuse.get(n, []))) for n in range(300)]
+    unseen = ["Tölpelhaft, tölpelig", "worthy worthwhile", "serial7 serial8"]
+    rows += [(n, f"{prose(rng, 40)} {words}") for n, words in enumerate(unseen, 1000)]
+    labels = labelled(spark, [(n, int(n in abuse)) for n in range(300)])
+
+    found = score_toxicity(documents(spark, rows), labels).where("doc_id >= 1000")
+    assert_rows(
+        found.selectExpr("doc_id", "score >= 0.5", "array_join(terms, ' ')"),
+        [(1000, True, "tölpe-"), (1001, False, ""), (1002, False, "")],
+    )
+
+
+def test_the_examples_decide_whether_a_stray_word_counts(spark):
+    rng = random.Random(0)
+    # The word is abuse in short texts, and has a harmless meaning in long ones.
+    kinds = [(8, ["pig"]), (600, ["pig"]), *[(200, [])] * 6]
+    rows = [(n, sprinkled(rng, prose(rng, kinds[n % 8][0]), kinds[n % 8][1])) for n in range(400)]
+    labels = labelled(spark, [(n, int(n % 8 == 0)) for n in range(320)])
+
+    found = score_toxicity(documents(spark, rows), labels).where("doc_id >= 320 AND score >= 0.5")
+    assert_rows(found.select("doc_id"), [(n,) for n in range(320, 400, 8)])
 
 
 def test_nothing_to_learn_from(spark):
