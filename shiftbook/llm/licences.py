@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm.licence_texts import known_texts
+from shiftbook.llm.licence_texts import LONG_TEXT_DIGESTS, known_texts
 from shiftbook.llm.tables import join_side, texts_of
 from shiftbook.operators.joins import growing
 from shiftbook.schemas import STRING, columns
@@ -13,6 +13,7 @@ from shiftbook.sources.filesystem import literal_path
 from shiftbook.sources.metadata import listed
 
 CATALOGUE = columns(licence=STRING, text=STRING)
+_DIGESTS = columns(licence=STRING, digest=STRING)
 
 # Spellings that mean the same in a licence, and the one that stands for both. Spaces and hyphens
 # are gone by then, so "sub-license" and "per cent" need no entry.
@@ -59,12 +60,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     share an id, or have none, are judged each by its own text. A text that the catalogue lists
     under several licences gets them all; entries without a name or without words are ignored.
     """
-    catalogue = builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = (
-        catalogue.select("licence", licence_digest(F.col("text")).alias("digest"))
-        .where(F.col("licence").isNotNull() & (F.col("digest") != licence_digest(F.lit(""))))
-        .distinct()
-    )
+    known = builtin_digests(docs.sparkSession) if catalogue is None else _digests_of(catalogue)
     texts = texts_of(docs).withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
     units = texts.select("key", F.posexplode(_units(F.col("text"))).alias("level", "units"))
     # As a plain column, the digest would be computed again for the null check before the join.
@@ -108,8 +104,10 @@ def licence_digest(text: Column) -> Column:
     return F.sha2(canonical_form(text), 256)
 
 
-def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    return listed(spark, known_texts(), CATALOGUE)
+def builtin_digests(spark: SparkSession) -> DataFrame:
+    """The `licence` and `digest` of every text that is known without a catalogue."""
+    short = _digests_of(listed(spark, known_texts(), CATALOGUE))
+    return short.unionByName(listed(spark, LONG_TEXT_DIGESTS, _DIGESTS))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +117,14 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(licence.alias("licence"), F.col("value").alias("text"))
 
 
+def _digests_of(catalogue: DataFrame) -> DataFrame:
+    return (
+        catalogue.select("licence", licence_digest(F.col("text")).alias("digest"))
+        .where(F.col("licence").isNotNull() & (F.col("digest") != licence_digest(F.lit(""))))
+        .distinct()
+    )
+
+
 def _units(text: Column) -> Column:
     """The text, its paragraphs of several lines, and its lines, unless they are the text itself."""
 

@@ -2,24 +2,31 @@
 
 import re
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftbook.llm import jobs
-from shiftbook.llm.licence_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS
-from shiftbook.llm.licences import (
-    CATALOGUE,
-    builtin_catalogue,
-    licence_digest,
-    read_catalogue,
-    scan_licences,
-)
+from shiftbook.llm.licence_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, LONG_TEXT_DIGESTS
+from shiftbook.llm.licences import CATALOGUE, builtin_digests, read_catalogue, scan_licences
 from shiftbook.sources.metadata import listed
 from tests.comparing import assert_rows, bag
 from tests.llm.made_up import documents, odd_documents, plan_of
 
 MIT, BSD, APACHE = (FULL_TEXTS[name] for name in ("MIT", "BSD-3-Clause", "Apache-2.0"))
 
+# Where Debian and its relatives keep the long licences, and those whose file is named otherwise.
+COMMON_LICENCES = Path("/usr/share/common-licenses")
+FILE_NAMES = {
+    "Artistic-1.0-Perl": "Artistic",
+    "GPL-1.0": "GPL-1",
+    "GPL-2.0": "GPL-2",
+    "GPL-3.0": "GPL-3",
+    "LGPL-2.0": "LGPL-2",
+    "LGPL-3.0": "LGPL-3",
+}
+
 CASES = [
     (f"MIT License\n\nCopyright (c) 2020 Jan Testowy\n{MIT}", "MIT", "text"),
     (textwrap.fill(MIT.upper().replace("SUBLICENSE", "sub-licence"), 30), "MIT", "text"),
@@ -48,6 +55,19 @@ def test_guises_are_seen_through_and_changed_terms_are_not(spark):
     assert_rows(scan(spark, rows), [(n, *found) for n, (_, *found) in enumerate(CASES)])
 
 
+@pytest.mark.skipif(not COMMON_LICENCES.is_dir(), reason="this system has no licence texts")
+def test_long_licences_are_known_by_their_digests_alone(spark):
+    cases = []
+    for licence in dict(LONG_TEXT_DIGESTS):
+        text = (COMMON_LICENCES / FILE_NAMES.get(licence, licence)).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), "// ")
+        cases += [(text, licence), (terms, licence), (commented, licence)]
+        cases.append((text.replace(" not ", " ", 1), None))
+    entire = scan(spark, [(n, text) for n, (text, _) in enumerate(cases)]).where("unit = 'text'")
+    assert_rows(entire, [(n, licence, "text") for n, (_, licence) in enumerate(cases) if licence])
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     licensed = [(None, MIT), (9006, MIT), (9006, MIT)]
     expected = [(n, "", None) for n, _ in odd_documents()]
@@ -67,7 +87,7 @@ def test_a_catalogue_of_ones_own(spark, tmp_path):
 
 
 def test_no_built_in_text_stands_for_two_licences(spark):
-    digests = builtin_catalogue(spark).groupBy(licence_digest(F.col("text")))
+    digests = builtin_digests(spark).groupBy("digest")
     assert digests.agg(F.count_distinct("licence").alias("n")).where("n > 1").isEmpty()
 
 
