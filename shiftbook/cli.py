@@ -18,12 +18,14 @@ from shiftbook.catalog import BATCH_JOBS, STREAM_JOBS
 from shiftbook.errors import ShiftbookError
 from shiftbook.operators.lookups import Lookups, read_code_table
 from shiftbook.plans import housekeeping, loading, maintenance, publishing, revising, takeover
+from shiftbook.plans.inspecting import export_employee_records, verify_store
 from shiftbook.plans.updating import History, rebuild_days
 from shiftbook.schemas import LOOKUP_TABLES
 from shiftbook.session import build_session
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.inputs import read_input
 from shiftbook.sources.landing import LandingFolder
+from shiftbook.sources.metadata import fetch
 from shiftbook.sources.store import Store
 from shiftbook.sources.tables import Written
 from shiftbook.streaming.jobs import read_feed
@@ -174,6 +176,22 @@ def erase(spark: SparkSession, arguments: Namespace) -> None:
     _deliver(housekeeping.erase_departed(store, arguments.retention_days), arguments.out)
 
 
+def verify(spark: SparkSession, arguments: Namespace) -> None:
+    """Check a store's attendance, issues and archive against its raw rows, on all or some days."""
+    store = Store(spark, arguments.store)
+    findings = sorted(fetch(verify_store(store, arguments.days or None, site=arguments.site)))
+    for table, day, missing, surplus in findings:
+        print(f"{table} of {day}: {missing} rows missing, {surplus} too many")
+    if findings:
+        raise ShiftbookError(f"{store.root} differs from its raw rows")
+
+
+def export(spark: SparkSession, arguments: Namespace) -> None:
+    """Gather every row that a store holds about some employees."""
+    store = Store(spark, arguments.store)
+    _deliver(export_employee_records(store, arguments.employees), arguments.out)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shiftbook", description="Time and attendance on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -217,6 +235,10 @@ def _parser() -> ArgumentParser:
     erasing = command(erase, "store")
     erasing.add_argument("retention_days", type=int)
     erasing.add_argument("--out", **out)
+    exporting = command(export, "store")
+    exporting.add_argument("employees", type=int, nargs="+", metavar="EMPLOYEE_ID")
+    exporting.add_argument("--out", required=True, **out)
+    command(verify, "store").add_argument("days", type=date.fromisoformat, nargs="*")
     command(rebuild, "store").add_argument("days", type=date.fromisoformat, nargs="+")
     withdrawing = command(withdraw, "store")
     withdrawing.add_argument("day", type=date.fromisoformat)

@@ -97,8 +97,7 @@ def erase_departed(store: Store, retention_days: int) -> DataFrame:
     days_gone = F.datediff(F.lit(latest_day(store.roster.read())), "last_seen")
     store.departed.reload(seen.where(days_gone > retention_days).dropna())
 
-    personal = [table for table in store.tables if {"employee_id", "raw"} & {*table.schema.names}]
-    personal.remove(store.departed)
+    personal = personal_tables(store)
     before = materialize(_rows_per_employee(personal, "rows_before"), "before-erasure")
     departed = store.departed.read()
     side_by_side(store.spark, *(partial(_erase, table, departed) for table in personal))
@@ -134,6 +133,19 @@ def erase_departed_employees(
     return erase_departed(store, retention_days)
 
 
+def personal_tables(store: Store) -> list[PartitionedTable | FlatTable]:
+    """The tables of rows or raw lines about people, but for the list of those being erased."""
+    about_people = (t for t in store.tables if {"employee_id", "raw"} & {*t.schema.names})
+    return [table for table in about_people if table is not store.departed]
+
+
+def with_employee(rows: DataFrame) -> DataFrame:
+    """The rows of a personal table with an `employee_id`, which raw lines hold in their bytes."""
+    if "employee_id" in rows.columns:
+        return rows
+    return rows.withColumn("employee_id", line_employee())
+
+
 def _compact(table: PartitionedTable, days: set[date], file_rows: int) -> list[tuple]:
     before = _files_and_rows(table, days)
     needed = {day: -(-rows // file_rows) for day, (_, rows) in before.items()}
@@ -165,7 +177,7 @@ def _erase(table: PartitionedTable | FlatTable, departed: DataFrame) -> None:
     """Rewrite what holds rows of the departed, once the rows kept and removed add up."""
 
     def part(rows: DataFrame, how: str) -> DataFrame:
-        return _with_employee(rows).join(growing(departed), "employee_id", how)
+        return with_employee(rows).join(growing(departed), "employee_id", how)
 
     if isinstance(table, FlatTable):
         read, rewrite = table.read, table.reload
@@ -184,15 +196,9 @@ def _erase(table: PartitionedTable | FlatTable, departed: DataFrame) -> None:
 
 def _rows_per_employee(tables: Iterable[PartitionedTable | FlatTable], name: str) -> DataFrame:
     key = ["table_name", "employee_id"]
-    rows = union_batches(_with_employee(_named(table)).select(key) for table in tables)
+    rows = union_batches(with_employee(_named(table)).select(key) for table in tables)
     return rows.groupBy(key).agg(F.count("*").alias(name))
 
 
-def _with_employee(rows: DataFrame) -> DataFrame:
-    if "employee_id" in rows.columns:
-        return rows
-    return rows.withColumn("employee_id", line_employee())
-
-
 def _named(table: PartitionedTable | FlatTable) -> DataFrame:
     return table.read().withColumn("table_name", F.lit(table.name))

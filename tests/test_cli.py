@@ -50,7 +50,12 @@ def test_load_withdraw_rebuild_and_report(spark, shiftbook, store, tmp_path):
     assert shiftbook("load", landing=landing, store=store.root) == 0
     assert shiftbook("withdraw", DAY, store=store.root) == 0
     assert store.attendance.read().isEmpty()
+    assert shiftbook("verify", store=store.root) == 1
     assert shiftbook("rebuild", DAY, store=store.root, site=tmp_path / "site.toml") == 0
+    assert shiftbook("verify", DAY, store=store.root, site=tmp_path / "site.toml") == 0
+    assert shiftbook("export", 2, store=store.root, out=tmp_path / "record") == 0
+    record = spark.read.parquet(str(tmp_path / "record"))
+    assert_rows(record.select("table_name"), [("roster",), ("stored_attendance",)])
     assert shiftbook("run", "daily_area_headcount", data=store.root, out=tmp_path / "out") == 0
     report = spark.read.parquet(str(tmp_path / "out"))
     assert_rows(report.select("area", "rostered", "present"), [("NORTH", 2, 1)])
