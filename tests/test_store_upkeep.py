@@ -28,7 +28,9 @@ def test_batches_rewrite_what_they_touch_until_the_month_closes(spark, store):
     on_leave = [rostered(1, each, seq, absence_code=510) for seq, each in enumerate(days, start=2)]
     assert apply(1, on_leave, [entry(700, 1, OCT_2, file_seq=1)]) == set(days)
     late = [entry(600, 1, SEP_30, file_seq=6)]
-    assert apply(6, punches=late) == apply(6, punches=late) == {SEP_29, SEP_30}
+    assert apply(6, punches=late) == {SEP_30}
+    # A second try first clears the rows of the first, which might have ended the night before.
+    assert apply(6, punches=late) == {SEP_29, SEP_30}
     too_late = [entry(600, 1, SEP_29, file_seq=8)]
     assert apply(7, [rostered(1, OCT_2, 7), rostered(2, SEP_28, 9)], too_late) == {OCT_2}
     assert_rows(
