@@ -53,12 +53,11 @@ def score_toxicity(
     neighbours: int = 9,
     shown: int = 3,
     max_examples: int = 100_000,
-    max_terms: int = 2048,
 ) -> DataFrame:
     """For each row: `doc_id`, the chance that it is toxic as `score`, its `terms`, and `evidence`.
 
     `labels` give `doc_id`s of `labelled_docs`, by default `docs`, a `label` of 1 for toxic or 0. At
-    most `max_examples` of them are drawn; they choose up to `max_terms` terms and make the index
+    most `max_examples` of them are drawn; they choose the terms, however many, and make the index
     that goes to the executors. Document frequencies are counted over all of `docs`. The nearest
     `neighbours` examples, and all tied with them, vote by cosine over distance; the vote is
     calibrated on the examples, each left out of its own. `evidence` is the `shown` nearest.
@@ -71,7 +70,7 @@ def score_toxicity(
     drawn = sample_labels(labels, labelled_docs, max_examples)
     with small_batches(docs.sparkSession):
         examples = _one_of_each_family(texts_of(labelled_docs), drawn)
-        vocabulary = select_terms(examples, max_terms)
+        vocabulary = select_terms(examples)
         one_version = F.min(F.struct("label", "terms", "counts", "n_words")).alias("version")
         vectors = _count_terms(examples, vocabulary).groupBy("doc_id").agg(one_version)
         vectors = store_narrow(vectors.select("doc_id", "version.*"), "examples")
@@ -103,24 +102,24 @@ def score_toxicity(
     return counted.mapInArrow(score, _SCORES)
 
 
-def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+def select_terms(examples: DataFrame) -> pa.Array:
     """The words, and the stems such as `idiot-`, that mark toxic examples, in sorted order.
 
     A stem is judged by its forms that weren't chosen as words, so that `worthless` doesn't bring in
     `worthy`. Forms come in bursts, so a stem also needs three examples and mostly toxic uses.
     """
-    words = _telling_terms(examples, lambda spelled: spelled, F.lit(True), max_terms)
+    words = _telling_terms(examples, lambda spelled: spelled, F.lit(True))
 
     def other_stems(spelled: pa.Array) -> pa.Array:
         return pc.if_else(pc.is_in(spelled, words), None, _stems(spelled))
 
     well_founded = (F.col("texts") >= 3) & (2 * F.col("toxic") > F.col("n"))
-    stems = _telling_terms(examples, other_stems, well_founded, max_terms - len(words))
+    stems = _telling_terms(examples, other_stems, well_founded)
     return pa.concat_arrays([words, stems]).sort()
 
 
 def _telling_terms(
-    examples: DataFrame, terms_of: Callable[[pa.Array], pa.Array], eligible: Column, at_most: int
+    examples: DataFrame, terms_of: Callable[[pa.Array], pa.Array], eligible: Column
 ) -> pa.Array:
     """The terms, made from words, that toxic examples hold more often than chance could explain.
 
@@ -138,7 +137,7 @@ def _telling_terms(
     share = toxic / postings
     ratio = surprise(F.col("toxic"), share) + surprise(F.col("n") - F.col("toxic"), 1 - share)
     telling = (F.col("toxic") > F.col("n") * share) & (ratio > math.log(n_tested))
-    chosen = tested.where(eligible & telling).orderBy(ratio.desc(), "term").limit(at_most)
+    chosen = tested.where(eligible & telling).select("term")
     return chosen.toArrow()["term"].combine_chunks()
 
 

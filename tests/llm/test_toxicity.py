@@ -93,6 +93,28 @@ def test_unseen_forms_of_an_insult_are_caught_by_their_stem(spark):
     )
 
 
+def test_the_weakest_of_thousands_of_telling_terms_still_count(spark):
+    rng = random.Random(0)
+    # Made-up insults: 2,100 that eight examples hold each, then a word and a stem that six hold.
+    common, abuse = [f"x{n:03x}" for n in range(2100)], []
+    for _ in range(8):
+        rng.shuffle(common)
+        abuse += [" ".join(common[at : at + 30]) for at in range(0, len(common), 30)]
+    abuse += [f"{prose(rng, 20)} {word}" for n in range(6) for word in ("dolt", f"tölpel{n}")]
+    rows = list(enumerate(abuse + [prose(rng, 300) for _ in range(600)]))
+    labels = labelled(spark, [(n, int(n < len(abuse))) for n, _ in rows])
+    unseen = ["dolt", "tölpelhaft", "kind"]
+    rows += [(n, f"{prose(rng, 20)} {word}") for n, word in enumerate(unseen, 5000)]
+
+    found = score_toxicity(documents(spark, rows), labels)
+    held_out = found.where("doc_id >= 5000")
+    assert_rows(
+        held_out.selectExpr("doc_id", "score >= 0.5", "array_join(terms, ' ')"),
+        [(5000, True, "dolt"), (5001, True, "tölpe-"), (5002, False, "")],
+    )
+    assert {term for row in found.collect() for term in row.terms} == {*common, "dolt", "tölpe-"}
+
+
 def test_the_examples_decide_whether_a_stray_word_counts(spark):
     rng = random.Random(0)
     # The word is abuse in short texts, and has a harmless meaning in long ones.
