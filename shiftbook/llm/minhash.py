@@ -99,6 +99,45 @@ def keep_representatives(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return plain.union(versions.groupBy("doc_id").agg(longest).select("row.*"))
 
 
+def find_later_copies(
+    texts: DataFrame,
+    labels: DataFrame,
+    keys: int,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    crowd: int = 32,
+) -> DataFrame:
+    """`doc_id`s of `labels` whose text is a near copy of an earlier one with the same `label`.
+
+    Texts that agree in one of `keys` pairs of minhashes are candidates, and a copy is confirmed by
+    a Jaccard similarity of the full sets of at least `threshold`. No two candidates that similar
+    are both left, but a text that resembles only listed ones may be. Blank texts are copies of each
+    other, and rows with one id go together.
+    """
+    similarity = Fraction(threshold).limit_denominator(10_000)
+    label_of_node = labels.selectExpr("doc_id AS node", "label")
+
+    def within_label(buckets: DataFrame) -> DataFrame:
+        return buckets.join(label_of_node, "node").withColumn("key", F.xxhash64("key", "label"))
+
+    sketches = sketch(texts.join(labels, "doc_id", "left_semi"), shingle_words, keys, 2)
+    filed = sketches.selectExpr("doc_id AS node", "size", "explode(halves) AS key")
+    filed = store_narrow(within_label(filed), "buckets")
+    firsts = filed.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("members"))
+    buckets = filed.join(join_side(firsts.where("members > 1"), "firsts"), "key")
+    colliding = join_side(buckets.selectExpr("node AS doc_id").distinct(), "colliding")
+    sets = full_sets(texts.join(colliding, "doc_id", "left_semi").distinct(), shingle_words)
+    with materialized_for_now(sets.withColumnRenamed("doc_id", "node"), "sets") as sets:
+        # A bucket's first member settles its own copies in linear time. The rest meet each other.
+        later = buckets.where("a < node")
+        links = _confirm(later.selectExpr("a", "node AS b").distinct(), sets, similarity)
+        rest = later.join(growing(links.selectExpr("b AS node")), "node", "left_anti")
+        rest = within_label(_refile(rest, sets, crowd, similarity))
+        rest = rest.withColumn("component", F.col("node"))
+        more = _confirm(_candidates(rest, rest, similarity), sets, similarity)
+    return links.unionByName(more).selectExpr("b AS doc_id").distinct()
+
+
 def halves_per_side(threshold: float, hashes_per_half: int, miss_chance: float) -> int:
     """How large each collection must be for a pair at the threshold to agree somewhere in both."""
     disagree = 1 - threshold**hashes_per_half

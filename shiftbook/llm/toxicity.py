@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shiftbook.llm.arrays import bounds_of, count_in_rows, from_lists, owners, row_sums, to_lists
 from shiftbook.llm.blockmax import BlockMaxIndex
 from shiftbook.llm.calibration import fit_sigmoid, sigmoid
-from shiftbook.llm.shingles import sketch
+from shiftbook.llm.minhash import find_later_copies
 from shiftbook.llm.tables import join_side, sample_labels, small_batches, store_narrow, texts_of
 from shiftbook.llm.words import ALPHANUMERIC, Words, fold, text_portions
 from shiftbook.sources.scratch import materialize, materialize_counting
@@ -62,6 +62,9 @@ def score_toxicity(
     `neighbours` examples, and all tied with them, vote by cosine over distance; the vote is
     calibrated on the examples, each left out of its own. `evidence` is the `shown` nearest.
 
+    Near copies count once. An example is left out only if an earlier one with its label is
+    confirmed to have a Jaccard similarity of at least 0.8 with it, over all five-word shingles.
+
     A score depends only on the whole text. Null and empty texts score like any other without such
     terms: as often as those examples are toxic. With no examples every score is 0. Each row is
     scored whatever its id; null labels are ignored, and of conflicting ones toxic counts.
@@ -175,21 +178,13 @@ def _stems(words: pa.Array) -> pa.Array:
 
 
 def _one_of_each_family(texts: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The labelled texts, less those that share their label and a MinHash key with an earlier one.
+    """The labelled texts, less the confirmed near copies of an earlier one with the same label.
 
     Otherwise every rare word of a much-copied toxic text would look toxic.
     """
-    sketches = sketch(texts.join(drawn, "doc_id", "left_semi"), 5, _FAMILY_KEYS, hashes_per_half=2)
-    first_under_all_keys = (
-        sketches.join(drawn, "doc_id")
-        .selectExpr("doc_id", "int(double(label) > 0) AS label", "explode(halves) AS key")
-        .groupBy("key", "label")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id", "label")
-        .count()
-        .where(F.col("count") >= _FAMILY_KEYS)
-    )
-    return texts.join(join_side(first_under_all_keys.drop("count"), "examples"), "doc_id")
+    labels = drawn.selectExpr("doc_id", "int(double(label) > 0) AS label")
+    originals = labels.join(find_later_copies(texts, labels, _FAMILY_KEYS), "doc_id", "left_anti")
+    return texts.join(join_side(originals, "examples"), "doc_id")
 
 
 def _count_terms(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:

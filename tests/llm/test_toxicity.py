@@ -10,7 +10,8 @@ from shiftbook.llm import jobs
 from shiftbook.llm.arrays import bounds_of
 from shiftbook.llm.blockmax import BlockMaxIndex
 from shiftbook.llm.calibration import fit_sigmoid, sigmoid
-from shiftbook.llm.toxicity import score_toxicity
+from shiftbook.llm.tables import texts_of
+from shiftbook.llm.toxicity import _one_of_each_family, score_toxicity
 from tests.comparing import assert_rows
 from tests.llm.made_up import INSULTS, documents, odd_documents, prose, sprinkled, table
 
@@ -126,6 +127,24 @@ def test_the_examples_decide_whether_a_stray_word_counts(spark):
     assert_rows(found.select("doc_id"), [(n,) for n in range(320, 400, 8)])
 
 
+@pytest.mark.parametrize("quoting", [20, 150])
+def test_only_confirmed_copies_leave_the_examples(spark, quoting):
+    def words(stem, count):
+        return " ".join(f"{stem}n{n}" for n in range(count))
+
+    # Texts that quote a passage are 0.73 similar to its copies, and come before them in a bucket.
+    passage = words("p", 200)
+    rows = [(n, f"{passage} {words(f'own{n}', 70)}") for n in range(quoting)]
+    rows += [(n, f"{passage} copy{n}") for n in range(1000, 1006)]
+    # Exactly 80 and 79 of 100 shingles are shared.
+    rows += enumerate([words("a", 104), words("a", 84), words("b", 104), words("b", 83)], 2000)
+    labels = labelled(spark, [(n, int(n != 1005)) for n, _ in rows])
+
+    kept = _one_of_each_family(texts_of(documents(spark, rows)), labels)
+    expected = [*range(quoting), 1000, 1005, 2000, 2002, 2003]
+    assert_rows(kept.select("doc_id"), [(n,) for n in expected])
+
+
 def test_nothing_to_learn_from(spark):
     def scores(rows, labels):
         scored = score_toxicity(documents(spark, rows), labelled(spark, labels))
