@@ -10,22 +10,27 @@ common its term is.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.arrays import bounds_of, from_lists, owners, portions, ranges, to_lists
-from shiftbook.llm.tables import texts_of
+from shiftbook.llm.tables import join_side, texts_of
 from shiftbook.llm.words import ALPHANUMERIC, Words, text_portions
-from shiftbook.sources.scratch import materialize
+from shiftbook.sources.filesystem import arrow_uri, literal_path
+from shiftbook.sources.scratch import materialize, scratch_folder
 
 _INDEX = "segment long, term string, positions array<int>, doc_ids array<long>, lengths array<long>"
-_PASSAGES = "segment long, slot long, doc_id long, item long, start long, end long, exact boolean"
+_BLOCKS = "item_ids array<string>, vocabulary array<string>, terms array<int>, lengths array<long>"
+_PASSAGES = (
+    "segment long, slot long, doc_id long, start long, end long, exact boolean, item_id string"
+)
 
 _WINDOWS_AT_ONCE = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 20
@@ -68,39 +73,60 @@ def find_passages(
     Overlapping occurrences of one item and kind make one row: the document's `segment`, `slot` and
     `doc_id`, the `item_id`, and the document's words from `start` up to `end`, counted from 0.
 
-    Items go to the executors in blocks of about `block_bytes`, each against the whole index.
+    Executors split the items into words and store them in scratch, in blocks of about
+    `block_bytes`. The index is scanned once, and each segment's task reads one block at a time.
     """
     spark, id_type = index.sparkSession, items.schema["item_id"].dataType
-    found = []
-    for item_ids, texts in _blocks(items, block_bytes):
-        words = Words(pa.array(texts, pa.string()), ALPHANUMERIC)
-        coded = words.strings().cast(pa.string()).dictionary_encode()
-        wanted = pa.concat_arrays([coded.dictionary, pa.nulls(1, pa.string())])
-        terms = F.broadcast(spark.createDataFrame(pa.table({"wanted": wanted})))
-        names = {"item": np.arange(len(item_ids)), "item_id": pa.array(item_ids, pa.string())}
-        search = partial(_search, items=coded, bounds=words.bounds, size=window_words, slop=slop)
-        passages = (
-            index.join(terms, F.col("term").eqNullSafe(F.col("wanted")), "left_semi")
-            .groupBy("segment")
-            .applyInArrow(lambda segment: search(segment), _PASSAGES)
-            .join(F.broadcast(spark.createDataFrame(pa.table(names))), "item")
-            .withColumn("item_id", F.col("item_id").cast(id_type))
-        )
-        found.append(materialize(passages.drop("item"), "passages"))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[tuple[list[str], list[str]]]:
+    folder = scratch_folder(spark, "item-blocks")
+    _blocks(items, block_bytes).write.option("maxRecordsPerFile", 1).parquet(folder)
+    blocks, uri = spark.read.schema(_BLOCKS).parquet(literal_path(folder)), arrow_uri(spark, folder)
+    # The null term brings each segment's list of documents along.
+    wanted = F.explode(F.array_append("vocabulary", F.lit(None).cast("string"))).alias("wanted")
+    terms = join_side(blocks.select(wanted).distinct(), "wanted")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        for block in _read_blocks(uri):
+            yield from _search(rows, block, window_words, slop).to_batches()
+
+    passages = (
+        index.join(terms, F.col("term").eqNullSafe(F.col("wanted")), "left_semi")
+        .groupBy("segment")
+        .applyInArrow(search, _PASSAGES)
+        .withColumn("item_id", F.col("item_id").cast(id_type))
+    )
+    return materialize(passages, "passages")
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> DataFrame:
+    """A row per block: its items' ids, their `lengths`, and their words as places in a list."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches, block_bytes):
+            words = Words(batch["text"], ALPHANUMERIC)
+            coded = words.strings().cast(pa.string()).dictionary_encode()
+            block = {
+                "item_ids": batch["item_id"],
+                "vocabulary": coded.dictionary,
+                "terms": coded.indices,
+                "lengths": np.diff(words.bounds),
+            }
+            yield pa.record_batch(
+                {name: to_lists(values, [0, len(values)]) for name, values in block.items()}
+            )
+
     listed = items.select(F.col("item_id").cast("string"), F.make_valid_utf8("text").alias("text"))
-    item_ids, texts, size = [], [], 0
-    for item_id, text in listed.dropna(subset="text").distinct().toLocalIterator():
-        if size >= block_bytes:
-            yield item_ids, texts
-            item_ids, texts, size = [], [], 0
-        item_ids.append(item_id)
-        texts.append(text)
-        size += len(text) + 1
-    yield item_ids, texts
+    listed = listed.dropna(subset="text")
+    size = listed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return listed.distinct().repartition(size // block_bytes + 1).mapInArrow(split, _BLOCKS)
+
+
+def _read_blocks(uri: str) -> Iterator[pa.RecordBatch]:
+    system, folder = FileSystem.from_uri(uri)
+    for file in system.get_file_info(FileSelector(folder)):
+        if file.extension == "parquet":
+            with system.open_input_file(file.path) as source:
+                yield from pq.ParquetFile(source).iter_batches(1, use_threads=False)
 
 
 def _invert(segment: int, batch: pa.RecordBatch) -> pa.Table:
@@ -163,11 +189,10 @@ class _Segment:
             yield np.stack([window, start, end])[:, self.slots(start) == self.slots(end - 1)]
 
 
-def _search(
-    rows: pa.Table, items: pa.DictionaryArray, bounds: np.ndarray, size: int, slop: int
-) -> pa.Table:
-    segment = _Segment(rows, items.dictionary)
-    terms, lengths = items.indices.to_numpy().astype(np.int64), np.diff(bounds)
+def _search(rows: pa.Table, block: pa.RecordBatch, size: int, slop: int) -> pa.Table:
+    segment = _Segment(rows, block["vocabulary"].flatten())
+    terms, lengths = from_lists(block["terms"])[0].astype(np.int64), from_lists(block["lengths"])[0]
+    bounds = bounds_of(lengths)
     found = [np.empty((3, 0), np.int64)]
     for length in np.unique(np.minimum(lengths[lengths > 0], size)):
         counts = np.where(np.minimum(lengths, size) == length, lengths - length + 1, 0)
@@ -184,10 +209,10 @@ def _search(
             "segment": pa.repeat(rows["segment"][0], len(slot)),
             "slot": slot,
             "doc_id": segment.doc_ids.take(slot),
-            "item": kind // 2,
             "start": start - segment.doc_bounds[slot],
             "end": end - segment.doc_bounds[slot],
             "exact": kind % 2 == 1,
+            "item_id": block["item_ids"].flatten().take(kind // 2),
         }
     )
 

@@ -60,6 +60,33 @@ def test_small_segments_and_blocks_agree_with_brute_force(spark, slop):
     assert_rows(flat(measure_overlap(index, passages)), expected)
 
 
+def test_many_blocks_stay_on_the_executors_and_share_one_scan_of_the_index(spark, monkeypatch):
+    texts = [(n, f"a{n} b{n} c{n}") for n in range(12)]
+    stored = materialize(index_documents(documents(spark, texts)), "postings")
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def refusing_text(fetch):
+        def checked(rows, *arguments):
+            assert "string" not in rows.schema.simpleString()
+            return fetch(rows, *arguments)
+
+        return checked
+
+    index, frame = stored.mapInArrow(counting, stored.schema), type(stored)
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toLocalIterator", "toPandas"):
+            patch.setattr(frame, name, refusing_text(getattr(frame, name)))
+        passages = find_passages(index, benchmark(spark, texts), block_bytes=30)
+    found = passages.select("doc_id", "item_id", "start", "end")
+    assert_rows(found, [(n, n, 0, 3) for n, _ in texts])
+    assert scanned.value == stored.count()
+
+
 def test_passages_say_where_and_whether_words_lay_between(spark):
     docs = enumerate(["So: One, two; THREE four!", "one two and three", "one two", "three"], 1)
     index = materialize(index_documents(documents(spark, docs).coalesce(1)), "postings")
