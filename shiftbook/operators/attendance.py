@@ -18,6 +18,7 @@ from shiftbook.operators.clocking import set_clocks
 from shiftbook.operators.delegations import delegation_days
 from shiftbook.operators.editions import Edition, edition_days, edition_roster
 from shiftbook.operators.joins import attach_by_day
+from shiftbook.operators.layout import DayLayout, arrange, employee_layout
 from shiftbook.operators.lookups import Lookups
 from shiftbook.operators.periods import on_days, with_neighbours
 from shiftbook.operators.presence import decide_presence, on_union_duty
@@ -50,22 +51,32 @@ def build_editions(
     """The attendance rows of each edition, with its `cutoff`.
 
     Days as they stood at many different moments come out of one pass, with no replay of files.
-    With `overnight`, an entry without an exit takes the next morning's.
+    With `overnight`, an entry without an exit takes the next morning's. The rows come out
+    arranged for writing by date.
     """
     days = edition_days(editions)
     relevant = on_days(punches, with_neighbours(days, +1) if overnight else days)
     clocks = day_clocks(relevant, overnight)
-    rows = gather_facts(edition_roster(roster, editions), clocks, lookups.delegations, days, site)
+    issued = edition_roster(roster, editions)
+    layout = employee_layout(issued)
+    rows = gather_facts(issued, clocks, lookups.delegations, days, site, layout)
     as_they_stood = known_before(rows, F.col("cutoff"))
-    return _apply_site_rules(as_they_stood, lookups, site).select(*ATTENDANCE.names, "cutoff")
+    built = _apply_site_rules(as_they_stood, lookups, site).select(*ATTENDANCE.names, "cutoff")
+    return arrange(built, layout)
 
 
 def gather_facts(
-    roster: DataFrame, clocks: DataFrame, delegations: DataFrame, days: Sequence[date], site: Site
+    roster: DataFrame,
+    clocks: DataFrame,
+    delegations: DataFrame,
+    days: Sequence[date],
+    site: Site,
+    layout: DayLayout | None = None,
 ) -> DataFrame:
     """A blank attendance row per distinct roster row, with its day's clocks, swap and loans."""
     delegated = delegation_days(roster, delegations, days)
-    return attach_by_day(seed_daily(roster, site), clocks, delegated)
+    blank = seed_daily(layout.place(roster) if layout else roster, site)
+    return attach_by_day(blank, clocks, delegated, layout=layout)
 
 
 def _apply_site_rules(rows: DataFrame, lookups: Lookups, site: Site) -> DataFrame:

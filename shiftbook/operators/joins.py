@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.operators.layout import PLACED_DAY, TASK, DayLayout
 from shiftbook.schemas import EMPLOYEE_DAY
 
 
@@ -17,14 +18,23 @@ def growing(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def attach_by_day(rows: DataFrame, facts: DataFrame, *more_facts: DataFrame) -> DataFrame:
+def attach_by_day(
+    rows: DataFrame, facts: DataFrame, *more_facts: DataFrame, layout: DayLayout | None = None
+) -> DataFrame:
     """Add to each row the facts of its employee and date, from tables with one row per such key.
 
     However many rows share a key, they are spread over tasks. Spark splits a skewed join only if
     both inputs come straight from a shuffle. The narrow facts are therefore combined first, and
     their key is restated, which hides how they are partitioned and so gets them a shuffle of their
     own.
+
+    Rows that a `layout` has placed stay where they are instead, and only the facts move. The rows
+    of one employee and date then stream through one task.
     """
+    if layout:
+        for each in (facts, *more_facts):
+            rows = rows.join(growing(layout.place(each.where(layout.covers()))), PLACED_DAY, "left")
+        return rows.drop(TASK)
     for other in more_facts:
         facts = facts.join(other, EMPLOYEE_DAY, "full")
     restated = facts.withColumn("work_date", F.date_add("work_date", 0))

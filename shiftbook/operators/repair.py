@@ -12,6 +12,7 @@ from shiftbook.functions.text import blank_to_null
 from shiftbook.operators.areas import assign_area
 from shiftbook.operators.clocking import lacks_exit, overnight_exit, overnight_out_live
 from shiftbook.operators.joins import attach_by_day
+from shiftbook.operators.layout import DayLayout
 from shiftbook.operators.lookups import join_listed
 from shiftbook.operators.presence import lookup_absence, punch_overrides_absence, reset_unexplained
 from shiftbook.operators.punches import day_clocks
@@ -26,12 +27,17 @@ _WAS_PRESENT = {"absence_code": codes.PRESENT_CODE, "status": codes.PRESENT}
 
 
 def repair_month(
-    attendance: DataFrame, live: DataFrame, archive: DataFrame, site: Site = DEFAULT_SITE
+    attendance: DataFrame,
+    live: DataFrame,
+    archive: DataFrame,
+    site: Site = DEFAULT_SITE,
+    layout: DayLayout | None = None,
 ) -> DataFrame:
     """Patch closed days with late, archived and overnight punches; reason and shift stay.
 
     Entries are settled before exits, so that a late pair is taken in whole. Live punches outrank
-    archived ones, and only they are taken as proof of presence.
+    archived ones, and only they are taken as proof of presence. With a `layout` of the attendance,
+    the rows come out arranged for writing by date.
     """
     # The archive doesn't say which file a punch came in, so all of it counts as one file.
     archived = day_clocks(archive.withColumn("file_seq", F.lit(0)), overnight=True).select(
@@ -41,9 +47,10 @@ def repair_month(
     )
     entry_rules = [backfill_in_live(), backfill_in_archive()]
     exit_rules = [backfill_out_live(site), overnight_out_live(site), overnight_out_archive(site)]
+    rows = layout.place(attendance) if layout else attendance
     return (
-        attendance.withColumns({name: blank_to_null(F.col(name)) for name in CLOCKS} | date_parts())
-        .transform(attach_by_day, day_clocks(live, overnight=True), archived)
+        rows.withColumns({name: blank_to_null(F.col(name)) for name in CLOCKS} | date_parts())
+        .transform(attach_by_day, day_clocks(live, overnight=True), archived, layout=layout)
         .transform(apply_first_match, entry_rules)
         .transform(apply_first_match, exit_rules)
         .select(*attendance.columns)

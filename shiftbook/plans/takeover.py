@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.operators.batches import file_ranges
 from shiftbook.operators.editions import MIGRATED, RosterCalendar
+from shiftbook.operators.layout import waves_of
 from shiftbook.operators.lookups import Lookups
 from shiftbook.plans.closing import settle_arrival
 from shiftbook.plans.maintenance import migrate
@@ -37,7 +38,9 @@ def take_over(
     )
     editions = RosterCalendar([], migrated.partitions).inherited()
     left_open = [day for day, _, cutoff in editions if cutoff != MIGRATED]
-    store.migrated.replace(store.attendance.read(left_open), covering=store.migrated.partitions())
+    store.migrated.truncate(store.migrated.partitions().difference(left_open))
+    for wave in waves_of(store.attendance.read(left_open)):
+        store.migrated.replace(store.attendance.read(wave), arranged=True)
     history = History.of_store(store, lookups, site)
     both = archived.partitions & store.punches.partitions()
     restate_archive(store, both, history.calendar.open_day())
