@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.operators import layout
 from shiftbook.plans.takeover import continue_migrated_store
-from shiftbook.plans.updating import History
+from shiftbook.plans.updating import History, receive_rows, restate_archive
 from shiftbook.sources.inputs import read_input
 from shiftbook.sources.tables import PartitionedTable
 from tests.made_up import day, entry, frame, rostered, stored, write_tables
@@ -89,3 +90,11 @@ def test_attendance_is_the_same_in_any_layout_or_none(spark, awkward_dir, monkey
         assert (layout.employee_layout(roster) is None) == (task_rows == 0)
         built.append(Counter(history.build(history.calendar.standing(), True).collect()))
     assert built[0] and built[0] == built[1]
+
+
+def test_the_archive_is_restated_with_one_shuffle(spark, plant_dir, store, writes, small_tasks):
+    punches = read_input(spark, plant_dir, "punches")
+    receive_rows(store, frame(spark, "roster"), punches.union(punches), 1)
+    assert restate_archive(store, ROSTERED_DAYS, None).rows == 2 * ROWS
+    assert most_shuffles(writes["punch_archive"], "clock") == 1
+    assert {file.suffixes[-2] for file in Path(store.archive.path).glob("*/part-*")} == {".zstd"}
