@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.operators.files import last_file_seq
 from shiftbook.operators.joins import attach_by_day
+from shiftbook.operators.layout import PLACED_DAY, employee_layout
 from shiftbook.operators.periods import is_on_days
 from shiftbook.schemas import ATTENDANCE, EMPLOYEE_DAY
 from shiftbook.sources.filesystem import create_marker, exists
@@ -47,6 +48,28 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     is_new = F.col("is_new")
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    layout = employee_layout(both)
+    rows = _compare_in_place(layout.place(both)) if layout else _compare_crowded(both)
+    updated = F.when(is_new, "after").otherwise("before")
+    change = F.when(F.col("stays"), updated).when(is_new, "insert").otherwise("delete")
+    return rows.where("differs").select(*ATTENDANCE.names, change.alias("change"))
+
+
+def _compare_in_place(both: DataFrame) -> DataFrame:
+    """Add whether a placed row's day `differs` and `stays`. One sort serves both windows."""
+    is_new, values = F.col("is_new"), [n for n in ATTENDANCE.names if n not in EMPLOYEE_DAY]
+    same_row, same_day = Window.partitionBy(*PLACED_DAY, *values), Window.partitionBy(*PLACED_DAY)
+    gained = F.sum(F.when(is_new, 1).otherwise(-1)).over(same_row)
+    verdicts = {
+        "differs": F.bool_or(F.col("gained") != 0).over(same_day),
+        "stays": F.bool_or(is_new).over(same_day) & F.bool_or(~is_new).over(same_day),
+    }
+    return both.withColumn("gained", gained).withColumns(verdicts)
+
+
+def _compare_crowded(both: DataFrame) -> DataFrame:
+    """Add the same by a join, which takes more shuffles but can split one employee's day."""
+    is_new = F.col("is_new")
     changed = (
         both.groupBy(*ATTENDANCE.names)
         .agg(F.count_if(~is_new).alias("was"), F.count_if(is_new).alias("now"))
@@ -54,10 +77,7 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(F.expr("any(was != now) AS differs"), F.expr("any(was > 0) AND any(now > 0) AS stays"))
         .where("differs")
     )
-    updated = F.when(is_new, "after").otherwise("before")
-    change = F.when(F.col("stays"), updated).when(is_new, "insert").otherwise("delete")
-    rows = attach_by_day(both, changed).where("differs")
-    return rows.select(*ATTENDANCE.names, change.alias("change"))
+    return attach_by_day(both, changed)
 
 
 def _publish(store: Store, new: DataFrame, days: Collection[date]) -> None:
@@ -68,7 +88,8 @@ def _publish(store: Store, new: DataFrame, days: Collection[date]) -> None:
     untouched = store.attendance.read(days).join(earlier, EMPLOYEE_DAY, "left_anti")
     old = untouched.unionByName(earlier.where("change IN ('before', 'delete')").drop("change"))
     changes = changes_between(old, new).unionByName(elsewhere)
-    store.changes.replace(changes.withColumn("load_seq", F.lit(load_seq)), covering=[load_seq])
+    numbered = changes.withColumn("load_seq", F.lit(load_seq))
+    store.changes.replace(numbered, covering=[load_seq], arranged=True)
 
 
 def _switch(store: Store) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.operators import layout
+from shiftbook.plans.publishing import changes_between
 from shiftbook.plans.takeover import continue_migrated_store
 from shiftbook.plans.updating import History, receive_rows, restate_archive
 from shiftbook.sources.inputs import read_input
@@ -98,3 +99,16 @@ def test_the_archive_is_restated_with_one_shuffle(spark, plant_dir, store, write
     assert restate_archive(store, ROSTERED_DAYS, None).rows == 2 * ROWS
     assert most_shuffles(writes["punch_archive"], "clock") == 1
     assert {file.suffixes[-2] for file in Path(store.archive.path).glob("*/part-*")} == {".zstd"}
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_changes_take_one_shuffle_unless_a_day_is_crowded(spark, small_tasks, crowded):
+    same = [stored(1)] * (40 if crowded else 2)
+    old = [*same, stored(2), stored(3), stored(4, status="N")]
+    new = [*same, stored(3), stored(3), stored(4, reason="N"), stored(5)]
+    changes = changes_between(*(frame(spark, "stored_attendance", rows) for rows in (old, new)))
+    assert (len(shuffles(plan_of(changes))) == 1) != crowded
+    assert sorted((row.employee_id, row.change) for row in changes.collect()) == [
+        *[(2, "delete"), (3, "after"), (3, "after"), (3, "before")],
+        *[(4, "after"), (4, "before"), (5, "insert")],
+    ]
