@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.errors import CountMismatch
+from shiftbook.operators.layout import group_by_day
 from shiftbook.operators.lookups import check_code_tables
 from shiftbook.operators.merging import insert_missing
 from shiftbook.operators.periods import (
@@ -115,10 +116,11 @@ def migrate(source: DataFrame, store: Store) -> Written:
     Rows that lose a garbled clock are also kept as they were, in `store.garbled`.
     """
     source = conform(source, ATTENDANCE, exact=True)
-    cleaned = normalize(source).groupBy(*ATTENDANCE.names).agg((F.count("*") - 1).alias("repeats"))
+    repeats = (F.count("*") - 1).alias("repeats")
+    cleaned = group_by_day(normalize(source), ATTENDANCE.names).agg(repeats)
     written, garbled, rows_read = side_by_side(
         store.spark,
-        lambda: store.attendance.replace(cleaned, tally=F.col("repeats")),
+        lambda: store.attendance.replace(cleaned, tally=F.col("repeats"), arranged=True),
         lambda: store.garbled.replace(source.where(has_garbled_clock())),
         source.count,
     )

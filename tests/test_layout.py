@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.operators import layout
+from shiftbook.plans.maintenance import migrate_stored_attendance
 from shiftbook.plans.publishing import changes_between
 from shiftbook.plans.takeover import continue_migrated_store
 from shiftbook.plans.updating import History, receive_rows, restate_archive
@@ -112,3 +113,16 @@ def test_changes_take_one_shuffle_unless_a_day_is_crowded(spark, small_tasks, cr
         *[(2, "delete"), (3, "after"), (3, "after"), (3, "before")],
         *[(4, "after"), (4, "before"), (5, "insert")],
     ]
+
+
+def groups_in_small_tasks(plan: str, rows: int) -> bool:
+    """Whether rows are dealt out by their number before anything aggregates them."""
+    steps = re.findall(r"^\(\d+\) (Exchange|\w+Aggregate)", plan, re.MULTILINE)
+    tasks = -(-rows // layout.TASK_ROWS)
+    return steps[0] == "Exchange" and f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_migration_drops_repeats_in_small_tasks(spark, plant_dir, writes, small_tasks):
+    assert migrate_stored_attendance(spark, plant_dir).count() == ROWS
+    [plan] = writes["stored_attendance"]
+    assert groups_in_small_tasks(plan, 2 * ROWS) and len(shuffles(plan)) == 1
