@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shiftbook.operators import layout
 from shiftbook.plans.maintenance import migrate_stored_attendance
 from shiftbook.plans.publishing import changes_between
+from shiftbook.plans.revising import reload_corrected_lines
 from shiftbook.plans.takeover import continue_migrated_store
 from shiftbook.plans.updating import History, receive_rows, restate_archive
 from shiftbook.sources.inputs import read_input
@@ -126,3 +127,8 @@ def test_migration_drops_repeats_in_small_tasks(spark, plant_dir, writes, small_
     assert migrate_stored_attendance(spark, plant_dir).count() == ROWS
     [plan] = writes["stored_attendance"]
     assert groups_in_small_tasks(plan, 2 * ROWS) and len(shuffles(plan)) == 1
+
+
+def test_corrected_dates_are_rebuilt_with_one_shuffle(spark, awkward_dir, writes):
+    reload_corrected_lines(spark, awkward_dir)
+    assert [len(shuffles(plan)) for plan in writes["stored_attendance"]] == [1, 1]
