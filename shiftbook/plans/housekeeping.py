@@ -16,6 +16,7 @@ from shiftbook.errors import CountMismatch
 from shiftbook.operators.batches import file_ranges, union_batches
 from shiftbook.operators.editions import STILL_OPEN
 from shiftbook.operators.joins import growing
+from shiftbook.operators.layout import waves_of
 from shiftbook.operators.parsing import line_employee
 from shiftbook.operators.periods import is_on_days, require_equal_counts
 from shiftbook.plans.loading import require_finished_loads
@@ -32,6 +33,9 @@ log = logging.getLogger(__name__)
 
 FILE_ROWS = 10_000_000
 
+# A longer list of people to erase is sort-merged with each table.
+MAX_BROADCAST_PEOPLE = 1_000_000
+
 _FILE_REPORT = columns(table_name=STRING, month_start=DATE, files_before=LONG, files_after=LONG)
 _TASKS = columns(work_date=DATE, files=INT, first_task=INT)
 
@@ -95,12 +99,13 @@ def erase_departed(store: Store, retention_days: int) -> DataFrame:
     by_employee = union_batches([*sightings, store.departed.read()]).groupBy("employee_id")
     seen = materialize(by_employee.agg(F.max("last_seen").alias("last_seen")), "last-seen")
     days_gone = F.datediff(F.lit(latest_day(store.roster.read())), "last_seen")
-    store.departed.reload(seen.where(days_gone > retention_days).dropna())
+    people = store.departed.reload(seen.where(days_gone > retention_days).dropna())
 
     personal = personal_tables(store)
     before = materialize(_rows_per_employee(personal, "rows_before"), "before-erasure")
     departed = store.departed.read()
-    side_by_side(store.spark, *(partial(_erase, table, departed) for table in personal))
+    broadcast = people <= MAX_BROADCAST_PEOPLE
+    side_by_side(store.spark, *(partial(_erase, table, departed, broadcast) for table in personal))
     after = materialize(_rows_per_employee(personal, "rows_after"), "after-erasure")
     store.departed.truncate()
     return (
@@ -173,22 +178,33 @@ def _files_and_rows(table: PartitionedTable, days: Iterable[date]) -> dict[date,
     return {day: (files, rows) for day, files, rows in fetch(counts)}
 
 
-def _erase(table: PartitionedTable | FlatTable, departed: DataFrame) -> None:
-    """Rewrite what holds rows of the departed, once the rows kept and removed add up."""
+def _erase(table: PartitionedTable | FlatTable, departed: DataFrame, broadcast: bool) -> None:
+    """Rewrite what holds rows of the departed, once the rows kept and removed add up.
+
+    If their list can be `broadcast`, the rows kept go from file to file without a shuffle.
+    """
+    listing = F.broadcast(departed) if broadcast else growing(departed)
 
     def part(rows: DataFrame, how: str) -> DataFrame:
-        return with_employee(rows).join(growing(departed), "employee_id", how)
+        return with_employee(rows).join(listing, "employee_id", how)
+
+    def rewrite() -> None:
+        if isinstance(table, FlatTable):
+            table.reload(part(read(), "left_anti"))
+            return
+        for wave in waves_of(read(), table.partition_by[0]):
+            table.replace(part(table.read(wave), "left_anti"), covering=wave, arranged=broadcast)
 
     if isinstance(table, FlatTable):
-        read, rewrite = table.read, table.reload
+        read = table.read
     elif affected := table.partitions() and table.partitions_of(part(table.read(), "left_semi")):
-        read, rewrite = partial(table.read, affected), partial(table.replace, covering=affected)
+        read = partial(table.read, affected)
     else:
         return
-    kept = part(read(), "left_anti")
-    n_read, n_removed, n_kept = read().count(), part(read(), "left_semi").count(), kept.count()
+    n_read = read().count()
+    n_removed, n_kept = (part(read(), how).count() for how in ("left_semi", "left_anti"))
     if n_kept + n_removed == n_read and n_removed:
-        rewrite(kept)
+        rewrite()
         n_kept = read().count()
     if n_kept + n_removed != n_read:
         raise CountMismatch(f"{table.name}: kept {n_kept} and removed {n_removed} of {n_read} rows")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.operators import layout
+from shiftbook.plans import housekeeping
 from shiftbook.plans.maintenance import migrate_stored_attendance
 from shiftbook.plans.publishing import changes_between
 from shiftbook.plans.revising import reload_corrected_lines
@@ -132,3 +133,16 @@ def test_migration_drops_repeats_in_small_tasks(spark, plant_dir, writes, small_
 def test_corrected_dates_are_rebuilt_with_one_shuffle(spark, awkward_dir, writes):
     reload_corrected_lines(spark, awkward_dir)
     assert [len(shuffles(plan)) for plan in writes["stored_attendance"]] == [1, 1]
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_erasing_few_people_shuffles_no_rows(spark, store, writes, monkeypatch, few):
+    monkeypatch.setattr(housekeeping, "MAX_BROADCAST_PEOPLE", int(few))
+    monkeypatch.setattr(layout, "TASK_ROWS", 3)
+    rows = [rostered(who, day(n)) for who in STAFF for n in (0, 1, 50)]
+    rows += [rostered(99, day(n)) for n in (-1, 0, 1)]
+    store.roster.append(frame(spark, "roster", rows).withColumn("load_seq", F.lit(0)))
+    housekeeping.erase_departed(store, 30)
+    kept = Counter(row.employee_id for row in store.roster.read().collect())
+    assert kept == dict.fromkeys(STAFF, 3)
+    assert [len(shuffles(plan)) for plan in writes["roster"][1:]] == [0 if few else 2] * 2
