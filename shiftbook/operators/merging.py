@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.operators.layout import group_by_day
 from shiftbook.operators.periods import is_on_days
 from shiftbook.sources.metadata import distinct_days
 from shiftbook.sources.tables import FlatTable, PartitionedTable
@@ -23,7 +24,8 @@ def insert_missing(table: PartitionedTable, rows: DataFrame) -> list[date]:
     if days:
         held = table.read(days).withColumn("held", F.lit(True))
         both = rows.select(*names, F.lit(False).alias("held")).unionByName(held)
-        table.append(both.groupBy(*names).agg(F.bool_or("held").alias("held")).where("NOT held"))
+        once = group_by_day(both, names).agg(F.bool_or("held").alias("held"))
+        table.append(once.where("NOT held"), arranged=True)
     return days
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftbook.codes import ENTRY, EXIT
 from shiftbook.functions.clocks import MINUTES_PER_DAY, minute_timestamp
 from shiftbook.operators.clocking import set_clocks
+from shiftbook.operators.layout import PLACED_DAY, day_layout
 from shiftbook.operators.merging import insert_missing, restate_days
 from shiftbook.operators.periods import on_days, with_neighbours
 from shiftbook.operators.punches import day_clocks, is_entry, is_exit, is_usable
@@ -168,11 +169,13 @@ class RepeatSwipes(SwipeJob):
         )
 
     def restate(self, days: Sequence[date]) -> None:
-        singles = self.swipes.read(days).withColumns(
+        swipes = self.swipes.read(days)
+        placed = day_layout(swipes).place(swipes)
+        singles = placed.withColumns(
             {"first": F.col("minute"), "last": F.col("minute"), "size": F.lit(1)}
         )
-        runs = merge_runs(singles, [*EMPLOYEE_DAY, "direction"], self.longest_gap)
-        self.runs.replace(runs.where((F.col("size") > 1) | self._near_midnight))
+        runs = merge_runs(singles, [*PLACED_DAY, "direction"], self.longest_gap)
+        self.runs.replace(runs.where((F.col("size") > 1) | self._near_midnight), arranged=True)
 
     def result(self) -> DataFrame:
         runs = self.runs.read().drop("work_date")

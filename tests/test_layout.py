@@ -17,6 +17,7 @@ from shiftbook.plans.takeover import continue_migrated_store
 from shiftbook.plans.updating import History, receive_rows, restate_archive
 from shiftbook.sources.inputs import read_input
 from shiftbook.sources.tables import PartitionedTable
+from shiftbook.streaming.punches import RepeatSwipes
 from tests.made_up import day, entry, frame, rostered, stored, write_tables
 
 STAFF = range(1, 21)
@@ -146,3 +147,11 @@ def test_erasing_few_people_shuffles_no_rows(spark, store, writes, monkeypatch,
     kept = Counter(row.employee_id for row in store.roster.read().collect())
     assert kept == dict.fromkeys(STAFF, 3)
     assert [len(shuffles(plan)) for plan in writes["roster"][1:]] == [0 if few else 2] * 2
+
+
+def test_bursts_are_found_in_small_tasks(spark, plant_dir, tmp_path, writes, small_tasks):
+    job = RepeatSwipes(spark, str(tmp_path / "job"))
+    job.apply_batch(job.prepare(read_input(spark, plant_dir, "punches")), 0)
+    assert [row.swipes for row in job.result().collect()] == [2] * ROWS
+    for [plan] in (writes["swipes"], writes["runs"]):
+        assert groups_in_small_tasks(plan, 2 * ROWS) and len(shuffles(plan, "direction")) == 1
