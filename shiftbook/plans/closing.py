@@ -19,6 +19,7 @@ from shiftbook.operators.editions import (
     edition_days,
     edition_roster,
 )
+from shiftbook.operators.layout import group_by_day
 from shiftbook.operators.lookups import Lookups
 from shiftbook.operators.periods import TIERS, OpenPeriod, on_days, require_equal_counts
 from shiftbook.operators.roster import roster_issues
@@ -78,7 +79,8 @@ def close_days(store: Store, history: History, closings: Sequence[Edition]) -> W
     if not (due := _without_snapshot(store, closings)):
         return Written()
     rostered, migrated = _by_origin(_released_by(due, history.calendar))
-    roster = edition_roster(history.roster(edition_days(rostered)), rostered).distinct()
+    issued = edition_roster(history.roster(edition_days(rostered)), rostered)
+    roster = group_by_day(issued, issued.columns).count()
     expected = union_batches(
         rows.select("work_date") for rows in (roster, store.migrated.read(edition_days(migrated)))
     )
@@ -88,7 +90,8 @@ def close_days(store: Store, history: History, closings: Sequence[Edition]) -> W
     snapshots = patch_migrated(store, migrated, history.site)
     if rostered:
         snapshots = snapshots.unionByName(history.build(rostered, overnight=False))
-    return store.snapshots.replace(snapshots.withColumnRenamed("cutoff", "closed_by_file_seq"))
+    snapshots = snapshots.withColumnRenamed("cutoff", "closed_by_file_seq")
+    return store.snapshots.replace(snapshots, arranged=True)
 
 
 def close_day(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.operators import layout
 from shiftbook.plans import housekeeping
+from shiftbook.plans.closing import close_day
 from shiftbook.plans.maintenance import migrate_stored_attendance
 from shiftbook.plans.publishing import changes_between
 from shiftbook.plans.revising import reload_corrected_lines
@@ -155,3 +156,9 @@ def test_bursts_are_found_in_small_tasks(spark, plant_dir, tmp_path, writes, sma
     assert [row.swipes for row in job.result().collect()] == [2] * ROWS
     for [plan] in (writes["swipes"], writes["runs"]):
         assert groups_in_small_tasks(plan, 2 * ROWS) and len(shuffles(plan, "direction")) == 1
+
+
+def test_snapshots_are_built_with_one_shuffle(spark, plant_dir, writes, small_tasks):
+    closed = Counter(row.closed_by_file_seq for row in close_day(spark, plant_dir).collect())
+    assert closed == {20: len(STAFF), 30: len(STAFF)}
+    assert most_shuffles(writes["snapshots"]) == 1
