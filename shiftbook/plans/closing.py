@@ -189,8 +189,7 @@ def reconcile_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dated = F.struct(F.year("work_date").alias("year"), F.month("work_date").alias("month"))
     filings = (
-        read_input(spark, data_dir, "stored_attendance")
-        .groupBy(*ATTENDANCE.names)
+        group_by_day(read_input(spark, data_dir, "stored_attendance"), ATTENDANCE.names)
         .agg(F.count("*").alias("copies"))
         .groupBy(dated.alias("dated"), F.struct("year", "month").alias("labelled"))
         .agg(F.sum("copies").alias("rows"), F.sum(F.col("copies") - 1).alias("repeats"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.operators import layout
 from shiftbook.plans import housekeeping
-from shiftbook.plans.closing import close_day
+from shiftbook.plans.closing import close_day, reconcile_period_counts
 from shiftbook.plans.maintenance import migrate_stored_attendance
 from shiftbook.plans.publishing import changes_between
 from shiftbook.plans.revising import reload_corrected_lines
@@ -162,3 +162,10 @@ def test_snapshots_are_built_with_one_shuffle(spark, plant_dir, writes, small_ta
     closed = Counter(row.closed_by_file_seq for row in close_day(spark, plant_dir).collect())
     assert closed == {20: len(STAFF), 30: len(STAFF)}
     assert most_shuffles(writes["snapshots"]) == 1
+
+
+def test_repeats_are_counted_in_small_tasks(spark, tmp_path, small_tasks):
+    rows = [stored(who) for who in STAFF] * 2 + [stored() | {"work_date": None}] * 2
+    counts = reconcile_period_counts(spark, write_tables(tmp_path, stored_attendance=rows))
+    assert groups_in_small_tasks(plan_of(counts), len(rows))
+    assert {row.month: row.repeated_rows for row in counts.collect()} == {9: len(STAFF), None: 1}
