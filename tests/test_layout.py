@@ -169,3 +169,10 @@ def test_repeats_are_counted_in_small_tasks(spark, tmp_path, small_tasks):
     counts = reconcile_period_counts(spark, write_tables(tmp_path, stored_attendance=rows))
     assert groups_in_small_tasks(plan_of(counts), len(rows))
     assert {row.month: row.repeated_rows for row in counts.collect()} == {9: len(STAFF), None: 1}
+
+
+def test_stored_rosters_are_shuffled_with_their_names_last(spark, store, writes):
+    receive_rows(store, frame(spark, "roster", [rostered()]), frame(spark, "punches"), 1)
+    [names] = shuffles(writes["roster"][0])
+    assert names[-2:] == ["full_name", "employee_id"]
+    assert store.roster.read().first().asDict() == rostered(load_seq=1)
