@@ -18,6 +18,7 @@ from shiftbook.codes import PUNCH_FILE, ROSTER_FILE
 from shiftbook.operators.editions import STILL_OPEN, RosterCalendar, edition_days
 from shiftbook.operators.files import last_file_seq
 from shiftbook.operators.joins import growing
+from shiftbook.operators.layout import waves_of
 from shiftbook.operators.lookups import Lookups
 from shiftbook.operators.parsing import check_lines, ingest_punches, ingest_roster, valid_rows
 from shiftbook.operators.periods import require_equal_counts, with_neighbours
@@ -125,7 +126,9 @@ def reopen_month(
         if edition > FIRST_EDITION and frozen_at <= cutoff:
             return Written()
         current = store.attendance.read(days)
-        store.superseded.replace(current.withColumn("edition", F.lit(edition)))
+        for wave in waves_of(current):
+            earlier = store.attendance.read(wave).withColumn("edition", F.lit(edition))
+            store.superseded.replace(earlier, arranged=True)
         kept = store.superseded.read(days).where(F.col("edition") == edition)
         require_equal_counts(current, kept, "superseded edition")
         edition, cutoff = edition + 1, frozen_at

@@ -13,7 +13,7 @@ from shiftbook.plans import housekeeping
 from shiftbook.plans.closing import close_day, reconcile_period_counts
 from shiftbook.plans.maintenance import migrate_stored_attendance
 from shiftbook.plans.publishing import changes_between
-from shiftbook.plans.revising import reload_corrected_lines
+from shiftbook.plans.revising import reload_corrected_lines, reopen_closed_month
 from shiftbook.plans.takeover import continue_migrated_store
 from shiftbook.plans.updating import History, receive_rows, restate_archive
 from shiftbook.sources.inputs import read_input
@@ -176,3 +176,9 @@ def test_stored_rosters_are_shuffled_with_their_names_last(spark, store, writes)
     [names] = shuffles(writes["roster"][0])
     assert names[-2:] == ["full_name", "employee_id"]
     assert store.roster.read().first().asDict() == rostered(load_seq=1)
+
+
+def test_the_earlier_edition_is_kept_without_a_shuffle(spark, plant_dir, writes):
+    editions = Counter(row.superseded for row in reopen_closed_month(spark, plant_dir).collect())
+    assert editions == {False: ROWS, True: len(STAFF)}
+    assert most_shuffles(writes["superseded"]) == 0
