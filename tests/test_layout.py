@@ -15,7 +15,7 @@ from shiftbook.plans.maintenance import migrate_stored_attendance
 from shiftbook.plans.publishing import changes_between
 from shiftbook.plans.revising import reload_corrected_lines, reopen_closed_month
 from shiftbook.plans.takeover import continue_migrated_store
-from shiftbook.plans.updating import History, receive_rows, restate_archive
+from shiftbook.plans.updating import History, apply_punch_batches, receive_rows, restate_archive
 from shiftbook.sources.inputs import read_input
 from shiftbook.sources.tables import PartitionedTable
 from shiftbook.streaming.punches import RepeatSwipes
@@ -182,3 +182,9 @@ def test_the_earlier_edition_is_kept_without_a_shuffle(spark, plant_dir, writes)
     editions = Counter(row.superseded for row in reopen_closed_month(spark, plant_dir).collect())
     assert editions == {False: ROWS, True: len(STAFF)}
     assert most_shuffles(writes["superseded"]) == 0
+
+
+def test_each_batch_is_built_with_one_shuffle(spark, plant_dir, writes, small_tasks):
+    built = apply_punch_batches(spark, plant_dir).collect()
+    assert [row.clock_in for row in built] == ["06:00"] * ROWS
+    assert [len(shuffles(plan)) for plan in writes["stored_attendance"]] == [1, 1]
