@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shiftbook.codes import NO_ABSENCE
 from shiftbook.functions.clocks import format_clock
 from shiftbook.operators.joins import growing
+from shiftbook.operators.layout import PLACED_DAY, TASK, day_layout, tasks_for
 from shiftbook.operators.punches import is_entry, is_exit, is_usable
 from shiftbook.operators.roster import current_roster, latest_issues, scheduled_off
 from shiftbook.schemas import EMPLOYEE_DAY
@@ -57,7 +58,10 @@ def badge_days(punches: DataFrame, roster: DataFrame, site: Site = DEFAULT_SITE)
     slot = ((F.col("clock") + 100) / 200).cast("int") % _SLOTS_PER_DAY
     slot_bit = F.call_function("shiftleft", F.lit(1), slot)
     entered, left = is_usable() & is_entry(), is_usable() & is_exit()
-    punched = punches.groupBy(*EMPLOYEE_DAY).agg(
+    current = current_roster(roster)
+    layout = day_layout(punches.select("work_date").union(current.select("work_date")))
+    by_day = layout.place(punches).groupBy(*EMPLOYEE_DAY, TASK)
+    punched = by_day.agg(
         format_clock(F.min(F.when(entered, F.col("clock")))).alias("first_entry"),
         format_clock(F.max(F.when(left, F.col("clock")))).alias("last_exit"),
         F.count("*").alias("punches"),
@@ -67,12 +71,13 @@ def badge_days(punches: DataFrame, roster: DataFrame, site: Site = DEFAULT_SITE)
     )
     away, off = F.bool_or(F.col("absence_code") != NO_ABSENCE), F.bool_or(scheduled_off(site))
     listing = F.when(away, "absence").when(off, "day_off").otherwise("work")
-    listed = current_roster(roster).groupBy(*EMPLOYEE_DAY).agg(listing.alias("expected"))
+    listed = layout.place(current).groupBy(*PLACED_DAY).agg(listing.alias("expected"))
     unlisted = F.when(F.col("file_seq").isNotNull(), "not_listed")
     return (
-        punched.join(growing(listed), EMPLOYEE_DAY, "left")
+        punched.join(growing(listed), PLACED_DAY, "left")
         .join(F.broadcast(latest_issues(roster)), "work_date", "left")
         .select(*punched.columns, F.coalesce("expected", unlisted).alias("expected"))
+        .drop(TASK)
     )
 
 
@@ -83,7 +88,9 @@ def score_days(days: DataFrame, day_count: int) -> DataFrame:
     """
     trait = ["kind", "value"]
     everyone = _traits(days).groupBy(*trait).agg((F.count("*") / day_count).alias("common"))
-    own = _traits(days.withColumn("days", F.count("*").over(Window.partitionBy("employee_id"))))
+    # A day becomes about a trait of each kind only after the shuffle, which Spark can't foresee.
+    badges = days.repartition(tasks_for(days.sparkSession, day_count * len(KINDS)), "employee_id")
+    own = _traits(badges.withColumn("days", F.count("*").over(Window.partitionBy("employee_id"))))
     alike = F.count("*").over(Window.partitionBy("employee_id", *trait))
     chance = (alike - 1 + F.col("common") * PRIOR_DAYS) / (F.col("days") - 1 + PRIOR_DAYS)
     oddest_kind = F.max_by("kind", F.struct("bits", -F.col("kind")))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.models.anomalies import badge_days, score_days
 from shiftbook.operators import layout
 from shiftbook.plans import housekeeping
 from shiftbook.plans.closing import close_day, reconcile_period_counts
@@ -188,3 +189,8 @@ def test_each_batch_is_built_with_one_shuffle(spark, plant_dir, writes, small_ta
     built = apply_punch_batches(spark, plant_dir).collect()
     assert [row.clock_in for row in built] == ["06:00"] * ROWS
     assert [len(shuffles(plan)) for plan in writes["stored_attendance"]] == [1, 1]
+
+
+def test_days_are_scored_in_tasks_sized_for_their_traits(spark, plant_dir, small_tasks):
+    days = badge_days(*(read_input(spark, plant_dir, name) for name in ("punches", "roster")))
+    assert re.search(r"\(employee_id#\w+, 20\), REPARTITION_BY_NUM", plan_of(score_days(days, ROWS)))
