@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.dates import date_parts
 from shiftbook.operators.areas import assign_area, classify_worker
-from shiftbook.operators.clocking import set_clocks
-from shiftbook.operators.delegations import delegation_days
+from shiftbook.operators.clocking import set_clocks, telling_clocks
+from shiftbook.operators.delegations import (
+    delegation_days,
+    join_direct_issues,
+    keep_direct_loans,
+    mark_direct_issue,
+)
 from shiftbook.operators.editions import Edition, edition_days, edition_roster
 from shiftbook.operators.joins import attach_by_day
 from shiftbook.operators.layout import DayLayout, arrange, employee_layout
@@ -29,6 +34,9 @@ from shiftbook.schemas import ATTENDANCE
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.metadata import distinct_days
 
+# A task holds each roster row in a hash table and again in a sort, beside its sorted facts.
+_BUILD_WEIGHT = 2
+
 
 def build_daily(
     roster: DataFrame, punches: DataFrame, lookups: Lookups, site: Site = DEFAULT_SITE
@@ -56,9 +64,9 @@ def build_editions(
     """
     days = edition_days(editions)
     relevant = on_days(punches, with_neighbours(days, +1) if overnight else days)
-    clocks = day_clocks(relevant, overnight)
+    clocks = telling_clocks(day_clocks(relevant, overnight), site)
     issued = edition_roster(roster, editions)
-    layout = employee_layout(issued)
+    layout = employee_layout(issued, _BUILD_WEIGHT)
     rows = gather_facts(issued, clocks, lookups.delegations, days, site, layout)
     as_they_stood = known_before(rows, F.col("cutoff"))
     built = _apply_site_rules(as_they_stood, lookups, site).select(*ATTENDANCE.names, "cutoff")
@@ -74,9 +82,12 @@ def gather_facts(
     layout: DayLayout | None = None,
 ) -> DataFrame:
     """A blank attendance row per distinct roster row, with its day's clocks, swap and loans."""
-    delegated = delegation_days(roster, delegations, days)
-    blank = seed_daily(layout.place(roster) if layout else roster, site)
-    return attach_by_day(blank, clocks, delegated, layout=layout)
+    delegated = delegation_days(delegations, days)
+    if layout:
+        blank = mark_direct_issue(seed_daily(layout.place(roster), site))
+    else:
+        blank, delegated = seed_daily(roster, site), join_direct_issues(delegated, roster)
+    return keep_direct_loans(attach_by_day(blank, clocks, delegated, layout=layout))
 
 
 def _apply_site_rules(rows: DataFrame, lookups: Lookups, site: Site) -> DataFrame:

@@ -16,6 +16,14 @@ def set_clocks(rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return apply_rules(clocked, [overnight_out_live(site)] if "next_exit" in rows.columns else [])
 
 
+def telling_clocks(clocks: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """`day_clocks` less what `set_clocks` never shows: days with no entry, and late next exits."""
+    early = F.col("next_exit") < site.overnight_exit_before
+    names = [name for name in ("next_exit", "next_exit_file_seq") if name in clocks.columns]
+    entered = clocks.where(F.col("entry").isNotNull())
+    return entered.withColumns({name: F.when(early, F.col(name)) for name in names})
+
+
 def attach_clock_in(rows: DataFrame) -> DataFrame:
     return rows.withColumn("clock_in", format_clock(F.col("entry")))
 

@@ -6,11 +6,12 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.codes import DIRECT_WORKER, SWAP_KIND, UNIT_MOVE_KINDS
 from shiftbook.operators.joins import growing
+from shiftbook.operators.layout import PLACED_DAY
 from shiftbook.schemas import EMPLOYEE_DAY
 
 
@@ -62,26 +63,40 @@ def spread_over_days(delegations: DataFrame, days: Iterable[date]) -> DataFrame:
     )
 
 
-def delegation_days(roster: DataFrame, delegations: DataFrame, days: Iterable[date]) -> DataFrame:
-    """The `swap` and the loans in force for each employee and day that has either.
+def delegation_days(delegations: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The `swap` in force and whether they are `on_loan`, for each employee and day with either.
 
-    Of several swaps, the one that began last wins. A loan counts only for direct production
-    workers, so `delegated_in` lists the issues in which any of the employee's rows makes them one.
+    Of several swaps, the one that began last wins.
     """
     terms = F.struct("valid_from", "valid_to", "swap_shift", "quantity")
     marked = delegations.withColumns({"swap": F.when(is_swap(), terms), "on_loan": is_loan()})
-    issues = F.collect_set("file_seq").alias("issues")
-    direct = _direct_workers(roster).groupBy(*EMPLOYEE_DAY).agg(issues)
-    delegated_in = F.when(F.col("on_loan"), F.col("issues")).alias("delegated_in")
     return (
         spread_over_days(marked.where(is_swap() | is_loan()), days)
         .groupBy(*EMPLOYEE_DAY)
         .agg(F.max("swap").alias("swap"), F.bool_or("on_loan").alias("on_loan"))
-        .join(growing(direct), EMPLOYEE_DAY, "left")
-        .select(*EMPLOYEE_DAY, "swap", delegated_in)
     )
 
 
+def join_direct_issues(days: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add `direct_in`: the issues in which any row makes a day's employee a direct worker."""
+    issues = F.collect_set("file_seq").alias("direct_in")
+    direct = _direct_workers(roster).groupBy(*EMPLOYEE_DAY).agg(issues)
+    return days.join(growing(direct), EMPLOYEE_DAY, "left")
+
+
+def mark_direct_issue(placed: DataFrame) -> DataFrame:
+    """Add the same to placed roster rows, each for its own issue, without moving them."""
+    same_issue = Window.partitionBy(*PLACED_DAY, "file_seq")
+    direct = F.bool_or(F.col("worker_type") == DIRECT_WORKER).over(same_issue)
+    return placed.withColumn("direct_in", F.when(direct, F.array("file_seq")))
+
+
+def keep_direct_loans(rows: DataFrame) -> DataFrame:
+    """A loan counts only for direct production workers: `delegated_in` lists in which issues."""
+    delegated_in = F.when(F.col("on_loan"), F.col("direct_in"))
+    return rows.withColumn("delegated_in", delegated_in).drop("on_loan", "direct_in")
+
+
 def delegated_employees(
     roster: DataFrame, delegations: DataFrame, days: Sequence[date]
 ) -> DataFrame:

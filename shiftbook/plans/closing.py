@@ -31,7 +31,7 @@ from shiftbook.plans.updating import (
     refresh_attendance,
     restate_archive,
 )
-from shiftbook.schemas import ATTENDANCE
+from shiftbook.schemas import ATTENDANCE, EMPLOYEE_DAY
 from shiftbook.session import side_by_side
 from shiftbook.settings import DEFAULT_SITE, Site
 from shiftbook.sources.inputs import read_input
@@ -80,7 +80,7 @@ def close_days(store: Store, history: History, closings: Sequence[Edition]) -> W
         return Written()
     rostered, migrated = _by_origin(_released_by(due, history.calendar))
     issued = edition_roster(history.roster(edition_days(rostered)), rostered)
-    roster = group_by_day(issued, issued.columns).count()
+    roster = _distinct_digests(issued)
     expected = union_batches(
         rows.select("work_date") for rows in (roster, store.migrated.read(edition_days(migrated)))
     )
@@ -211,6 +211,17 @@ def reconcile_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _distinct_digests(roster: DataFrame) -> DataFrame:
+    """A narrow row for each distinct roster row, to be counted.
+
+    A 64-bit digest need only tell apart one employee's rows of one date. Should two ever agree, the
+    count check stops the load. Spark's hash passes over nulls, so their places are hashed too.
+    """
+    digest = F.xxhash64(*roster.columns, *map(F.isnull, roster.columns)).alias("digest")
+    digests = roster.select(*EMPLOYEE_DAY, digest)
+    return group_by_day(digests, digests.columns).count()
+
+
 def _without_snapshot(store: Store, closings: Sequence[Edition]) -> list[Edition]:
     frozen = store.snapshots.filled(closing.cutoff for closing in closings)
     return [closing for closing in closings if closing.cutoff not in frozen]

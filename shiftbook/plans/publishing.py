@@ -29,12 +29,16 @@ def start_publishing(store: Store) -> None:
     create_marker(store.spark, _switch(store))
 
 
+def is_publishing(store: Store) -> bool:
+    return exists(store.spark, _switch(store))
+
+
 def replace_attendance(store: Store, rows: DataFrame, days: Collection[date]) -> Written:
     """Make `rows` the attendance of some dates, publishing the changes first if the store does.
 
     The rows are written from the tasks that hold them, so they should be arranged by date.
     """
-    if exists(store.spark, _switch(store)):
+    if is_publishing(store):
         rows = materialize(rows.select(*ATTENDANCE.names), "rebuilt")
         _publish(store, rows, days)
     return store.attendance.replace(rows, covering=days, arranged=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.models.anomalies import badge_days, score_days
 from shiftbook.operators import layout
-from shiftbook.plans import housekeeping
+from shiftbook.plans import closing, housekeeping
 from shiftbook.plans.closing import close_day, reconcile_period_counts
 from shiftbook.plans.maintenance import migrate_stored_attendance
 from shiftbook.plans.publishing import changes_between
@@ -20,7 +20,7 @@ from shiftbook.plans.updating import History, apply_punch_batches, receive_rows,
 from shiftbook.sources.inputs import read_input
 from shiftbook.sources.tables import PartitionedTable
 from shiftbook.streaming.punches import RepeatSwipes
-from tests.made_up import day, entry, frame, rostered, stored, write_tables
+from tests.made_up import day, delegated, entry, frame, leave, rostered, stored, write_tables
 
 STAFF = range(1, 21)
 # The last two close the month of the first.
@@ -194,3 +194,46 @@ def test_each_batch_is_built_with_one_shuffle(spark, plant_dir, writes, small_ta
 def test_days_are_scored_in_tasks_sized_for_their_traits(spark, plant_dir, small_tasks):
     days = badge_days(*(read_input(spark, plant_dir, name) for name in ("punches", "roster")))
     assert re.search(r"\(employee_id#\w+, 20\), REPARTITION_BY_NUM", plan_of(score_days(days, ROWS)))
+
+
+def test_loans_are_judged_by_issue_from_one_scan_of_the_roster(spark, tmp_path):
+    roster = [rostered(who, file_seq=2, worker_type="1") for who in (1, 2, 3)]
+    roster += [rostered(1, file_seq=2), rostered(2), rostered(3, file_seq=2)]
+    punches, loans = [entry(1400, who) for who in (1, 2, 3)], [delegated(1), delegated(2)]
+    folder = write_tables(tmp_path, roster=roster, punches=punches, delegations=loans)
+    history = History.of_tables(spark, folder)
+    built = history.build(history.calendar.standing(), True)
+    assert plan_of(built).count("ReadSchema: struct<employee_id") == 3
+    shifts = sorted((row.employee_id, row.shift) for row in built.collect())
+    assert shifts == [(1, 1), (1, 1), (2, 2), (3, 2), (3, 2)]
+
+
+def test_many_dates_are_built_and_archived_in_waves(spark, tmp_path, store, writes, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 2)
+    nights = [(who, n) for who in range(1, 13) for n in range(3)]
+    exits = [leave(600 + n, who, day(n + 1)) for who, n in nights if (who + n) % 2]
+    punches = ([entry(2200, who, day(n)) for who, n in nights] + exits) * 3
+    roster = [rostered(who, day(n)) for who, n in nights]
+    folder = write_tables(tmp_path / "nights", roster=roster, punches=punches)
+    built = apply_punch_batches(spark, folder, store=store, batches=1).collect()
+    assert len(writes["stored_attendance"]) == 2 and len(built) == len(nights)
+    assert {(row.employee_id % 2, row.work_date, row.clock_out) for row in built} == {
+        *[(0, day(0), None), (0, day(1), "06:01"), (0, day(2), "06:01")],
+        *[(1, day(0), "06:00"), (1, day(1), "06:00"), (1, day(2), "06:02")],
+    }
+    assert restate_archive(store, store.punches.partitions(), None).rows == len(punches) // 3
+    assert len(writes["punch_archive"]) == 2
+
+
+def test_closing_counts_rosters_without_shuffling_names(spark, tmp_path, monkeypatch):
+    checked, check = [], closing.require_equal_counts
+
+    def noting(source, *more):
+        checked.append(plan_of(source))
+        check(source, *more)
+
+    monkeypatch.setattr(closing, "require_equal_counts", noting)
+    alike = [rostered(work_code=None, plant="101"), rostered(work_code="101", plant=None)]
+    folder = write_tables(tmp_path, roster=[*alike, *alike, rostered(1, day(1), 2)])
+    assert close_day(spark, folder).count() == 2
+    assert most_shuffles(checked) == 0
