@@ -237,3 +237,23 @@ def test_closing_counts_rosters_without_shuffling_names(spark, tmp_path, monkeyp
     folder = write_tables(tmp_path, roster=[*alike, *alike, rostered(1, day(1), 2)])
     assert close_day(spark, folder).count() == 2
     assert most_shuffles(checked) == 0
+
+
+def test_large_batches_are_stored_without_a_shuffle(spark, plant_dir, store, writes, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 20)
+    monkeypatch.setattr(layout, "_ROWS_WORTH_A_FILE", 10, raising=False)
+    given = [read_input(spark, plant_dir, name) for name in ("roster", "punches")]
+    arrival = receive_rows(store, *given, 1)
+    assert [len(shuffles(plan, "employee_id")) for plan in writes["roster"]] == [0, 0]
+    assert [len(shuffles(plan, "employee_id")) for plan in writes["punches"]] == [0, 0, 0]
+    assert (arrival.roster.rows, arrival.punches.rows) == (ROWS, 2 * ROWS)
+    assert arrival.roster.partitions == arrival.punches.partitions == set(ROSTERED_DAYS)
+    for table, rows in zip((store.roster, store.punches), given):
+        assert Counter(table.read().drop("load_seq").collect()) == Counter(rows.collect())
+
+
+@pytest.mark.parametrize("task_rows, file_rows", [(19, 10), (20, 21)])
+def test_full_tasks_or_tiny_files_are_shuffled(spark, plant_dir, monkeypatch, task_rows, file_rows):
+    monkeypatch.setattr(layout, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(layout, "_ROWS_WORTH_A_FILE", file_rows)
+    assert layout.waves_in_place(read_input(spark, plant_dir, "roster"), 1) == []
