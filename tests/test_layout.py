@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter, defaultdict
+from operator import itemgetter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +75,10 @@ def most_shuffles(plans: list[str], column: str = "full_name") -> int:
     return max(len(shuffles(plan, column)) for plan in plans)
 
 
+def files_of(table: PartitionedTable) -> list[pq.ParquetFile]:
+    return [pq.ParquetFile(file) for file in Path(table.path).glob("*/part-*")]
+
+
 def test_a_takeover_shuffles_once_to_patch_or_build_and_never_to_copy(spark, plant_dir, writes):
     assert continue_migrated_store(spark, plant_dir, batches=1).count() == 2 * ROWS
     assert most_shuffles(writes["migrated"]) == 0
@@ -257,3 +263,32 @@ def test_full_tasks_or_tiny_files_are_shuffled(spark, plant_dir, monkeypatch, ta
     monkeypatch.setattr(layout, "TASK_ROWS", task_rows)
     monkeypatch.setattr(layout, "_ROWS_WORTH_A_FILE", file_rows)
     assert layout.waves_in_place(read_input(spark, plant_dir, "roster"), 1) == []
+
+
+def test_very_large_dates_are_stored_in_parts(spark, tmp_path, store, writes, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 100)
+    monkeypatch.setattr(layout, "_ROWS_WORTH_A_FILE", 10)
+    staff = {day(0): 490, day(1): 10, day(2): 290, day(3): 15}
+    rows = [rostered(who, when) for when, size in staff.items() for who in range(size)]
+    rows += [rostered(1, when, plant=None) for when in staff] * 2
+    given = read_input(spark, write_tables(tmp_path / "large", roster=rows), "roster")
+    arrival = receive_rows(store, given, frame(spark, "punches"), 1)
+    assert [len(shuffles(plan)) for plan in writes["roster"]] == [0] * 5
+    assert max(file.metadata.num_rows for file in files_of(store.roster)) <= 200
+    assert (arrival.roster.rows, arrival.roster.partitions) == (len(rows), set(staff))
+    assert Counter(store.roster.read().drop("load_seq").collect()) == Counter(given.collect())
+
+
+def test_like_rows_are_stored_together_so_that_they_compress(spark, store):
+    roster = [rostered(who, plant=f"10{who % 3}") for who in STAFF]
+    punches = [swipe(600 + who % 4, who) for who in reversed(STAFF) for swipe in (leave, entry)]
+    receive_rows(store, frame(spark, "roster", roster), frame(spark, "punches", punches), 1)
+    restate_archive(store, store.punches.partitions(), None)
+    for table, rows, names in (
+        (store.roster, roster, ["plant", "employee_id"]),
+        (store.punches, punches, ["direction", "clock", "employee_id"]),
+        (store.archive, punches, ["employee_id", "direction", "clock"]),
+    ):
+        [file], key = files_of(table), itemgetter(*names)
+        assert list(map(key, file.read().to_pylist())) == sorted(map(key, rows))
+        assert "DELTA_BINARY_PACKED" in file.metadata.row_group(0).column(0).encodings
